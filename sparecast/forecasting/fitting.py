@@ -7,7 +7,7 @@ from functools import cached_property
 
 import numpy as np
 
-from sparecast.forecasting.models import BASE_MODELS, zero
+from sparecast.forecasting.models import BASE_MODELS, flat, zero
 from sparecast.forecasting.transforms import TRANSFORMS, Transformed, row_quantiles, unchanged
 from sparecast.functions.measures import TOLERANCE
 
@@ -56,9 +56,12 @@ class Fit:
 
     def finished(self, model: str) -> np.ndarray:
         """Forecast, lower and upper bound of a model or blend, stacked: within range and never negative."""
+        if BLEND in model:
+            return np.mean([self.finished(member) for member in model.split(BLEND)], axis=0)
         lowest, highest = self._range
-        members = [np.clip(self.point(name) + self._interval, lowest, highest) for name in model.split(BLEND)]
-        return sum(np.where(member < TOLERANCE, 0.0, member) for member in members) / len(members)
+        limited = np.minimum(np.maximum(self.point(model) + self._interval, lowest), highest)
+        limited[limited < TOLERANCE] = 0.0
+        return limited
 
     @cached_property
     def changes(self) -> np.ndarray:
@@ -74,8 +77,9 @@ class Fit:
 
     @cached_property
     def _range(self) -> tuple[np.ndarray, np.ndarray]:
-        margin = RANGE_MARGIN * self.history.std(axis=1, keepdims=True)
-        return self.history.min(axis=1, keepdims=True) - margin, self.history.max(axis=1, keepdims=True) + margin
+        margin = RANGE_MARGIN * self.history.std(axis=1)
+        lowest, highest = self.history.min(axis=1) - margin, self.history.max(axis=1) + margin
+        return flat(lowest, self.horizon), flat(highest, self.horizon)
 
     def _transformed(self, steps: tuple[str, ...]) -> Transformed:
         if steps not in self._by_chain:

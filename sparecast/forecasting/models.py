@@ -10,10 +10,13 @@ from functools import partial
 
 import numpy as np
 
+from sparecast.forecasting.transforms import row_quantiles
+
 Model = Callable[[np.ndarray, int], np.ndarray]
 
 
-def _flat(level: np.ndarray, horizon: int) -> np.ndarray:
+def flat(level: np.ndarray, horizon: int) -> np.ndarray:
+    """Each series' level, repeated for every step."""
     return np.repeat(level[:, None], horizon, axis=1)
 
 
@@ -24,19 +27,19 @@ def zero(history: np.ndarray, horizon: int) -> np.ndarray:
 
 def last(history: np.ndarray, horizon: int) -> np.ndarray:
     """The last value, repeated."""
-    return _flat(history[:, -1], horizon)
+    return flat(history[:, -1], horizon)
 
 
 def _window_level(statistic: Callable, weeks: int | None, history: np.ndarray, horizon: int) -> np.ndarray:
     weeks = weeks or history.shape[1]
     if history.shape[1] < weeks:
         return last(history, horizon)
-    return _flat(statistic(history[:, -weeks:], axis=1), horizon)
+    return flat(statistic(history[:, -weeks:]), horizon)
 
 
 def _recent_mean(weeks: int, history: np.ndarray, horizon: int) -> np.ndarray:
     """Like the windowed mean, but a short history is averaged whole."""
-    return _flat(history[:, -weeks:].mean(axis=1), horizon)
+    return flat(history[:, -weeks:].mean(axis=1), horizon)
 
 
 def _seasonal_naive(period: int, history: np.ndarray, horizon: int) -> np.ndarray:
@@ -67,13 +70,13 @@ def _trend(weeks: int | None, history: np.ndarray, horizon: int) -> np.ndarray:
 def _smoothed(alpha: float, history: np.ndarray, horizon: int) -> np.ndarray:
     """Simple exponential smoothing from the first value, unrolled into one weighted sum."""
     weights = alpha * (1 - alpha) ** np.arange(history.shape[1])[::-1]
-    return _flat(history[:, 0] + ((history - history[:, :1]) * weights).sum(axis=1), horizon)
+    return flat(history[:, 0] + ((history - history[:, :1]) * weights).sum(axis=1), horizon)
 
 
 # Each tunable model with its parameter values, the default first. A window of None is the whole history.
 _TUNABLE = {
-    "mean": (partial(_window_level, np.mean), (13, 4, 26, 52, None)),
-    "median": (partial(_window_level, np.median), (13, 4, 26, 52, None)),
+    "mean": (partial(_window_level, lambda window: window.mean(axis=1)), (13, 4, 26, 52, None)),
+    "median": (partial(_window_level, lambda window: row_quantiles(window, 0.5)[0].ravel()), (13, 4, 26, 52, None)),
     "seasonal_naive": (_seasonal_naive, (4, 13, 26, 52)),
     "seasonal_mean": (_seasonal_mean, (4, 13, 26, 52)),
     "trend": (_trend, (None, 26, 52)),

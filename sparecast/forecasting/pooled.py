@@ -7,53 +7,47 @@ of any size and a constant series continues unchanged.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.forecasting.batches import map_series
 from sparecast.functions.calendar import add_weeks
-from sparecast.functions.measures import array_mean
 from sparecast.settings import SERIES_KEY
 
-_FEATURES = ["last_gap", "month_gap", "year_gap", "spread"]
-_WINDOWS = {"month": 4, "quarter": 13, "year": 52}
 
+def _middle_half(history: np.ndarray, weeks: int) -> np.ndarray:
+    """The last weeks, sorted, without their lowest and highest quarter; a spike cannot move what remains."""
+    ordered = np.sort(history[:, -weeks:], axis=1)
+    trim = ordered.shape[1] // 4
+    return ordered[:, trim : ordered.shape[1] - trim]
 
-def _middle_half(weeks: int) -> Column:
-    """The last weeks of the history, sorted, without their lowest and highest quarter; spikes cannot move it."""
-    count = F.least(F.size("history"), F.lit(weeks))
-    trim = F.floor(count / 4).cast("int")
-    return F.slice(F.sort_array(F.slice("history", -count, count)), trim + 1, count - 2 * trim)
 
-
-def _with_features(series: DataFrame) -> DataFrame:
-    windows = series.withColumns({name: _middle_half(weeks) for name, weeks in _WINDOWS.items()})
-    levelled = windows.withColumns({"level": array_mean("quarter"), "last_qty": F.element_at("history", -1)})
-    return levelled.withColumns(
-        {
-            "last_gap": F.col("last_qty") - F.col("level"),
-            "month_gap": array_mean("month") - F.col("level"),
-            "year_gap": array_mean("year") - F.col("level"),
-            "spread": (F.array_max("year") - F.array_min("year")).cast("double"),
-        }
-    )
+def _describe(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' level over a quarter, and its features: three other levels relative to it, and its spread."""
+    month, quarter, year = (_middle_half(history, weeks) for weeks in (4, 13, 52))
+    level = quarter.mean(axis=1)
+    gaps = [other - level for other in (history[:, -1], month.mean(axis=1), year.mean(axis=1))]
+    return level, np.column_stack([*gaps, np.ptp(year, axis=1)])
 
 
 def training_examples(series: DataFrame) -> DataFrame:
     """One example for every stretch of `horizon` weeks, so that each week but a series' first is a target once."""
-    weeks, horizon = F.size("history"), F.col("horizon")
-    stretches = series.where(weeks > 1).withColumn("end", F.explode(F.sequence(weeks, F.lit(2), -horizon)))
-    known = F.greatest(F.col("end") - horizon, F.lit(1))
-    cut = stretches.select(
-        F.slice("history", 1, known).alias("history"), F.slice("history", known + 1, F.col("end") - known).alias("next")
-    )
-    # Weighing errors against the series' size keeps a few very large parts from deciding the fit alone.
-    size = 1 + F.abs("level") + F.col("spread")
-    return _with_features(cut).select(
-        *_FEATURES, (array_mean("next") - F.col("level")).alias("label"), (F.size("next") / size).alias("weight")
-    )
+
+    def examples(history, shared):
+        for end in range(history.shape[1], 1, -shared["horizon"]):
+            known = max(end - shared["horizon"], 1)
+            level, features = _describe(history[:, :known])
+            # Weighing errors against the series' size keeps a few very large parts from deciding the fit alone.
+            weight = (end - known) / (1 + abs(level) + abs(features).max(axis=1))
+            yield {"features": features, "label": history[:, known:end].mean(axis=1) - level, "weight": weight}
+
+    rows = map_series(series, examples, "features array<double>, label double, weight double", keep=[], by=["horizon"])
+    return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
 def train_pooled_model(series: DataFrame) -> PipelineModel:
@@ -61,24 +55,26 @@ def train_pooled_model(series: DataFrame) -> PipelineModel:
     examples = training_examples(series).persist()
     try:
         if examples.count() == 0:
-            stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
+            learner = SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
         else:
-            regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6, weightCol="weight")
-            stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression]
-        return Pipeline(stages=stages).fit(examples)
+            learner = LinearRegression(solver="normal", fitIntercept=False, weightCol="weight")
+        return Pipeline(stages=[learner]).fit(examples)
     finally:
         examples.unpersist()
 
 
 def pooled_forecasts(model: PipelineModel, series: DataFrame) -> DataFrame:
     """The model's forecast per series and week, beside the last known value and the withheld `actual` one."""
-    predicted = model.transform(_with_features(series)).select(
-        *SERIES_KEY,
-        "origin",
-        "horizon",
-        "actual",
-        "last_qty",
-        F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0)).alias("predicted_qty"),
+
+    def describe(history, _):
+        level, features = _describe(history)
+        yield {"level": level, "features": features}
+
+    series = series.withColumn("last_qty", F.element_at("history", -1))
+    carried = [*SERIES_KEY, "origin", "horizon", "actual", "last_qty"]
+    described = map_series(series, describe, "level double, features array<double>", carried)
+    predicted = model.transform(described.withColumn("features", array_to_vector(F.col("features")))).select(
+        *carried, F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0)).alias("predicted_qty")
     )
     return predicted.withColumn("step", F.explode(F.sequence(F.lit(1), "horizon"))).select(
         *SERIES_KEY,

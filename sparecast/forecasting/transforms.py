@@ -29,7 +29,7 @@ def row_quantiles(values: np.ndarray, *shares: float) -> list[np.ndarray]:
     quantiles = []
     for share in shares:
         index, fraction = divmod(share * top, 1)
-        below, above = ordered[:, [int(index)]], ordered[:, [min(int(index) + 1, top)]]
+        below, above = ordered[:, int(index), None], ordered[:, min(int(index) + 1, top), None]
         quantiles.append(below + (above - below) * fraction)
     return quantiles
 

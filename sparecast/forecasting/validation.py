@@ -36,7 +36,7 @@ METRIC_WEIGHTS = {
 
 
 def _settled(difference: np.ndarray) -> np.ndarray:
-    return np.where(abs(difference) <= TOLERANCE, 0.0, difference)
+    return difference * (abs(difference) > TOLERANCE)
 
 
 def fold_fits(history: np.ndarray, horizon: int, folds: int = MAX_FOLDS) -> Iterator[tuple[Fit, np.ndarray]]:
@@ -68,7 +68,7 @@ def _loss_sums(fit: Fit, actual: np.ndarray, models: Sequence[str]) -> dict[str,
     losses = {
         "smape": 200 * miss / np.where(size > 0, size, 1),
         "mae": miss,
-        "rmse": np.broadcast_to(np.sqrt((error * error).mean(axis=2, keepdims=True)), error.shape),
+        "rmse": np.sqrt(np.einsum("msh,msh->ms", error, error) / fit.horizon)[:, :, None].repeat(fit.horizon, axis=2),
         "made": abs(_settled(actual_change - forecast_change)),
         "mage": error,
         "mle": np.where(error > 0, miss, softened),
@@ -77,13 +77,14 @@ def _loss_sums(fit: Fit, actual: np.ndarray, models: Sequence[str]) -> dict[str,
         "containment": (over_lower >= 0) & (over_upper <= 0),
         "contour": np.sign(actual_change) == np.sign(forecast_change),
     }
-    return {name: loss.sum(axis=1, dtype=np.float64) for name, loss in losses.items()}
+    each_series = np.ones(len(actual))
+    return {name: each_series @ loss for name, loss in losses.items()}
 
 
 def validate(series: DataFrame, unit: Sequence[str], folds: int = MAX_FOLDS) -> DataFrame:
-    """The metrics of each model in the array column `models`, per unit with a fold.
+    """The metrics of each model in the array column `models`, and how many forecasts were `tested`, per unit.
 
-    With e = actual - forecast, averaged over test weeks, series and folds:
+    Units too young for a fold give no row. With e = actual - forecast, averaged over test weeks, series and folds:
 
     * `smape`, `mae`, and `rmse`, which takes its root per series and fold
     * `made`: error of the week-to-week changes; `contour`: share of changes with the right sign
@@ -105,13 +106,14 @@ def validate(series: DataFrame, unit: Sequence[str], folds: int = MAX_FOLDS) ->
             }
 
     produces = "model string, test_week int, series_count bigint, " + ", ".join(f"{name} double" for name in METRICS)
-    means = {name: f"sum({name}) / sum(series_count)" for name in METRICS} | {"mage": "avg(abs(mage))"}
+    results = {name: f"sum({name}) / sum(series_count)" for name in METRICS}
+    results |= {"mage": "avg(abs(mage))", "tested": "sum(series_count)"}
     return (
         reduce_series(series, sum_losses, produces, by=unit, extra=["models", "horizon"])
         .groupBy(*unit, "model", "test_week")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("series_count", *METRICS)))
         .groupBy(*unit, "model")
-        .agg(*(F.expr(f"{mean} AS {name}") for name, mean in means.items()))
+        .agg(*(F.expr(f"{result} AS {name}") for name, result in results.items()))
     )
 
 
@@ -122,19 +124,19 @@ def rank_models(metrics: DataFrame, unit: Sequence[str], weights: Mapping[str, f
     is counted as the number of steps in a model, so that rankings do not depend on the machine.
     """
     low, high = INTERVAL_QUANTILES
-    losses = {name: F.col(name) for name in METRICS} | {
-        "containment": F.abs(F.col("containment") - (high - low)),
-        "contour": 1 - F.col("contour"),
-        "runtime": F.size(F.split("model", f"[{THEN}{BLEND}]")),
+    losses = {name: name for name in METRICS} | {
+        "containment": f"abs(containment - {high - low})",
+        "contour": "(1 - contour)",
+        "runtime": f"(1 + length(model) - length(translate(model, '{THEN}{BLEND}', '')))",
     }
-    rivals = Window.partitionBy(*unit)
-    score = F.lit(0.0)
+    rivals = f"PARTITION BY {', '.join(unit)}"
+    terms = ["0D"]
     for name, weight in weights.items():
         if weight:
-            loss = denoise(losses[name])
-            score += weight * loss / F.coalesce(F.min(F.nullifzero(loss)).over(rivals), F.lit(1.0))
-    position = F.row_number().over(rivals.orderBy(F.round("score", 6), "model"))
-    return metrics.withColumn("score", score).withColumn("position", position)
+            positive = f"CASE WHEN {losses[name]} > {TOLERANCE} THEN {losses[name]} END"
+            terms.append(f"{float(weight)}D * coalesce({positive} / min({positive}) OVER ({rivals}), 0)")
+    scored = metrics.withColumn("score", F.expr(" + ".join(terms)))
+    return scored.withColumn("position", F.expr(f"row_number() OVER ({rivals} ORDER BY round(score, 6), model)"))
 
 
 def shortlist(ranked: DataFrame, unit: Sequence[str], share: float = 0.5) -> DataFrame:

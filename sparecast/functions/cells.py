@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_COMPACT_DATE = r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
 _PLAIN_NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]+)?\z"
 _SCIENTIFIC_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 _PATH_SAFE = r"\A[0-9A-Z][0-9A-Z_-]{0,63}\z"
@@ -23,7 +23,8 @@ def iso_date(cell: Column) -> Column:
 
 def iso_or_compact_date(cell: Column) -> Column:
     """A real day written `yyyy-MM-dd` or `yyyyMMdd`."""
-    return iso_date(F.regexp_replace(cell, _COMPACT_DATE, "$1-$2-$3"))
+    dashed = F.concat_ws("-", cell.substr(1, 4), cell.substr(5, 2), cell.substr(7, 2))
+    return F.when(F.octet_length(cell) != 8, iso_date(cell)).when(cell.rlike(_COMPACT_DATE), dashed.try_cast("date"))
 
 
 def plain_number(cell: Column) -> Column:

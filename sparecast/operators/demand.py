@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,12 @@ def order_dates(headers: DataFrame) -> DataFrame:
     return headers.dropna(subset=ORDER_KEY).groupBy(*ORDER_KEY, "order_date").agg(F.count("*").alias("copies"))
 
 
-def date_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
+def date_lines(lines: DataFrame, dates: DataFrame, on: Sequence[str] = ORDER_KEY) -> DataFrame:
     """Give each line the dealer and date of its order, and the number of `copies` it counts for.
 
     A line counts once per matching header. A line without a header counts once, without dealer and date.
     """
-    return lines.join(dates, list(ORDER_KEY), "left").withColumns(
+    return lines.join(dates, list(on), "left").withColumns(
         {
             "dealer_id": F.when(F.col("copies").isNotNull(), F.col("dealer_id")),
             "copies": F.coalesce("copies", F.lit(1)),

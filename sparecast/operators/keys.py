@@ -2,26 +2,88 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.session import task_count
+
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = 16
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread: str = "part_no",
+    salts: int = 16,
 ) -> DataFrame:
-    """Join per-part rows to a lookup with one row per dealer-level key, without gathering a hot dealer.
+    """Join rows to a lookup that has one row per dealer or similar key, without gathering a hot key.
 
-    The lookup grows with the network, so it is not forced into a broadcast; Spark chooses one only if the
-    measured size allows it. Otherwise a dealer's parts spread over `salts` partitions, which adaptive
-    execution can split further because both sides come straight from a shuffle.
+    The lookup grows with the network, so it is not forced into a broadcast; Spark chooses one only if its size
+    allows. Otherwise the column `spread` deals a key's rows to `salts` partitions, which adaptive execution can
+    split further because both sides come straight from a shuffle.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("part_no"), salts).cast("int"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), salts).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Salting for just the keys that need it, in joins whose other side is too large to copy whole.
+
+    Batch joins leave this to adaptive execution, which stateful streams have to do without.
+    """
+
+    keys: tuple[str, ...]
+    hashes: tuple[int, ...] = ()
+    salts: int = 1
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> HotKeys:
+        """The keys that hold `share` of the rows or more, of which there can be only about 1 / `share`."""
+        hot = frequent_values(rows.select(F.xxhash64(*keys).alias("key")), "key", share, share / 10)
+        return cls(tuple(keys), tuple(sorted(row["key"] for row in hot.collect())), task_count(rows.sparkSession))
+
+    def join_keys(self) -> list[str]:
+        """The columns on which to join the results of `spread` and `copy`."""
+        return [*self.keys, "_salt"] if self.hashes else list(self.keys)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of each hot key to its salts."""
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salt_count())) if self.hashes else rows
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key for all its salts."""
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1))) if self.hashes else rows
+
+    def _salt_count(self) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
+
+
+def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
+    """The values on at least `share` of the rows that have one, from a single pass with a frequent-items sketch.
+
+    Each comes with its `count`, off by at most `error` of the `total`. No such value is missed, and none is
+    reported that is on less than `share - 2 * error` of the rows.
+    """
+    threshold = share - error
+    if not 0 < error < threshold:
+        raise ValueError("error must be positive and less than half of share")
+    # The sketch's error is at most 3.5 rows per tracked value.
+    most_reported, tracked = math.ceil(1 / (threshold - error)), math.ceil(3.5 / error)
+    leaders = F.expr(f"approx_top_k({column}, {most_reported}, {max(tracked, most_reported)})")
+    return (
+        rows.where(F.col(column).isNotNull())
+        .agg(F.count("*").alias("total"), leaders.alias("leaders"))
+        .select(F.inline("leaders").alias(column, "count"), "total")
+        .where(F.col("count") >= F.col("total") * threshold)
+    )
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null matches null. The keys come from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}

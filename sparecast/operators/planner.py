@@ -14,6 +14,7 @@ from sparecast.functions.calendar import weeks_between
 from sparecast.functions.cells import iso_or_compact_date, plain_number
 from sparecast.functions.measures import array_mean, look_up, smape, total
 from sparecast.operators.accuracy import DEALER_MONTH
+from sparecast.session import use_all_cores
 from sparecast.settings import BACKTEST_RUNS, DAY_KEY, SERIES_KEY, Run
 
 FORECAST_KEY = (*SERIES_KEY, "origin", "week_end")
@@ -21,9 +22,9 @@ _DATES = ("origin", "week_end")
 _QUANTITIES = ("predicted_qty", "lower_qty", "upper_qty")
 
 
-def _typed(cells: DataFrame) -> DataFrame:
+def type_cells(cells: DataFrame) -> DataFrame:
     """The typed values, the original `cells`, and a `reason` if the row is unusable by itself."""
-    typed = cells.select(
+    typed = use_all_cores(cells).select(
         *SERIES_KEY,
         *(iso_or_compact_date(F.col(name)).alias(name) for name in _DATES),
         *(plain_number(F.col(name)).alias(name) for name in _QUANTITIES),
@@ -44,14 +45,13 @@ def _per_key(usable: DataFrame) -> DataFrame:
     )
 
 
-def accepted_forecasts(cells: DataFrame) -> DataFrame:
-    """One typed row per dealer, part, origin and week. Copies count once; contradicting rows all go."""
-    return _per_key(_typed(cells).where("reason IS NULL")).where("unanimous").drop("unanimous")
+def accepted_forecasts(typed: DataFrame) -> DataFrame:
+    """One row per dealer, part, origin and week. Copies count once; contradicting rows all go."""
+    return _per_key(typed.where("reason IS NULL")).where("unanimous").drop("unanimous")
 
 
-def rejected_rows(cells: DataFrame) -> DataFrame:
+def rejected_rows(typed: DataFrame) -> DataFrame:
     """The rows that `accepted_forecasts` leaves out, as they were written, each with its `reason`."""
-    typed = _typed(cells)
     usable = typed.where("reason IS NULL")
     # The extra shuffle of the few disputed keys lets adaptive execution split a hot one.
     disputed = _per_key(usable).where("NOT unanimous").select(*FORECAST_KEY).hint("rebalance")

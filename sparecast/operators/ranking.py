@@ -9,39 +9,55 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparecast.session import task_count
 from sparecast.sources.scratch import materialize
 
+# The most rows of one group that a single task is asked to sort.
+MAX_WINDOW_ROWS = 100_000
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[Column], amount: Column) -> DataFrame:
+
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], amount: Column, max_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
     """Add each row's `position` from 1, its `running_total` of `amount`, and the `group_total`.
 
-    A window over the group would sort a hot group in one task. Here the rows are range-partitioned into
-    slices of even size, summed within each slice, and shifted by the totals of the group's earlier slices.
-    `order` must leave no ties within a group.
+    A window sorts each group in one task, so it is used only if no group has more than `max_rows` rows.
+    Otherwise the rows are range-partitioned into slices of even size, summed within each slice, and shifted by
+    the totals of their group's earlier slices.
+
+    `rows` is read more than once and should be materialized. `group` must hold no nulls, `order` no ties.
     """
-    ranged = rows.withColumn("_amount", amount).repartitionByRange(*group, *order)
+    amounts = rows.withColumn("_amount", amount)
+    if rows.groupBy(*group).count().where(f"count > {max_rows}").isEmpty():
+        return _window_totals(amounts, group, order).drop("_amount")
+
+    ranged = amounts.repartitionByRange(task_count(rows.sparkSession), *group, *order)
     # Range bounds come from a sample, so the slices are pinned before they are used twice.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-
-    whole_group = Window.partitionBy(*group)
+    slice_key, whole_group = [*group, "_slice"], Window.partitionBy(*group)
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(F.count("*").alias("_rows"), F.sum("_amount").alias("_amount"))
-        .select(
-            *group,
-            "_slice",
-            F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0)).alias("_rows_before"),
-            F.coalesce(F.sum("_amount").over(earlier_slices), F.lit(0)).alias("_amount_before"),
-            F.sum("_amount").over(whole_group).alias("group_total"),
-        )
+    offsets = sliced.groupBy(*slice_key).agg(
+        F.zeroifnull(F.sum(F.count("*")).over(earlier_slices)).alias("_rows_before"),
+        F.zeroifnull(F.sum(F.sum("_amount")).over(earlier_slices)).alias("_amount_before"),
+        F.sum(F.sum("_amount")).over(whole_group).alias("_all_slices"),
     )
-    so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, [*group, "_slice"]).select(
+    return _window_totals(sliced.join(offsets, slice_key), slice_key, order).select(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias("position"),
-        (F.col("_amount_before") + F.sum("_amount").over(so_far)).alias("running_total"),
-        "group_total",
+        F.expr("_rows_before + position AS position"),
+        F.expr("_amount_before + running_total AS running_total"),
+        F.expr("_all_slices AS group_total"),
+    )
+
+
+def _window_totals(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    amount, start = F.sum("_amount"), Window.unboundedPreceding
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(ordered).cast("bigint"),
+            "running_total": amount.over(ordered.rowsBetween(start, Window.currentRow)),
+            "group_total": amount.over(ordered.rowsBetween(start, Window.unboundedFollowing)),
+        }
     )
 
 
@@ -52,21 +68,24 @@ class Quantile(NamedTuple):
     floor: Decimal | None
 
 
-def exact_quantiles(rows: DataFrame, column: str, percents: Sequence[int]) -> list[Quantile]:
+def exact_quantiles(
+    rows: DataFrame, column: str, percents: Sequence[int], max_rows: int = MAX_WINDOW_ROWS
+) -> list[Quantile]:
     """Quantiles of a decimal column, interpolated linearly at position p(n-1); empty without values.
 
     Spark's `percentile` gathers every distinct value in one task. This ranks the distinct values across the
     cluster instead, and only the two neighbours of each wanted position come back.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count().withColumn("_all", F.lit(0))
-    ranked = running_totals(counts, ["_all"], [F.col(column)], F.col("count"))
-    first_rank = (F.col("running_total") - F.col("count")) * 100
-    neighbours = []
-    for percent in percents:
-        wanted = (F.col("group_total") - 1) * percent
-        neighbours.append(F.max(F.when(first_rank <= wanted, F.col(column))))
-        neighbours.append(F.max(F.when(first_rank < wanted + 100, F.col(column))))
-    size, *values = ranked.agg(F.max("group_total"), *neighbours).first()
+    present = rows.where(F.col(column).isNotNull())
+    counts = materialize(present.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies")))
+    ranked = running_totals(counts.withColumn("all", F.lit(0)), ["all"], [F.col("value")], F.col("copies"), max_rows)
+    # Positions are compared in hundredths, which keeps them exact.
+    neighbours = [
+        f"max(value) FILTER (WHERE (running_total - copies) * 100 <= (group_total - 1) * {percent} + {round_up})"
+        for percent in percents
+        for round_up in (0, 99)
+    ]
+    size, *values = ranked.selectExpr("max(group_total)", *neighbours).first()
     if size is None:
         return [Quantile(None, None) for _ in percents]
     return [

@@ -49,6 +49,11 @@ def grade(measure: Column, limits: Sequence[Column], letters: Sequence[str]) ->
     return F.coalesce(*passed, F.lit(letters[-1]))
 
 
+def _pinned(summary: DataFrame) -> DataFrame:
+    """Ranking takes several passes, none of which should go back to the billing lines."""
+    return materialize(summary.select(*SERIES_KEY, "order_count", "value"))
+
+
 def _ranked(summary: DataFrame, measure: str) -> DataFrame:
     return running_totals(summary, ["dealer_id"], [F.desc(measure), F.col("part_no")], F.col(measure))
 
@@ -72,13 +77,13 @@ def _shares(measure: str, name: str) -> list[Column]:
 
 def value_curve(summary: DataFrame) -> DataFrame:
     """Each part's share and running share of its dealer's value, largest first."""
-    ranked = _ranked(summary.select(*SERIES_KEY, "value"), "value")
+    ranked = _ranked(_pinned(summary), "value")
     return ranked.select(*SERIES_KEY, "position", "value", *_shares("value", "value_pct"))
 
 
 def frequency_curve(summary: DataFrame) -> DataFrame:
     """Each part's share and running share of its dealer's lines, most frequent first, with its FMS class."""
-    return _ranked(summary.select(*SERIES_KEY, "order_count"), "order_count").select(
+    return _ranked(_pinned(summary), "order_count").select(
         *SERIES_KEY,
         "position",
         "order_count",
@@ -87,19 +92,18 @@ def frequency_curve(summary: DataFrame) -> DataFrame:
     )
 
 
-def with_fms_class(summary: DataFrame) -> DataFrame:
+def _with_fms_class(summary: DataFrame) -> DataFrame:
     """Fast, medium or slow. The running share includes the part itself, so a dealer's only part is slow."""
     return _ranked(summary, "order_count").select(*summary.columns, _class_by_share("fms_class").alias("fms_class"))
 
 
-def with_pareto_class(summary: DataFrame, name: str = "abc_class") -> DataFrame:
+def _with_pareto_class(summary: DataFrame, name: str = "abc_class") -> DataFrame:
     """ABC by contribution to the dealer's value. Without a positive total, all of a dealer's parts are C."""
     return _ranked(summary, "value").select(*summary.columns, _class_by_share("abc_class").alias(name))
 
 
-def with_quantile_class(summary: DataFrame, name: str = "abc_class") -> DataFrame:
+def _with_quantile_class(summary: DataFrame, name: str = "abc_class") -> DataFrame:
     """ABC by the exact network-wide quantiles of value. Equal values share a class."""
-    summary = materialize(summary)
     return summary.withColumn(name, _class_by_edges(exact_quantiles(summary, "value", CLASS_CUTS)))
 
 
@@ -107,8 +111,8 @@ def segment(summary: DataFrame, abc_method: str = "quantile") -> DataFrame:
     """Each part's `order_count` and `value`, with its `abc_class`, `fms_class` and `part_type`."""
     if abc_method not in ABC_METHODS:
         raise ValueError(f"abc_method must be one of {ABC_METHODS}, got {abc_method!r}")
-    with_abc_class = with_quantile_class if abc_method == "quantile" else with_pareto_class
-    classified = with_fms_class(with_abc_class(summary.select(*SERIES_KEY, "order_count", "value")))
+    with_abc_class = _with_quantile_class if abc_method == "quantile" else _with_pareto_class
+    classified = _with_fms_class(with_abc_class(_pinned(summary)))
     return classified.withColumn("part_type", part_type(class_code()))
 
 
@@ -145,8 +149,8 @@ def class_mix(summary: DataFrame) -> DataFrame:
 
 def compare_abc_methods(summary: DataFrame) -> DataFrame:
     """Parts and value per dealer and pair of classes, and how many parts change type with the method."""
-    by_quantile = with_quantile_class(summary.select(*SERIES_KEY, "order_count", "value"), "quantile_class")
-    both = with_fms_class(with_pareto_class(by_quantile, "pareto_class"))
+    by_quantile = _with_quantile_class(_pinned(summary), "quantile_class")
+    both = _with_fms_class(_with_pareto_class(by_quantile, "pareto_class"))
     retyped = part_type(class_code("quantile_class")) != part_type(class_code("pareto_class"))
     return both.groupBy("dealer_id", "quantile_class", "pareto_class").agg(
         F.count("*").alias("part_count"), F.sum("value").alias("value"), F.count_if(retyped).alias("retyped_parts")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import week_end
+from sparecast.operators.keys import frequent_values
 from sparecast.operators.outliers import fence_columns, quartile_columns
 from sparecast.operators.segmentation import CLASS_CUTS, CLASSES, grade
 from sparecast.settings import SERIES_KEY
@@ -55,21 +56,7 @@ def estimate_part_quartiles(history: DataFrame, rank_error: float = 0.002) -> Da
 
 
 def estimate_fast_movers(lines: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The parts on at least `share` of all order lines, found in one pass with a frequent-items sketch.
-
-    Counts are off by at most `error` of all lines. No such part is missed, and none is reported that is
-    on less than `share - 2 * error` of the lines.
-    """
-    threshold = share - error
-    if not 0 < error < threshold:
-        raise ValueError("error must be positive and less than half of share")
-    # The sketch's error is at most 3.5 lines per tracked item.
-    most_reported, tracked = math.ceil(1 / (threshold - error)), math.ceil(3.5 / error)
-    leaders = F.expr(f"approx_top_k(part_no, {most_reported}, {max(tracked, most_reported)})")
-    return (
-        lines.where(F.col("part_no").isNotNull())
-        .agg(F.count("*").alias("total_lines"), leaders.alias("leaders"))
-        .select("total_lines", F.inline("leaders").alias("part_no", "line_count"))
-        .where(F.col("line_count") >= F.col("total_lines") * threshold)
-        .select("part_no", "total_lines", "line_count")
+    """The parts on at least `share` of all order lines, with counts that are off by at most `error` of them."""
+    return frequent_values(lines, "part_no", share, error).select(
+        "part_no", F.col("total").alias("total_lines"), F.col("count").alias("line_count")
     )

@@ -13,7 +13,7 @@ from sparecast.operators.demand import TALLIES, daily_demand, demand_tallies, ta
 from sparecast.operators.keys import null_safe_join
 from sparecast.operators.order_audit import status_totals, suspect_lines
 from sparecast.settings import DAY_KEY
-from sparecast.sources.scratch import materialize
+from sparecast.sources.scratch import materialize_measured
 from sparecast.sources.table import IncompleteTable
 from sparecast.sources.warehouse import BY_DEALER, DEMAND_SCHEMA, Warehouse
 
@@ -43,10 +43,8 @@ class DemandLedger:
 
     _LABEL = "synced-before-"
     _SCHEMA = f"{DEMAND_SCHEMA}, exact_qty decimal(38,2), line_count bigint, measured_count bigint"
-    _LOG_SCHEMA = f"{_SCHEMA}, existed boolean, old_qty double, merged_before bigint"
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
         self._table = warehouse.table("demand", self._SCHEMA, DAY_KEY, BY_DEALER)
 
     def is_loaded(self) -> bool:
@@ -71,20 +69,26 @@ class DemandLedger:
         since, mark = self._marks()[-1], self._mark_for(lines, headers, before)
         if mark <= since:
             return
-        changes = self._add_to_stored(materialize(tally_changes(lines, headers, since, mark)))
-        changes.withColumn("merged_before", F.lit(mark).cast("bigint")).write.parquet(self._log(mark), "overwrite")
-        self._table.upsert(self._read_logs([mark]), delete_if=F.col("line_count") == 0, label=f"{self._LABEL}{mark}")
+        changes = self._add_to_stored(materialize_measured(tally_changes(lines, headers, since, mark)))
+        self._table.upsert(changes, delete_if=F.col("line_count") == 0, label=f"{self._LABEL}{mark}")
+
+    def settle(self) -> None:
+        """Fold the merged batches into the partitions of the dealers they affect, leaving all others untouched.
+
+        This also happens by itself every few merges. Only readers outside this library depend on it.
+        """
+        self._table.fold()
 
     def net_changes(self) -> DataFrame:
         """The days that differ between the first load and now, as `insert`, `update` or `delete`."""
         days = (
-            self._read_logs(self._marks()[1:])
+            self._table.read_upserts("existed boolean, old_qty double")
             .groupBy(*DAY_KEY)
             .agg(
-                F.min_by("existed", "merged_before").alias("existed"),
-                F.min_by("old_qty", "merged_before").alias("old_qty"),
-                F.max_by(F.col("line_count") > 0, "merged_before").alias("remains"),
-                F.max_by("order_qty", "merged_before").alias("new_qty"),
+                F.min_by("existed", "_version").alias("existed"),
+                F.min_by("old_qty", "_version").alias("old_qty"),
+                F.max_by(~F.col("_deleted"), "_version").alias("remains"),
+                F.max_by("order_qty", "_version").alias("new_qty"),
             )
         )
         change = (
@@ -96,7 +100,7 @@ class DemandLedger:
 
     def _add_to_stored(self, deltas: DataFrame) -> DataFrame:
         """The new state of every changed day, beside its old one."""
-        stored = self._table.read_partitions_of(deltas).select(*DAY_KEY, F.struct("order_qty", *TALLIES).alias("old"))
+        stored = self._table.read_matching(deltas).select(*DAY_KEY, F.struct("order_qty", *TALLIES).alias("old"))
         days = null_safe_join(deltas, stored, DAY_KEY, "left").select(
             *DAY_KEY,
             *((F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in TALLIES),
@@ -115,9 +119,3 @@ class DemandLedger:
             return epoch_micros(before)
         arrivals = lines.select("synced_at").unionByName(headers.select("synced_at"))
         return arrivals.agg(F.zeroifnull(F.unix_micros(F.max("synced_at")) + 1)).first()[0]
-
-    def _log(self, mark: int) -> str:
-        return self._warehouse.path(f"demand_changes/{mark}")
-
-    def _read_logs(self, marks: list[int]) -> DataFrame:
-        return self._warehouse.spark.read.schema(self._LOG_SCHEMA).parquet(*map(self._log, marks))

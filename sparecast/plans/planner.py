@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sparecast.operators.planner import accepted_forecasts, rejected_rows
+from sparecast.operators.planner import accepted_forecasts, rejected_rows, type_cells
 from sparecast.sources.catalog import register_view
 from sparecast.sources.planner_csv import read_planner_csv
+from sparecast.sources.scratch import materialize
 from sparecast.sources.warehouse import Warehouse
 
 PLANNER_VIEW = "accepted_planner_forecasts"
 
 
-def import_planner_export(path: str, warehouse: Warehouse, view: str = PLANNER_VIEW) -> DataFrame:
+def import_planner_export(
+    path: str, warehouse: Warehouse, view: str = PLANNER_VIEW, multiline: bool = False
+) -> DataFrame:
     """Store a CSV export's accepted and rejected rows under `planner/`; offer the accepted ones as a SQL view."""
-    cells = read_planner_csv(warehouse.spark, path)
-    stored = warehouse.section("planner").publish_all(accepted=accepted_forecasts(cells), rejected=rejected_rows(cells))
+    typed = materialize(type_cells(read_planner_csv(warehouse.spark, path, multiline)))
+    stored = warehouse.section("planner").publish_all(accepted=accepted_forecasts(typed), rejected=rejected_rows(typed))
     return register_view(stored["accepted"], view)

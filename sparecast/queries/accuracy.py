@@ -87,7 +87,7 @@ def load_planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     network = Network(spark, data_dir)
     export = network.warehouse.path("planner_export")
     write_planner_csv(network.inputs.planner_forecasts, export)
-    return import_planner_export(export, network.warehouse)
+    return import_planner_export(export, network.warehouse, multiline=True)
 
 
 def constrain_planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from sparecast.forecasting.splits import split_at
 from sparecast.operators import accuracy
 from sparecast.operators.billing import summarize_billing
 from sparecast.operators.demand import daily_demand, demand_history
+from sparecast.operators.keys import HotKeys
 from sparecast.operators.outliers import remove_outliers
 from sparecast.operators.panel import Panel
-from sparecast.operators.planner import accepted_forecasts
+from sparecast.operators.planner import accepted_forecasts, type_cells
 from sparecast.operators.segmentation import segment
 from sparecast.plans.demand import store_demand
-from sparecast.settings import HISTORY, LATEST_RUN, DateRange, ExplorationCutoffs
+from sparecast.settings import HISTORY, LATEST_RUN, ORDER_KEY, DateRange, ExplorationCutoffs
 from sparecast.sources.inputs import Inputs
 from sparecast.sources.sheets import parse_sheets, unpack_sheets
 from sparecast.sources.warehouse import Warehouse
@@ -50,6 +51,10 @@ class Network:
         unpack_sheets(self.inputs.forecast_sheets, folder)
         return folder
 
+    def hot_orders(self) -> HotKeys:
+        """The orders with so many lines that a stream has to spread them."""
+        return HotKeys.find(self.inputs.order_lines, ORDER_KEY)
+
     def billing_summary(self) -> DataFrame:
         """Exact billing totals per known dealer and part."""
         return summarize_billing(self.inputs.billing_lines, self.inputs.dealer_master)
@@ -108,4 +113,4 @@ class Network:
 
     def planner_forecasts(self) -> DataFrame:
         """The outside planner's usable forecasts."""
-        return accepted_forecasts(self.inputs.planner_forecasts)
+        return accepted_forecasts(type_cells(self.inputs.planner_forecasts))

@@ -44,8 +44,8 @@ def fill_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten accuracy metrics per dealer and candidate model, over all its series and rolling origins."""
-    series = Network(spark, data_dir).latest_split()
-    return validation.validate(series.withColumn("models", F.lit(list(CANDIDATE_MODELS))), ["dealer_id"])
+    series = Network(spark, data_dir).latest_split().withColumn("models", F.lit(list(CANDIDATE_MODELS)))
+    return validation.validate(series, ["dealer_id"]).drop("tested")
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,16 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Network, LandingZone]:
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand table after all order lines have streamed in."""
     network, landing = _open(spark, data_dir)
-    job = maintain_daily_demand(landing.stream("order_lines"), network.inputs.order_headers, network.warehouse)
+    lines = landing.stream("order_lines")
+    job = maintain_daily_demand(lines, network.inputs.order_headers, network.warehouse, network.hot_orders())
     return replay(job, landing, {"order_lines": network.inputs.order_lines})
 
 
 def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's live weekly trend, with what arrived after each week had closed."""
     network, landing = _open(spark, data_dir)
-    job = maintain_weekly_trend(landing.stream("order_lines"), network.inputs.order_headers, network.warehouse)
+    lines = landing.stream("order_lines")
+    job = maintain_weekly_trend(lines, network.inputs.order_headers, network.warehouse, network.hot_orders())
     return replay(job, landing, {"order_lines": network.inputs.order_lines})
 
 
@@ -37,14 +39,16 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     network, landing = _open(spark, data_dir)
     inputs, warehouse, cutoff = network.inputs, network.warehouse, ExplorationCutoffs().outliers
     fences = fix_fences(network.demand(), DateRange.after(HISTORY_CUTOFF, cutoff), warehouse)
-    job = maintain_outlier_alerts(landing.stream("order_lines"), inputs.order_headers, fences, cutoff, warehouse)
+    lines = landing.stream("order_lines")
+    job = maintain_outlier_alerts(lines, inputs.order_headers, fences, cutoff, warehouse, network.hot_orders())
     return replay(job, landing, {"order_lines": inputs.order_lines})
 
 
 def stream_order_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of lines and headers matched while both streamed in, totalled per dealer and order date."""
     network, landing = _open(spark, data_dir)
-    job = match_orders(landing.stream("order_lines"), landing.stream("order_headers"), network.warehouse)
+    lines, headers = landing.stream("order_lines"), landing.stream("order_headers")
+    job = match_orders(lines, headers, network.warehouse, hot=network.hot_orders())
     history = {"order_lines": network.inputs.order_lines, "order_headers": network.inputs.order_headers}
     return with_doubles(summarize_pairs(replay(job, landing, history)))
 

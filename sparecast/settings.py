@@ -92,13 +92,17 @@ class ExplorationCutoffs:
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How hard to look for each dealer's best model."""
+    """How hard to look for each dealer's best model.
+
+    A dealer's search goes on while a generation lowers its best score by more than chance would: by a share
+    of `min_gain / sqrt(n)`, with n forecasts tested. With a `min_gain` of 0, any gain will do.
+    """
 
     generations: int = 15
     sample_size: int = 200
     parents: int = 3
     max_transforms: int = 15
-    min_gain: float = 0.01
+    min_gain: float = 2.0
     shortlist_share: float = 0.5
     earlier_origins: int = 10
     blend_size: int = 3

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,7 +19,8 @@ class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,7 +36,14 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined in the JVM, as fetching the entries one by one would take three calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\r\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def existing(self, names: Iterable[str]) -> list[str]:
+        """Those of the names that the folder holds."""
+        return sorted(set(names).intersection(self.names()))
 
     def touch(self, name: str) -> None:
         """Create an empty file. It either exists or does not, so it can record that a step is done."""

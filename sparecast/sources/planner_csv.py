@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparecast.session import use_all_cores
 from sparecast.sources.inputs import SCHEMAS
 
 # RFC 4180 with a header line, and no trimming: ids must survive exactly as written.
 _DIALECT = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def read_planner_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_planner_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Every cell as text. Types are never inferred, which would turn dealer `0700` into 700.
 
-    A file whose header names other columns is refused.
+    A file whose header names other columns is refused. `multiline` allows line breaks within quoted cells,
+    at the price that each file is read by a single task.
     """
-    return spark.read.schema(SCHEMAS["planner_forecasts"]).options(enforceSchema="false", **_DIALECT).csv(path)
+    reader = spark.read.schema(SCHEMAS["planner_forecasts"])
+    return reader.options(enforceSchema=False, multiLine=multiline, **_DIALECT).csv(path)
 
 
 def write_planner_csv(cells: DataFrame, path: str) -> None:
     """Write rows in the planner's format to a new folder."""
-    cells.write.options(quoteAll="true", emptyValue="", **_DIALECT).csv(path)
+    use_all_cores(cells).write.options(quoteAll="true", emptyValue="", **_DIALECT).csv(path)

@@ -1,20 +1,23 @@
-"""Plain Parquet tables that can be overwritten or upserted, and are never read half-written.
+"""Parquet tables that can be overwritten or upserted, and are never read half-written.
 
-Spark's dynamic partition overwrite drops a partition before it moves the new one in, so a stop in between
-loses rows. An upsert therefore writes the merged partitions aside first and can publish them again after a
-restart. Empty marker files in the table's `_journal` folder say which step was reached.
+Nearly every batch of orders touches nearly every dealer, so rewriting the touched partitions each time would
+rewrite the table. An upsert therefore only stores its changed rows, which readers lay over the table, and
+every few upserts they are folded into the partitions they touch. Empty marker files in the table's `_journal`
+folder record each finished step, so any step can be stopped and repeated.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparecast.operators.keys import null_safe_join
 from sparecast.sources.files import Folder
@@ -35,118 +38,155 @@ class Partitioning:
     source: str
     derive: Callable[[Column], Column]
 
-    def of(self, value: Column) -> Column:
-        """The directory value for a value of the source column."""
-        return self.derive(value).cast("string")
-
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with their directory value as an extra column."""
-        return rows.withColumn(self.name, self.of(F.col(self.source)))
+        return rows.withColumn(self.name, self.derive(F.col(self.source)).cast("string"))
+
 
+class _Step(NamedTuple):
+    """A journal entry, which is just a file name.
+
+    Kinds: `settled` (the partitions hold everything so far), `upserted` (changed rows lie in `folder`),
+    `folding` (partitions are being replaced by those in `folder`) and `marked` (only a label).
+    """
 
-class _Marker(NamedTuple):
     version: str
     label: str
-    staging: str
-    state: str
+    folder: str
+    kind: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table at `path`, with one writer at a time. Upserts need `keys` and `partitioning`."""
+    """A table at `path` with one writer at a time. Upserts need `keys` and `partitioning`."""
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
-
-    def labels(self) -> list[str]:
-        """The labels of the finished writes since the last overwrite, oldest first."""
-        return [marker.label for marker in self._markers() if marker.state == "done"]
+    fold_every: int = 10
 
     def is_complete(self) -> bool:
-        """Whether the table exists and its last write has finished."""
-        markers = self._markers()
-        return bool(markers) and markers[-1].state == "done"
+        """Whether the table exists and can be read."""
+        steps = self._steps()
+        return bool(steps) and steps[-1].kind != "folding"
+
+    def labels(self) -> list[str]:
+        """The labels given since the last overwrite, oldest first."""
+        return [step.label for step in self._steps() if step.label]
 
     def read(self) -> DataFrame:
         """All rows."""
-        rows = self._scan()
-        return rows.drop(self.partitioning.name) if self.partitioning else rows
+        return self._current(self._partitions(), F.lit(True))
 
     def read_key(self, value: str | None) -> DataFrame:
         """The rows with one value of the partitioning's source column, or all rows for None.
 
-        Only that value's directory is scanned.
+        No other directory is opened.
         """
         if value is None:
             return self.read()
         layout = self.partitioning
-        wanted = (F.col(layout.name) == layout.of(F.lit(value))) & (F.col(layout.source) == F.lit(value))
-        return self._scan().where(wanted).drop(layout.name)
+        wanted = layout.add_to(self.spark.range(1).select(F.lit(value).alias(layout.source))).first()[layout.name]
+        return self._current(self._partitions([wanted]), F.col(layout.source) == F.lit(value))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions into which `rows` would fall."""
-        layout = self.partitioning
-        # One short string per directory: less than Spark itself holds to list the table.
-        touched = [row[0] for row in layout.add_to(rows).select(layout.name).distinct().collect()]
-        return self._scan().where(F.col(layout.name).isin(touched)).drop(layout.name)
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of `rows`. Only partitions that can hold them are scanned."""
+        nearby = self._current(self._partitions(self._touched_by(rows)), F.lit(True))
+        return null_safe_join(nearby, rows.select(*self.keys), self.keys, "semi")
+
+    def read_upserts(self, extra_schema: str) -> DataFrame:
+        """Every row upserted since the last overwrite, with `_version`, `_deleted` and columns it had besides."""
+        return self._read_folders([step for step in self._steps() if step.kind == "upserted"], extra_schema)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table."""
         self._write(rows, "static")
-        self.mark(label)
+        self._record("settled", label=label)
 
     def mark(self, label: str) -> None:
-        """Record a label for the table's present content, such as how far its inputs were read."""
-        self._record(self._next_marker(label, staging="", state="done"))
+        """Attach a label to the table's present content."""
+        self._require_complete()
+        self._record("marked", label=label)
 
     def upsert(self, changes: DataFrame, delete_if: Column | None = None, label: str = "") -> None:
         """Insert or replace rows by key, and delete the keys of the changes for which `delete_if` holds.
 
-        `changes` has one row per key, null being a key value of its own. Partitions without a change are
-        neither read nor rewritten. Applying the same changes again leaves the same rows.
+        `changes` has one row per key, null being a key value of its own. The rows and the label take effect
+        together or not at all, and applying the same changes again leaves the same table.
         """
         self.recover()
         deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
-        changes = changes.select(*self._empty().columns, deleted.alias("_deleted"))
         if not self.is_complete():
-            self.overwrite(changes.where("NOT _deleted"), label)
+            self.overwrite(changes.where(~deleted), label)
             return
+        versioned = changes.withColumns({"_deleted": deleted, "_version": F.lit(len(self._steps()))})
+        self._record("upserted", self._set_aside(versioned), label)
+        if len(self._pending()) >= self.fold_every:
+            self.fold()
 
-        staged = self._next_marker(label, staging=uuid.uuid4().hex, state="begun")
-        changes.persist()
-        try:
-            kept = null_safe_join(self.read_partitions_of(changes), changes.select(*self.keys), self.keys, "anti")
-            merged = kept.withColumn("_deleted", F.lit(False)).unionByName(changes)
-            merged.write.parquet(f"{self.path}/_journal/{staged.staging}")
-        finally:
-            changes.unpersist()
-        self._record(staged)
-        self._publish(staged, may_delete=delete_if is not None)
-        self._journal().discard(staged.staging)
+    def fold(self) -> None:
+        """Rewrite the partitions that upserts have touched, and no others; any Parquet reader then sees all rows.
 
-    def recover(self) -> None:
-        """Finish an upsert that was stopped while it was replacing partitions."""
-        markers = self._markers()
-        if markers and markers[-1].state == "begun":
-            self._publish(markers[-1], may_delete=True)
+        A dynamic overwrite drops a partition before it moves the new one in, so the new ones are set aside
+        first, from where `recover` can publish them again.
+        """
+        self.recover()
+        if not (pending := self._pending()):
+            return
+        touched = self._partitions(self._touched_by(self._read_folders(pending)))
+        folder = self._set_aside(self._overlaid(touched, pending))
+        self._record("folding", folder)
+        self.recover()
+        self._journal().discard(folder)
 
-    def _publish(self, staged: _Marker, may_delete: bool) -> None:
-        layout = self.partitioning
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean")
-        merged = reader.parquet(f"{self.path}/_journal/{staged.staging}")
-        self._write(merged.where("NOT _deleted"), "dynamic")
-        if may_delete:
+    def recover(self) -> None:
+        """Finish a fold that has begun to replace partitions."""
+        steps = self._steps()
+        if not steps or steps[-1].kind != "folding":
+            return
+        layout, folded = self.partitioning, self._read_folders(steps[-1:])
+        self._write(folded.where("NOT _deleted"), "dynamic")
+        if not folded.where("_deleted").isEmpty():
             # A dynamic overwrite skips partitions that get no row, so those that lost all are emptied here.
-            fates = layout.add_to(merged).groupBy(layout.name).agg(F.bool_and("_deleted").alias("emptied"))
+            fates = layout.add_to(folded).groupBy(layout.name).agg(F.bool_and("_deleted").alias("emptied"))
+            nothing = folded.select(*self._columns()).limit(0)
             for partition, _ in fates.where("emptied").collect():
-                self._empty().write.parquet(f"{self.path}/{layout.name}={partition}", mode="overwrite")
-        self._record(staged._replace(state="done"))
+                nothing.write.parquet(f"{self.path}/{layout.name}={partition}", mode="overwrite")
+        self._record("settled")
+
+    def _current(self, settled: DataFrame, wanted: Column) -> DataFrame:
+        pending = self._pending()
+        rows = self._overlaid(settled, pending).where("NOT _deleted") if pending else settled
+        return rows.where(wanted).select(*settled.columns)
+
+    def _overlaid(self, settled: DataFrame, pending: Sequence[_Step]) -> DataFrame:
+        """The settled rows, with the latest upsert of each key in their place; deleted keys stay, flagged."""
+        latest = upserted = self._read_folders(pending)
+        if len(pending) > 1:
+            values = [F.max_by(name, "_version").alias(name) for name in upserted.columns if name not in self.keys]
+            latest = upserted.groupBy(*self.keys).agg(*values)
+        untouched = null_safe_join(settled, upserted.select(*self.keys), self.keys, "anti")
+        return untouched.withColumn("_deleted", F.lit(False)).unionByName(latest.drop("_version"))
+
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        """One short string per directory, which is less than Spark itself holds to list them."""
+        layout = self.partitioning
+        directories = layout.add_to(rows.select(layout.source).distinct()).select(layout.name).distinct()
+        return [name for (name,) in directories.collect()]
+
+    def _partitions(self, values: Sequence[str] | None = None) -> DataFrame:
+        """The settled rows of some directories, or of all."""
+        self._require_complete()
+        paths = [self.path]
+        if values is not None:
+            names = Folder(self.spark, self.path).existing(f"{self.partitioning.name}={value}" for value in values)
+            paths = [f"{self.path}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self._columns())
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = rows.select(*self._empty().columns)
+        rows = rows.select(*self._columns())
         directories = []
         if self.partitioning:
             directories = [self.partitioning.name]
@@ -155,29 +195,33 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*directories).parquet(self.path)
 
-    def _scan(self) -> DataFrame:
+    def _set_aside(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/_journal/{folder}")
+        return folder
+
+    def _read_folders(self, steps: Sequence[_Step], *extra_schema: str) -> DataFrame:
+        schema = ", ".join([self.schema, "_deleted boolean, _version int", *extra_schema])
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/_journal/{step.folder}" for step in steps))
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _require_complete(self) -> None:
         if not self.is_complete():
             raise IncompleteTable(f"{self.path} is missing or half-written; run the job that writes it")
-        schema = f"{self.schema}, {self.partitioning.name} string" if self.partitioning else self.schema
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def _empty(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet()
 
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_journal")
 
-    def _markers(self) -> list[_Marker]:
-        """Oldest first: versions are zero-padded, and `begun` sorts before `done`."""
-        names = self._journal().names()
-        return [_Marker(*name.split(".")) for name in names if name.endswith((".begun", ".done"))]
+    def _steps(self) -> list[_Step]:
+        return [_Step(*name.split(".")) for name in self._journal().names() if name.count(".") == 3]
+
+    def _pending(self) -> list[_Step]:
+        recent = takewhile(lambda step: step.kind != "settled", reversed(self._steps()))
+        return [step for step in recent if step.kind == "upserted"]
 
-    def _next_marker(self, label: str, staging: str, state: str) -> _Marker:
+    def _record(self, kind: str, folder: str = "", label: str = "") -> None:
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', got {label!r}")
-        markers = self._markers()
-        version = int(markers[-1].version) + 1 if markers else 0
-        return _Marker(f"{version:010d}", label, staging, state)
-
-    def _record(self, marker: _Marker) -> None:
-        self._journal().touch(".".join(marker))
+        self._journal().touch(".".join(_Step(f"{len(self._steps()):010d}", label, folder, kind)))

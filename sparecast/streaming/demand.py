@@ -14,33 +14,49 @@ from pyspark.sql import functions as F
 from sparecast.functions.calendar import month_label, utc_day, week_end
 from sparecast.functions.measures import total, whole_units
 from sparecast.operators.demand import date_lines, demand_history, order_dates
+from sparecast.operators.keys import HotKeys
 from sparecast.operators.outliers import is_inlier, series_fences
-from sparecast.settings import DAY_KEY, SERIES_KEY, DateRange
+from sparecast.session import task_count
+from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
 from sparecast.sources.table import Partitioning
-from sparecast.sources.warehouse import Warehouse, ddl_of
+from sparecast.sources.warehouse import DEMAND_SCHEMA, Warehouse, ddl_of
 from sparecast.streaming.jobs import StreamJob, upsert_job
 
-_FENCES = ("lower_fence", "upper_fence")
+NO_HOT_ORDERS = HotKeys(ORDER_KEY)
 
 
-def _day_totals(dated: DataFrame, *constants: str) -> DataFrame:
+def _dated(lines: DataFrame, headers: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The lines with their orders' dates, and the cached dates: laid out so that no batch shuffles them again."""
+    keys = hot.join_keys()
+    dates = hot.copy(order_dates(headers)).repartition(task_count(lines.sparkSession), *keys)
+    dates = dates.sortWithinPartitions(*keys).persist()
+    return date_lines(hot.spread(lines), dates.hint("merge"), keys), dates
+
+
+def _day_totals(dated: DataFrame) -> DataFrame:
     """The state holds exact sums; only what is emitted is rounded."""
     quantity = whole_units(F.sum(F.col("quantity") * F.col("copies")))
-    return dated.groupBy(*DAY_KEY, *constants).agg(quantity.alias("order_qty"))
+    return dated.groupBy(*DAY_KEY).agg(quantity.alias("order_qty"))
 
 
-def maintain_daily_demand(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
+def maintain_daily_demand(
+    lines: DataFrame, headers: DataFrame, warehouse: Warehouse, hot: HotKeys = NO_HOT_ORDERS
+) -> StreamJob:
     """Keep the demand table, the same one that the batch jobs read, equal to the demand of all lines so far."""
-    return upsert_job(_day_totals(date_lines(lines, order_dates(headers))), warehouse.demand, warehouse, "demand")
+    dated, dates = _dated(lines, headers, hot)
+    return upsert_job(_day_totals(dated), warehouse.demand, warehouse, "demand", cached=[dates])
 
 
-def maintain_weekly_trend(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
+def maintain_weekly_trend(
+    lines: DataFrame, headers: DataFrame, warehouse: Warehouse, hot: HotKeys = NO_HOT_ORDERS
+) -> StreamJob:
     """Keep each dealer's lines and units per week, and how many of them arrived after the week had closed."""
-    dated = date_lines(lines, order_dates(headers)).where(F.col("order_date").isNotNull())
+    dated, dates = _dated(lines, headers, hot)
     late = utc_day("synced_at") > F.col("week_end")
     units = F.col("quantity") * F.col("copies")
     weeks = (
-        dated.withColumn("week_end", week_end("order_date"))
+        dated.where(F.col("order_date").isNotNull())
+        .withColumn("week_end", week_end("order_date"))
         .groupBy("dealer_id", "week_end")
         .agg(
             F.sum("copies").alias("line_count"),
@@ -51,12 +67,12 @@ def maintain_weekly_trend(lines: DataFrame, headers: DataFrame, warehouse: Wareh
     )
     by_year = Partitioning("year", "week_end", F.year)
     table = warehouse.table("weekly_trend", ddl_of(weeks), ("dealer_id", "week_end"), by_year)
-    return upsert_job(weeks, table, warehouse, "weekly_trend")
+    return upsert_job(weeks, table, warehouse, "weekly_trend", cached=[dates])
 
 
 def fix_fences(demand: DataFrame, days: DateRange, warehouse: Warehouse) -> DataFrame:
     """The fences to alert on. They are stored on first use, so that a restarted stream meets the same ones."""
-    fences = series_fences(demand_history(demand, days)).select(*SERIES_KEY, *_FENCES)
+    fences = series_fences(demand_history(demand, days)).select(*SERIES_KEY, "lower_fence", "upper_fence")
     table = warehouse.table("alert_fences", ddl_of(fences))
     if not table.is_complete():
         table.overwrite(fences)
@@ -64,13 +80,23 @@ def fix_fences(demand: DataFrame, days: DateRange, warehouse: Warehouse) -> Data
 
 
 def maintain_outlier_alerts(
-    lines: DataFrame, headers: DataFrame, fences: DataFrame, after: date, warehouse: Warehouse
+    lines: DataFrame,
+    headers: DataFrame,
+    fences: DataFrame,
+    after: date,
+    warehouse: Warehouse,
+    hot: HotKeys = NO_HOT_ORDERS,
 ) -> StreamJob:
     """Keep one alert for each day after a date whose demand so far lies outside its part's fences.
 
     Later lines correct an alert's quantity, or withdraw it if they bring the day back inside.
     """
-    recent = date_lines(lines, order_dates(headers)).where(F.col("order_date") > after)
-    days = _day_totals(recent.join(fences, list(SERIES_KEY)), *_FENCES).select(*DAY_KEY, "order_qty", *_FENCES)
-    table = warehouse.table("outlier_alerts", ddl_of(days), DAY_KEY, Partitioning("month", "order_date", month_label))
-    return upsert_job(days, table, warehouse, "outlier_alerts", delete_if=F.col("order_qty").isNull() | is_inlier())
+    dated, dates = _dated(lines, headers, hot)
+    schema = f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
+    table = warehouse.table("outlier_alerts", schema, DAY_KEY, Partitioning("month", "order_date", month_label))
+
+    def judge(changed_days: DataFrame) -> None:
+        table.upsert(changed_days.join(fences, list(SERIES_KEY)), delete_if=F.col("order_qty").isNull() | is_inlier())
+
+    days = _day_totals(dated.where(F.col("order_date") > after))
+    return upsert_job(days, table, warehouse, "outlier_alerts", cached=[dates], write=judge)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -32,9 +33,10 @@ class LandingZone:
         return f"{self.root}/{table}"
 
     def stream(self, table: str) -> DataFrame:
-        """The table's rows as they land, with its declared schema."""
+        """The table's rows as they land, with its declared schema and a `row_index` that tells copies apart."""
         Folder(self.spark, self.folder(table)).create()
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.folder(table))
+        rows = self.spark.readStream.schema(SCHEMAS[table]).parquet(self.folder(table))
+        return rows.select("*", "_metadata.row_index")
 
     def deliver(self, table: str, rows: DataFrame) -> None:
         """Drop rows into the table's folder."""
@@ -49,16 +51,18 @@ def replay(job: StreamJob, landing: LandingZone, history: Mapping[str, DataFrame
     arrivals = (rows.select(F.unix_micros(ARRIVAL_COLUMNS[table]).alias("at")) for table, rows in history.items())
     shares = [batch / batches for batch in range(1, batches)]
     cuts = {int(cut) for cut in reduce(DataFrame.unionByName, arrivals).approxQuantile("at", shares, 0.01)}
-    for since, before in pairwise([None, *sorted(cuts), None]):
-        for table, rows in history.items():
-            landing.deliver(table, rows.where(arrived(ARRIVAL_COLUMNS[table], since, before)))
-        job.catch_up()
+    with closing(job):
+        for since, before in pairwise([None, *sorted(cuts), None]):
+            for table, rows in history.items():
+                landing.deliver(table, rows.where(arrived(ARRIVAL_COLUMNS[table], since, before)))
+            job.catch_up()
     return job.stored()
 
 
 def replay_sheets(job: StreamJob, folder: str, archive: DataFrame, batches: int = 3) -> DataFrame:
     """Unpack every archived sheet into the folder that a job watches, a share at a time; return what it stored."""
-    for batch in range(batches):
-        unpack_sheets(archive.where(F.pmod(F.xxhash64("file_name"), batches) == batch), folder)
-        job.catch_up()
+    with closing(job):
+        for batch in range(batches):
+            unpack_sheets(archive.where(F.pmod(F.xxhash64("file_name"), batches) == batch), folder)
+            job.catch_up()
     return job.stored()

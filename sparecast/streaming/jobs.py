@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sparecast.sources.scratch import materialize
 from sparecast.sources.table import Table
 from sparecast.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink and checkpoint, and a function that returns what it has stored so far."""
+    """A stream with its sink and checkpoint. `stored` returns what it has written so far."""
 
     writer: DataStreamWriter
     stored: Callable[[], DataFrame]
+    on_close: tuple[Callable[[], object], ...] = ()
 
     def start(self, every: str) -> StreamingQuery:
         """Run until stopped, with one batch per interval, such as `10 minutes`."""
@@ -27,6 +29,11 @@ class StreamJob:
         """Process everything that has arrived since the last run, then stop."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
+    def close(self) -> None:
+        """After the last run for now: leave the table readable by any tool, and free cached inputs."""
+        for step in self.on_close:
+            step()
+
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """A writer that keeps its progress and state in the warehouse, beside the table they belong to."""
@@ -34,15 +41,25 @@ def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStre
 
 
 def upsert_job(
-    totals: DataFrame, table: Table, warehouse: Warehouse, name: str, delete_if: Column | None = None
+    totals: DataFrame,
+    table: Table,
+    warehouse: Warehouse,
+    name: str,
+    cached: Sequence[DataFrame] = (),
+    write: Callable[[DataFrame], None] | None = None,
 ) -> StreamJob:
-    """Upsert the changed rows of a streaming aggregate into a table.
+    """Upsert the changed rows of a streaming aggregate into a table, as they are or by way of `write`.
 
     The aggregate has no watermark, so no row is ever too late. It emits whole totals rather than increments,
     so a batch that is replayed after a failure writes the same rows again.
     """
 
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed, delete_if)
-
-    return StreamJob(checkpointed(totals, warehouse, name).outputMode("update").foreachBatch(write_batch), table.read)
+        if write is None:
+            table.upsert(changed)
+        else:
+            # State is committed only as the batch is read, and a join might skip reading it.
+            write(materialize(changed))
+
+    writer = checkpointed(totals, warehouse, name).outputMode("update").foreachBatch(write_batch)
+    return StreamJob(writer, table.read, on_close=(*(rows.unpersist for rows in cached), table.fold))

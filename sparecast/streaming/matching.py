@@ -6,32 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.measures import total
+from sparecast.operators.keys import HotKeys
 from sparecast.settings import ORDER_KEY
 from sparecast.sources.warehouse import Warehouse
+from sparecast.streaming.demand import NO_HOT_ORDERS
 from sparecast.streaming.jobs import StreamJob, checkpointed
 
 
+def _as_first_given(hot: HotKeys, warehouse: Warehouse) -> HotKeys:
+    """The state is laid out by salt, so a restart must salt the same orders in the same way."""
+    table = warehouse.table("order_pairs_salting", "hashes array<bigint>, salts int")
+    if not table.is_complete():
+        hashes = F.lit(list(hot.hashes)).cast("array<bigint>").alias("hashes")
+        table.overwrite(warehouse.spark.range(1, numPartitions=1).select(hashes, F.lit(hot.salts).alias("salts")))
+    hashes, salts = table.read().first()
+    return HotKeys(ORDER_KEY, tuple(hashes), salts)
+
+
 def match_orders(
     lines: DataFrame,
     headers: DataFrame,
     warehouse: Warehouse,
     wait_hours: int = 720,
     disorder: str = "1 day",
-    salts: int = 4,
+    hot: HotKeys = NO_HOT_ORDERS,
 ) -> StreamJob:
     """Append to `order_pairs`, exactly once, each line and header of one order synced within `wait_hours`.
 
     Rows leave the state once no partner can come any more. `disorder` is how far each feed may stray from
-    `synced_at` order; rows later than that are dropped. The lines of an order are spread over `salts` state
-    partitions, each with a copy of its headers; the number must not change between restarts.
+    `synced_at` order; rows later than that are dropped. `hot` counts only when the job first starts.
     """
-    spread = lines.dropna(subset=ORDER_KEY).withColumn("salt", F.pmod(F.hash(*lines.columns), salts))
-    copied = headers.dropna(subset=ORDER_KEY).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    line = spread.withWatermark("synced_at", disorder).alias("line")
-    header = copied.withWatermark("synced_at", disorder).alias("header")
+    hot = _as_first_given(hot, warehouse)
+    line = hot.spread(lines.dropna(subset=ORDER_KEY)).withWatermark("synced_at", disorder).alias("line")
+    header = hot.copy(headers.dropna(subset=ORDER_KEY)).withWatermark("synced_at", disorder).alias("header")
 
     wait = F.expr(f"INTERVAL {int(wait_hours)} HOURS")
-    same_order = [F.col(f"line.{key}") == F.col(f"header.{key}") for key in (*ORDER_KEY, "salt")]
+    same_order = [F.col(f"line.{key}") == F.col(f"header.{key}") for key in hot.join_keys()]
     in_time = F.col("header.synced_at").between(F.col("line.synced_at") - wait, F.col("line.synced_at") + wait)
     pairs = line.join(header, [*same_order, in_time]).select(
         *(f"header.{key}" for key in ORDER_KEY),
