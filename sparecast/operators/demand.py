@@ -7,75 +7,69 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.calendar import arrived, week_end, within
+from sparecast.functions.calendar import utc_day, week_end, within
 from sparecast.functions.measures import total, whole_units
 from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
-from sparecast.sources.scratch import materialize
-
-# Additive columns from which a day's rounded quantity, and whether the day exists at all, can be rebuilt.
-TALLIES = ("exact_qty", "line_count", "measured_count")
+from sparecast.sizing import estimated_bytes, hash_join_side
 
 
 def order_dates(headers: DataFrame) -> DataFrame:
-    """One row per order and date, with the number of header `copies` that state it."""
+    """One row per order and date, with the number of header `copies` that state it.
+
+    Copies become a factor, so an order with very many lines and very many headers never yields their product.
+    """
     return headers.dropna(subset=ORDER_KEY).groupBy(*ORDER_KEY, "order_date").agg(F.count("*").alias("copies"))
 
 
 def date_lines(lines: DataFrame, dates: DataFrame, on: Sequence[str] = ORDER_KEY) -> DataFrame:
-    """Give each line the dealer and date of its order, and the number of `copies` it counts for.
+    """Give each line the dealer and date of its order, the number of `copies` it counts for, and their `units`.
 
     A line counts once per matching header. A line without a header counts once, without dealer and date.
+    Both sides come straight from a shuffle, which lets adaptive execution split the lines of a hot order.
     """
-    return lines.join(dates, list(on), "left").withColumns(
+    return lines.join(hash_join_side(dates), list(on), "left").withColumns(
         {
-            "dealer_id": F.when(F.col("copies").isNotNull(), F.col("dealer_id")),
-            "copies": F.coalesce("copies", F.lit(1)),
+            "dealer_id": F.expr("CASE WHEN copies IS NOT NULL THEN dealer_id END"),
+            "copies": F.expr("coalesce(copies, 1)"),
+            "units": F.expr("quantity * coalesce(copies, 1)"),
         }
     )
 
 
-def demand_tallies(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per dealer, part and day: the exact quantity, the lines behind it, and those of them with a quantity.
-
-    Both sides are summed before they meet and copies become a factor, so an order with very many lines and
-    very many headers never produces their product.
-    """
-    per_order = lines.groupBy(*ORDER_KEY, "part_no").agg(
-        F.sum("quantity").alias("exact_qty"),
-        F.count("*").alias("line_count"),
-        F.count("quantity").alias("measured_count"),
-    )
-    return (
-        date_lines(per_order, order_dates(headers))
-        .groupBy(*DAY_KEY)
-        .agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in TALLIES))
-    )
+def sum_days(dated: DataFrame) -> DataFrame:
+    """Dated lines as units per dealer, part and day, rounded after summing; null if no line has a quantity."""
+    return dated.groupBy(*DAY_KEY).agg(whole_units(F.sum("units")).alias("order_qty"))
 
 
 def daily_demand(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Units per dealer, part and day, rounded after summing; null if no line has a quantity."""
-    return demand_tallies(lines, headers).select(*DAY_KEY, whole_units("exact_qty").alias("order_qty"))
+    """The units that were ordered per dealer, part and day."""
+    return sum_days(date_lines(lines, order_dates(headers)))
 
 
-def tally_changes(lines: DataFrame, headers: DataFrame, since: int, before: int) -> DataFrame:
-    """By how much the rows synced in an interval (epoch microseconds) change `demand_tallies`.
+def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines or headers that belong to one of the orders."""
+    return rows.join(orders.select(*ORDER_KEY).distinct(), list(ORDER_KEY), "semi")
+
+
+def headers_for(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """At least the headers of these lines. For a few lines they are picked out, rather than all being shuffled."""
+    return of_orders(headers, lines) if estimated_bytes(lines) * 10 < estimated_bytes(headers) else headers
 
-    Only new lines, and old lines whose order got a new header, are tallied: once as things stood, and once
-    as they stand now. A late header thus moves its lines away from the null dealer.
-    """
-    is_old, is_new = arrived("synced_at", before=since), arrived("synced_at", since, before)
-    order_key = list(ORDER_KEY)
-    revisited = lines.where(is_old).join(headers.where(is_new).select(order_key).distinct(), order_key, "semi")
-    lines = materialize(lines.where(is_new).unionByName(revisited))
-    headers = materialize(headers.where(is_old | is_new).join(lines.select(order_key).distinct(), order_key, "semi"))
 
-    undone = demand_tallies(lines.where(is_old), headers.where(is_old))
+def weekly_arrivals(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Dated lines and their exact units per dealer and week, and those that arrived after the week had closed."""
+    late = utc_day("synced_at") > F.col("week_end")
     return (
-        demand_tallies(lines, headers)
-        .unionByName(undone.withColumns({name: -F.col(name) for name in TALLIES}))
-        .groupBy(*DAY_KEY)
-        .agg(*(total(name).alias(name) for name in TALLIES))
-        .where(" OR ".join(f"{name} != 0" for name in TALLIES))
+        date_lines(lines, order_dates(headers))
+        .where(F.col("order_date").isNotNull())
+        .withColumn("week_end", week_end("order_date"))
+        .groupBy("dealer_id", "week_end")
+        .agg(
+            F.sum("copies").alias("line_count"),
+            total("units").alias("quantity"),
+            total(F.when(late, F.col("copies"))).alias("late_count"),
+            total(F.when(late, F.col("units"))).alias("late_quantity"),
+        )
     )
 
 

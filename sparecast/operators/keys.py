@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.session import task_count
+from sparecast.sizing import task_count
 
 
 def salted_join(
@@ -54,11 +54,15 @@ class HotKeys:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key to its salts."""
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salt_count())) if self.hashes else rows
+        if not self.hashes:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salt_count()))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key for all its salts."""
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1))) if self.hashes else rows
+        if not self.hashes:
+            return rows
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
     def _salt_count(self) -> Column:
         return F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
@@ -91,6 +95,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def add_by_key(first: DataFrame, second: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """The sum of two tables' `amounts` per key, null being a key value of its own."""
+    both = first.select(*keys, *amounts).unionByName(second.select(*keys, *amounts))
+    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
 def drop_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs once. A repeated key loses every copy, as none is known to be right.
 

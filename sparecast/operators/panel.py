@@ -18,13 +18,22 @@ from sparecast.functions.measures import total
 from sparecast.operators.demand import demand_history, weekly_demand
 from sparecast.operators.keys import salted_join
 from sparecast.operators.outliers import is_inlier, remove_outliers, with_fences
-from sparecast.session import task_count
 from sparecast.settings import HISTORY, SERIES_KEY, DateRange, require_sunday
+from sparecast.sizing import task_count
 from sparecast.sources.scratch import materialize
 
 FILLS = ("mean", "zero")
 # A dealer's series are dealt into blocks of about this many: enough to vectorize, few enough to spread.
 BLOCK_SIZE = 256
+# A series' `sales`, which give their `age` in weeks, laid out on its dealer's calendar with nulls in between.
+_OBSERVED_WEEKS = """
+    concat(
+        array_repeat(NULL, size(traded) - 1 - sales[0].age),
+        flatten(transform(sales, (sale, i) ->
+            concat(array(sale.units), array_repeat(NULL, sale.age - 1 - coalesce(get(sales, i + 1).age, -1)))
+        ))
+    )
+"""
 
 
 def _week_value(observed: Column, traded: Column, fill: str) -> Column:
@@ -50,55 +59,48 @@ class Panel:
     def from_inliers(cls, inliers: DataFrame, last_week: date) -> Panel:
         """The panel of already cleaned daily demand, through the week ending on `last_week`."""
         require_sunday(last_week, "the panel's last week")
-        weekly = weekly_demand(inliers.where(F.col("order_date") <= last_week))
+        weekly = weekly_demand(inliers.where(F.col("order_date") <= last_week)).select(
+            *SERIES_KEY,
+            weeks_between("week_end", F.lit(last_week)).alias("age"),
+            F.col("order_qty").cast("bigint").alias("units"),
+        )
         series = materialize(
-            weekly.withColumn("order_qty", F.col("order_qty").cast("bigint"))
-            .groupBy(*SERIES_KEY)
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("week_end", "order_qty"))).alias("by_week"),
-                F.expr("sum(order_qty) div count(*)").alias("mean_qty"),
+            weekly.groupBy(*SERIES_KEY).agg(
+                F.expr("sort_array(collect_list(struct(age, units)), false) AS sales"),
+                F.expr("sum(units) div count(*) AS mean_qty"),
             )
         )
         calendars = (
-            series.select("dealer_id", F.posexplode(F.map_keys("by_week")).alias("entry", "week_end"))
+            series.selectExpr("dealer_id", "posexplode(sales.age) AS (entry, age)")
             .groupBy("dealer_id")
-            .agg(
-                F.min("week_end").alias("first_week"),
-                F.collect_set("week_end").alias("trading_weeks"),
-                F.count_if(F.col("entry") == 0).alias("dealer_series"),
+            .agg(F.expr("collect_set(age) AS ages"), F.expr("count_if(entry = 0) AS dealer_series"))
+            .select(
+                "dealer_id",
+                "dealer_series",
+                add_weeks(F.lit(last_week), -F.array_max("ages")).alias("first_week"),
+                F.expr("transform(sequence(array_max(ages), 0, -1), age -> array_contains(ages, age)) AS traded"),
             )
         )
-        offsets = F.sequence(F.lit(0), weeks_between("first_week", F.lit(last_week)))
-        traded = F.transform(offsets, lambda offset: F.array_contains("trading_weeks", add_weeks("first_week", offset)))
-        calendars = calendars.select("dealer_id", "first_week", "dealer_series", traded.alias("traded"))
-
-        block = F.pmod(F.xxhash64("part_no"), F.ceil(F.col("dealer_series") / BLOCK_SIZE))
+        block = F.expr(f"pmod(xxhash64(part_no), ceil(dealer_series / {BLOCK_SIZE}))")
         compact = salted_join(series, calendars, ["dealer_id"]).withColumn("block", block)
         return cls(compact.repartition(task_count(inliers.sparkSession), "dealer_id", "block"), last_week)
 
     def rows(self, fill: str = "mean") -> DataFrame:
         """One row per series and week, with the `source` of its quantity: `observed`, `mean` or `zero`."""
-        weeks = (
-            self.compact.select("*", F.posexplode("traded").alias("offset", "dealer_traded"))
-            .withColumn("week_end", add_weeks("first_week", F.col("offset")))
-            .withColumn("observed_qty", F.try_element_at("by_week", F.col("week_end")))
+        weeks = self.compact.withColumn("observed", F.expr(_OBSERVED_WEEKS)).selectExpr(
+            "*", "posexplode_outer(observed) AS (offset, observed_qty)"
         )
-        observed, traded = F.col("observed_qty"), F.col("dealer_traded")
+        observed, traded = F.col("observed_qty"), F.get("traded", "offset")
         return weeks.select(
             *SERIES_KEY,
-            "week_end",
+            add_weeks("first_week", F.col("offset")).alias("week_end"),
             _week_value(observed, traded, fill).alias("order_qty"),
             F.when(observed.isNotNull(), "observed").when(traded, fill).otherwise("zero").alias("source"),
         )
 
     def history(self, fill: str = "mean") -> Column:
         """A compact row's weekly quantities as an array, oldest first."""
-        return F.transform(
-            "traded",
-            lambda traded, offset: _week_value(
-                F.try_element_at("by_week", add_weeks("first_week", offset)), traded, fill
-            ),
-        )
+        return F.zip_with(F.expr(_OBSERVED_WEEKS), "traded", lambda sold, traded: _week_value(sold, traded, fill))
 
     def series(self, fill: str = "mean") -> DataFrame:
         """One row per series, with its `history` from `first_week` through `origin`, and its `block`."""

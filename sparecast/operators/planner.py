@@ -14,8 +14,8 @@ from sparecast.functions.calendar import weeks_between
 from sparecast.functions.cells import iso_or_compact_date, plain_number
 from sparecast.functions.measures import array_mean, look_up, smape, total
 from sparecast.operators.accuracy import DEALER_MONTH
-from sparecast.session import use_all_cores
 from sparecast.settings import BACKTEST_RUNS, DAY_KEY, SERIES_KEY, Run
+from sparecast.sizing import use_all_cores
 
 FORECAST_KEY = (*SERIES_KEY, "origin", "week_end")
 _DATES = ("origin", "week_end")

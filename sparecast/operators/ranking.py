@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparecast.session import task_count
+from sparecast.sizing import task_count
 from sparecast.sources.scratch import materialize
 
 # The most rows of one group that a single task is asked to sort.

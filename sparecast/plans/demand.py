@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import arrived, epoch_micros
-from sparecast.functions.measures import whole_units
-from sparecast.operators.demand import TALLIES, daily_demand, demand_tallies, tally_changes
-from sparecast.operators.keys import null_safe_join
+from sparecast.operators.demand import daily_demand
 from sparecast.operators.order_audit import status_totals, suspect_lines
-from sparecast.settings import DAY_KEY
-from sparecast.sources.scratch import materialize_measured
+from sparecast.operators.tallies import add_few_tallies, changed_days, demand_tallies, tally_changes, with_order_qty
+from sparecast.sources.files import Folder
 from sparecast.sources.table import IncompleteTable
-from sparecast.sources.warehouse import BY_DEALER, DEMAND_SCHEMA, Warehouse
+from sparecast.sources.warehouse import TALLY_SCHEMA, Warehouse
 
 
 def store_demand(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> None:
@@ -37,85 +35,65 @@ class DemandLedger:
     """Keeps the demand table current by merging only the order rows that arrived since the last merge.
 
     Beside each day's rounded quantity the table holds exact tallies, to which changes can be added. Each write
-    is labelled with the arrival time it is complete up to, in the same step that commits it. So a batch
-    delivered twice is recognized, and a stopped merge is either finished or redone, never applied twice.
+    is labelled with the arrival time it is complete up to. So a batch delivered twice is recognized, and a
+    stopped merge is either finished or redone, never applied twice.
     """
 
     _LABEL = "synced-before-"
-    _SCHEMA = f"{DEMAND_SCHEMA}, exact_qty decimal(38,2), line_count bigint, measured_count bigint"
 
     def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.table("demand", self._SCHEMA, DAY_KEY, BY_DEALER)
+        self._table = warehouse.tallied_demand
+        # Kept inside the table's folder, so that they go when the table is replaced.
+        self._changes = f"{self._table.path}/_changes"
 
     def is_loaded(self) -> bool:
         """Whether the stored demand table was started by `load`, and so can be merged into."""
-        return bool(self._marks())
+        self._table.recover()
+        return (self._table.label() or "").startswith(self._LABEL)
 
     def load(self, lines: DataFrame, headers: DataFrame, before: datetime | None = None) -> None:
         """Start the table from the rows synced before a time, or from all rows."""
-        mark = self._mark_for(lines, headers, before)
+        mark = _arrival_mark(lines, headers, before)
         known = arrived("synced_at", before=mark)
         tallies = demand_tallies(lines.where(known), headers.where(known))
-        self._table.overwrite(tallies.withColumn("order_qty", whole_units("exact_qty")), f"{self._LABEL}{mark}")
+        self._table.overwrite(with_order_qty(tallies), f"{self._LABEL}{mark}")
 
     def merge(self, lines: DataFrame, headers: DataFrame, before: datetime | None = None) -> None:
         """Add the rows synced since the last merge and before a time, or all that remain.
 
-        `lines` and `headers` are the whole tables, as a new row may belong to an old order.
+        `lines` and `headers` are the whole tables, as a new row may belong to an old order. Only the
+        partitions of the dealers whose demand changes are rewritten.
         """
-        self._table.recover()
-        if not self.is_loaded():
-            raise IncompleteTable(f"{self._table.path} has no arrival mark; load it before merging")
-        since, mark = self._marks()[-1], self._mark_for(lines, headers, before)
+        since, mark = self._mark(), _arrival_mark(lines, headers, before)
         if mark <= since:
             return
-        changes = self._add_to_stored(materialize_measured(tally_changes(lines, headers, since, mark)))
-        self._table.upsert(changes, delete_if=F.col("line_count") == 0, label=f"{self._LABEL}{mark}")
-
-    def settle(self) -> None:
-        """Fold the merged batches into the partitions of the dealers they affect, leaving all others untouched.
-
-        This also happens by itself every few merges. Only readers outside this library depend on it.
-        """
-        self._table.fold()
+        folder = f"{self._changes}/since={since}"
+        tally_changes(lines, headers, since, mark).write.parquet(folder, mode="overwrite")
+        changes = self._table.spark.read.schema(TALLY_SCHEMA).parquet(folder)
+        self._table.merge(
+            changes,
+            lambda stored: with_order_qty(add_few_tallies(stored, changes)),
+            delete_if=F.col("line_count") == 0,
+            label=f"{self._LABEL}{mark}",
+        )
 
     def net_changes(self) -> DataFrame:
         """The days that differ between the first load and now, as `insert`, `update` or `delete`."""
-        days = (
-            self._table.read_upserts("existed boolean, old_qty double")
-            .groupBy(*DAY_KEY)
-            .agg(
-                F.min_by("existed", "_version").alias("existed"),
-                F.min_by("old_qty", "_version").alias("old_qty"),
-                F.max_by(~F.col("_deleted"), "_version").alias("remains"),
-                F.max_by("order_qty", "_version").alias("new_qty"),
-            )
-        )
-        change = (
-            F.when(F.expr("remains AND NOT existed"), "insert")
-            .when(F.expr("existed AND NOT remains"), "delete")
-            .when(F.expr("old_qty IS DISTINCT FROM new_qty"), "update")
-        )
-        return days.select(*DAY_KEY, change.alias("change"), "old_qty", "new_qty").where("change IS NOT NULL")
-
-    def _add_to_stored(self, deltas: DataFrame) -> DataFrame:
-        """The new state of every changed day, beside its old one."""
-        stored = self._table.read_matching(deltas).select(*DAY_KEY, F.struct("order_qty", *TALLIES).alias("old"))
-        days = null_safe_join(deltas, stored, DAY_KEY, "left").select(
-            *DAY_KEY,
-            *((F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in TALLIES),
-            F.col("old").isNotNull().alias("existed"),
-            F.col("old.order_qty").alias("old_qty"),
-        )
-        return days.withColumn("order_qty", F.when(F.col("measured_count") > 0, whole_units("exact_qty")))
-
-    def _marks(self) -> list[int]:
-        labels = self._table.labels()
-        return [int(label.removeprefix(self._LABEL)) for label in labels if label.startswith(self._LABEL)]
-
-    @staticmethod
-    def _mark_for(lines: DataFrame, headers: DataFrame, before: datetime | None) -> int:
-        if before is not None:
-            return epoch_micros(before)
-        arrivals = lines.select("synced_at").unionByName(headers.select("synced_at"))
-        return arrivals.agg(F.zeroifnull(F.unix_micros(F.max("synced_at")) + 1)).first()[0]
+        spark = self._table.spark
+        merged = F.col("since") < self._mark()
+        Folder(spark, self._changes).create()
+        changes = spark.read.schema(f"{TALLY_SCHEMA}, since bigint").parquet(self._changes).where(merged)
+        return changed_days(self._table.read(), changes)
+
+    def _mark(self) -> int:
+        if not self.is_loaded():
+            raise IncompleteTable(f"{self._table.path} has no arrival mark; load it before merging")
+        return int(self._table.label().removeprefix(self._LABEL))
+
+
+def _arrival_mark(lines: DataFrame, headers: DataFrame, before: datetime | None) -> int:
+    """A time in epoch microseconds: the one given, or else the first after all arrivals."""
+    if before is not None:
+        return epoch_micros(before)
+    arrivals = lines.select("synced_at").unionByName(headers.select("synced_at"))
+    return arrivals.agg(F.zeroifnull(F.unix_micros(F.max("synced_at")) + 1)).first()[0]

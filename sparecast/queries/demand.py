@@ -31,7 +31,6 @@ def daily_demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger.load(lines, headers, before=FIRST_LOAD)
     ledger.merge(lines, headers, before=FIRST_MERGE)
     ledger.merge(lines, headers)
-    ledger.settle()
     return ledger.net_changes()
 
 

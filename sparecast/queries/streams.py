@@ -22,7 +22,7 @@ def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand table after all order lines have streamed in."""
     network, landing = _open(spark, data_dir)
     lines = landing.stream("order_lines")
-    job = maintain_daily_demand(lines, network.inputs.order_headers, network.warehouse, network.hot_orders())
+    job = maintain_daily_demand(lines, network.inputs.order_headers, network.warehouse)
     return replay(job, landing, {"order_lines": network.inputs.order_lines})
 
 
@@ -30,8 +30,8 @@ def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's live weekly trend, with what arrived after each week had closed."""
     network, landing = _open(spark, data_dir)
     lines = landing.stream("order_lines")
-    job = maintain_weekly_trend(lines, network.inputs.order_headers, network.warehouse, network.hot_orders())
-    return replay(job, landing, {"order_lines": network.inputs.order_lines})
+    job = maintain_weekly_trend(lines, network.inputs.order_headers, network.warehouse)
+    return with_doubles(replay(job, landing, {"order_lines": network.inputs.order_lines}))
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Read when the application starts.
 STARTUP_SETTINGS = {
@@ -17,6 +17,7 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,14 +34,3 @@ def build_session(app_name: str = "sparecast", overrides: Mapping[str, str] | No
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
-
-
-def task_count(spark: SparkSession) -> int:
-    """Partitions for stages that compute much more than they read, which size-based tuning would starve."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a freshly read input before costly per-row work, but only if it has too few files to do so itself."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan

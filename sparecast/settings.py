@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 SERIES_KEY = ("dealer_id", "part_no")
-ORDER_KEY = ("dealer_id", "branch_id", "sale_order_id")
+# The order number comes first because a sort is decided faster by a first column with many values.
+ORDER_KEY = ("sale_order_id", "dealer_id", "branch_id")
 DAY_KEY = (*SERIES_KEY, "order_date")
 WEEK_KEY = (*SERIES_KEY, "week_end")
 

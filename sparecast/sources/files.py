@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from sparecast.session import task_count
+from sparecast.sizing import task_count
 
 
 class Folder:
@@ -32,15 +32,15 @@ class Folder:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._path_of(self._path, name))
 
-    def existing(self, names: Iterable[str]) -> list[str]:
-        """Those of the names that the folder holds."""
-        return sorted(set(names).intersection(self.names()))
+    def last_name(self) -> str | None:
+        """The name that sorts last; None if the folder is empty or missing."""
+        if not self._files.exists(self._path):
+            return None
+        return max((entry.getPath().getName() for entry in self._files.listStatus(self._path)), default=None)
 
     def touch(self, name: str) -> None:
         """Create an empty file. It either exists or does not, so it can record that a step is done."""

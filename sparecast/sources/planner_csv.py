@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparecast.session import use_all_cores
+from sparecast.sizing import use_all_cores
 from sparecast.sources.inputs import SCHEMAS
 
 # RFC 4180 with a header line, and no trimming: ids must survive exactly as written.

@@ -37,11 +37,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
-
-
-def materialize_measured(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, whose size tells Spark whether a join may broadcast the rows."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.cells import iso_date, truncated_units
-from sparecast.session import task_count
+from sparecast.sizing import task_count
 from sparecast.sources.files import Folder, write_named_files
 
 SHEET_KEY = ("dealer_id", "run")

@@ -1,18 +1,11 @@
-"""Parquet tables that can be overwritten or upserted, and are never read half-written.
-
-Nearly every batch of orders touches nearly every dealer, so rewriting the touched partitions each time would
-rewrite the table. An upsert therefore only stores its changed rows, which readers lay over the table, and
-every few upserts they are folded into the partitions they touch. Empty marker files in the table's `_journal`
-folder record each finished step, so any step can be stopped and repeated.
-"""
+"""Plain Parquet tables that can be replaced or merged into, and are never read half-written."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +22,7 @@ class IncompleteTable(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Directories called `name`, derived from the key column `source`.
+    """Directories called `name`, whose values `derive` makes from the key column `source`.
 
     The source column stays in the data files, so its values never pass through directory names.
     """
@@ -38,152 +31,126 @@ class Partitioning:
     source: str
     derive: Callable[[Column], Column]
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """The rows with their directory value as an extra column."""
-        return rows.withColumn(self.name, self.derive(F.col(self.source)).cast("string"))
-
+    def column(self) -> Column:
+        """Each row's directory."""
+        return self.derive(F.col(self.source)).cast("string").alias(self.name)
 
-class _Step(NamedTuple):
-    """A journal entry, which is just a file name.
 
-    Kinds: `settled` (the partitions hold everything so far), `upserted` (changed rows lie in `folder`),
-    `folding` (partitions are being replaced by those in `folder`) and `marked` (only a label).
-    """
+class _Marker(NamedTuple):
+    """The name of an empty file that ends a write. While `staged` names a folder, that is still to be published."""
 
-    version: str
+    number: str
     label: str
-    folder: str
-    kind: str
+    staged: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path` with one writer at a time. Upserts need `keys` and `partitioning`."""
+    """A table at `path` with one writer at a time. Merging needs `keys` and `partitioning`.
+
+    A write can carry a label, such as the batch it came from. Rows and label take effect together, so a job
+    that is started again can tell from the label what it has already done.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
-    fold_every: int = 10
+
+    def label(self) -> str | None:
+        """The label of the latest write, or None if the table cannot be read."""
+        marker = self._last_marker()
+        return marker.label if marker and not marker.staged else None
 
     def is_complete(self) -> bool:
         """Whether the table exists and can be read."""
-        steps = self._steps()
-        return bool(steps) and steps[-1].kind != "folding"
-
-    def labels(self) -> list[str]:
-        """The labels given since the last overwrite, oldest first."""
-        return [step.label for step in self._steps() if step.label]
+        return self.label() is not None
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._current(self._partitions(), F.lit(True))
+        return self._scan(self.path).select(*self._columns())
 
     def read_key(self, value: str | None) -> DataFrame:
         """The rows with one value of the partitioning's source column, or all rows for None.
 
-        No other directory is opened.
+        No other directory is opened, or even listed.
         """
         if value is None:
             return self.read()
         layout = self.partitioning
-        wanted = layout.add_to(self.spark.range(1).select(F.lit(value).alias(layout.source))).first()[layout.name]
-        return self._current(self._partitions([wanted]), F.col(layout.source) == F.lit(value))
-
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of `rows`. Only partitions that can hold them are scanned."""
-        nearby = self._current(self._partitions(self._touched_by(rows)), F.lit(True))
-        return null_safe_join(nearby, rows.select(*self.keys), self.keys, "semi")
-
-    def read_upserts(self, extra_schema: str) -> DataFrame:
-        """Every row upserted since the last overwrite, with `_version`, `_deleted` and columns it had besides."""
-        return self._read_folders([step for step in self._steps() if step.kind == "upserted"], extra_schema)
+        (key,) = self.spark.range(1, numPartitions=1).select(layout.derive(F.lit(value))).first()
+        directory = f"{layout.name}={key}"
+        paths = [f"{self.path}/{directory}"] if Folder(self.spark, self.path).holds(directory) else []
+        return self._scan(*paths).where(F.col(layout.source) == F.lit(value)).select(*self._columns())
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table."""
         self._write(rows, "static")
-        self._record("settled", label=label)
+        self._add_marker(label)
 
-    def mark(self, label: str) -> None:
-        """Attach a label to the table's present content."""
+    def relabel(self, label: str) -> None:
+        """Give the table's present content another label."""
         self._require_complete()
-        self._record("marked", label=label)
+        self._add_marker(label)
 
     def upsert(self, changes: DataFrame, delete_if: Column | None = None, label: str = "") -> None:
-        """Insert or replace rows by key, and delete the keys of the changes for which `delete_if` holds.
+        """Insert or replace rows by key, null being a key value of its own. Doing so twice changes nothing."""
 
-        `changes` has one row per key, null being a key value of its own. The rows and the label take effect
-        together or not at all, and applying the same changes again leaves the same table.
-        """
-        self.recover()
-        deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
-        if not self.is_complete():
-            self.overwrite(changes.where(~deleted), label)
-            return
-        versioned = changes.withColumns({"_deleted": deleted, "_version": F.lit(len(self._steps()))})
-        self._record("upserted", self._set_aside(versioned), label)
-        if len(self._pending()) >= self.fold_every:
-            self.fold()
-
-    def fold(self) -> None:
-        """Rewrite the partitions that upserts have touched, and no others; any Parquet reader then sees all rows.
+        def replace_keys(stored: DataFrame) -> DataFrame:
+            kept = null_safe_join(stored, changes.select(*self.keys), self.keys, "anti")
+            return kept.unionByName(changes.select(*stored.columns))
 
-        A dynamic overwrite drops a partition before it moves the new one in, so the new ones are set aside
-        first, from where `recover` can publish them again.
+        self.recover()
+        if self.is_complete():
+            self.merge(changes, replace_keys, delete_if, label)
+        else:
+            self.overwrite(changes.where(~_is_true(delete_if)), label)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        apply_to: Callable[[DataFrame], DataFrame],
+        delete_if: Column | None = None,
+        label: str = "",
+    ) -> None:
+        """Replace the partitions that `changes` fall into by `apply_to(their rows)`; the others are not touched.
+
+        A dynamic overwrite drops a partition before it moves the new one in. So the new rows are staged first,
+        and if the job stops halfway, `recover` publishes them again. `changes` should be materialized.
         """
         self.recover()
-        if not (pending := self._pending()):
+        layout = self.partitioning
+        # One short string per directory, which is less than Spark itself holds to list them.
+        touched = [f"'{key}'" for (key,) in changes.select(layout.column()).distinct().collect()]
+        if not touched:
+            self.relabel(label)
             return
-        touched = self._partitions(self._touched_by(self._read_folders(pending)))
-        folder = self._set_aside(self._overlaid(touched, pending))
-        self._record("folding", folder)
+        stored = self._scan(self.path).where(f"{layout.name} IN ({', '.join(touched)})").select(*self._columns())
+        staged = f"_staged-{uuid.uuid4().hex}"
+        apply_to(stored).withColumn("_deleted", _is_true(delete_if)).write.parquet(f"{self.path}/{staged}")
+        self._add_marker(label, staged)
         self.recover()
-        self._journal().discard(folder)
+        Folder(self.spark, self.path).discard(staged)
 
     def recover(self) -> None:
-        """Finish a fold that has begun to replace partitions."""
-        steps = self._steps()
-        if not steps or steps[-1].kind != "folding":
+        """Publish the rows of a merge that has staged them, if there is one."""
+        marker = self._last_marker()
+        if not marker or not marker.staged:
             return
-        layout, folded = self.partitioning, self._read_folders(steps[-1:])
-        self._write(folded.where("NOT _deleted"), "dynamic")
-        if not folded.where("_deleted").isEmpty():
-            # A dynamic overwrite skips partitions that get no row, so those that lost all are emptied here.
-            fates = layout.add_to(folded).groupBy(layout.name).agg(F.bool_and("_deleted").alias("emptied"))
-            nothing = folded.select(*self._columns()).limit(0)
-            for partition, _ in fates.where("emptied").collect():
-                nothing.write.parquet(f"{self.path}/{layout.name}={partition}", mode="overwrite")
-        self._record("settled")
-
-    def _current(self, settled: DataFrame, wanted: Column) -> DataFrame:
-        pending = self._pending()
-        rows = self._overlaid(settled, pending).where("NOT _deleted") if pending else settled
-        return rows.where(wanted).select(*settled.columns)
-
-    def _overlaid(self, settled: DataFrame, pending: Sequence[_Step]) -> DataFrame:
-        """The settled rows, with the latest upsert of each key in their place; deleted keys stay, flagged."""
-        latest = upserted = self._read_folders(pending)
-        if len(pending) > 1:
-            values = [F.max_by(name, "_version").alias(name) for name in upserted.columns if name not in self.keys]
-            latest = upserted.groupBy(*self.keys).agg(*values)
-        untouched = null_safe_join(settled, upserted.select(*self.keys), self.keys, "anti")
-        return untouched.withColumn("_deleted", F.lit(False)).unionByName(latest.drop("_version"))
-
-    def _touched_by(self, rows: DataFrame) -> list[str]:
-        """One short string per directory, which is less than Spark itself holds to list them."""
-        layout = self.partitioning
-        directories = layout.add_to(rows.select(layout.source).distinct()).select(layout.name).distinct()
-        return [name for (name,) in directories.collect()]
-
-    def _partitions(self, values: Sequence[str] | None = None) -> DataFrame:
-        """The settled rows of some directories, or of all."""
+        staged = self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet(f"{self.path}/{marker.staged}")
+        self._write(staged.where("NOT _deleted"), "dynamic")
+        # A dynamic overwrite skips the partitions that get no row, so those that lost all are emptied here.
+        fates = staged.groupBy(self.partitioning.column()).agg(F.bool_and("_deleted").alias("emptied"))
+        for key, _ in fates.where("emptied").collect():
+            nothing = staged.select(*self._columns()).limit(0)
+            nothing.write.parquet(f"{self.path}/{self.partitioning.name}={key}", mode="overwrite")
+        self._add_marker(marker.label)
+
+    def _scan(self, *paths: str) -> DataFrame:
         self._require_complete()
-        paths = [self.path]
-        if values is not None:
-            names = Folder(self.spark, self.path).existing(f"{self.partitioning.name}={value}" for value in values)
-            paths = [f"{self.path}/{name}" for name in names]
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self._columns())
+        directory = f", {self.partitioning.name} string" if self.partitioning else ""
+        return self.spark.read.schema(self.schema + directory).parquet(*paths)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         rows = rows.select(*self._columns())
@@ -191,19 +158,10 @@ class Table:
         if self.partitioning:
             directories = [self.partitioning.name]
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            rows = self.partitioning.add_to(rows).hint("rebalance", *directories)
+            rows = rows.select("*", self.partitioning.column()).hint("rebalance", *directories)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*directories).parquet(self.path)
 
-    def _set_aside(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/_journal/{folder}")
-        return folder
-
-    def _read_folders(self, steps: Sequence[_Step], *extra_schema: str) -> DataFrame:
-        schema = ", ".join([self.schema, "_deleted boolean, _version int", *extra_schema])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/_journal/{step.folder}" for step in steps))
-
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -211,17 +169,20 @@ class Table:
         if not self.is_complete():
             raise IncompleteTable(f"{self.path} is missing or half-written; run the job that writes it")
 
-    def _journal(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_journal")
-
-    def _steps(self) -> list[_Step]:
-        return [_Step(*name.split(".")) for name in self._journal().names() if name.count(".") == 3]
+    def _markers(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_markers")
 
-    def _pending(self) -> list[_Step]:
-        recent = takewhile(lambda step: step.kind != "settled", reversed(self._steps()))
-        return [step for step in recent if step.kind == "upserted"]
+    def _last_marker(self) -> _Marker | None:
+        name = self._markers().last_name()
+        return _Marker(*name.split("+")) if name else None
 
-    def _record(self, kind: str, folder: str = "", label: str = "") -> None:
+    def _add_marker(self, label: str, staged: str = "") -> None:
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', got {label!r}")
-        self._journal().touch(".".join(_Step(f"{len(self._steps()):010d}", label, folder, kind)))
+        last = self._last_marker()
+        number = int(last.number) + 1 if last else 0
+        self._markers().touch("+".join(_Marker(f"{number:010d}", label, staged)))
+
+
+def _is_true(condition: Column | None) -> Column:
+    return F.lit(False) if condition is None else condition.eqNullSafe(True)

@@ -22,6 +22,10 @@ BY_DEALER = Partitioning("dealer_key", "dealer_id", path_key)
 BY_DEALER_BUCKET = Partitioning("dealer_bucket", "dealer_id", lambda id_: F.pmod(F.xxhash64(id_), _DEALER_BUCKETS))
 
 DEMAND_SCHEMA = "dealer_id string, part_no string, order_date date, order_qty double"
+TALLY_SCHEMA = (
+    "dealer_id string, part_no string, order_date date, "
+    "exact_qty decimal(38,2), line_count bigint, measured_count bigint"
+)
 SEGMENT_SCHEMA = "dealer_id string, part_no string, abc_class string, fms_class string, part_type string"
 BACKTEST_SCHEMA = (
     "dealer_id string, part_no string, origin date, week_end date, "
@@ -88,6 +92,11 @@ class Warehouse:
         """Daily demand per dealer and part, one directory per dealer."""
         return self.table("demand", DEMAND_SCHEMA, DAY_KEY, BY_DEALER)
 
+    @property
+    def tallied_demand(self) -> Table:
+        """The same table as the incremental jobs write it: with the exact tallies behind each quantity."""
+        return self.table("demand", f"{TALLY_SCHEMA}, order_qty double", DAY_KEY, BY_DEALER)
+
     def segments(self, abc_method: str = "quantile") -> Table:
         """The classes of each dealer's parts. Each ABC method has a table of its own."""
         return self.table(f"segments_{abc_method}", SEGMENT_SCHEMA, SERIES_KEY, BY_DEALER_BUCKET)

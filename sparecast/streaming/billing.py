@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sparecast.operators.billing import lines_in_scope, part_totals
-from sparecast.operators.keys import salted_join
+from sparecast.operators.billing import lines_in_scope, of_known_dealers, part_totals
 from sparecast.settings import SERIES_KEY, BillingScope
 from sparecast.sources.warehouse import BY_DEALER_BUCKET, Warehouse, ddl_of
-from sparecast.streaming.jobs import StreamJob, upsert_job
+from sparecast.streaming.jobs import StreamJob, on_changed_totals
 
 
 def maintain_billing_summary(
     billing: DataFrame, dealers: DataFrame, warehouse: Warehouse, scope: BillingScope = BillingScope()
 ) -> StreamJob:
     """Keep the exact totals per known dealer and part; `segmentation.segment` can take them as they are."""
-    # Stateful streams run without adaptive execution, so a hot dealer has to be spread by hand.
-    known = salted_join(lines_in_scope(billing, scope), dealers.select("dealer_id").distinct(), ["dealer_id"], "semi")
-    totals = part_totals(known)
+    totals = part_totals(lines_in_scope(billing, scope))
     table = warehouse.table("billing_summary", ddl_of(totals), SERIES_KEY, BY_DEALER_BUCKET)
-    return upsert_job(totals, table, warehouse, "billing_summary")
+
+    def store(changed: DataFrame) -> None:
+        table.upsert(of_known_dealers(changed, dealers))
+
+    return StreamJob(on_changed_totals(totals, store, warehouse, "billing_summary"), table.read)

@@ -11,63 +11,44 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.calendar import month_label, utc_day, week_end
-from sparecast.functions.measures import total, whole_units
-from sparecast.operators.demand import date_lines, demand_history, order_dates
-from sparecast.operators.keys import HotKeys
+from sparecast.functions.calendar import month_label
+from sparecast.operators.demand import date_lines, demand_history, headers_for, order_dates, sum_days, weekly_arrivals
+from sparecast.operators.keys import HotKeys, add_by_key
 from sparecast.operators.outliers import is_inlier, series_fences
-from sparecast.session import task_count
+from sparecast.operators.tallies import add_tallies, demand_tallies, with_order_qty
 from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
 from sparecast.sources.table import Partitioning
 from sparecast.sources.warehouse import DEMAND_SCHEMA, Warehouse, ddl_of
-from sparecast.streaming.jobs import StreamJob, upsert_job
+from sparecast.streaming.jobs import StreamJob, adding_to, checkpointed, on_changed_totals
 
 NO_HOT_ORDERS = HotKeys(ORDER_KEY)
 
+_DEALER_WEEK = ("dealer_id", "week_end")
+_TREND_SCHEMA = (
+    "dealer_id string, week_end date, "
+    "line_count bigint, quantity decimal(38,2), late_count bigint, late_quantity decimal(38,2)"
+)
 
-def _dated(lines: DataFrame, headers: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """The lines with their orders' dates, and the cached dates: laid out so that no batch shuffles them again."""
-    keys = hot.join_keys()
-    dates = hot.copy(order_dates(headers)).repartition(task_count(lines.sparkSession), *keys)
-    dates = dates.sortWithinPartitions(*keys).persist()
-    return date_lines(hot.spread(lines), dates.hint("merge"), keys), dates
 
-
-def _day_totals(dated: DataFrame) -> DataFrame:
-    """The state holds exact sums; only what is emitted is rounded."""
-    quantity = whole_units(F.sum(F.col("quantity") * F.col("copies")))
-    return dated.groupBy(*DAY_KEY).agg(quantity.alias("order_qty"))
-
-
-def maintain_daily_demand(
-    lines: DataFrame, headers: DataFrame, warehouse: Warehouse, hot: HotKeys = NO_HOT_ORDERS
-) -> StreamJob:
+def maintain_daily_demand(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the demand table, the same one that the batch jobs read, equal to the demand of all lines so far."""
-    dated, dates = _dated(lines, headers, hot)
-    return upsert_job(_day_totals(dated), warehouse.demand, warehouse, "demand", cached=[dates])
+    write_batch = adding_to(
+        warehouse.tallied_demand,
+        summarize=lambda batch: with_order_qty(demand_tallies(batch, headers_for(batch, headers))),
+        add=lambda stored, new: with_order_qty(add_tallies(stored, new)),
+    )
+    return StreamJob(checkpointed(lines, warehouse, "demand").foreachBatch(write_batch), warehouse.demand.read)
 
 
-def maintain_weekly_trend(
-    lines: DataFrame, headers: DataFrame, warehouse: Warehouse, hot: HotKeys = NO_HOT_ORDERS
-) -> StreamJob:
+def maintain_weekly_trend(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each dealer's lines and units per week, and how many of them arrived after the week had closed."""
-    dated, dates = _dated(lines, headers, hot)
-    late = utc_day("synced_at") > F.col("week_end")
-    units = F.col("quantity") * F.col("copies")
-    weeks = (
-        dated.where(F.col("order_date").isNotNull())
-        .withColumn("week_end", week_end("order_date"))
-        .groupBy("dealer_id", "week_end")
-        .agg(
-            F.sum("copies").alias("line_count"),
-            total(units).cast("double").alias("quantity"),
-            total(F.when(late, F.col("copies"))).alias("late_count"),
-            total(F.when(late, units)).cast("double").alias("late_quantity"),
-        )
+    table = warehouse.table("weekly_trend", _TREND_SCHEMA, _DEALER_WEEK, Partitioning("year", "week_end", F.year))
+    write_batch = adding_to(
+        table,
+        summarize=lambda batch: weekly_arrivals(batch, headers_for(batch, headers)),
+        add=lambda stored, new: add_by_key(stored, new, _DEALER_WEEK, new.drop(*_DEALER_WEEK).columns),
     )
-    by_year = Partitioning("year", "week_end", F.year)
-    table = warehouse.table("weekly_trend", ddl_of(weeks), ("dealer_id", "week_end"), by_year)
-    return upsert_job(weeks, table, warehouse, "weekly_trend", cached=[dates])
+    return StreamJob(checkpointed(lines, warehouse, "weekly_trend").foreachBatch(write_batch), table.read)
 
 
 def fix_fences(demand: DataFrame, days: DateRange, warehouse: Warehouse) -> DataFrame:
@@ -91,12 +72,12 @@ def maintain_outlier_alerts(
 
     Later lines correct an alert's quantity, or withdraw it if they bring the day back inside.
     """
-    dated, dates = _dated(lines, headers, hot)
     schema = f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
     table = warehouse.table("outlier_alerts", schema, DAY_KEY, Partitioning("month", "order_date", month_label))
 
-    def judge(changed_days: DataFrame) -> None:
+    def update_alerts(changed_days: DataFrame) -> None:
         table.upsert(changed_days.join(fences, list(SERIES_KEY)), delete_if=F.col("order_qty").isNull() | is_inlier())
 
-    days = _day_totals(dated.where(F.col("order_date") > after))
-    return upsert_job(days, table, warehouse, "outlier_alerts", cached=[dates], write=judge)
+    dated = date_lines(hot.spread(lines), hot.copy(order_dates(headers)), hot.join_keys())
+    days = sum_days(dated.where(F.col("order_date") > after))
+    return StreamJob(on_changed_totals(days, update_alerts, warehouse, "outlier_alerts"), table.read)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import arrived
+from sparecast.settings import BACKTEST_RUNS, Run
 from sparecast.sources.files import Folder
 from sparecast.sources.inputs import SCHEMAS
 from sparecast.sources.sheets import unpack_sheets
@@ -51,18 +51,21 @@ def replay(job: StreamJob, landing: LandingZone, history: Mapping[str, DataFrame
     arrivals = (rows.select(F.unix_micros(ARRIVAL_COLUMNS[table]).alias("at")) for table, rows in history.items())
     shares = [batch / batches for batch in range(1, batches)]
     cuts = {int(cut) for cut in reduce(DataFrame.unionByName, arrivals).approxQuantile("at", shares, 0.01)}
-    with closing(job):
-        for since, before in pairwise([None, *sorted(cuts), None]):
-            for table, rows in history.items():
-                landing.deliver(table, rows.where(arrived(ARRIVAL_COLUMNS[table], since, before)))
-            job.catch_up()
+    for since, before in pairwise([None, *sorted(cuts), None]):
+        for table, rows in history.items():
+            landing.deliver(table, rows.where(arrived(ARRIVAL_COLUMNS[table], since, before)))
+        job.catch_up()
     return job.stored()
 
 
-def replay_sheets(job: StreamJob, folder: str, archive: DataFrame, batches: int = 3) -> DataFrame:
-    """Unpack every archived sheet into the folder that a job watches, a share at a time; return what it stored."""
-    with closing(job):
-        for batch in range(batches):
-            unpack_sheets(archive.where(F.pmod(F.xxhash64("file_name"), batches) == batch), folder)
-            job.catch_up()
+def replay_sheets(job: StreamJob, folder: str, archive: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
+    """Unpack an archive, run by run, into the folder that a job watches; return what the job stored.
+
+    Files that belong to no run come with the last. The job stops after each run and resumes for the next.
+    """
+    of_run = [F.when(F.col("file_name").endswith(f"_{run.name}.csv"), run.name) for run in runs]
+    delivery = F.coalesce(*of_run, F.lit(runs[-1].name))
+    for run in runs:
+        unpack_sheets(archive.where(delivery == run.name), folder)
+        job.catch_up()
     return job.stored()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,6 @@ class StreamJob:
 
     writer: DataStreamWriter
     stored: Callable[[], DataFrame]
-    on_close: tuple[Callable[[], object], ...] = ()
 
     def start(self, every: str) -> StreamingQuery:
         """Run until stopped, with one batch per interval, such as `10 minutes`."""
@@ -29,37 +28,48 @@ class StreamJob:
         """Process everything that has arrived since the last run, then stop."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
-    def close(self) -> None:
-        """After the last run for now: leave the table readable by any tool, and free cached inputs."""
-        for step in self.on_close:
-            step()
-
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """A writer that keeps its progress and state in the warehouse, beside the table they belong to."""
     return stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
 
 
-def upsert_job(
-    totals: DataFrame,
-    table: Table,
-    warehouse: Warehouse,
-    name: str,
-    cached: Sequence[DataFrame] = (),
-    write: Callable[[DataFrame], None] | None = None,
-) -> StreamJob:
-    """Upsert the changed rows of a streaming aggregate into a table, as they are or by way of `write`.
+def on_changed_totals(
+    totals: DataFrame, write: Callable[[DataFrame], None], warehouse: Warehouse, name: str
+) -> DataStreamWriter:
+    """Hand the changed rows of a streaming aggregate to `write`, batch by batch.
 
     The aggregate has no watermark, so no row is ever too late. It emits whole totals rather than increments,
     so a batch that is replayed after a failure writes the same rows again.
     """
 
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
-        if write is None:
-            table.upsert(changed)
-        else:
-            # State is committed only as the batch is read, and a join might skip reading it.
-            write(materialize(changed))
-
-    writer = checkpointed(totals, warehouse, name).outputMode("update").foreachBatch(write_batch)
-    return StreamJob(writer, table.read, on_close=(*(rows.unpersist for rows in cached), table.fold))
+        # State is committed as the batch is read, which must happen in full and only once.
+        write(materialize(changed))
+
+    return checkpointed(totals, warehouse, name).outputMode("update").foreachBatch(write_batch)
+
+
+def adding_to(
+    table: Table,
+    summarize: Callable[[DataFrame], DataFrame],
+    add: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function that adds each batch's totals to a table, exactly once.
+
+    The table itself is the state, so no second copy of it grows in a state store, and each batch is an ordinary
+    batch query with adaptive execution. The batch number is the table's label, by which a replay is recognized.
+    """
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        table.recover()
+        label, stored_label = f"batch-{batch_id}", table.label()
+        if batch_id == 0:
+            table.overwrite(summarize(rows), label)
+        elif stored_label == f"batch-{batch_id - 1}":
+            totals = materialize(summarize(rows))
+            table.merge(totals, lambda stored: add(stored, totals), label=label)
+        elif stored_label != label:
+            raise RuntimeError(f"another job has replaced {table.path}; restart the stream with a new checkpoint")
+
+    return write_batch
