@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Takes a series-by-week matrix and its first row's other columns. Yields results by column name, each a
-# scalar, a vector with one value per output row, or a matrix with one array per output row.
+# Takes a week-by-series matrix and the other columns that its series share. Yields results by column name: each
+# a scalar, a vector with one value per output row, or a matrix whose columns are the output rows' arrays.
 Compute = Callable[[np.ndarray, dict[str, Any]], Iterable[dict[str, Any]]]
 
+# Wider matrices no longer fit the processor's cache.
+_MAX_MATRIX_SERIES = 400
+
 
 def map_series(
     series: DataFrame, compute: Compute, produces: str, keep: Sequence[str], by: Sequence[str] = ()
@@ -55,10 +58,10 @@ def _apply(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in _alike(batch, by):
-                matrix = group["history"].flatten().to_numpy().astype(np.float64).reshape(len(group), -1)
+                matrix = group["history"].flatten().to_numpy().reshape(len(group), -1).T.astype(np.float64, order="C")
                 shared = {name: group[name][0].as_py() for name in (*by, *extra)}
                 for result in compute(matrix, shared):
-                    size = max(len(value) for value in result.values() if isinstance(value, np.ndarray))
+                    size = max(value.shape[-1] for value in result.values() if isinstance(value, np.ndarray))
                     kept = group.select(keep) if per_series else group.select(keep).take(np.zeros(size, np.int32))
                     columns = [_column(result[field.name], field.type, size) for field in produced]
                     yield pa.RecordBatch.from_arrays([*kept.columns, *columns], schema=arrow_schema)
@@ -71,7 +74,9 @@ def _alike(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[pa.RecordBatch]
     traits = [batch["history"].value_lengths(), *(batch[name].dictionary_encode("encode").indices for name in by)]
     for row, key in enumerate(zip(*(trait.to_numpy().tolist() for trait in traits))):
         groups[key].append(row)
-    return (batch.take(rows) for rows in groups.values())
+    for rows in groups.values():
+        for start in range(0, len(rows), _MAX_MATRIX_SERIES):
+            yield batch.take(rows[start : start + _MAX_MATRIX_SERIES])
 
 
 def _column(value: Any, kind: pa.DataType, size: int) -> pa.Array:
@@ -79,5 +84,5 @@ def _column(value: Any, kind: pa.DataType, size: int) -> pa.Array:
         return pa.repeat(pa.scalar(value, kind), size)
     if value.ndim == 1:
         return pa.array(value, kind)
-    offsets = np.arange(size + 1, dtype=np.int32) * value.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(value.ravel(), kind.value_type), type=kind)
+    offsets = np.arange(size + 1, dtype=np.int32) * len(value)
+    return pa.ListArray.from_arrays(offsets, pa.array(value.T.ravel(), kind.value_type), type=kind)

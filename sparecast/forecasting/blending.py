@@ -73,7 +73,7 @@ def fit_blend_weights(series: DataFrame, models: Sequence[str] = CANDIDATE_MODEL
         per_fold = [forecast_errors(fit, actual, models) for fit, actual in fold_fits(history, shared["horizon"])]
         if per_fold:
             errors = np.hstack(per_fold).reshape(len(models), -1)
-            yield {"cells": errors.shape[1], "products": (errors @ errors.T).reshape(1, -1)}
+            yield {"cells": errors.shape[1], "products": (errors @ errors.T).reshape(-1, 1)}
 
     means = ", ".join(f"sum(products[{index}]) / sum(cells)" for index in range(len(models) ** 2))
     solve = F.pandas_udf(_solve_blends, "model_mse array<double>, weight array<double>, blend_mse double")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 import numpy as np
 
-from sparecast.forecasting.models import BASE_MODELS, flat, zero
-from sparecast.forecasting.transforms import TRANSFORMS, Transformed, row_quantiles, unchanged
+from sparecast.forecasting.models import BASE_MODELS, zero
+from sparecast.forecasting.transforms import TRANSFORMS, Transformed, quantiles, unchanged
 from sparecast.functions.measures import TOLERANCE
 
 THEN = ">"
@@ -37,49 +36,41 @@ def check_model(name: str) -> None:
             raise ValueError(f"{member!r} has more than {MAX_TRANSFORMS} transforms")
 
 
+def _interval_offsets(changes: np.ndarray, horizon: int) -> np.ndarray:
+    """How far forecast and bounds lie from the forecast: quantiles of past changes, growing as in a random walk."""
+    down, up = quantiles(changes, *INTERVAL_QUANTILES)
+    one_step = np.array([np.zeros_like(down), np.minimum(down, 0), np.maximum(up, 0)])
+    return one_step[:, None] * np.sqrt(np.arange(1, horizon + 1))[:, None]
+
+
 class Fit:
-    """Forecasts from one series-by-week matrix. Models share the transforms and statistics they have in common."""
+    """Forecasts from one week-by-series matrix. Models share the transforms and statistics they have in common."""
 
     def __init__(self, history: np.ndarray, horizon: int):
         self.history = history
         self.horizon = horizon
+        # The week-to-week changes; a single 0 for a history of one week.
+        self.changes = np.diff(history, axis=0) if len(history) > 1 else np.zeros_like(history)
+        self._interval = _interval_offsets(self.changes, horizon)
+        margin = RANGE_MARGIN * history.std(axis=0)
+        self._lowest, self._highest = history.min(axis=0) - margin, history.max(axis=0) + margin
         self._by_chain: dict[tuple[str, ...], Transformed] = {(): (history, unchanged)}
 
     def point(self, model: str) -> np.ndarray:
-        """The raw series-by-step forecast of a single model, in units."""
+        """The raw step-by-series forecast of a single model, in units."""
         *steps, base = model.split(THEN)
         with np.errstate(over="ignore", invalid="ignore"):
             values, undo = self._transformed(tuple(steps))
             forecast = undo((BASE_MODELS[base] if values.size else zero)(values, self.horizon))
         # Undoing stacked logarithms can overflow.
-        return np.where(np.isfinite(forecast), forecast, self.history[:, -1:])
+        return np.where(np.isfinite(forecast), forecast, self.history[-1])
 
     def finished(self, model: str) -> np.ndarray:
         """Forecast, lower and upper bound of a model or blend, stacked: within range and never negative."""
         if BLEND in model:
             return np.mean([self.finished(member) for member in model.split(BLEND)], axis=0)
-        lowest, highest = self._range
-        limited = np.minimum(np.maximum(self.point(model) + self._interval, lowest), highest)
-        limited[limited < TOLERANCE] = 0.0
-        return limited
-
-    @cached_property
-    def changes(self) -> np.ndarray:
-        """The week-to-week changes of the history; a single 0 if it has only one week."""
-        return np.diff(self.history, axis=1) if self.history.shape[1] > 1 else np.zeros_like(self.history)
-
-    @cached_property
-    def _interval(self) -> np.ndarray:
-        """Offsets from the forecast: quantiles of past changes, growing as those of a random walk do."""
-        down, up = row_quantiles(self.changes, *INTERVAL_QUANTILES)
-        one_step = np.stack([np.zeros_like(down), np.minimum(down, 0), np.maximum(up, 0)])
-        return one_step * np.sqrt(np.arange(1, self.horizon + 1))
-
-    @cached_property
-    def _range(self) -> tuple[np.ndarray, np.ndarray]:
-        margin = RANGE_MARGIN * self.history.std(axis=1)
-        lowest, highest = self.history.min(axis=1) - margin, self.history.max(axis=1) + margin
-        return flat(lowest, self.horizon), flat(highest, self.horizon)
+        limited = np.minimum(np.maximum(self.point(model) + self._interval, self._lowest), self._highest)
+        return np.where(limited < TOLERANCE, 0.0, limited)
 
     def _transformed(self, steps: tuple[str, ...]) -> Transformed:
         if steps not in self._by_chain:

@@ -1,4 +1,4 @@
-"""The base models. Each maps a series-by-week matrix to a series-by-step matrix of forecasts.
+"""The base models. Each maps a week-by-series matrix to a step-by-series matrix of forecasts.
 
 A model whose history is too short repeats the last value.
 """
@@ -10,73 +10,71 @@ from functools import partial
 
 import numpy as np
 
-from sparecast.forecasting.transforms import row_quantiles
+from sparecast.forecasting.transforms import quantiles
 
 Model = Callable[[np.ndarray, int], np.ndarray]
 
 
-def flat(level: np.ndarray, horizon: int) -> np.ndarray:
-    """Each series' level, repeated for every step."""
-    return np.repeat(level[:, None], horizon, axis=1)
+def _flat(level: np.ndarray, horizon: int) -> np.ndarray:
+    return level[None].repeat(horizon, axis=0)
 
 
 def zero(history: np.ndarray, horizon: int) -> np.ndarray:
     """No demand at all."""
-    return np.zeros((len(history), horizon))
+    return np.zeros((horizon, history.shape[1]))
 
 
 def last(history: np.ndarray, horizon: int) -> np.ndarray:
     """The last value, repeated."""
-    return flat(history[:, -1], horizon)
+    return _flat(history[-1], horizon)
 
 
 def _window_level(statistic: Callable, weeks: int | None, history: np.ndarray, horizon: int) -> np.ndarray:
-    weeks = weeks or history.shape[1]
-    if history.shape[1] < weeks:
+    weeks = weeks or len(history)
+    if len(history) < weeks:
         return last(history, horizon)
-    return flat(statistic(history[:, -weeks:]), horizon)
+    return _flat(statistic(history[-weeks:]), horizon)
 
 
 def _recent_mean(weeks: int, history: np.ndarray, horizon: int) -> np.ndarray:
     """Like the windowed mean, but a short history is averaged whole."""
-    return flat(history[:, -weeks:].mean(axis=1), horizon)
+    return _flat(history[-weeks:].mean(axis=0), horizon)
 
 
 def _seasonal_naive(period: int, history: np.ndarray, horizon: int) -> np.ndarray:
-    if history.shape[1] < period:
+    if len(history) < period:
         return last(history, horizon)
-    return history[:, np.arange(horizon) % period - period]
+    return history[np.arange(horizon) % period - period]
 
 
 def _seasonal_mean(period: int, history: np.ndarray, horizon: int) -> np.ndarray:
-    weeks = history.shape[1]
-    if weeks < period:
+    if len(history) < period:
         return last(history, horizon)
-    cycle = [history[:, (weeks + step) % period :: period].mean(axis=1) for step in range(min(period, horizon))]
-    return np.column_stack(cycle)[:, np.arange(horizon) % period]
+    cycle = [history[(len(history) + step) % period :: period].mean(axis=0) for step in range(min(period, horizon))]
+    return np.array(cycle)[np.arange(horizon) % period]
 
 
 def _trend(weeks: int | None, history: np.ndarray, horizon: int) -> np.ndarray:
-    weeks = weeks or history.shape[1]
-    if history.shape[1] < max(weeks, 2):
+    weeks = weeks or len(history)
+    if len(history) < max(weeks, 2):
         return last(history, horizon)
-    level = history[:, -weeks:].mean(axis=1, keepdims=True)
-    time = np.arange(weeks + horizon) - (weeks - 1) / 2
+    level = history[-weeks:].mean(axis=0)
+    time = np.arange(weeks + horizon)[:, None] - (weeks - 1) / 2
     past, future = time[:weeks], time[weeks:]
-    slope = ((history[:, -weeks:] - level) * past).sum(axis=1, keepdims=True) / (past * past).sum()
+    slope = ((history[-weeks:] - level) * past).sum(axis=0) / (past * past).sum()
     return level + slope * future
 
 
 def _smoothed(alpha: float, history: np.ndarray, horizon: int) -> np.ndarray:
     """Simple exponential smoothing from the first value, unrolled into one weighted sum."""
-    weights = alpha * (1 - alpha) ** np.arange(history.shape[1])[::-1]
-    return flat(history[:, 0] + ((history - history[:, :1]) * weights).sum(axis=1), horizon)
+    weights = alpha * (1 - alpha) ** np.arange(len(history))[::-1, None]
+    return _flat(history[0] + ((history - history[0]) * weights).sum(axis=0), horizon)
 
 
 # Each tunable model with its parameter values, the default first. A window of None is the whole history.
 _TUNABLE = {
-    "mean": (partial(_window_level, lambda window: window.mean(axis=1)), (13, 4, 26, 52, None)),
-    "median": (partial(_window_level, lambda window: row_quantiles(window, 0.5)[0].ravel()), (13, 4, 26, 52, None)),
+    "mean": (partial(_window_level, lambda window: window.mean(axis=0)), (13, 4, 26, 52, None)),
+    "median": (partial(_window_level, lambda window: quantiles(window, 0.5)[0]), (13, 4, 26, 52, None)),
     "seasonal_naive": (_seasonal_naive, (4, 13, 26, 52)),
     "seasonal_mean": (_seasonal_mean, (4, 13, 26, 52)),
     "trend": (_trend, (None, 26, 52)),

@@ -27,8 +27,8 @@ def pick_best_models(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS
 
     def validation_errors(history, shared):
         folds = fold_fits(history, shared["horizon"])
-        per_fold = [abs(forecast_errors(fit, actual, models)).mean(axis=2).T for fit, actual in folds]
-        maes = np.mean(per_fold, axis=0) if per_fold else np.empty((len(history), 0))
+        per_fold = [abs(forecast_errors(fit, actual, models)).mean(axis=1) for fit, actual in folds]
+        maes = np.mean(per_fold, axis=0) if per_fold else history[:0]
         yield {"fold_count": len(per_fold), "maes": maes}
 
     carried = [*SERIES_KEY, "origin", "horizon", "history", "actual"]
@@ -42,27 +42,28 @@ def pick_best_models(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS
     )
     forecasts = assigned_forecast_arrays(picked, keep=["fold_count", "validation_mae", "actual"])
     misses = F.transform("actual", lambda actual, step: F.abs(actual - F.col("forecast_qty")[step]))
-    return forecasts.withColumn("holdout_mae", array_mean(misses)).select(
-        *SERIES_KEY, "origin", "fold_count", "model", "validation_mae", denoise(F.col("holdout_mae")).alias("holdout_mae")
+    tested = forecasts.select(
+        *SERIES_KEY, "origin", "fold_count", "model", "validation_mae", array_mean(misses).alias("holdout_mae")
     )
+    return tested.withColumn("holdout_mae", denoise(F.col("holdout_mae")))
 
 
 def tune_smoothing(series: DataFrame) -> DataFrame:
     """Each series' smoothing weight with the least sum of squared one-step errors, and its final level."""
 
     def tune(history, _):
-        levels = np.repeat(history[:, :1], len(SMOOTHING_WEIGHTS), axis=1)
+        levels = history[:1].repeat(len(SMOOTHING_WEIGHTS), axis=0)
         squares = np.zeros_like(levels)
-        for week in history.T[1:]:
-            errors = week[:, None] - levels
+        for week in history[1:]:
+            errors = week - levels
             squares += errors * errors
-            levels += errors * SMOOTHING_WEIGHTS
-        rows, best = np.arange(len(history)), squares.argmin(axis=1)
+            levels += errors * SMOOTHING_WEIGHTS[:, None]
+        best = squares.argmin(axis=0), np.arange(history.shape[1])
         yield {
-            "week_count": history.shape[1],
-            "alpha": SMOOTHING_WEIGHTS[best],
-            "sse": squares[rows, best],
-            "next_qty": levels[rows, best],
+            "week_count": len(history),
+            "alpha": SMOOTHING_WEIGHTS[best[0]],
+            "sse": squares[best],
+            "next_qty": levels[best],
         }
 
     return map_series(series, tune, "week_count int, alpha double, sse double, next_qty double", SERIES_KEY)

@@ -22,29 +22,29 @@ from sparecast.settings import SERIES_KEY
 
 def _middle_half(history: np.ndarray, weeks: int) -> np.ndarray:
     """The last weeks, sorted, without their lowest and highest quarter; a spike cannot move what remains."""
-    ordered = np.sort(history[:, -weeks:], axis=1)
-    trim = ordered.shape[1] // 4
-    return ordered[:, trim : ordered.shape[1] - trim]
+    ordered = np.sort(history[-weeks:], axis=0)
+    trim = len(ordered) // 4
+    return ordered[trim : len(ordered) - trim]
 
 
 def _describe(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each series' level over a quarter, and its features: three other levels relative to it, and its spread."""
     month, quarter, year = (_middle_half(history, weeks) for weeks in (4, 13, 52))
-    level = quarter.mean(axis=1)
-    gaps = [other - level for other in (history[:, -1], month.mean(axis=1), year.mean(axis=1))]
-    return level, np.column_stack([*gaps, np.ptp(year, axis=1)])
+    level = quarter.mean(axis=0)
+    gaps = [other - level for other in (history[-1], month.mean(axis=0), year.mean(axis=0))]
+    return level, np.array([*gaps, year[-1] - year[0]])
 
 
 def training_examples(series: DataFrame) -> DataFrame:
     """One example for every stretch of `horizon` weeks, so that each week but a series' first is a target once."""
 
     def examples(history, shared):
-        for end in range(history.shape[1], 1, -shared["horizon"]):
+        for end in range(len(history), 1, -shared["horizon"]):
             known = max(end - shared["horizon"], 1)
-            level, features = _describe(history[:, :known])
+            level, features = _describe(history[:known])
             # Weighing errors against the series' size keeps a few very large parts from deciding the fit alone.
-            weight = (end - known) / (1 + abs(level) + abs(features).max(axis=1))
-            yield {"features": features, "label": history[:, known:end].mean(axis=1) - level, "weight": weight}
+            weight = (end - known) / (1 + abs(level) + abs(features).max(axis=0))
+            yield {"features": features, "label": history[known:end].mean(axis=0) - level, "weight": weight}
 
     rows = map_series(series, examples, "features array<double>, label double, weight double", keep=[], by=["horizon"])
     return rows.withColumn("features", array_to_vector(F.col("features")))

@@ -1,4 +1,4 @@
-"""Preprocessing steps for a series-by-week matrix.
+"""Preprocessing steps for a week-by-series matrix.
 
 Each returns the transformed matrix and the function that maps a forecast of it back. Clipping and smoothing
 lose information, so their way back leaves the forecast as it is.
@@ -23,15 +23,14 @@ def unchanged(forecast: np.ndarray) -> np.ndarray:
     return forecast
 
 
-def row_quantiles(values: np.ndarray, *shares: float) -> list[np.ndarray]:
-    """Each row's linearly interpolated quantiles, as columns. One sort beats `np.quantile` on short rows."""
-    ordered, top = np.sort(values, axis=1), values.shape[1] - 1
-    quantiles = []
-    for share in shares:
-        index, fraction = divmod(share * top, 1)
-        below, above = ordered[:, int(index), None], ordered[:, min(int(index) + 1, top), None]
-        quantiles.append(below + (above - below) * fraction)
-    return quantiles
+def quantiles(values: np.ndarray, *shares: float) -> list[np.ndarray]:
+    """Each series' linearly interpolated quantiles. One sort beats `np.quantile` on short series."""
+    ordered, top = np.sort(values, axis=0), len(values) - 1
+    positions = (divmod(share * top, 1) for share in shares)
+    return [
+        ordered[int(below)] + (ordered[min(int(below) + 1, top)] - ordered[int(below)]) * fraction
+        for below, fraction in positions
+    ]
 
 
 def _signed_log(values: np.ndarray) -> Transformed:
@@ -39,7 +38,7 @@ def _signed_log(values: np.ndarray) -> Transformed:
 
 
 def _difference(values: np.ndarray) -> Transformed:
-    return np.diff(values, axis=1), lambda forecast: values[:, -1:] + forecast.cumsum(axis=1)
+    return values[1:] - values[:-1], lambda forecast: values[-1] + forecast.cumsum(axis=0)
 
 
 def _rescale(values: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> Transformed:
@@ -48,23 +47,23 @@ def _rescale(values: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> Trans
 
 
 def _standardize(values: np.ndarray) -> Transformed:
-    return _rescale(values, values.mean(axis=1, keepdims=True), values.std(axis=1, keepdims=True))
+    return _rescale(values, values.mean(axis=0), values.std(axis=0))
 
 
 def _minmax(values: np.ndarray) -> Transformed:
-    return _rescale(values, values.min(axis=1, keepdims=True), np.ptp(values, axis=1, keepdims=True))
+    return _rescale(values, values.min(axis=0), np.ptp(values, axis=0))
 
 
 def _clip(values: np.ndarray) -> Transformed:
-    q1, q3 = row_quantiles(values, 0.25, 0.75)
-    return np.clip(values, q1 - FENCE_REACH * (q3 - q1), q3 + FENCE_REACH * (q3 - q1)), unchanged
+    q1, q3 = quantiles(values, 0.25, 0.75)
+    return np.minimum(np.maximum(values, q1 - FENCE_REACH * (q3 - q1)), q3 + FENCE_REACH * (q3 - q1)), unchanged
 
 
 def _rolling_mean(values: np.ndarray) -> Transformed:
     sums = values.copy()
     for lag in range(1, ROLLING_WEEKS):
-        sums[:, lag:] += values[:, :-lag]
-    return sums / np.minimum(np.arange(values.shape[1]) + 1, ROLLING_WEEKS), unchanged
+        sums[lag:] += values[:-lag]
+    return sums / np.minimum(np.arange(1.0, len(values) + 1), ROLLING_WEEKS)[:, None], unchanged
 
 
 TRANSFORMS: dict[str, Callable[[np.ndarray], Transformed]] = {

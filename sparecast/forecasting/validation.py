@@ -33,6 +33,7 @@ METRIC_WEIGHTS = {
     "contour": 1,
     "runtime": 0.05,
 }
+WEIGHTED_METRICS = tuple(name for name in METRICS if METRIC_WEIGHTS[name])
 
 
 def _settled(difference: np.ndarray) -> np.ndarray:
@@ -41,50 +42,51 @@ def _settled(difference: np.ndarray) -> np.ndarray:
 
 def fold_fits(history: np.ndarray, horizon: int, folds: int = MAX_FOLDS) -> Iterator[tuple[Fit, np.ndarray]]:
     """For each fold, latest first: a fit on its training weeks alone, and its test weeks."""
-    for weeks in fold_lengths(history.shape[1], horizon, folds):
-        yield Fit(history[:, :weeks], horizon), history[:, weeks : weeks + horizon]
+    for weeks in fold_lengths(len(history), horizon, folds):
+        yield Fit(history[:weeks], horizon), history[weeks : weeks + horizon]
 
 
 def forecast_errors(fit: Fit, actual: np.ndarray, models: Sequence[str]) -> np.ndarray:
-    """Actual minus finished forecast, by model, series and step."""
+    """Actual minus finished forecast, by model, step and series."""
     return actual - np.stack([fit.finished(model)[0] for model in models])
 
 
-def _loss_sums(fit: Fit, actual: np.ndarray, models: Sequence[str]) -> dict[str, np.ndarray]:
-    """Each metric's losses by model and step, summed over the series. `mage` keeps its sign until all are in."""
+def _loss_sums(fit: Fit, actual: np.ndarray, models: Sequence[str], metrics: Sequence[str]) -> np.ndarray:
+    """The losses by metric, model and step, summed over the series. `mage` keeps its sign until all are in."""
     forecast, lower, upper = np.stack([fit.finished(model) for model in models], axis=1)
     error, over_lower, over_upper = _settled(actual - forecast), _settled(actual - lower), _settled(actual - upper)
-    miss, size = abs(error), abs(actual) + forecast
-    softened = np.log1p(miss)
+    miss = abs(error)
 
-    latest = fit.history[:, -1:]
-    actual_change = np.diff(actual, prepend=latest)
-    forecast_change = _settled(np.diff(forecast, prepend=np.broadcast_to(latest, (len(models), *latest.shape))))
+    latest = fit.history[-1:]
+    actual_change = np.diff(actual, axis=0, prepend=latest)
+    forecast_change = _settled(np.diff(forecast, axis=1, prepend=latest[None].repeat(len(models), axis=0)))
 
     low, high = INTERVAL_QUANTILES
-    pinball = (over_lower * (low - (over_lower < 0)) + over_upper * (high - (over_upper < 0))) / 2
-    typical_change = abs(fit.changes).mean(axis=1, keepdims=True)
+    pinball = (low * over_lower - np.minimum(over_lower, 0)) + (high * over_upper - np.minimum(over_upper, 0))
+    typical_change = abs(fit.changes).mean(axis=0)
 
     losses = {
-        "smape": 200 * miss / np.where(size > 0, size, 1),
-        "mae": miss,
-        "rmse": np.sqrt(np.einsum("msh,msh->ms", error, error) / fit.horizon)[:, :, None].repeat(fit.horizon, axis=2),
-        "made": abs(_settled(actual_change - forecast_change)),
-        "mage": error,
-        "mle": np.where(error > 0, miss, softened),
-        "imle": np.where(error < 0, miss, softened),
-        "spl": pinball / np.where(typical_change > 0, typical_change, 1),
-        "containment": (over_lower >= 0) & (over_upper <= 0),
-        "contour": np.sign(actual_change) == np.sign(forecast_change),
+        "smape": lambda: 200 * miss / np.maximum(abs(actual) + forecast, TOLERANCE),
+        "mae": lambda: miss,
+        "rmse": lambda: np.sqrt((error * error).mean(axis=1, keepdims=True)).repeat(fit.horizon, axis=1),
+        "made": lambda: abs(_settled(actual_change - forecast_change)),
+        "mage": lambda: error,
+        "mle": lambda: np.where(error > 0, miss, np.log1p(miss)),
+        "imle": lambda: np.where(error < 0, miss, np.log1p(miss)),
+        "spl": lambda: pinball * (0.5 / np.where(typical_change > 0, typical_change, 1)),
+        "containment": lambda: (over_lower >= 0) & (over_upper <= 0),
+        "contour": lambda: np.sign(actual_change) == np.sign(forecast_change),
     }
-    each_series = np.ones(len(actual))
-    return {name: each_series @ loss for name, loss in losses.items()}
+    return np.array([losses[name]().sum(axis=2) for name in metrics])
 
 
-def validate(series: DataFrame, unit: Sequence[str], folds: int = MAX_FOLDS) -> DataFrame:
+def validate(
+    series: DataFrame, unit: Sequence[str], folds: int = MAX_FOLDS, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """The metrics of each model in the array column `models`, and how many forecasts were `tested`, per unit.
 
-    Units too young for a fold give no row. With e = actual - forecast, averaged over test weeks, series and folds:
+    `dealer_series` is the number of series in a row's unit. Units too young for a fold give no row.
+    With e = actual - forecast, averaged over test weeks, series and folds:
 
     * `smape`, `mae`, and `rmse`, which takes its root per series and fold
     * `made`: error of the week-to-week changes; `contour`: share of changes with the right sign
@@ -94,26 +96,31 @@ def validate(series: DataFrame, unit: Sequence[str], folds: int = MAX_FOLDS) ->
     """
 
     def sum_losses(history, shared):
-        models, horizon = shared["models"], shared["horizon"]
-        per_fold = [_loss_sums(fit, actual, models) for fit, actual in fold_fits(history, horizon, folds)]
-        if per_fold:
-            test_weeks = len(per_fold) * horizon
-            yield {
-                "model": np.repeat(np.array(models, dtype=object), test_weeks),
-                "test_week": np.tile(np.arange(test_weeks), len(models)),
-                "series_count": len(history),
-                **{name: np.hstack([sums[name] for sums in per_fold]).ravel() for name in METRICS},
-            }
-
-    produces = "model string, test_week int, series_count bigint, " + ", ".join(f"{name} double" for name in METRICS)
-    results = {name: f"sum({name}) / sum(series_count)" for name in METRICS}
-    results |= {"mage": "avg(abs(mage))", "tested": "sum(series_count)"}
+        models, series_count = shared["models"], history.shape[1]
+        fits = fold_fits(history, shared["horizon"], folds)
+        per_fold = [_loss_sums(fit, actual, models, metrics) for fit, actual in fits]
+        if not per_fold:
+            return
+        sums, weeks_per_row = np.concatenate(per_fold, axis=2), 1
+        if series_count == shared["dealer_series"]:
+            # No other task has a share in this unit's weekly totals, so its weeks need not stay apart.
+            sums, weeks_per_row = abs(sums).sum(axis=2, keepdims=True), sums.shape[2]
+        yield {
+            "model": np.repeat(np.array(models, dtype=object), sums.shape[2]),
+            "test_week": np.tile(np.arange(sums.shape[2]), len(models)),
+            "weeks": weeks_per_row,
+            "tested": weeks_per_row * series_count,
+            **{name: values.ravel() for name, values in zip(metrics, sums)},
+        }
+
+    produces = ", ".join(["model string, test_week int, weeks int, tested bigint", *(f"{m} double" for m in metrics)])
+    means = {name: f"sum({name}) / sum(tested)" for name in METRICS} | {"mage": "sum(abs(mage)) / sum(weeks)"}
     return (
-        reduce_series(series, sum_losses, produces, by=unit, extra=["models", "horizon"])
-        .groupBy(*unit, "model", "test_week")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("series_count", *METRICS)))
+        reduce_series(series, sum_losses, produces, by=unit, extra=["models", "horizon", "dealer_series"])
+        .groupBy(*unit, "model", "test_week", "weeks")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("tested", *metrics)))
         .groupBy(*unit, "model")
-        .agg(*(F.expr(f"{result} AS {name}") for name, result in results.items()))
+        .agg(*(F.expr(f"{means[name]} AS {name}") for name in metrics), F.sum("tested").alias("tested"))
     )
 
 

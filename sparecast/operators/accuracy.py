@@ -7,7 +7,7 @@ demand that never came; `strict_accuracy` has no such leniency.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -25,12 +25,16 @@ DEALER_MONTH = ("dealer_id", "month")
 _SCORED_WEEK = [*WEEK_KEY, "month"]
 
 
-def weekly_actuals(demand: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
-    """The daily demand of the runs' months, summed per series, week and month."""
-    scored_days = reduce(or_, (within("order_date", DateRange.of_month(run.month)) for run in runs))
+def weekly_actuals(demand: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS, whole_weeks: bool = False) -> DataFrame:
+    """The daily demand of the runs' months, summed per series, week and month.
+
+    With `whole_weeks`, a day counts in the month of its week's Sunday, as forecasts do, rather than in its own.
+    """
+    day = "week_end" if whole_weeks else "order_date"
     return (
-        demand.where(scored_days)
-        .groupBy(*SERIES_KEY, week_end("order_date").alias("week_end"), month_label("order_date").alias("month"))
+        demand.withColumn("week_end", week_end("order_date"))
+        .where(reduce(or_, (within(day, DateRange.of_month(run.month)) for run in runs)))
+        .groupBy(*WEEK_KEY, month_label(day).alias("month"))
         .agg(F.sum("order_qty").alias("order_qty"))
     )
 
@@ -50,10 +54,18 @@ def monthly_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def match_weeks(forecasts: DataFrame, actuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The part-weeks that have both an actual and a forecast. `by` names further key columns of both."""
+def match_weeks(
+    forecasts: DataFrame, actuals: DataFrame, by: Sequence[str] = (), keep_unsold: bool = False
+) -> DataFrame:
+    """The part-weeks that have both an actual and a forecast. `by` names further key columns of both.
+
+    With `keep_unsold`, a forecast week without a sale stays too, with an actual of 0.
+    """
     keys = [*by, *_SCORED_WEEK]
-    return actuals.join(forecasts.select(*keys, "predicted_qty"), keys)
+    forecasts = forecasts.select(*keys, "predicted_qty")
+    if keep_unsold:
+        return actuals.join(forecasts, keys, "right").fillna(0, ["order_qty"])
+    return actuals.join(forecasts, keys)
 
 
 def with_errors(rows: DataFrame) -> DataFrame:
@@ -81,12 +93,19 @@ def mean_errors() -> list[Column]:
     return [F.avg("mape").alias("mean_mape"), F.avg("smape").alias("mean_smape")]
 
 
+def summarize_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The scored parts, their actual units and their mean errors per key."""
+    return scores.groupBy(*keys).agg(
+        F.count("*").alias("scored_parts"), F.sum("order_qty").alias("order_qty"), *mean_errors()
+    )
+
+
 def errors_by_month(scores: DataFrame) -> DataFrame:
     """Mean errors per dealer and month over all scored parts."""
     return scores.groupBy(*DEALER_MONTH).agg(F.count("*").alias("scored_parts"), *mean_errors())
 
 
-def _cross_tab(classified: DataFrame, kind: str, measures: Sequence[str], aggregate) -> DataFrame:
+def _cross_tab(classified: DataFrame, kind: str, measures: Sequence[str], aggregate: Callable) -> DataFrame:
     """Columns `<class>_<measure>` from conditional aggregates, which take one shuffle where a pivot takes two."""
     cells = [
         aggregate(F.when(F.col(kind) == name, F.col(measure))).alias(f"{name.lower()}_{measure}")
@@ -152,6 +171,28 @@ def weekly_totals(forecasts: DataFrame, actuals: DataFrame, segments: DataFrame)
     )
 
 
+def scoring_coverage(forecasts: DataFrame, actuals: DataFrame, segments: DataFrame) -> DataFrame:
+    """Part-weeks and units per dealer, month and `outcome`, which tells whether the accuracy reports see them.
+
+    They see all of `scored`, and `unclassified` except in the reports by class. They see nothing of `unsold`
+    (a forecast without a sale), `unforecast` (a sale without a forecast) and `month_end` (a sale after the
+    month's last Sunday).
+    """
+    weeks = actuals.join(forecasts.select(*_SCORED_WEEK, "predicted_qty"), _SCORED_WEEK, "full")
+    outcome = (
+        F.when(F.col("order_qty").isNull(), "unsold")
+        .when(month_label("week_end") != F.col("month"), "month_end")
+        .when(F.col("predicted_qty").isNull(), "unforecast")
+        .when(F.col("part_type").isNull(), "unclassified")
+        .otherwise("scored")
+    )
+    return (
+        with_classes(weeks, segments)
+        .groupBy(*DEALER_MONTH, outcome.alias("outcome"))
+        .agg(F.count("*").alias("part_weeks"), *(total(name).alias(name) for name in ("order_qty", "predicted_qty")))
+    )
+
+
 def strict_accuracy(forecasts: DataFrame, demand: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """Error per dealer, run and week ahead, of every forecast against raw demand; no sale counts as 0."""
     actual = F.coalesce("order_qty", F.lit(0.0))

@@ -56,6 +56,11 @@ def with_fences(history: DataFrame, reach: float = FENCE_REACH) -> DataFrame:
     )
 
 
+def flag_inliers(history: DataFrame, reach: float = FENCE_REACH) -> DataFrame:
+    """Every day, with `is_inlier`."""
+    return with_fences(history, reach).select(*history.columns, is_inlier().alias("is_inlier"))
+
+
 def remove_outliers(history: DataFrame, reach: float = FENCE_REACH) -> DataFrame:
     """The days within their series' fences. The rule is applied once."""
     return with_fences(history, reach).where(is_inlier()).select(*history.columns)

@@ -17,7 +17,7 @@ from sparecast.functions.calendar import add_weeks, weeks_between
 from sparecast.functions.measures import total
 from sparecast.operators.demand import demand_history, weekly_demand
 from sparecast.operators.keys import salted_join
-from sparecast.operators.outliers import is_inlier, remove_outliers, with_fences
+from sparecast.operators.outliers import flag_inliers, remove_outliers
 from sparecast.settings import HISTORY, SERIES_KEY, DateRange, require_sunday
 from sparecast.sizing import task_count
 from sparecast.sources.scratch import materialize
@@ -85,6 +85,11 @@ class Panel:
         compact = salted_join(series, calendars, ["dealer_id"]).withColumn("block", block)
         return cls(compact.repartition(task_count(inliers.sparkSession), "dealer_id", "block"), last_week)
 
+    def sales(self) -> DataFrame:
+        """One row per series and observed week."""
+        weeks = self.compact.select(*SERIES_KEY, F.inline("sales").alias("age", "order_qty"))
+        return weeks.select(*SERIES_KEY, add_weeks(F.lit(self.last_week), -F.col("age")).alias("week_end"), "order_qty")
+
     def rows(self, fill: str = "mean") -> DataFrame:
         """One row per series and week, with the `source` of its quantity: `observed`, `mean` or `zero`."""
         weeks = self.compact.withColumn("observed", F.expr(_OBSERVED_WEEKS)).selectExpr(
@@ -116,9 +121,8 @@ class Panel:
 
 def reconcile_cleaning(demand: DataFrame, days: DateRange = HISTORY) -> DataFrame:
     """Per dealer: raw demand, what outlier removal takes from it, what filling adds, and the panel's total."""
-    history = demand_history(demand, days)
-    flagged = materialize(with_fences(history).select(*history.columns, is_inlier().alias("kept")))
-    units, dropped = F.col("order_qty").cast("bigint"), ~F.col("kept")
+    flagged = materialize(flag_inliers(demand_history(demand, days)))
+    units, dropped = F.col("order_qty").cast("bigint"), ~F.col("is_inlier")
     raw = flagged.groupBy("dealer_id").agg(
         F.count_distinct("part_no").alias("series_count"),
         F.count("*").alias("raw_rows"),
@@ -128,7 +132,7 @@ def reconcile_cleaning(demand: DataFrame, days: DateRange = HISTORY) -> DataFram
     )
     filled = F.col("source") == "mean"
     cleaned = (
-        Panel.from_inliers(flagged.where("kept"), days.last)
+        Panel.from_inliers(flagged.where("is_inlier"), days.last)
         .rows()
         .groupBy("dealer_id")
         .agg(

@@ -59,6 +59,11 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
     return typed.where("reason IS NOT NULL").unionByName(conflicting).select("cells.*", "reason")
 
 
+def count_rejections(typed: DataFrame) -> DataFrame:
+    """The rejected rows per dealer and reason, to be sent back to the planning system's owners."""
+    return rejected_rows(typed).groupBy("dealer_id", "reason").agg(F.count("*").alias("row_count"))
+
+
 def bound_to_history(forecasts: DataFrame, series: DataFrame, margin: float = RANGE_MARGIN) -> DataFrame:
     """Limit each forecast to its part's range up to the origin, widened by `margin` standard deviations.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.operators import accuracy, planner
+from sparecast.plans.experiments import compare_scoring_rules
 from sparecast.plans.planner import import_planner_export
 from sparecast.plans.reports import score_sheet_folder
 from sparecast.queries.common import Network
@@ -82,6 +83,18 @@ def strict_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.strict_accuracy(network.saved_forecasts(), network.demand())
 
 
+def scoring_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved forecasts' errors change once whole weeks, outliers and weeks without a sale count."""
+    network = Network(spark, data_dir)
+    return compare_scoring_rules(network.saved_forecasts(), network.demand())
+
+
+def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much demand, and how much of the saved forecasts, the accuracy reports never see, and why."""
+    network = Network(spark, data_dir)
+    return accuracy.scoring_coverage(network.forecasts_to_score(), network.actuals(), network.segments())
+
+
 def load_planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planner's CSV export typed and validated, with rejects set aside and a view for SQL users."""
     network = Network(spark, data_dir)
@@ -90,6 +103,11 @@ def load_planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_planner_export(export, network.warehouse, multiline=True)
 
 
+def planner_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the planner's rows are unusable, per dealer and reason."""
+    return planner.count_rejections(planner.type_cells(Network(spark, data_dir).inputs.planner_forecasts))
+
+
 def constrain_planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planner's forecasts pulled back to what each part's history supports."""
     network = Network(spark, data_dir)

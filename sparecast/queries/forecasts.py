@@ -42,6 +42,11 @@ def fill_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_fills(Network(spark, data_dir).panel())
 
 
+def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each dealer's backtest is flattered by fences and means that have seen the withheld weeks."""
+    return experiments.compare_leakage(materialize(Network(spark, data_dir).history()))
+
+
 def candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten accuracy metrics per dealer and candidate model, over all its series and rolling origins."""
     series = Network(spark, data_dir).latest_split().withColumn("models", F.lit(list(CANDIDATE_MODELS)))

@@ -1,15 +1,3 @@
-WITH typed AS (
-    SELECT DISTINCT dealer_id, part_no,
-        if(regexp_full_match(origin, '[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}'),
-            try_strptime(replace(origin, '-', ''), '%Y%m%d')::DATE, NULL) AS origin,
-        if(regexp_full_match(week_end, '[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}'),
-            try_strptime(replace(week_end, '-', ''), '%Y%m%d')::DATE, NULL) AS week_end,
-        try_cast(regexp_extract(predicted_qty, '^-?[0-9]{1,15}(\.[0-9]+)?$') AS DOUBLE) AS predicted_qty,
-        try_cast(regexp_extract(lower_qty, '^-?[0-9]{1,15}(\.[0-9]+)?$') AS DOUBLE) AS lower_qty,
-        try_cast(regexp_extract(upper_qty, '^-?[0-9]{1,15}(\.[0-9]+)?$') AS DOUBLE) AS upper_qty
-    FROM planner_forecasts
-    WHERE dealer_id <> '' AND part_no <> ''
-)
-SELECT * FROM typed
-WHERE origin IS NOT NULL AND week_end IS NOT NULL AND predicted_qty IS NOT NULL
+SELECT * FROM (SELECT DISTINCT * FROM typed_planner_rows)
+WHERE dealer_id <> '' AND part_no <> '' AND origin IS NOT NULL AND week_end IS NOT NULL AND predicted_qty IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY dealer_id, part_no, origin, week_end) = 1

@@ -1,68 +1,57 @@
-"""The streaming jobs, each fed the whole stored history in order of arrival, stopping between batches."""
+"""The streaming jobs, each backfilled with the whole stored history in order of arrival, stopping between batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.queries.common import Network, with_doubles
-from sparecast.settings import HISTORY_CUTOFF, DateRange, ExplorationCutoffs
-from sparecast.streaming.billing import maintain_billing_summary
-from sparecast.streaming.demand import fix_fences, maintain_daily_demand, maintain_outlier_alerts, maintain_weekly_trend
 from sparecast.streaming.feeds import LandingZone, replay, replay_sheets
-from sparecast.streaming.matching import match_orders, summarize_pairs
-from sparecast.streaming.sheets import score_arriving_sheets
+from sparecast.streaming.jobs import StreamJob
+from sparecast.streaming.matching import summarize_pairs
+from sparecast.streaming.standard import StandardStreams
 
 
-def _open(spark: SparkSession, data_dir: str) -> tuple[Network, LandingZone]:
+def _streams(spark: SparkSession, data_dir: str) -> StandardStreams:
     network = Network(spark, data_dir)
-    return network, LandingZone(spark, network.warehouse.path("landing"))
+    return StandardStreams(network.inputs, LandingZone(spark, network.warehouse.path("landing")), network.warehouse)
+
+
+def _backfill(streams: StandardStreams, job: StreamJob, *tables: str) -> DataFrame:
+    return replay(job, streams.landing, {table: getattr(streams.inputs, table) for table in tables})
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand table after all order lines have streamed in."""
-    network, landing = _open(spark, data_dir)
-    lines = landing.stream("order_lines")
-    job = maintain_daily_demand(lines, network.inputs.order_headers, network.warehouse)
-    return replay(job, landing, {"order_lines": network.inputs.order_lines})
+    streams = _streams(spark, data_dir)
+    return _backfill(streams, streams.daily_demand(), "order_lines")
 
 
 def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's live weekly trend, with what arrived after each week had closed."""
-    network, landing = _open(spark, data_dir)
-    lines = landing.stream("order_lines")
-    job = maintain_weekly_trend(lines, network.inputs.order_headers, network.warehouse)
-    return with_doubles(replay(job, landing, {"order_lines": network.inputs.order_lines}))
+    streams = _streams(spark, data_dir)
+    return with_doubles(_backfill(streams, streams.weekly_trend(), "order_lines"))
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts left standing for recent days, measured against fences from the days before them."""
-    network, landing = _open(spark, data_dir)
-    inputs, warehouse, cutoff = network.inputs, network.warehouse, ExplorationCutoffs().outliers
-    fences = fix_fences(network.demand(), DateRange.after(HISTORY_CUTOFF, cutoff), warehouse)
-    lines = landing.stream("order_lines")
-    job = maintain_outlier_alerts(lines, inputs.order_headers, fences, cutoff, warehouse, network.hot_orders())
-    return replay(job, landing, {"order_lines": inputs.order_lines})
+    streams = _streams(spark, data_dir)
+    return _backfill(streams, streams.outlier_alerts(), "order_lines")
 
 
 def stream_order_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of lines and headers matched while both streamed in, totalled per dealer and order date."""
-    network, landing = _open(spark, data_dir)
-    lines, headers = landing.stream("order_lines"), landing.stream("order_headers")
-    job = match_orders(lines, headers, network.warehouse, hot=network.hot_orders())
-    history = {"order_lines": network.inputs.order_lines, "order_headers": network.inputs.order_headers}
-    return with_doubles(summarize_pairs(replay(job, landing, history)))
+    streams = _streams(spark, data_dir)
+    return with_doubles(summarize_pairs(_backfill(streams, streams.order_pairs(), "order_lines", "order_headers")))
 
 
 def stream_billing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing totals per dealer and part after all billing lines have streamed in."""
-    network, landing = _open(spark, data_dir)
-    job = maintain_billing_summary(landing.stream("billing_lines"), network.inputs.dealer_master, network.warehouse)
-    return with_doubles(replay(job, landing, {"billing_lines": network.inputs.billing_lines}))
+    streams = _streams(spark, data_dir)
+    return with_doubles(_backfill(streams, streams.billing_summary(), "billing_lines"))
 
 
 def stream_sheet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """One accuracy row for each forecast file, scored as it landed."""
-    network, landing = _open(spark, data_dir)
-    folder = landing.folder("forecast_sheets")
-    job = score_arriving_sheets(folder, network.warehouse.publish("actuals", network.actuals()), network.warehouse)
-    return replay_sheets(job, folder, network.inputs.forecast_sheets)
+    streams = _streams(spark, data_dir)
+    folder = streams.landing.folder("forecast_sheets")
+    return replay_sheets(streams.sheet_scores(), folder, streams.inputs.forecast_sheets)

@@ -6,17 +6,18 @@ as text, its lines are spread over the cluster, and each line's cells are paired
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.functions.cells import iso_date, truncated_units
+from sparecast.settings import BACKTEST_RUNS, Run
 from sparecast.sizing import task_count
 from sparecast.sources.files import Folder, write_named_files
 
 SHEET_KEY = ("dealer_id", "run")
-_SHEET_NAME = r"(?s)\Aforecast_(.+)_(M1|M2|M3)\.csv\z"
 _WHOLE_CSV_FILES = {"wholetext": "true", "pathGlobFilter": "*.csv"}
 _SUNDAY = 1
 
@@ -55,11 +56,12 @@ def unpack_sheets(archive: DataFrame, folder: str) -> None:
     write_named_files(files, folder, order=[]).write.format("noop").mode("append").save()
 
 
-def identify_sheets(files: DataFrame) -> DataFrame:
-    """The files named `forecast_<dealer_id>_<run>.csv`, with the dealer and run that the name gives."""
-    return files.where(F.col("file_name").rlike(_SHEET_NAME)).select(
-        F.regexp_extract("file_name", _SHEET_NAME, 1).alias("dealer_id"),
-        F.regexp_extract("file_name", _SHEET_NAME, 2).alias("run"),
+def identify_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
+    """The files named `forecast_<dealer_id>_<run>.csv` for one of the runs, with that dealer and run."""
+    pattern = rf"(?s)\Aforecast_(.+)_({'|'.join(re.escape(run.name) for run in runs)})\.csv\z"
+    return files.where(F.col("file_name").rlike(pattern)).select(
+        F.regexp_extract("file_name", pattern, 1).alias("dealer_id"),
+        F.regexp_extract("file_name", pattern, 2).alias("run"),
         "csv_text",
     )
 
@@ -81,18 +83,19 @@ def melt(sheets: DataFrame, keys: Sequence[str], parts: Column, lines: Column) -
     paired = F.arrays_zip("part_no", F.slice(cells, 2, F.size("part_no")).alias("cell"))
     return (
         weeks.select(*keys, "week_end", F.inline(paired))
+        .where(F.col("cell") != "")
         .select(*keys, "part_no", "week_end", truncated_units(F.col("cell")).alias("units"))
         .where(F.col("units").isNotNull())
     )
 
 
-def parse_sheets(files: DataFrame) -> DataFrame:
+def parse_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """The forecasts in saved sheets: one row per dealer, run, part and week, truncated to whole units.
 
     These files use no quoting. Columns without a name are skipped, and where a file repeats a part and week
     the largest value counts.
     """
-    sheets = identify_sheets(files).select(*SHEET_KEY, F.split("csv_text", "\r?\n").alias("all_lines"))
+    sheets = identify_sheets(files, runs).select(*SHEET_KEY, F.split("csv_text", "\r?\n").alias("all_lines"))
     header = F.split(F.col("all_lines")[0], ",")
     cells = melt(sheets, SHEET_KEY, F.slice(header, 2, F.size(header)), F.slice("all_lines", 2, F.size("all_lines")))
     return (

@@ -23,11 +23,11 @@ _SCORES_SCHEMA = (
 
 def summarize_sheets(files: DataFrame, actuals: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """One row per forecast sheet, even an empty one: its forecasts, its scored parts and their mean errors."""
-    forecasts = parse_sheets(files)
+    forecasts = parse_sheets(files, runs)
     sizes = forecasts.groupBy(*SHEET_KEY).agg(F.count("*").alias("forecast_rows"))
     matched = accuracy.match_weeks(accuracy.forecasts_to_score(forecasts, runs), actuals)
     return (
-        identify_sheets(files)
+        identify_sheets(files, runs)
         .select(*SHEET_KEY, look_up(F.col("run"), {run.name: run.month for run in runs}).alias("month"))
         .join(sizes, list(SHEET_KEY), "left")
         .join(accuracy.errors_by_month(accuracy.score_months(matched)), list(accuracy.DEALER_MONTH), "left")
