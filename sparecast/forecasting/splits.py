@@ -24,7 +24,7 @@ def split_at(series: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFram
     if len({run.origin for run in runs}) < len(runs):
         raise ValueError("each run must have an origin of its own")
     cuts = F.array(*(F.struct(F.lit(run.origin).alias("origin"), F.lit(run.horizon).alias("horizon")) for run in runs))
-    per_run = series.drop("origin").select("*", F.inline(cuts)).where("first_week <= origin")
+    per_run = series.drop("origin", "horizon").select("*", F.inline(cuts)).where("first_week <= origin")
     return _cut(per_run, weeks_between("first_week", "origin") + 1)
 
 

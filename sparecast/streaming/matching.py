@@ -40,7 +40,8 @@ def match_orders(
     line = hot.spread(lines.dropna(subset=ORDER_KEY)).withWatermark("synced_at", disorder).alias("line")
     header = hot.copy(headers.dropna(subset=ORDER_KEY)).withWatermark("synced_at", disorder).alias("header")
 
-    wait = F.expr(f"INTERVAL {int(wait_hours)} HOURS")
+    # An INTERVAL literal would be added in local days, of which some have 23 or 25 hours.
+    wait = F.make_interval(hours=F.lit(wait_hours))
     same_order = [F.col(f"line.{key}") == F.col(f"header.{key}") for key in hot.join_keys()]
     in_time = F.col("header.synced_at").between(F.col("line.synced_at") - wait, F.col("line.synced_at") + wait)
     pairs = line.join(header, [*same_order, in_time]).select(

@@ -29,6 +29,8 @@ def summarize_sheets(files: DataFrame, actuals: DataFrame, runs: Sequence[Run] =
     return (
         identify_sheets(files, runs)
         .select(*SHEET_KEY, look_up(F.col("run"), {run.name: run.month for run in runs}).alias("month"))
+        # A file stream repeats the files of a batch in which some name holds a wildcard character.
+        .distinct()
         .join(sizes, list(SHEET_KEY), "left")
         .join(accuracy.errors_by_month(accuracy.score_months(matched)), list(accuracy.DEALER_MONTH), "left")
         .fillna(0, ["forecast_rows", "scored_parts"])

@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from sparecast.queries.definitions import sql_for
 from sparecast.sources.inputs import SCHEMAS
@@ -31,9 +30,8 @@ def defined_rows(name: str, data_dir: str) -> pa.Table:
     return run_sql(sql_for(name), data_dir)
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ by rounding."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     exact = [field.name for field in actual.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
