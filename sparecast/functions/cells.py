@@ -32,10 +32,14 @@ def plain_number(cell: Column) -> Column:
     return F.when(cell.rlike(_PLAIN_NUMBER), cell.try_cast("double") + 0.0)
 
 
+def is_quantity(cell: Column) -> Column:
+    """Whether a cell is a decimal number, exponent allowed, of a size below 1e15."""
+    return cell.rlike(_SCIENTIFIC_NUMBER) & (F.abs(cell.try_cast("double")) < _LARGEST_QUANTITY)
+
+
 def truncated_units(cell: Column) -> Column:
-    """A decimal number, exponent allowed, cut toward zero. Sizes of 1e15 and more are not quantities."""
-    number = cell.try_cast("double")
-    return F.when(cell.rlike(_SCIENTIFIC_NUMBER) & (F.abs(number) < _LARGEST_QUANTITY), number.try_cast("bigint"))
+    """A cell that passes `is_quantity`, cut toward zero."""
+    return cell.try_cast("double").try_cast("bigint")
 
 
 def csv_quote(text: Column) -> Column:
@@ -50,6 +54,16 @@ def csv_unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def percent_encode(text: Column) -> Column:
+    """Any text as a single file name."""
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+
+
+def percent_decode(text: Column) -> Column:
+    """The inverse of `percent_encode`; a text that is not encoded stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def path_key(identifier: Column) -> Column:
     """A name for an id that is safe in a path on any file system, and differs between ids.
 

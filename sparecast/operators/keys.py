@@ -82,6 +82,8 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     leaders = F.expr(f"approx_top_k({column}, {most_reported}, {max(tracked, most_reported)})")
     return (
         rows.where(F.col(column).isNotNull())
+        # The sketches are merged in one task, so there is one for each core rather than for each file split.
+        .coalesce(rows.sparkSession.sparkContext.defaultParallelism)
         .agg(F.count("*").alias("total"), leaders.alias("leaders"))
         .select(F.inline("leaders").alias(column, "count"), "total")
         .where(F.col("count") >= F.col("total") * threshold)

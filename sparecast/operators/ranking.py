@@ -1,10 +1,8 @@
-"""Order-dependent results over groups of any size: running totals, exact quantiles and top-k."""
+"""Order-dependent results over groups of any size: running totals and top-k."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,39 +59,6 @@ def _window_totals(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     )
 
 
-class Quantile(NamedTuple):
-    """An interpolated quantile, and the largest actual value that does not exceed it."""
-
-    value: Decimal | None
-    floor: Decimal | None
-
-
-def exact_quantiles(
-    rows: DataFrame, column: str, percents: Sequence[int], max_rows: int = MAX_WINDOW_ROWS
-) -> list[Quantile]:
-    """Quantiles of a decimal column, interpolated linearly at position p(n-1); empty without values.
-
-    Spark's `percentile` gathers every distinct value in one task. This ranks the distinct values across the
-    cluster instead, and only the two neighbours of each wanted position come back.
-    """
-    present = rows.where(F.col(column).isNotNull())
-    counts = materialize(present.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies")))
-    ranked = running_totals(counts.withColumn("all", F.lit(0)), ["all"], [F.col("value")], F.col("copies"), max_rows)
-    # Positions are compared in hundredths, which keeps them exact.
-    neighbours = [
-        f"max(value) FILTER (WHERE (running_total - copies) * 100 <= (group_total - 1) * {percent} + {round_up})"
-        for percent in percents
-        for round_up in (0, 99)
-    ]
-    size, *values = ranked.selectExpr("max(group_total)", *neighbours).first()
-    if size is None:
-        return [Quantile(None, None) for _ in percents]
-    return [
-        Quantile(below + (above - below) * Decimal((size - 1) * percent % 100) / 100, below)
-        for percent, below, above in zip(percents, values[::2], values[1::2])
-    ]
-
-
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `position`.
 

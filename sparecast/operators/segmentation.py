@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.measures import percent
-from sparecast.operators.ranking import Quantile, exact_quantiles, running_totals
+from sparecast.operators.quantiles import Quantile, exact_quantiles
+from sparecast.operators.ranking import running_totals
 from sparecast.settings import SERIES_KEY
 from sparecast.sources.scratch import materialize
 

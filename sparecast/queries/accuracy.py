@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.operators import accuracy, planner
@@ -9,6 +11,7 @@ from sparecast.plans.experiments import compare_scoring_rules
 from sparecast.plans.planner import import_planner_export
 from sparecast.plans.reports import score_sheet_folder
 from sparecast.queries.common import Network
+from sparecast.settings import BACKTEST_RUNS, Run
 from sparecast.sources.planner_csv import write_planner_csv
 from sparecast.sources.sheets import parse_sheets, read_sheet_files
 
@@ -23,10 +26,10 @@ def monthly_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.monthly_forecasts(Network(spark, data_dir).saved_forecasts())
 
 
-def score_saved_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_forecasts(spark: SparkSession, data_dir: str, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """The error of each part's monthly total in the saved files, against cleaned demand."""
     network = Network(spark, data_dir)
-    return score_sheet_folder(network.unpack_sheets(), network.demand())
+    return score_sheet_folder(network.unpack_sheets(), network.demand(), runs=runs)
 
 
 def part_week_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,11 @@ def part_demand_lookup(spark: SparkSession, data_dir: str, part_no: str = "LU100
     return trends.latest_days(Network(spark, data_dir).demand(), part_no)
 
 
-def demand_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_exploration(
+    spark: SparkSession, data_dir: str, dealer_id: str | None = None, cutoffs: ExplorationCutoffs = ExplorationCutoffs()
+) -> DataFrame:
     """Run the exploration job on stored demand, and return its daily, weekly and monthly trends."""
-    return explore_demand(Network(spark, data_dir).store_demand()).trends
+    return explore_demand(Network(spark, data_dir).store_demand(), dealer_id, cutoffs).trends
 
 
 def monthly_demand_by_part_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from sparecast.plans.cycle import PlanningCycle
 from sparecast.plans.reports import report_accuracy
 from sparecast.plans.segments import store_segments
 from sparecast.queries.common import Network
-from sparecast.settings import WEEK_KEY
+from sparecast.settings import HISTORY, LAST_WEEK, WEEK_KEY, DateRange
 from sparecast.sources.scratch import materialize
 
 DRIFT_CHAIN = ("clipped", "rolling", "log", "diff")
@@ -92,23 +93,25 @@ def model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.store_leaderboard(network.demand(), network.warehouse)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, dealer_id: str | None = None, history: DateRange = HISTORY
+) -> DataFrame:
     """Every part's weekly forecast from three past origins, with models chosen per dealer, exported as CSV."""
-    return forecasts.run_backtest(Network(spark, data_dir).store_demand())
+    return forecasts.run_backtest(Network(spark, data_dir).store_demand(), dealer_id, history)
 
 
-def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every part's forecast for the 15 weeks after the data ends, exported as one CSV file per dealer."""
+def future_forecast(spark: SparkSession, data_dir: str, last_week: date = LAST_WEEK, horizon: int = 15) -> DataFrame:
+    """Every part's forecast for the weeks after the data ends, exported as one CSV file per dealer."""
     network = Network(spark, data_dir)
-    return forecasts.forecast_future(network.demand(), network.warehouse)
+    return forecasts.forecast_future(network.demand(), network.warehouse, last_week, horizon)
 
 
-def forecast_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy_report(spark: SparkSession, data_dir: str, dealer_id: str | None = None) -> DataFrame:
     """The backtest from end to end: the error of its exported files per part and month, with the part's classes."""
     network = Network(spark, data_dir)
     store_segments(network.inputs.billing_lines, network.inputs.dealer_master, network.warehouse)
-    forecasts.run_backtest(network.store_demand())
-    return report_accuracy(network.warehouse)
+    forecasts.run_backtest(network.store_demand(), dealer_id)
+    return report_accuracy(network.warehouse, dealer_id)
 
 
 def history_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ def weekly_panel_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*WEEK_KEY, "order_qty", (F.col("source") == "observed").alias("observed"))
 
 
-def leak_free_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel as it was known at the first backtest origin: no fence or mean uses a later day."""
-    known_days = DateRange.after(HISTORY_CUTOFF, BACKTEST_RUNS[0].origin)
+def leak_free_training_panel(spark: SparkSession, data_dir: str, origin: date = BACKTEST_RUNS[0].origin) -> DataFrame:
+    """The panel as it was known at a backtest origin: no fence or mean uses a later day."""
+    known_days = DateRange.after(HISTORY_CUTOFF, origin)
     return Panel.from_demand(Network(spark, data_dir).demand(), known_days).rows()
 
 

@@ -10,14 +10,15 @@ from sparecast.functions.calendar import arrived, epoch_micros
 from sparecast.operators import billing, segmentation, sketches
 from sparecast.plans.segments import refresh_segments, store_segments
 from sparecast.queries.common import Network, with_doubles
+from sparecast.settings import BillingScope
 
 FIRST_SEGMENTATION = datetime(2023, 12, 1, tzinfo=timezone.utc)
 
 
-def segment_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_parts(spark: SparkSession, data_dir: str, scope: BillingScope = BillingScope()) -> DataFrame:
     """Store each dealer's parts as Runner, Repeater or Stranger, by network-wide value and order frequency."""
     network = Network(spark, data_dir)
-    return store_segments(network.inputs.billing_lines, network.inputs.dealer_master, network.warehouse)
+    return store_segments(network.inputs.billing_lines, network.inputs.dealer_master, network.warehouse, scope)
 
 
 def segment_parts_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +82,9 @@ def top_parts_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(billing.leading_parts(Network(spark, data_dir).billing_summary()))
 
 
-def outlet_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every outlet id and name in the dealer master, with the number of dealers under it."""
-    return billing.list_outlets(Network(spark, data_dir).inputs.dealer_master)
+def outlet_directory(spark: SparkSession, data_dir: str, outlet_id: str | None = None) -> DataFrame:
+    """The ids and names of all outlets in the dealer master, or of one, with the number of dealers under each."""
+    return billing.list_outlets(Network(spark, data_dir).inputs.dealer_master, outlet_id)
 
 
 def billing_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Search generations and stream batches repeat their plans, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,6 +25,7 @@ SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(app_name: str = "sparecast", overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,7 +33,9 @@ def build_session(app_name: str = "sparecast", overrides: Mapping[str, str] | No
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    for name, value in SQL_DEFAULTS.items():
+    # Spark would list each dealer's directory in a task of its own.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    for name, value in {**SQL_DEFAULTS, _LISTING_TASKS: listing_tasks}.items():
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark

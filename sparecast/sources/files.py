@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from sparecast.functions.cells import percent_decode
 from sparecast.sizing import task_count
 
 
@@ -19,14 +21,14 @@ class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The folder's full address, with the default file system filled in."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+    def mounted_path(self) -> Path | None:
+        """Where the operating system sees the folder; None on HDFS, object stores and the like."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
     def create(self) -> None:
         """Make the folder unless it exists."""
@@ -38,9 +40,8 @@ class Folder:
 
     def last_name(self) -> str | None:
         """The name that sorts last; None if the folder is empty or missing."""
-        if not self._files.exists(self._path):
-            return None
-        return max((entry.getPath().getName() for entry in self._files.listStatus(self._path)), default=None)
+        sorted_entries = self._files.globStatus(self._path_of(self._path, "*"))
+        return sorted_entries[-1].getPath().getName() if sorted_entries else None
 
     def touch(self, name: str) -> None:
         """Create an empty file. It either exists or does not, so it can record that a step is done."""
@@ -51,31 +52,48 @@ class Folder:
         self._files.delete(self._path_of(self._path, name), True)
 
 
-def write_named_files(pieces: DataFrame, folder: str, order: list[str]) -> DataFrame:
-    """Write one file per `file_name`, holding its rows' `text` in the given order; return the names.
+def watch_folder(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A reader for the files that land in a folder. By default Spark would skip those that are over a week old."""
+    Folder(spark, folder).create()
+    return spark.readStream.option("maxFileAge", "36500d")
 
-    Nothing is written until the result is consumed. Pieces are streamed, so no file has to fit in memory.
-    A file gets its name only once it is complete, which makes retried and speculative tasks harmless.
+
+def write_named_files(pieces: DataFrame, folder: str) -> None:
+    """Write or replace one file per `file_name`, holding its rows' `text` in order of `line` and `strip`.
+
+    Pieces are streamed, so no file has to fit in memory. In a mounted folder, which all executors must share, the
+    file gets exactly its name. Elsewhere Spark chooses the name, and the file lies alone in `file_name=<name>/`.
     """
     target = Folder(pieces.sparkSession, folder)
     target.create()
-    # Arrow knows S3 under one scheme, Hadoop under three.
-    uri = re.sub(r"^s3[an]:", "s3:", target.uri())
+    by_file = pieces.repartition(task_count(pieces.sparkSession), "file_name")
+    if mounted := target.mounted_path():
+        _write_to_mount(by_file, mounted)
+        return
+    strips = F.sort_array(F.collect_list(F.struct("strip", "text")))["text"]
+    line = F.regexp_replace(F.array_join(strips, ""), r"\n\z", "").alias("text")
+    lines = by_file.groupBy("file_name", "line").agg(line).sortWithinPartitions("file_name", "line").drop("line")
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").text(folder)
+
+
+def given_name() -> Column:
+    """In a scan of files, the name that each has or that `write_named_files` was given for it."""
+    path = percent_decode(F.col("_metadata.file_path"))
+    directory = percent_decode(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1))
+    return F.when(directory != "", directory).otherwise(F.substring_index(path, "/", -1))
+
+
+def _write_to_mount(by_file: DataFrame, folder: Path) -> None:
+    """A file gets its name only once it is complete, which makes retried and speculative tasks harmless."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["text"]))
         for name, texts in groupby(rows, key=itemgetter(0)):
-            draft = f"{root}/.{uuid.uuid4().hex}.tmp"
-            with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-                for _, text in texts:
-                    stream.write(text.as_buffer())
-            files.move(draft, f"{root}/{name}")
+            draft = folder / f".{uuid.uuid4().hex}.tmp"
+            with draft.open("wb") as stream:
+                stream.writelines(text.as_buffer() for _, text in texts)
+            draft.replace(folder / name)
             yield pa.record_batch({"file_name": [name]})
 
-    return (
-        pieces.repartition(task_count(pieces.sparkSession), "file_name")
-        .sortWithinPartitions("file_name", *order)
-        .select("file_name", "text")
-        .mapInArrow(write, "file_name string")
-    )
+    ordered = by_file.sortWithinPartitions("file_name", "line", "strip").select("file_name", "text")
+    ordered.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

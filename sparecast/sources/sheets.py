@@ -9,38 +9,34 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from sparecast.functions.cells import iso_date, truncated_units
+from sparecast.functions.cells import is_quantity, iso_date, percent_decode, percent_encode, truncated_units
 from sparecast.settings import BACKTEST_RUNS, Run
 from sparecast.sizing import task_count
-from sparecast.sources.files import Folder, write_named_files
+from sparecast.sources.files import Folder, given_name, watch_folder, write_named_files
 
 SHEET_KEY = ("dealer_id", "run")
-_WHOLE_CSV_FILES = {"wholetext": "true", "pathGlobFilter": "*.csv"}
 _SUNDAY = 1
+_ANY_LENGTH = 1 << 30
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _name_and_text(files: DataFrame) -> DataFrame:
-    # Spark reports names percent-encoded; on disk they may hold escapes of their own, see `unpack_sheets`.
-    name_on_disk = _percent_decode(F.col("_metadata.file_name"))
-    return files.select(_percent_decode(name_on_disk).alias("file_name"), F.col("value").alias("csv_text"))
+def _whole_files(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
+    nested = Folder(spark, folder).mounted_path() is None
+    files = reader.text(folder, wholetext=True, pathGlobFilter="{*.csv,part-*}", recursiveFileLookup=nested)
+    return files.select(percent_decode(given_name()).alias("file_name"), F.col("value").alias("csv_text"))
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row of `file_name` and `csv_text` per CSV file in the folder."""
-    return _name_and_text(spark.read.format("text").options(**_WHOLE_CSV_FILES).load(folder))
+    return _whole_files(spark.read, spark, folder)
 
 
 def stream_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """`read_sheet_files` as a stream that picks up each new file once."""
-    Folder(spark, folder).create()
-    return _name_and_text(spark.readStream.format("text").options(**_WHOLE_CSV_FILES).load(folder))
+    return _whole_files(watch_folder(spark, folder), spark, folder)
 
 
 def unpack_sheets(archive: DataFrame, folder: str) -> None:
@@ -50,10 +46,10 @@ def unpack_sheets(archive: DataFrame, folder: str) -> None:
     An empty text is written as one empty line, because Spark does not list files of zero bytes.
     """
     files = archive.where(F.col("file_name").rlike(r"\A[^._]")).select(
-        F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")).alias("file_name"),
+        percent_encode(F.col("file_name")).alias("file_name"),
         F.coalesce(F.nullif("csv_text", F.lit("")), F.lit("\n")).alias("text"),
     )
-    write_named_files(files, folder, order=[]).write.format("noop").mode("append").save()
+    write_named_files(files.withColumns({"line": F.lit(0), "strip": F.lit(0)}), folder)
 
 
 def identify_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
@@ -66,6 +62,11 @@ def identify_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> Da
     )
 
 
+def all_but_first(items: Column | str) -> Column:
+    """An array without its first element: the lines below a header, or the cells beside a date."""
+    return F.slice(items, 2, _ANY_LENGTH)
+
+
 def melt(sheets: DataFrame, keys: Sequence[str], parts: Column, lines: Column) -> DataFrame:
     """Turn matrices into rows of `keys`, `part_no`, `week_end` and whole `units`.
 
@@ -83,9 +84,8 @@ def melt(sheets: DataFrame, keys: Sequence[str], parts: Column, lines: Column) -
     paired = F.arrays_zip("part_no", F.slice(cells, 2, F.size("part_no")).alias("cell"))
     return (
         weeks.select(*keys, "week_end", F.inline(paired))
-        .where(F.col("cell") != "")
+        .where((F.col("cell") != "") & is_quantity(F.col("cell")))
         .select(*keys, "part_no", "week_end", truncated_units(F.col("cell")).alias("units"))
-        .where(F.col("units").isNotNull())
     )
 
 
@@ -95,9 +95,9 @@ def parse_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataF
     These files use no quoting. Columns without a name are skipped, and where a file repeats a part and week
     the largest value counts.
     """
-    sheets = identify_sheets(files, runs).select(*SHEET_KEY, F.split("csv_text", "\r?\n").alias("all_lines"))
-    header = F.split(F.col("all_lines")[0], ",")
-    cells = melt(sheets, SHEET_KEY, F.slice(header, 2, F.size(header)), F.slice("all_lines", 2, F.size("all_lines")))
+    all_lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    sheets = identify_sheets(files, runs).select(*SHEET_KEY, all_lines.alias("all_lines"))
+    cells = melt(sheets, SHEET_KEY, all_but_first(F.split(F.col("all_lines")[0], ",")), all_but_first("all_lines"))
     return (
         cells.where(F.col("part_no") != "")
         .groupBy(*SHEET_KEY, "part_no", "week_end")

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from sparecast.operators.keys import null_safe_join
 from sparecast.sources.files import Folder
 
+# Up to this many partitions are picked by name, which leaves the others unread. More are picked by a join.
+_MAX_NAMED_PARTITIONS = 10_000
+
 
 class IncompleteTable(RuntimeError):
     """The table was never written, or its last write has not finished."""
@@ -120,13 +123,10 @@ class Table:
         and if the job stops halfway, `recover` publishes them again. `changes` should be materialized.
         """
         self.recover()
-        layout = self.partitioning
-        # One short string per directory, which is less than Spark itself holds to list them.
-        touched = [f"'{key}'" for (key,) in changes.select(layout.column()).distinct().collect()]
-        if not touched:
+        stored = self._partitions_of(changes)
+        if stored is None:
             self.relabel(label)
             return
-        stored = self._scan(self.path).where(f"{layout.name} IN ({', '.join(touched)})").select(*self._columns())
         staged = f"_staged-{uuid.uuid4().hex}"
         apply_to(stored).withColumn("_deleted", _is_true(delete_if)).write.parquet(f"{self.path}/{staged}")
         self._add_marker(label, staged)
@@ -147,6 +147,17 @@ class Table:
             nothing.write.parquet(f"{self.path}/{self.partitioning.name}={key}", mode="overwrite")
         self._add_marker(marker.label)
 
+    def _partitions_of(self, changes: DataFrame) -> DataFrame | None:
+        """The stored rows of the partitions that the changes fall into; None if there are no changes."""
+        name, touched = self.partitioning.name, changes.select(self.partitioning.column()).distinct()
+        keys = [f"'{key}'" for (key,) in touched.take(_MAX_NAMED_PARTITIONS + 1)]
+        if not keys:
+            return None
+        rows = self._scan(self.path)
+        if len(keys) > _MAX_NAMED_PARTITIONS:
+            return rows.join(touched.hint("rebalance"), name, "semi").select(*self._columns())
+        return rows.where(f"{name} IN ({', '.join(keys)})").select(*self._columns())
+
     def _scan(self, *paths: str) -> DataFrame:
         self._require_complete()
         directory = f", {self.partitioning.name} string" if self.partitioning else ""

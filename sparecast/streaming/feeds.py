@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import arrived
 from sparecast.settings import BACKTEST_RUNS, Run
-from sparecast.sources.files import Folder
+from sparecast.sources.files import watch_folder
 from sparecast.sources.inputs import SCHEMAS
 from sparecast.sources.sheets import unpack_sheets
 from sparecast.streaming.jobs import StreamJob
@@ -34,8 +34,7 @@ class LandingZone:
 
     def stream(self, table: str) -> DataFrame:
         """The table's rows as they land, with its declared schema and a `row_index` that tells copies apart."""
-        Folder(self.spark, self.folder(table)).create()
-        rows = self.spark.readStream.schema(SCHEMAS[table]).parquet(self.folder(table))
+        rows = watch_folder(self.spark, self.folder(table)).schema(SCHEMAS[table]).parquet(self.folder(table))
         return rows.select("*", "_metadata.row_index")
 
     def deliver(self, table: str, rows: DataFrame) -> None:

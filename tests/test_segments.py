@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.operators.billing import list_outlets, summarize_billing
-from sparecast.operators.ranking import exact_quantiles, running_totals
+from sparecast.operators.quantiles import exact_quantiles
+from sparecast.operators.ranking import running_totals
 from sparecast.operators.segmentation import part_type, segment, value_edges
 from sparecast.plans.segments import refresh_segments, store_segments
 from sparecast.settings import BillingScope, DateRange
@@ -119,9 +120,11 @@ def test_running_totals_equal_a_plain_sort(spark, max_rows):
 @pytest.mark.parametrize("size", [1, 2, 21, 500])
 def test_exact_quantiles_equal_those_of_numpy(spark, size):
     random = Random(size)
-    values = [Decimal(random.choice([100, random.randint(-500, 9000)])) / 100 for _ in range(size)]
+    cents = (random.choice([100, random.randint(-500, 9000), 10**17 + random.randrange(300)]) for _ in range(size))
+    values = [Decimal(amount) / 100 for amount in cents]
     table = frame(spark, "value decimal(18,2)", [(value,) for value in [*values, None]])
     percents = [0, 50, 80, 95, 100]
-    for percent, quantile in zip(percents, exact_quantiles(table, "value", percents, max_rows=10)):
+    for percent, quantile in zip(percents, exact_quantiles(table, "value", percents, splits=4)):
         assert float(quantile.value) == pytest.approx(np.percentile(np.array(values, float), percent))
         assert quantile.floor == max(value for value in values if value <= quantile.value)
+        assert quantile.floor == sorted(values)[(size - 1) * percent // 100]

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sparecast.sources import matrices
 from sparecast.sources.catalog import save_table
 from sparecast.sources.inputs import SchemaError, conform
 from sparecast.sources.matrices import MatrixFolder
@@ -48,7 +49,9 @@ def test_ids_survive_being_stored_by_dealer(spark, stock):
     assert rows_of(stock.read_key("")) == [("", "a", 1)]
 
 
-def test_an_upsert_replaces_inserts_and_deletes_by_key(spark, stock):
+@pytest.mark.parametrize("limit", [10, 1], ids=["partitions by name", "partitions by join"])
+def test_an_upsert_replaces_inserts_and_deletes_by_key(spark, stock, monkeypatch, limit):
+    monkeypatch.setattr("sparecast.sources.table._MAX_NAMED_PARTITIONS", limit)
     untouched = data_files(f"{stock.path}/dealer_key=8")
     changes = frame(spark, STOCK, [("7", None, 20), ("9", "a", None), (None, "a", 0), ("6", "absent", 0)])
     for _ in range(2):
@@ -108,6 +111,30 @@ def test_a_new_export_replaces_the_last_one(spark, tmp_path):
     assert rows_of(files.read("units")) == [("7", "new", "2024-01-14", 2)]
 
 
+def test_a_half_replaced_export_cannot_be_read(spark, tmp_path):
+    files, cells = MatrixFolder(spark, str(tmp_path), "demand"), frame(spark, CELLS, [("7", "a", "2024-01-07", 1)])
+    files.write(cells, "units")
+    with stopped_at(matrices, "write_named_files"):
+        files.write(cells, "units")
+    with pytest.raises(IncompleteTable):
+        files.read("units")
+
+
+def test_files_survive_a_folder_that_is_not_mounted(spark, awkward_dir, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    archive = spark.read.parquet(f"{awkward_dir}/forecast_sheets.parquet")
+    unpack_sheets(archive, "viewfs://store/data/sheets")
+    forecasts = parse_sheets(read_sheet_files(spark, "viewfs://store/data/sheets"))
+    assert rows_of(forecasts) == rows_of(parse_sheets(archive))
+
+    files = MatrixFolder(spark, "viewfs://store/data/export", "forecast", ("dealer_id", "run"), strip_width=3)
+    renamed = forecasts.replace("007", 'a,"b"\n', "part_no")
+    for cells in (forecasts, renamed):
+        files.write(cells, "predicted_qty")
+    assert rows_of(files.read("predicted_qty")) == rows_of(renamed)
+    assert len(list(tmp_path.glob("export/file_name=forecast_0700_M1.csv/part-*"))) == 1
+
+
 def test_unpacked_sheets_stay_inside_their_folder(spark, tmp_path):
     # Hostile names, made up for the test.
     names = ("forecast_../../7_M1.csv", "a/../../outside.csv", "/outside.csv")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from sparecast.operators.keys import HotKeys
@@ -15,7 +17,7 @@ from sparecast.streaming.feeds import LandingZone
 from sparecast.streaming.matching import match_orders
 from sparecast.streaming.sheets import score_arriving_sheets
 from tests.faults import stopped_at
-from tests.tables import day, demand_frame, frame, rows_of
+from tests.tables import day, demand_frame, frame, instant, rows_of
 
 ORDERED = "2024-02-07"
 FENCES = "dealer_id string, part_no string, lower_fence double, upper_fence double"
@@ -115,12 +117,14 @@ def test_partners_are_awaited_for_exactly_720_hours(spark, landing, warehouse):
     assert restart(HotKeys(ORDER_KEY)) == ([(1,), (1,)], 2)
 
 
-def test_each_sheet_is_scored_once(spark, warehouse, tmp_path):
+def test_each_sheet_is_scored_once_however_old_it_is(spark, warehouse, tmp_path):
     actuals, folder = cleaned_actuals(demand_frame(spark, [("7", "a", ORDERED, 4)])), tmp_path / "sheets"
     folder.mkdir()
     for names in (["forecast_7_M3.csv", "forecast_[8]_M3.csv"], ["forecast_7_M1.csv", "forecast_9_M1.csv.tmp"], []):
         for name in names:
             (folder / name).write_text(",a\n2024-02-11,6\n")
+            if "M1" in name:
+                os.utime(folder / name, (0, instant("2023-11-27").timestamp()))
         job = score_arriving_sheets(str(folder), actuals, warehouse)
         job.catch_up()
     assert rows_of(job.stored()) == [
