@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparecast.operators.billing import list_outlets
 from sparecast.operators.segmentation import ABC_METHODS
 from sparecast.plans.cycle import JOBS, PlanningCycle
-from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer, store_demand
+from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer, snapshot_live_demand, store_demand
 from sparecast.plans.exploration import explore_demand
 from sparecast.plans.forecasts import forecast_future, run_backtest, store_leaderboard
 from sparecast.plans.planner import import_planner_export
@@ -138,6 +138,12 @@ def _demand(call: _Call) -> DataFrame:
     return call.warehouse.demand.read()
 
 
+def _snapshot_demand(call: _Call) -> DataFrame:
+    """Replace the daily demand table by what the demand stream has stored so far."""
+    snapshot_live_demand(call.warehouse)
+    return call.warehouse.demand.read()
+
+
 def _merge_demand(call: _Call) -> DataFrame:
     """Merge newly synced orders into the demand table, and list the days changed since its first load."""
     ledger = DemandLedger(call.warehouse)
@@ -231,6 +237,7 @@ def _analyze(call: _Call) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[_Call], DataFrame], str]] = {
     "segment": (_segment, f"{_INPUTS} --warehouse {_BILLING} --abc-method --refresh"),
     "demand": (_demand, f"{_INPUTS} --warehouse"),
+    "snapshot-demand": (_snapshot_demand, "--warehouse"),
     "merge-demand": (_merge_demand, f"{_INPUTS} --warehouse --before"),
     "audit-orders": (_audit_orders, f"{_INPUTS} --warehouse"),
     "outlets": (_outlets, f"{_INPUTS} --outlet"),

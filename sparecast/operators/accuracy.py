@@ -61,11 +61,15 @@ def match_weeks(
 
     With `keep_unsold`, a forecast week without a sale stays too, with an actual of 0.
     """
-    keys = [*by, *_SCORED_WEEK]
-    forecasts = forecasts.select(*keys, "predicted_qty")
     if keep_unsold:
-        return actuals.join(forecasts, keys, "right").fillna(0, ["order_qty"])
-    return actuals.join(forecasts, keys)
+        return _join_weeks(actuals, forecasts, "right", by).fillna(0, ["order_qty"])
+    return _join_weeks(actuals, forecasts, "inner", by)
+
+
+def _join_weeks(actuals: DataFrame, forecasts: DataFrame, how: str, by: Sequence[str] = ()) -> DataFrame:
+    keys = [*by, *_SCORED_WEEK]
+    # Spark takes a sheet's cells to be as few as the sheets, and would broadcast them.
+    return actuals.join(forecasts.select(*keys, "predicted_qty").hint("merge"), keys, how)
 
 
 def with_errors(rows: DataFrame) -> DataFrame:
@@ -152,7 +156,7 @@ def active_parts(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 
 def weekly_totals(forecasts: DataFrame, actuals: DataFrame, segments: DataFrame) -> DataFrame:
     """Actual and predicted units per dealer and week: of matched parts, of classified ones, and all demand."""
-    weeks = actuals.join(forecasts.select(*_SCORED_WEEK, "predicted_qty"), _SCORED_WEEK, "left")
+    weeks = _join_weeks(actuals, forecasts, "left")
     matched = F.col("predicted_qty").isNotNull()
     classified = matched & F.col("part_type").isNotNull()
     return (
@@ -178,7 +182,7 @@ def scoring_coverage(forecasts: DataFrame, actuals: DataFrame, segments: DataFra
     (a forecast without a sale), `unforecast` (a sale without a forecast) and `month_end` (a sale after the
     month's last Sunday).
     """
-    weeks = actuals.join(forecasts.select(*_SCORED_WEEK, "predicted_qty"), _SCORED_WEEK, "full")
+    weeks = _join_weeks(actuals, forecasts, "full")
     outcome = (
         F.when(F.col("order_qty").isNull(), "unsold")
         .when(month_label("week_end") != F.col("month"), "month_end")

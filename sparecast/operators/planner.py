@@ -1,4 +1,4 @@
-"""Validating, bounding and judging the forecasts of an outside planning system."""
+"""Validating, bounding and scoring the forecasts of an outside planning system."""
 
 from __future__ import annotations
 
@@ -74,8 +74,10 @@ def bound_to_history(forecasts: DataFrame, series: DataFrame, margin: float = RA
         F.collect_list(F.struct("week_end", "predicted_qty")).alias("weeks")
     )
     known_weeks = F.greatest(weeks_between("first_week", "origin") + 1, F.lit(0))
+    # Spark takes an array to hold one element, and would broadcast the histories.
+    histories = series.select(*SERIES_KEY, "first_week", "history").hint("merge")
     ranges = (
-        origins.join(series.select(*SERIES_KEY, "first_week", "history"), list(SERIES_KEY), "left")
+        origins.join(histories, list(SERIES_KEY), "left")
         .withColumn("known", F.slice("history", 1, known_weeks))
         # Measuring from the first value keeps the variance exact for large, nearly constant series.
         .withColumn("shifted", F.transform("known", lambda qty: (qty - F.col("known")[0]).cast("double")))

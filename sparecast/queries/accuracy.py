@@ -71,13 +71,13 @@ def active_parts_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's weekly predicted and actual units, for matched and for classified parts."""
     network = Network(spark, data_dir)
-    return accuracy.weekly_totals(network.forecasts_to_score(), network.actuals(), network.segments())
+    return accuracy.weekly_totals(network.forecasts_to_score(), *network.alongside_segments(network.actuals))
 
 
 def worst_forecast_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten parts per dealer and month whose forecast missed by the most units."""
     network = Network(spark, data_dir)
-    return accuracy.worst_misses(network.scores(), network.segments())
+    return accuracy.worst_misses(*network.alongside_segments(network.scores))
 
 
 def strict_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def scoring_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much demand, and how much of the saved forecasts, the accuracy reports never see, and why."""
     network = Network(spark, data_dir)
-    return accuracy.scoring_coverage(network.forecasts_to_score(), network.actuals(), network.segments())
+    return accuracy.scoring_coverage(network.forecasts_to_score(), *network.alongside_segments(network.actuals))
 
 
 def load_planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

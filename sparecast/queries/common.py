@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparecast.concurrency import side_by_side
 from sparecast.forecasting.splits import split_at
 from sparecast.operators import accuracy
 from sparecast.operators.billing import summarize_billing
@@ -18,6 +20,7 @@ from sparecast.operators.segmentation import segment
 from sparecast.plans.demand import store_demand
 from sparecast.settings import HISTORY, LATEST_RUN, DateRange, ExplorationCutoffs
 from sparecast.sources.inputs import Inputs
+from sparecast.sources.scratch import materialize
 from sparecast.sources.sheets import parse_sheets, unpack_sheets
 from sparecast.sources.warehouse import Warehouse
 
@@ -58,6 +61,10 @@ class Network:
         """Each billed part's classes."""
         return segment(self.billing_summary())
 
+    def alongside_segments(self, rows: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Some rows, computed while segmentation makes its several short passes, and the segments."""
+        return side_by_side(self.spark, lambda: materialize(rows()), self.segments)
+
     def demand(self) -> DataFrame:
         """All daily demand."""
         return daily_demand(self.inputs.order_lines, self.inputs.order_headers)
@@ -104,7 +111,7 @@ class Network:
 
     def classified_scores(self) -> DataFrame:
         """The scores with each part's classes."""
-        return accuracy.with_classes(self.scores(), self.segments())
+        return accuracy.with_classes(*self.alongside_segments(self.scores))
 
     def planner_forecasts(self) -> DataFrame:
         """The outside planner's usable forecasts."""

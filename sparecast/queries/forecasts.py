@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparecast.concurrency import side_by_side
 from sparecast.forecasting import blending, per_series, predict, validation
 from sparecast.forecasting.fitting import chained
 from sparecast.forecasting.models import CANDIDATE_MODELS
@@ -109,15 +110,19 @@ def future_forecast(spark: SparkSession, data_dir: str, last_week: date = LAST_W
 def forecast_accuracy_report(spark: SparkSession, data_dir: str, dealer_id: str | None = None) -> DataFrame:
     """The backtest from end to end: the error of its exported files per part and month, with the part's classes."""
     network = Network(spark, data_dir)
-    store_segments(network.inputs.billing_lines, network.inputs.dealer_master, network.warehouse)
-    forecasts.run_backtest(network.store_demand(), dealer_id)
-    return report_accuracy(network.warehouse, dealer_id)
+    inputs, warehouse = network.inputs, network.warehouse
+    side_by_side(
+        spark,
+        lambda: store_segments(inputs.billing_lines, inputs.dealer_master, warehouse),
+        lambda: forecasts.run_backtest(network.store_demand(), dealer_id),
+    )
+    return report_accuracy(warehouse, dealer_id)
 
 
 def history_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's accuracy by part type under three lengths of training history."""
     network = Network(spark, data_dir)
-    return experiments.compare_histories(materialize(network.history()), network.segments(), network.warehouse)
+    return experiments.compare_histories(*network.alongside_segments(network.history), network.warehouse)
 
 
 def planning_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT dealer_id,
         CASE
             WHEN coalesce(dealer_id, '') = '' THEN 'missing_dealer_id'
@@ -11,4 +11,4 @@ WITH judged AS (
     FROM typed_planner_rows typed
     LEFT JOIN load_planner_forecasts accepted USING (dealer_id, part_no, origin, week_end)
 )
-SELECT dealer_id, reason, count(*) AS row_count FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+SELECT dealer_id, reason, count(*) AS row_count FROM checked WHERE reason IS NOT NULL GROUP BY ALL

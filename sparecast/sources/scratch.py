@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+_first_use = threading.Lock()
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -23,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return Path(_single_machine_folder().name).as_uri()
+    with _first_use:
+        return Path(_single_machine_folder().name).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

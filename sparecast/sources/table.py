@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparecast.functions.cells import path_key
 from sparecast.operators.keys import null_safe_join
 from sparecast.sources.files import Folder
 
@@ -32,11 +33,12 @@ class Partitioning:
 
     name: str
     source: str
-    derive: Callable[[Column], Column]
+    derive: Callable[[Column], Column] = lambda value: value
 
-    def column(self) -> Column:
-        """Each row's directory."""
-        return self.derive(F.col(self.source)).cast("string").alias(self.name)
+    def column(self, source: Column | None = None) -> Column:
+        """Each row's directory, or that of a given source value. It is never null, and safe in paths and SQL."""
+        value = self.derive(F.col(self.source) if source is None else source)
+        return path_key(value.cast("string")).alias(self.name)
 
 
 class _Marker(NamedTuple):
@@ -82,7 +84,7 @@ class Table:
         if value is None:
             return self.read()
         layout = self.partitioning
-        (key,) = self.spark.range(1, numPartitions=1).select(layout.derive(F.lit(value))).first()
+        (key,) = self.spark.range(1, numPartitions=1).select(layout.column(F.lit(value))).first()
         directory = f"{layout.name}={key}"
         paths = [f"{self.path}/{directory}"] if Folder(self.spark, self.path).holds(directory) else []
         return self._scan(*paths).where(F.col(layout.source) == F.lit(value)).select(*self._columns())

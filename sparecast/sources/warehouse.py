@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.functions.cells import path_key
+from sparecast.concurrency import side_by_side
+from sparecast.functions.calendar import month_label
 from sparecast.settings import DAY_KEY, SERIES_KEY
 from sparecast.sources.scratch import new_folder
 from sparecast.sources.table import Partitioning, Table
@@ -18,8 +18,9 @@ from sparecast.sources.table import Partitioning, Table
 # Billing covers many small dealers, so its tables share directories between them.
 _DEALER_BUCKETS = 16
 
-BY_DEALER = Partitioning("dealer_key", "dealer_id", path_key)
+BY_DEALER = Partitioning("dealer_key", "dealer_id")
 BY_DEALER_BUCKET = Partitioning("dealer_bucket", "dealer_id", lambda id_: F.pmod(F.xxhash64(id_), _DEALER_BUCKETS))
+BY_MONTH = Partitioning("month", "order_date", month_label)
 
 DEMAND_SCHEMA = "dealer_id string, part_no string, order_date date, order_qty double"
 TALLY_SCHEMA = (
@@ -80,12 +81,8 @@ class Warehouse:
 
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """`publish` for several independent tables, whose jobs run side by side."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            jobs = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.publish), name, rows)
-                for name, rows in tables.items()
-            }
-        return {name: job.result() for name, job in jobs.items()}
+        steps = (partial(self.publish, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *steps)))
 
     @property
     def demand(self) -> Table:
@@ -94,9 +91,14 @@ class Warehouse:
 
     @property
     def tallied_demand(self) -> Table:
-        """The same table as the incremental jobs write it: with the exact tallies behind each quantity."""
+        """The same table as incremental merges write it: with the exact tallies behind each quantity."""
         return self.table("demand", f"{TALLY_SCHEMA}, order_qty double", DAY_KEY, BY_DEALER)
 
+    @property
+    def live_demand(self) -> Table:
+        """Daily demand as a stream keeps it, one directory per month: a batch touches most dealers but few months."""
+        return self.table("live_demand", f"{TALLY_SCHEMA}, order_qty double", DAY_KEY, BY_MONTH)
+
     def segments(self, abc_method: str = "quantile") -> Table:
         """The classes of each dealer's parts. Each ABC method has a table of its own."""
         return self.table(f"segments_{abc_method}", SEGMENT_SCHEMA, SERIES_KEY, BY_DEALER_BUCKET)

@@ -11,14 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.calendar import month_label
 from sparecast.operators.demand import date_lines, demand_history, headers_for, order_dates, sum_days, weekly_arrivals
 from sparecast.operators.keys import HotKeys, add_by_key
 from sparecast.operators.outliers import is_inlier, series_fences
 from sparecast.operators.tallies import add_tallies, demand_tallies, with_order_qty
 from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
 from sparecast.sources.table import Partitioning
-from sparecast.sources.warehouse import DEMAND_SCHEMA, Warehouse, ddl_of
+from sparecast.sources.warehouse import BY_MONTH, DEMAND_SCHEMA, Warehouse, ddl_of
 from sparecast.streaming.jobs import StreamJob, adding_to, checkpointed, on_changed_totals
 
 NO_HOT_ORDERS = HotKeys(ORDER_KEY)
@@ -31,13 +30,15 @@ _TREND_SCHEMA = (
 
 
 def maintain_daily_demand(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep the demand table, the same one that the batch jobs read, equal to the demand of all lines so far."""
+    """Keep the live demand table equal to the daily demand of all lines so far."""
+    table = warehouse.live_demand
     write_batch = adding_to(
-        warehouse.tallied_demand,
+        table,
         summarize=lambda batch: with_order_qty(demand_tallies(batch, headers_for(batch, headers))),
         add=lambda stored, new: with_order_qty(add_tallies(stored, new)),
     )
-    return StreamJob(checkpointed(lines, warehouse, "demand").foreachBatch(write_batch), warehouse.demand.read)
+    writer = checkpointed(lines, warehouse, "live_demand").foreachBatch(write_batch)
+    return StreamJob(writer, lambda: table.read().select(*DAY_KEY, "order_qty"))
 
 
 def maintain_weekly_trend(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -73,7 +74,7 @@ def maintain_outlier_alerts(
     Later lines correct an alert's quantity, or withdraw it if they bring the day back inside.
     """
     schema = f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
-    table = warehouse.table("outlier_alerts", schema, DAY_KEY, Partitioning("month", "order_date", month_label))
+    table = warehouse.table("outlier_alerts", schema, DAY_KEY, BY_MONTH)
 
     def update_alerts(changed_days: DataFrame) -> None:
         table.upsert(changed_days.join(fences, list(SERIES_KEY)), delete_if=F.col("order_qty").isNull() | is_inlier())

@@ -52,7 +52,7 @@ def network(request, spark, tmp_path_factory):
         "empty": lambda: write_inputs(tmp_path_factory.mktemp("empty")),
     }[request.param]()
     selected = (item.callspec.params for item in request.session.items if "analysis" in item.fixturenames)
-    names = [params["analysis"] for params in selected if params["network"] == request.param]
+    names = [params["analysis"] for params in selected if params.get("network") == request.param]
     pool = ThreadPoolExecutor(6)
     yield Results(spark, folder, reversed(names), pool)
     pool.shutdown(cancel_futures=True)

@@ -116,7 +116,8 @@ def test_the_first_merge_loads_and_the_next_adds(spark, awkward_dir, warehouse):
 def test_a_stream_catches_up_with_its_landing_folder(spark, awkward_dir, warehouse, tmp_path):
     LandingZone(spark, str(tmp_path)).deliver("order_lines", Inputs.from_folder(spark, awkward_dir).order_lines)
     options = f"--inputs {awkward_dir} --warehouse '{warehouse.root}' --landing {tmp_path}"
-    stored = command(spark, f"stream daily_demand {options}")
+    command(spark, f"stream daily_demand {options}")
+    stored = command(spark, f"snapshot-demand --warehouse '{warehouse.root}'")
     assert_same_rows(stored.toArrow(), defined_rows("daily_demand", awkward_dir))
 
 

@@ -17,7 +17,7 @@ from sparecast.streaming.feeds import LandingZone
 from sparecast.streaming.matching import match_orders
 from sparecast.streaming.sheets import score_arriving_sheets
 from tests.faults import stopped_at
-from tests.tables import day, demand_frame, frame, instant, rows_of
+from tests.tables import data_files, day, demand_frame, frame, instant, rows_of
 
 ORDERED = "2024-02-07"
 FENCES = "dealer_id string, part_no string, lower_fence double, upper_fence double"
@@ -46,8 +46,9 @@ def line(quantity, synced=ORDERED, order=1):
 )
 def test_a_batch_of_lines_counts_once_wherever_it_is_stopped(landing, headers, warehouse, step):
     def restart():
-        maintain_daily_demand(landing.stream("order_lines"), headers, warehouse).catch_up()
-        return rows_of(warehouse.demand.read())
+        job = maintain_daily_demand(landing.stream("order_lines"), headers, warehouse)
+        job.catch_up()
+        return rows_of(job.stored())
 
     deliver(landing, "order_lines", line(1.25))
     assert restart() == [("7", "a", ORDERED, 1)]
@@ -57,16 +58,27 @@ def test_a_batch_of_lines_counts_once_wherever_it_is_stopped(landing, headers, w
     assert restart() == [(None, "a", None, None), ("7", "a", ORDERED, 12)]
 
 
-def test_a_stream_never_adds_to_a_table_that_another_job_replaced(spark, landing, headers, warehouse):
+def test_a_stream_never_adds_to_a_table_that_another_job_replaced(landing, headers, warehouse):
     job = maintain_daily_demand(landing.stream("order_lines"), headers, warehouse)
     deliver(landing, "order_lines", line(1))
     job.catch_up()
-    warehouse.demand.overwrite(demand_frame(spark, [("7", "a", ORDERED, 2)]))
+    warehouse.live_demand.overwrite(warehouse.live_demand.read().checkpoint())
     deliver(landing, "order_lines", line(1))
     with pytest.raises(Exception, match="another job has replaced"):
         job.catch_up()
 
 
+def test_a_batch_rewrites_only_the_months_of_its_lines(spark, landing, warehouse):
+    headers = frame(spark, "order_headers", [("7", "B1", 1, "2024-01-31", ORDERED), ("7", "B1", 2, ORDERED, ORDERED)])
+    job = maintain_daily_demand(landing.stream("order_lines"), headers, warehouse)
+    files = []
+    for order in (1, 2):
+        deliver(landing, "order_lines", line(1, order=order))
+        job.catch_up()
+        files.append(data_files(warehouse.live_demand.path))
+    assert set() < files[0] < files[1]
+
+
 def test_a_late_line_corrects_its_closed_week(landing, headers, warehouse):
     job = maintain_weekly_trend(landing.stream("order_lines"), headers, warehouse)
     for quantity, synced in ((1.5, "2024-02-11T23:59:59"), (4, "2024-02-12T00:00:00")):
