@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.operators.billing import list_outlets
+from sparecast.operators.panel import FILLS
 from sparecast.operators.segmentation import ABC_METHODS
 from sparecast.plans.cycle import JOBS, PlanningCycle
 from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer, snapshot_live_demand, store_demand
@@ -27,10 +28,13 @@ from sparecast.settings import (
     HISTORY_CUTOFF,
     LAST_WEEK,
     BillingScope,
+    Bounds,
     DateRange,
     ExplorationCutoffs,
+    MetricWeights,
     Run,
     SearchSettings,
+    Training,
 )
 from sparecast.sources.catalog import save_table
 from sparecast.sources.inputs import Inputs
@@ -45,6 +49,14 @@ def run_spec(text: str) -> Run:
     return Run(name, date.fromisoformat(origin), int(weeks), month)
 
 
+def weight_spec(text: str) -> tuple[str, float]:
+    """A metric's weight written `NAME=WEIGHT`."""
+    name, weight = text.split("=")
+    if name not in MetricWeights._fields:
+        raise ValueError(f"unknown metric {name!r}")
+    return name, float(weight)
+
+
 def _day(default: date | None, meaning: str) -> dict:
     return {"type": date.fromisoformat, "default": default, "metavar": "DAY", "help": meaning}
 
@@ -68,8 +80,14 @@ _OPTIONS = {
     "--last-week": _day(LAST_WEEK, "the Sunday on which the history ends"),
     "--runs": {"nargs": "+", "type": run_spec, "metavar": "RUN", "help": "backtest runs like M3,2024-01-28,6,2024-02"},
     "--horizon": {"type": int, "default": 15, "metavar": "WEEKS", "help": "weeks to forecast"},
+    "--fill": {"choices": FILLS, "default": Training.fill, "help": "what a week without a sale holds"},
+    "--max-weeks": {"type": int, "metavar": "WEEKS", "help": "train on only this many latest weeks"},
     "--generations": {"type": int, "default": SearchSettings.generations, "help": "most generations to search"},
     "--min-gain": {"type": float, "default": SearchSettings.min_gain, "help": "0 searches on after any gain"},
+    "--sample-size": {"type": int, "default": SearchSettings.sample_size, "help": "series per dealer to search on"},
+    "--weights": {"nargs": "+", "type": weight_spec, "default": (), "help": "other metric weights, like mae=4"},
+    "--interval": {"type": float, "default": Bounds.level, "help": "nominal level of the forecasts' intervals"},
+    "--margin": {"type": float, "default": Bounds.margin, "help": "deviations allowed beyond the training range"},
     "--multiline": {"action": "store_true", "help": "allow line breaks within quoted cells"},
     "--through": {"choices": JOBS, "default": JOBS[-1], "help": "stop after this job"},
     "--landing": {"metavar": "FOLDER", "required": True, "help": "folder with one sub-folder of new files per table"},
@@ -87,7 +105,7 @@ _OPTIONS = {
 _INPUTS = "--inputs --database"
 _BILLING = "--first-day --last-day --order-types"
 _HISTORY = "--after --last-week"
-_SEARCH = "--generations --min-gain"
+_SEARCH = "--fill --max-weeks --generations --min-gain --sample-size --weights --interval --margin"
 _OUTPUT = "--show --save-as --partition-by --format"
 
 
@@ -116,13 +134,24 @@ class _Call:
     def history(self) -> DateRange:
         return DateRange.after(self.options.after, self.options.last_week)
 
+    @property
+    def training(self) -> Training:
+        return Training(self.history, self.options.fill, self.options.max_weeks)
+
     @property
     def runs(self) -> tuple[Run, ...]:
         return tuple(self.options.runs or BACKTEST_RUNS)
 
     @property
     def search(self) -> SearchSettings:
-        return SearchSettings(generations=self.options.generations, min_gain=self.options.min_gain)
+        options = self.options
+        return SearchSettings(
+            generations=options.generations,
+            sample_size=options.sample_size,
+            min_gain=options.min_gain,
+            weights=MetricWeights(**dict(options.weights)),
+            bounds=Bounds(options.interval, options.margin),
+        )
 
 
 def _segment(call: _Call) -> DataFrame:
@@ -178,12 +207,12 @@ def _search(call: _Call) -> DataFrame:
     """Search models per dealer and run, and store the leaderboard."""
     options = call.options
     demand, results = call.warehouse.demand.read_key(options.dealer), call.warehouse.results_for(options.dealer)
-    return store_leaderboard(demand, results, call.history, call.runs, call.search)
+    return store_leaderboard(demand, results, call.training, call.runs, call.search)
 
 
 def _backtest(call: _Call) -> DataFrame:
     """Forecast the stored demand from past origins, and export the forecasts."""
-    return run_backtest(call.warehouse, call.options.dealer, call.history, call.runs, call.search)
+    return run_backtest(call.warehouse, call.options.dealer, call.training, call.runs, call.search)
 
 
 def _report(call: _Call) -> DataFrame:
@@ -195,7 +224,7 @@ def _forecast(call: _Call) -> DataFrame:
     """Forecast the weeks after the history ends, and export the forecasts."""
     options = call.options
     demand, results = call.warehouse.demand.read_key(options.dealer), call.warehouse.results_for(options.dealer)
-    return forecast_future(demand, results, options.last_week, options.horizon, options.after, call.search)
+    return forecast_future(demand, results, call.training, options.horizon, call.search)
 
 
 def _score_sheets(call: _Call) -> DataFrame:
@@ -211,7 +240,7 @@ def _import_planner(call: _Call) -> DataFrame:
 def _cycle(call: _Call) -> DataFrame:
     """Run segmentation, demand, backtest and report, skipping what this cycle has already finished."""
     name = call.options.cycle
-    cycle = PlanningCycle(call.inputs, call.warehouse, name, call.scope, call.history, call.runs, call.search)
+    cycle = PlanningCycle(call.inputs, call.warehouse, name, call.scope, call.training, call.runs, call.search)
     cycle.run(call.options.through)
     return cycle.row_counts()
 
@@ -222,10 +251,7 @@ def _stream(call: _Call) -> DataFrame:
     landing = LandingZone(call.spark, options.landing)
     settings = call.scope, call.history, call.runs, options.outliers_after
     job = getattr(StandardStreams(call.inputs, landing, call.warehouse, *settings), options.stream)()
-    if options.every:
-        job.start(options.every).awaitTermination()
-    else:
-        job.catch_up()
+    job.start(options.every).awaitTermination()
     return job.stored()
 
 

@@ -9,14 +9,11 @@ import numpy as np
 from sparecast.forecasting.models import BASE_MODELS, zero
 from sparecast.forecasting.transforms import TRANSFORMS, Transformed, quantiles, unchanged
 from sparecast.functions.measures import TOLERANCE
+from sparecast.settings import Bounds
 
 THEN = ">"
 BLEND = "+"
 MAX_TRANSFORMS = 15
-# The quantiles that bound the nominal 70% interval.
-INTERVAL_QUANTILES = (0.15, 0.85)
-# Forecasts stay within the training range widened by this many standard deviations.
-RANGE_MARGIN = 3.0
 
 
 def chained(transforms: Sequence[str], model: str) -> str:
@@ -36,9 +33,9 @@ def check_model(name: str) -> None:
             raise ValueError(f"{member!r} has more than {MAX_TRANSFORMS} transforms")
 
 
-def _interval_offsets(changes: np.ndarray, horizon: int) -> np.ndarray:
+def _interval_offsets(changes: np.ndarray, horizon: int, bounds: Bounds) -> np.ndarray:
     """How far forecast and bounds lie from the forecast: quantiles of past changes, growing as in a random walk."""
-    down, up = quantiles(changes, *INTERVAL_QUANTILES)
+    down, up = quantiles(changes, *bounds.quantiles)
     one_step = np.array([np.zeros_like(down), np.minimum(down, 0), np.maximum(up, 0)])
     return one_step[:, None] * np.sqrt(np.arange(1, horizon + 1))[:, None]
 
@@ -46,13 +43,14 @@ def _interval_offsets(changes: np.ndarray, horizon: int) -> np.ndarray:
 class Fit:
     """Forecasts from one week-by-series matrix. Models share the transforms and statistics they have in common."""
 
-    def __init__(self, history: np.ndarray, horizon: int):
+    def __init__(self, history: np.ndarray, horizon: int, bounds: Bounds = Bounds()):
         self.history = history
         self.horizon = horizon
+        self.bounds = bounds
         # The week-to-week changes; a single 0 for a history of one week.
         self.changes = np.diff(history, axis=0) if len(history) > 1 else np.zeros_like(history)
-        self._interval = _interval_offsets(self.changes, horizon)
-        margin = RANGE_MARGIN * history.std(axis=0)
+        self._interval = _interval_offsets(self.changes, horizon, bounds)
+        margin = bounds.margin * history.std(axis=0)
         self._lowest, self._highest = history.min(axis=0) - margin, history.max(axis=0) + margin
         self._by_chain: dict[tuple[str, ...], Transformed] = {(): (history, unchanged)}
 

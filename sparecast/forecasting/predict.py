@@ -13,7 +13,7 @@ from sparecast.forecasting.models import CANDIDATE_MODELS
 from sparecast.forecasting.transforms import TRANSFORMS
 from sparecast.functions.calendar import add_weeks
 from sparecast.functions.measures import denoise
-from sparecast.settings import SERIES_KEY
+from sparecast.settings import SERIES_KEY, Bounds
 
 FINISHED = ("forecast_qty", "lower_qty", "upper_qty")
 _FINISHED_ARRAYS = ", ".join(f"{name} array<double>" for name in FINISHED)
@@ -58,31 +58,33 @@ def point_forecasts(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS,
     return _one_row_per_week(arrays, ["forecast_qty"])
 
 
-def interval_forecasts(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS) -> DataFrame:
-    """Forecast and 70% interval per series, model and week: near the training range and never negative."""
+def interval_forecasts(
+    series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS, bounds: Bounds = Bounds()
+) -> DataFrame:
+    """Forecast and interval per series, model and week: near the training range and never negative."""
     for model in models:
         check_model(model)
 
     def forecast(history, shared):
-        fit = Fit(history, shared["horizon"])
+        fit = Fit(history, shared["horizon"], bounds)
         return ({"model": model, **dict(zip(FINISHED, fit.finished(model)))} for model in models)
 
     arrays = map_series(series, forecast, f"model string, {_FINISHED_ARRAYS}", _SERIES_ORIGIN, ["horizon"])
     return _one_row_per_week(arrays, FINISHED)
 
 
-def assigned_forecast_arrays(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def assigned_forecast_arrays(series: DataFrame, keep: Sequence[str] = (), bounds: Bounds = Bounds()) -> DataFrame:
     """Forecast and interval of the model that each row names in its `model` column, as one array each."""
 
     def forecast(history, shared):
-        yield dict(zip(FINISHED, Fit(history, shared["horizon"]).finished(shared["model"])))
+        yield dict(zip(FINISHED, Fit(history, shared["horizon"], bounds).finished(shared["model"])))
 
     return map_series(series, forecast, _FINISHED_ARRAYS, [*keep, *_SERIES_ORIGIN, "model"], ["model", "horizon"])
 
 
-def assigned_forecasts(series: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def assigned_forecasts(series: DataFrame, keep: Sequence[str] = (), bounds: Bounds = Bounds()) -> DataFrame:
     """`assigned_forecast_arrays` with one row per week."""
-    return _one_row_per_week(assigned_forecast_arrays(series, keep), FINISHED)
+    return _one_row_per_week(assigned_forecast_arrays(series, keep, bounds), FINISHED)
 
 
 def in_whole_units(forecasts: DataFrame) -> DataFrame:

@@ -6,44 +6,31 @@ Tasks sum the losses of whichever series they hold and Spark merges the sums, so
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.forecasting.batches import reduce_series
-from sparecast.forecasting.fitting import BLEND, INTERVAL_QUANTILES, THEN, Fit
+from sparecast.forecasting.fitting import BLEND, THEN, Fit
 from sparecast.forecasting.splits import MAX_FOLDS, fold_lengths
 from sparecast.functions.measures import TOLERANCE
+from sparecast.settings import Bounds, MetricWeights
 
 METRICS = ("smape", "mae", "rmse", "made", "mage", "mle", "imle", "spl", "containment", "contour")
 
-# The weight of each metric in a model's score, and that of its running time.
-METRIC_WEIGHTS = {
-    "smape": 5,
-    "mae": 2,
-    "rmse": 2,
-    "made": 0.5,
-    "mage": 1,
-    "mle": 0,
-    "imle": 0,
-    "spl": 3,
-    "containment": 0,
-    "contour": 1,
-    "runtime": 0.05,
-}
-WEIGHTED_METRICS = tuple(name for name in METRICS if METRIC_WEIGHTS[name])
-
 
 def _settled(difference: np.ndarray) -> np.ndarray:
     return difference * (abs(difference) > TOLERANCE)
 
 
-def fold_fits(history: np.ndarray, horizon: int, folds: int = MAX_FOLDS) -> Iterator[tuple[Fit, np.ndarray]]:
+def fold_fits(
+    history: np.ndarray, horizon: int, folds: int = MAX_FOLDS, bounds: Bounds = Bounds()
+) -> Iterator[tuple[Fit, np.ndarray]]:
     """For each fold, latest first: a fit on its training weeks alone, and its test weeks."""
     for weeks in fold_lengths(len(history), horizon, folds):
-        yield Fit(history[:weeks], horizon), history[weeks : weeks + horizon]
+        yield Fit(history[:weeks], horizon, bounds), history[weeks : weeks + horizon]
 
 
 def forecast_errors(fit: Fit, actual: np.ndarray, models: Sequence[str]) -> np.ndarray:
@@ -61,7 +48,7 @@ def _loss_sums(fit: Fit, actual: np.ndarray, models: Sequence[str], metrics: Seq
     actual_change = np.diff(actual, axis=0, prepend=latest)
     forecast_change = _settled(np.diff(forecast, axis=1, prepend=latest[None].repeat(len(models), axis=0)))
 
-    low, high = INTERVAL_QUANTILES
+    low, high = fit.bounds.quantiles
     pinball = (low * over_lower - np.minimum(over_lower, 0)) + (high * over_upper - np.minimum(over_upper, 0))
     typical_change = abs(fit.changes).mean(axis=0)
 
@@ -81,7 +68,11 @@ def _loss_sums(fit: Fit, actual: np.ndarray, models: Sequence[str], metrics: Seq
 
 
 def validate(
-    series: DataFrame, unit: Sequence[str], folds: int = MAX_FOLDS, metrics: Sequence[str] = METRICS
+    series: DataFrame,
+    unit: Sequence[str],
+    folds: int = MAX_FOLDS,
+    metrics: Sequence[str] = METRICS,
+    bounds: Bounds = Bounds(),
 ) -> DataFrame:
     """The metrics of each model in the array column `models`, and how many forecasts were `tested`, per unit.
 
@@ -97,7 +88,7 @@ def validate(
 
     def sum_losses(history, shared):
         models, series_count = shared["models"], history.shape[1]
-        fits = fold_fits(history, shared["horizon"], folds)
+        fits = fold_fits(history, shared["horizon"], folds, bounds)
         per_fold = [_loss_sums(fit, actual, models, metrics) for fit, actual in fits]
         if not per_fold:
             return
@@ -124,21 +115,22 @@ def validate(
     )
 
 
-def rank_models(metrics: DataFrame, unit: Sequence[str], weights: Mapping[str, float] = METRIC_WEIGHTS) -> DataFrame:
+def rank_models(
+    metrics: DataFrame, unit: Sequence[str], weights: MetricWeights = MetricWeights(), bounds: Bounds = Bounds()
+) -> DataFrame:
     """Add each model's `score`, lower being better, and its `position` within the unit.
 
     Each loss is divided by the unit's smallest positive loss of its kind before it is weighted. Running time
     is counted as the number of steps in a model, so that rankings do not depend on the machine.
     """
-    low, high = INTERVAL_QUANTILES
     losses = {name: name for name in METRICS} | {
-        "containment": f"abs(containment - {high - low})",
+        "containment": f"abs(containment - {bounds.level})",
         "contour": "(1 - contour)",
         "runtime": f"(1 + length(model) - length(translate(model, '{THEN}{BLEND}', '')))",
     }
     rivals = f"PARTITION BY {', '.join(unit)}"
     terms = ["0D"]
-    for name, weight in weights.items():
+    for name, weight in weights._asdict().items():
         if weight:
             positive = f"CASE WHEN {losses[name]} > {TOLERANCE} THEN {losses[name]} END"
             terms.append(f"{float(weight)}D * coalesce({positive} / min({positive}) OVER ({rivals}), 0)")

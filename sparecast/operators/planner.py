@@ -9,12 +9,11 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.forecasting.fitting import RANGE_MARGIN
 from sparecast.functions.calendar import weeks_between
 from sparecast.functions.cells import iso_or_compact_date, plain_number
 from sparecast.functions.measures import array_mean, look_up, smape, total
 from sparecast.operators.accuracy import DEALER_MONTH
-from sparecast.settings import BACKTEST_RUNS, DAY_KEY, SERIES_KEY, Run
+from sparecast.settings import BACKTEST_RUNS, DAY_KEY, SERIES_KEY, Bounds, Run
 from sparecast.sizing import use_all_cores
 
 FORECAST_KEY = (*SERIES_KEY, "origin", "week_end")
@@ -64,7 +63,7 @@ def count_rejections(typed: DataFrame) -> DataFrame:
     return rejected_rows(typed).groupBy("dealer_id", "reason").agg(F.count("*").alias("row_count"))
 
 
-def bound_to_history(forecasts: DataFrame, series: DataFrame, margin: float = RANGE_MARGIN) -> DataFrame:
+def bound_to_history(forecasts: DataFrame, series: DataFrame, margin: float = Bounds.margin) -> DataFrame:
     """Limit each forecast to its part's range up to the origin, widened by `margin` standard deviations.
 
     Nothing ends below 0, and a part without history has no other limit. The weeks of one origin travel

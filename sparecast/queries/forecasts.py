@@ -17,7 +17,7 @@ from sparecast.plans.cycle import PlanningCycle
 from sparecast.plans.reports import report_accuracy
 from sparecast.plans.segments import store_segments
 from sparecast.queries.common import Network
-from sparecast.settings import HISTORY, LAST_WEEK, WEEK_KEY, DateRange
+from sparecast.settings import HISTORY_CUTOFF, LAST_WEEK, WEEK_KEY, DateRange, Training
 from sparecast.sources.scratch import materialize
 
 DRIFT_CHAIN = ("clipped", "rolling", "log", "diff")
@@ -95,16 +95,18 @@ def model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, dealer_id: str | None = None, history: DateRange = HISTORY
+    spark: SparkSession, data_dir: str, dealer_id: str | None = None, after: date = HISTORY_CUTOFF
 ) -> DataFrame:
     """Every part's weekly forecast from three past origins, with models chosen per dealer, exported as CSV."""
-    return forecasts.run_backtest(Network(spark, data_dir).store_demand(), dealer_id, history)
+    training = Training(DateRange.after(after, LAST_WEEK))
+    return forecasts.run_backtest(Network(spark, data_dir).store_demand(), dealer_id, training)
 
 
 def future_forecast(spark: SparkSession, data_dir: str, last_week: date = LAST_WEEK, horizon: int = 15) -> DataFrame:
     """Every part's forecast for the weeks after the data ends, exported as one CSV file per dealer."""
     network = Network(spark, data_dir)
-    return forecasts.forecast_future(network.demand(), network.warehouse, last_week, horizon)
+    training = Training(DateRange.after(HISTORY_CUTOFF, last_week))
+    return forecasts.forecast_future(network.demand(), network.warehouse, training, horizon)
 
 
 def forecast_accuracy_report(spark: SparkSession, data_dir: str, dealer_id: str | None = None) -> DataFrame:

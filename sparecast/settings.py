@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 SERIES_KEY = ("dealer_id", "part_no")
 # The order number comes first because a sort is decided faster by a first column with many values.
@@ -91,9 +92,45 @@ class ExplorationCutoffs:
     outliers: date = date(2024, 1, 31)
 
 
+@dataclass(frozen=True)
+class Bounds:
+    """The nominal `level` of a forecast's interval, and how far it may stray from the training range.
+
+    The `margin` is in standard deviations of the training values.
+    """
+
+    level: float = 0.7
+    margin: float = 3.0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.level < 1 or self.margin < 0:
+            raise ValueError("the level must lie between 0 and 1, and the margin cannot be negative")
+
+    @property
+    def quantiles(self) -> tuple[float, float]:
+        """The quantiles at which the interval ends."""
+        return round((1 - self.level) / 2, 12), round((1 + self.level) / 2, 12)
+
+
+class MetricWeights(NamedTuple):
+    """The weight of each validation metric in a model's score, and that of its running time."""
+
+    smape: float = 5
+    mae: float = 2
+    rmse: float = 2
+    made: float = 0.5
+    mage: float = 1
+    mle: float = 0
+    imle: float = 0
+    spl: float = 3
+    containment: float = 0
+    contour: float = 1
+    runtime: float = 0.05
+
+
 @dataclass(frozen=True)
 class SearchSettings:
-    """How hard to look for each dealer's best model.
+    """How hard to look for each dealer's best model, and what counts as best.
 
     A dealer's search goes on while a generation lowers its best score by more than chance would: by a share
     of `min_gain / sqrt(n)`, with n forecasts tested. With a `min_gain` of 0, any gain will do.
@@ -108,9 +145,20 @@ class SearchSettings:
     earlier_origins: int = 10
     blend_size: int = 3
     fallback_model: str = "median"
+    weights: MetricWeights = MetricWeights()
+    bounds: Bounds = Bounds()
 
     def __post_init__(self) -> None:
         if min(self.generations, self.sample_size, self.parents, self.blend_size) < 1:
             raise ValueError("generations, sample_size, parents and blend_size must be at least 1")
         if not 0 < self.shortlist_share <= 1:
             raise ValueError("shortlist_share must be above 0 and at most 1")
+
+
+@dataclass(frozen=True)
+class Training:
+    """What models learn from: the `days` that are cleaned, how gaps are filled, and how many latest weeks count."""
+
+    days: DateRange = HISTORY
+    fill: str = "mean"
+    max_weeks: int | None = None

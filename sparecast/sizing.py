@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # Both in bytes of compressed files, which take about ten times as much in memory.
 _HASHED_PER_TASK = 8 << 20
 _SCANNED_PER_TASK = 2 << 20
@@ -11,7 +15,24 @@ _SCANNED_PER_TASK = 2 << 20
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for stages that compute much more than they read, which size-based tuning would starve."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = spark.conf.get(_PARTITIONS, None) or ""
+    return int(chosen) if chosen.isdigit() else 2 * spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give streams started within the block `task_count` partitions, unless the session names a number.
+
+    Spark's default of 200 suits few clusters, and a stream's state keeps its first count for good.
+    """
+    if spark.conf.get(_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -129,18 +129,18 @@ class Table:
         if stored is None:
             self.relabel(label)
             return
-        staged = f"_staged-{uuid.uuid4().hex}"
-        apply_to(stored).withColumn("_deleted", _is_true(delete_if)).write.parquet(f"{self.path}/{staged}")
+        staged = uuid.uuid4().hex
+        apply_to(stored).withColumn("_deleted", _is_true(delete_if)).write.parquet(f"{self._staging}/{staged}")
         self._add_marker(label, staged)
         self.recover()
-        Folder(self.spark, self.path).discard(staged)
+        Folder(self.spark, self._staging).discard(staged)
 
     def recover(self) -> None:
         """Publish the rows of a merge that has staged them, if there is one."""
         marker = self._last_marker()
         if not marker or not marker.staged:
             return
-        staged = self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet(f"{self.path}/{marker.staged}")
+        staged = self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet(f"{self._staging}/{marker.staged}")
         self._write(staged.where("NOT _deleted"), "dynamic")
         # A dynamic overwrite skips the partitions that get no row, so those that lost all are emptied here.
         fates = staged.groupBy(self.partitioning.column()).agg(F.bool_and("_deleted").alias("emptied"))
@@ -149,6 +149,10 @@ class Table:
             nothing.write.parquet(f"{self.path}/{self.partitioning.name}={key}", mode="overwrite")
         self._add_marker(marker.label)
 
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staged"
+
     def _partitions_of(self, changes: DataFrame) -> DataFrame | None:
         """The stored rows of the partitions that the changes fall into; None if there are no changes."""
         name, touched = self.partitioning.name, changes.select(self.partitioning.column()).distinct()

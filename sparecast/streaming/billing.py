@@ -14,10 +14,10 @@ def maintain_billing_summary(
     billing: DataFrame, dealers: DataFrame, warehouse: Warehouse, scope: BillingScope = BillingScope()
 ) -> StreamJob:
     """Keep the exact totals per known dealer and part; `segmentation.segment` can take them as they are."""
-    totals = part_totals(lines_in_scope(billing, scope))
-    table = warehouse.table("billing_summary", ddl_of(totals), SERIES_KEY, BY_DEALER_BUCKET)
+    name, totals = "billing_summary", part_totals(lines_in_scope(billing, scope))
+    table = warehouse.table(name, ddl_of(totals), SERIES_KEY, BY_DEALER_BUCKET)
 
     def store(changed: DataFrame) -> None:
         table.upsert(of_known_dealers(changed, dealers))
 
-    return StreamJob(on_changed_totals(totals, store, warehouse, "billing_summary"), table.read)
+    return StreamJob(name, warehouse, on_changed_totals(totals, store, warehouse, name), table.read)

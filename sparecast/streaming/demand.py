@@ -18,7 +18,7 @@ from sparecast.operators.tallies import add_tallies, demand_tallies, with_order_
 from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
 from sparecast.sources.table import Partitioning
 from sparecast.sources.warehouse import BY_MONTH, DEMAND_SCHEMA, Warehouse, ddl_of
-from sparecast.streaming.jobs import StreamJob, adding_to, checkpointed, on_changed_totals
+from sparecast.streaming.jobs import StreamJob, adding_to, on_changed_totals
 
 NO_HOT_ORDERS = HotKeys(ORDER_KEY)
 
@@ -37,8 +37,8 @@ def maintain_daily_demand(lines: DataFrame, headers: DataFrame, warehouse: Wareh
         summarize=lambda batch: with_order_qty(demand_tallies(batch, headers_for(batch, headers))),
         add=lambda stored, new: with_order_qty(add_tallies(stored, new)),
     )
-    writer = checkpointed(lines, warehouse, "live_demand").foreachBatch(write_batch)
-    return StreamJob(writer, lambda: table.read().select(*DAY_KEY, "order_qty"))
+    writer = lines.writeStream.foreachBatch(write_batch)
+    return StreamJob("live_demand", warehouse, writer, lambda: table.read().select(*DAY_KEY, "order_qty"))
 
 
 def maintain_weekly_trend(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -49,7 +49,7 @@ def maintain_weekly_trend(lines: DataFrame, headers: DataFrame, warehouse: Wareh
         summarize=lambda batch: weekly_arrivals(batch, headers_for(batch, headers)),
         add=lambda stored, new: add_by_key(stored, new, _DEALER_WEEK, new.drop(*_DEALER_WEEK).columns),
     )
-    return StreamJob(checkpointed(lines, warehouse, "weekly_trend").foreachBatch(write_batch), table.read)
+    return StreamJob("weekly_trend", warehouse, lines.writeStream.foreachBatch(write_batch), table.read)
 
 
 def fix_fences(demand: DataFrame, days: DateRange, warehouse: Warehouse) -> DataFrame:
@@ -73,12 +73,12 @@ def maintain_outlier_alerts(
 
     Later lines correct an alert's quantity, or withdraw it if they bring the day back inside.
     """
-    schema = f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
-    table = warehouse.table("outlier_alerts", schema, DAY_KEY, BY_MONTH)
+    name, schema = "outlier_alerts", f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
+    table = warehouse.table(name, schema, DAY_KEY, BY_MONTH)
 
     def update_alerts(changed_days: DataFrame) -> None:
         table.upsert(changed_days.join(fences, list(SERIES_KEY)), delete_if=F.col("order_qty").isNull() | is_inlier())
 
     dated = date_lines(hot.spread(lines), hot.copy(order_dates(headers)), hot.join_keys())
     days = sum_days(dated.where(F.col("order_date") > after))
-    return StreamJob(on_changed_totals(days, update_alerts, warehouse, "outlier_alerts"), table.read)
+    return StreamJob(name, warehouse, on_changed_totals(days, update_alerts, warehouse, name), table.read)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sparecast.sizing import state_partitions
 from sparecast.sources.scratch import materialize
 from sparecast.sources.table import Table
 from sparecast.sources.warehouse import Warehouse
@@ -15,23 +16,25 @@ from sparecast.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink and checkpoint. `stored` returns what it has written so far."""
+    """A stream with its sink. `stored` returns what it has written so far.
 
+    Progress and state are kept in the warehouse under the job's `name`, beside the table they belong to.
+    """
+
+    name: str
+    warehouse: Warehouse
     writer: DataStreamWriter
     stored: Callable[[], DataFrame]
 
-    def start(self, every: str) -> StreamingQuery:
-        """Run until stopped, with one batch per interval, such as `10 minutes`."""
-        return self.writer.trigger(processingTime=every).start()
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run with one batch per interval, such as `10 minutes`; without one, until all arrivals are processed."""
+        writer = self.writer.trigger(processingTime=every) if every else self.writer.trigger(availableNow=True)
+        with state_partitions(self.warehouse.spark):
+            return writer.start(checkpointLocation=self.warehouse.path(f"checkpoints/{self.name}"))
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer that keeps its progress and state in the warehouse, beside the table they belong to."""
-    return stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        self.start().awaitTermination()
 
 
 def on_changed_totals(
@@ -44,10 +47,11 @@ def on_changed_totals(
     """
 
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
-        # State is committed as the batch is read, which must happen in full and only once.
-        write(materialize(changed))
+        # Reading the batch commits its state, which must happen in full and only once. The stored copy also
+        # gets adaptive execution, which Spark turns off within a stateful stream.
+        write(warehouse.section("last_batch").publish(name, changed))
 
-    return checkpointed(totals, warehouse, name).outputMode("update").foreachBatch(write_batch)
+    return totals.writeStream.outputMode("update").foreachBatch(write_batch)
 
 
 def adding_to(

@@ -10,7 +10,7 @@ from sparecast.operators.keys import HotKeys
 from sparecast.settings import ORDER_KEY
 from sparecast.sources.warehouse import Warehouse
 from sparecast.streaming.demand import NO_HOT_ORDERS
-from sparecast.streaming.jobs import StreamJob, checkpointed
+from sparecast.streaming.jobs import StreamJob
 
 
 def _as_first_given(hot: HotKeys, warehouse: Warehouse) -> HotKeys:
@@ -53,8 +53,8 @@ def match_orders(
         F.col("header.synced_at").alias("header_synced_at", metadata={}),
     )
     path = warehouse.path("order_pairs")
-    writer = checkpointed(pairs, warehouse, "order_pairs").format("parquet").option("path", path)
-    return StreamJob(writer, lambda: warehouse.spark.read.schema(pairs.schema).parquet(path))
+    writer = pairs.writeStream.format("parquet").option("path", path)
+    return StreamJob("order_pairs", warehouse, writer, lambda: warehouse.spark.read.schema(pairs.schema).parquet(path))
 
 
 def summarize_pairs(pairs: DataFrame) -> DataFrame:

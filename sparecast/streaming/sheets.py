@@ -13,7 +13,7 @@ from sparecast.settings import BACKTEST_RUNS, Run
 from sparecast.sources.files import Folder
 from sparecast.sources.sheets import SHEET_KEY, identify_sheets, parse_sheets, stream_sheet_files
 from sparecast.sources.warehouse import Warehouse
-from sparecast.streaming.jobs import StreamJob, checkpointed
+from sparecast.streaming.jobs import StreamJob
 
 _SCORES_SCHEMA = (
     "dealer_id string, run string, month string, forecast_rows bigint, scored_parts bigint, "
@@ -55,5 +55,8 @@ def score_arriving_sheets(
         finally:
             files.unpersist()
 
-    writer = checkpointed(stream_sheet_files(spark, folder), warehouse, "sheet_scores").foreachBatch(write_batch)
-    return StreamJob(writer, lambda: spark.read.schema(_SCORES_SCHEMA).parquet(path).drop("batch"))
+    def stored() -> DataFrame:
+        return spark.read.schema(_SCORES_SCHEMA).parquet(path).drop("batch")
+
+    writer = stream_sheet_files(spark, folder).writeStream.foreachBatch(write_batch)
+    return StreamJob("sheet_scores", warehouse, writer, stored)

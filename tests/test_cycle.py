@@ -9,16 +9,17 @@ from pathlib import Path
 import pytest
 
 from sparecast.cli import parse_arguments, run_command
+from sparecast.operators.panel import Panel
 from sparecast.plans.cycle import JOBS, PlanningCycle
 from sparecast.plans.reports import report_accuracy
-from sparecast.settings import SearchSettings
+from sparecast.settings import HISTORY, DateRange, SearchSettings
 from sparecast.sources.inputs import Inputs, SchemaError
 from sparecast.sources.matrices import MatrixFolder
 from sparecast.sources.warehouse import Warehouse
 from sparecast.streaming.feeds import LandingZone
 from tests.compare import assert_same_rows, defined_rows
 from tests.faults import stopped_at
-from tests.tables import data_files, rows_of
+from tests.tables import data_files, day, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -79,10 +80,13 @@ def test_one_dealer_gets_the_rows_it_has_in_the_network(spark, cycle):
     assert cycle.finished_jobs() == list(JOBS)
 
 
-def test_the_last_week_and_the_horizon_of_a_forecast_are_options(spark, cycle):
-    options = "--dealer 0700 --last-week 2023-06-04 --horizon 2 --generations 1"
+def test_the_weeks_that_a_forecast_uses_and_covers_are_options(spark, cycle):
+    options = "--dealer 0700 --last-week 2023-06-04 --horizon 2 --fill zero --max-weeks 1"
     forecasts = command(spark, f"forecast --warehouse {cycle.warehouse.root} {options}")
-    assert rows_of(forecasts.select("week_end").distinct()) == [("2023-06-11",), ("2023-06-18",)]
+    panel = Panel.from_demand(cycle.warehouse.demand.read_key("0700"), DateRange(HISTORY.first, day("2023-06-04")))
+    last_week = rows_of(panel.rows("zero").where("week_end = '2023-06-04'"), "part_no", "order_qty")
+    repeated = [(part, week, max(units, 0)) for part, units in last_week for week in ("2023-06-11", "2023-06-18")]
+    assert rows_of(forecasts, "part_no", "week_end", "predicted_qty") == repeated
     assert Path(cycle.warehouse.results_for("0700").path("future_files/forecast_0700.csv")).exists()
 
 
@@ -143,6 +147,7 @@ def test_the_other_commands_reach_their_jobs(spark, cycle, awkward_dir, text):
         "demand --warehouse w",
         "demand --warehouse w --inputs i --database d",
         "backtest --warehouse w --runs M1,2024-01-29,6,2024-02",
+        "backtest --warehouse w --weights luck=1",
         "analyze everything --inputs i",
     ],
 )

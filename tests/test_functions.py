@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.functions import calendar, cells, measures
-from sparecast.settings import DateRange, Run, SearchSettings
+from sparecast.settings import Bounds, DateRange, Run, SearchSettings
 from tests.awkward import DEALERS, PARTS
 from tests.tables import day, frame, rows_of
 
@@ -83,6 +83,7 @@ def test_a_month_covers_all_its_days():
         lambda: Run("monday", day("2024-01-29"), 6, "2024-02"),
         lambda: Run("no weeks", day("2024-01-28"), 0, "2024-02"),
         lambda: Run("no month", day("2024-01-28"), 6, "February"),
+        lambda: Bounds(level=70),
         lambda: SearchSettings(generations=0),
         lambda: SearchSettings(shortlist_share=0),
     ],

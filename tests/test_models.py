@@ -15,6 +15,7 @@ from sparecast.forecasting.blending import least_error_weights
 from sparecast.forecasting.fitting import MAX_TRANSFORMS, Fit, chained, check_model
 from sparecast.forecasting.models import BASE_MODELS
 from sparecast.forecasting.transforms import TRANSFORMS
+from sparecast.settings import Bounds
 
 histories = st.lists(st.integers(-20, 200) | st.sampled_from([0, 99_999]), min_size=1, max_size=70)
 chains = st.lists(st.sampled_from(list(TRANSFORMS)), max_size=MAX_TRANSFORMS)
@@ -81,6 +82,12 @@ def test_a_forecast_is_limited_to_three_deviations_beyond_the_range():
     assert list(fit_of([4, 2], 2).finished("trend")[0].ravel()) == [0, 0]
 
 
+def test_level_and_margin_are_settings():
+    history = np.array([[0.0], [10], [0], [20], [20]])
+    assert list(Fit(history, 1, Bounds(level=1 / 3)).finished("last").ravel()) == pytest.approx([20, 20, 30])
+    assert list(Fit(history, 1, Bounds(level=0.8, margin=0)).finished("last").ravel()) == pytest.approx([20, 13, 20])
+
+
 def test_a_blend_is_the_mean_of_its_members():
     assert fit_of([10, 20, 30], 1).finished("last+trend")[0].item() == 35
 

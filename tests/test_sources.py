@@ -60,7 +60,7 @@ def test_an_upsert_replaces_inserts_and_deletes_by_key(spark, stock, monkeypatch
         assert rows_of(stored) == [("7", None, 20), ("7", "a", 1), ("8", "a", 3), ("9", "a", None)]
     assert stock.label() == "second"
     assert data_files(f"{stock.path}/dealer_key=8") == untouched
-    assert not list(Path(stock.path).glob("_staged*"))
+    assert not list(Path(stock.path).glob("_staged/*"))
 
 
 def test_a_half_written_table_cannot_be_read(spark, stock):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -111,10 +112,21 @@ def test_a_replayed_batch_of_billing_counts_once(spark, landing, warehouse):
     assert rows_of(job.stored()) == [("7", "a", 2, 5, 2)]
 
 
+def test_state_follows_the_cores_where_the_session_names_no_partition_count(spark, warehouse):
+    plain, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    plain.conf.unset(setting)
+    landing, dealers = LandingZone(plain, warehouse.path("landing")), frame(plain, "dealer_master", [])
+    deliver(landing, "billing_lines")
+    query = maintain_billing_summary(landing.stream("billing_lines"), dealers, replace(warehouse, spark=plain)).start()
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2 * spark.sparkContext.defaultParallelism
+    assert plain.conf.get(setting, None) is None
+
+
 def test_partners_are_awaited_for_exactly_720_hours(spark, landing, warehouse):
     def restart(hot):
         job = match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse, hot=hot)
-        query = job.writer.trigger(availableNow=True).start()
+        query = job.start()
         query.awaitTermination()
         return rows_of(job.stored(), "sale_order_id"), query.lastProgress.stateOperators[0].numRowsTotal
 
