@@ -1,8 +1,8 @@
 """One regression model for all series of the network, trained with Spark MLlib.
 
-The model predicts how far the coming weeks will lie from a series' recent level, from how far its other levels
-do. Features and target are all differences and there is no intercept, so one set of coefficients fits parts
-of any size and a constant series continues unchanged.
+The model predicts how far the coming weeks will lie from a series' last value, from how far its monthly,
+quarterly and yearly levels do. Features and target are all differences and there is no intercept, so one set of
+coefficients fits parts of any size.
 """
 
 from __future__ import annotations
@@ -19,20 +19,19 @@ from sparecast.forecasting.batches import map_series
 from sparecast.functions.calendar import add_weeks
 from sparecast.settings import SERIES_KEY
 
+_LEVEL_WEEKS = (4, 13, 52)
 
-def _middle_half(history: np.ndarray, weeks: int) -> np.ndarray:
-    """The last weeks, sorted, without their lowest and highest quarter; a spike cannot move what remains."""
-    ordered = np.sort(history[-weeks:], axis=0)
-    trim = len(ordered) // 4
-    return ordered[trim : len(ordered) - trim]
 
+def _level(recent: np.ndarray) -> np.ndarray:
+    """The mean of the middle half of the values, which a spike cannot move."""
+    trim = len(recent) // 4
+    return np.sort(recent, axis=0)[trim : len(recent) - trim].mean(axis=0)
 
-def _describe(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each series' level over a quarter, and its features: three other levels relative to it, and its spread."""
-    month, quarter, year = (_middle_half(history, weeks) for weeks in (4, 13, 52))
-    level = quarter.mean(axis=0)
-    gaps = [other - level for other in (history[-1], month.mean(axis=0), year.mean(axis=0))]
-    return level, np.array([*gaps, year[-1] - year[0]])
+
+def _features(history: np.ndarray) -> np.ndarray:
+    """Each level minus the last value. A series that has stood still for a month, as at a closed dealer, has none."""
+    is_moving = np.ptp(history[-_LEVEL_WEEKS[0] :], axis=0) > 0
+    return np.array([_level(history[-weeks:]) - history[-1] for weeks in _LEVEL_WEEKS]) * is_moving
 
 
 def training_examples(series: DataFrame) -> DataFrame:
@@ -41,17 +40,19 @@ def training_examples(series: DataFrame) -> DataFrame:
     def examples(history, shared):
         for end in range(len(history), 1, -shared["horizon"]):
             known = max(end - shared["horizon"], 1)
-            level, features = _describe(history[:known])
+            last, features = history[known - 1], _features(history[:known])
             # Weighing errors against the series' size keeps a few very large parts from deciding the fit alone.
-            weight = (end - known) / (1 + abs(level) + abs(features).max(axis=0))
-            yield {"features": features, "label": history[known:end].mean(axis=0) - level, "weight": weight}
+            weight = (end - known) / (1 + abs(last) + abs(features).max(axis=0))
+            yield {"features": features, "label": history[known:end].mean(axis=0) - last, "weight": weight}
 
     rows = map_series(series, examples, "features array<double>, label double, weight double", keep=[], by=["horizon"])
-    return rows.withColumn("features", array_to_vector(F.col("features")))
+    # Without an intercept, an example whose features are all 0 has no effect on the fit.
+    informative = rows.where("array_min(features) != 0 OR array_max(features) != 0")
+    return informative.withColumn("features", array_to_vector(F.col("features")))
 
 
 def train_pooled_model(series: DataFrame) -> PipelineModel:
-    """Fit the model on every series' `history`. If no series has a second week, it predicts no change."""
+    """Fit the model on every series' `history`. If no series has ever moved, it predicts no change."""
     examples = training_examples(series).persist()
     try:
         if examples.count() == 0:
@@ -67,14 +68,13 @@ def pooled_forecasts(model: PipelineModel, series: DataFrame) -> DataFrame:
     """The model's forecast per series and week, beside the last known value and the withheld `actual` one."""
 
     def describe(history, _):
-        level, features = _describe(history)
-        yield {"level": level, "features": features}
+        yield {"features": _features(history)}
 
     series = series.withColumn("last_qty", F.element_at("history", -1))
     carried = [*SERIES_KEY, "origin", "horizon", "actual", "last_qty"]
-    described = map_series(series, describe, "level double, features array<double>", carried)
+    described = map_series(series, describe, "features array<double>", carried)
     predicted = model.transform(described.withColumn("features", array_to_vector(F.col("features")))).select(
-        *carried, F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0)).alias("predicted_qty")
+        *carried, F.greatest(F.col("last_qty") + F.col("prediction"), F.lit(0.0)).alias("predicted_qty")
     )
     return predicted.withColumn("step", F.explode(F.sequence(F.lit(1), "horizon"))).select(
         *SERIES_KEY,

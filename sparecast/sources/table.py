@@ -106,11 +106,7 @@ class Table:
             kept = null_safe_join(stored, changes.select(*self.keys), self.keys, "anti")
             return kept.unionByName(changes.select(*stored.columns))
 
-        self.recover()
-        if self.is_complete():
-            self.merge(changes, replace_keys, delete_if, label)
-        else:
-            self.overwrite(changes.where(~_is_true(delete_if)), label)
+        self.merge(changes, replace_keys, delete_if, label)
 
     def merge(
         self,
@@ -122,15 +118,16 @@ class Table:
         """Replace the partitions that `changes` fall into by `apply_to(their rows)`; the others are not touched.
 
         A dynamic overwrite drops a partition before it moves the new one in. So the new rows are staged first,
-        and if the job stops halfway, `recover` publishes them again. `changes` should be materialized.
+        and if the job stops halfway, `recover` publishes them again. New rows for which `delete_if` holds are
+        left out. `changes` is read more than once and should be materialized.
         """
         self.recover()
         stored = self._partitions_of(changes)
         if stored is None:
             self.relabel(label)
             return
-        staged = uuid.uuid4().hex
-        apply_to(stored).withColumn("_deleted", _is_true(delete_if)).write.parquet(f"{self._staging}/{staged}")
+        staged, deleted = uuid.uuid4().hex, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        apply_to(stored).withColumn("_deleted", deleted).write.parquet(f"{self._staging}/{staged}")
         self._add_marker(label, staged)
         self.recover()
         Folder(self.spark, self._staging).discard(staged)
@@ -199,7 +196,3 @@ class Table:
         last = self._last_marker()
         number = int(last.number) + 1 if last else 0
         self._markers().touch("+".join(_Marker(f"{number:010d}", label, staged)))
-
-
-def _is_true(condition: Column | None) -> Column:
-    return F.lit(False) if condition is None else condition.eqNullSafe(True)

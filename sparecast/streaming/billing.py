@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame
 from sparecast.operators.billing import lines_in_scope, of_known_dealers, part_totals
 from sparecast.settings import SERIES_KEY, BillingScope
 from sparecast.sources.warehouse import BY_DEALER_BUCKET, Warehouse, ddl_of
-from sparecast.streaming.jobs import StreamJob, on_changed_totals
+from sparecast.streaming.jobs import StreamJob, upserting_into
 
 
 def maintain_billing_summary(
     billing: DataFrame, dealers: DataFrame, warehouse: Warehouse, scope: BillingScope = BillingScope()
 ) -> StreamJob:
-    """Keep the exact totals per known dealer and part; `segmentation.segment` can take them as they are."""
-    name, totals = "billing_summary", part_totals(lines_in_scope(billing, scope))
-    table = warehouse.table(name, ddl_of(totals), SERIES_KEY, BY_DEALER_BUCKET)
+    """Keep the exact totals per known dealer and part; `segmentation.segment` can take them as they are.
 
-    def store(changed: DataFrame) -> None:
-        table.upsert(of_known_dealers(changed, dealers))
-
-    return StreamJob(name, warehouse, on_changed_totals(totals, store, warehouse, name), table.read)
+    There is no watermark, so no line is ever too late.
+    """
+    totals = part_totals(lines_in_scope(billing, scope))
+    table = warehouse.table("billing_summary", ddl_of(totals), SERIES_KEY, BY_DEALER_BUCKET)
+    write_batch = upserting_into(table, lambda changed: of_known_dealers(changed, dealers))
+    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    return StreamJob("billing_summary", warehouse, writer, table.read)

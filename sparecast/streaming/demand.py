@@ -18,7 +18,7 @@ from sparecast.operators.tallies import add_tallies, demand_tallies, with_order_
 from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
 from sparecast.sources.table import Partitioning
 from sparecast.sources.warehouse import BY_MONTH, DEMAND_SCHEMA, Warehouse, ddl_of
-from sparecast.streaming.jobs import StreamJob, adding_to, on_changed_totals
+from sparecast.streaming.jobs import StreamJob, adding_to, upserting_into
 
 NO_HOT_ORDERS = HotKeys(ORDER_KEY)
 
@@ -71,14 +71,14 @@ def maintain_outlier_alerts(
 ) -> StreamJob:
     """Keep one alert for each day after a date whose demand so far lies outside its part's fences.
 
-    Later lines correct an alert's quantity, or withdraw it if they bring the day back inside.
+    Later lines, however late, correct an alert's quantity or withdraw it if they bring the day back inside.
     """
-    name, schema = "outlier_alerts", f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
-    table = warehouse.table(name, schema, DAY_KEY, BY_MONTH)
-
-    def update_alerts(changed_days: DataFrame) -> None:
-        table.upsert(changed_days.join(fences, list(SERIES_KEY)), delete_if=F.col("order_qty").isNull() | is_inlier())
-
+    schema = f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
+    table = warehouse.table("outlier_alerts", schema, DAY_KEY, BY_MONTH)
+    write_batch = upserting_into(
+        table, lambda days: days.join(fences, list(SERIES_KEY)), delete_if=F.col("order_qty").isNull() | is_inlier()
+    )
     dated = date_lines(hot.spread(lines), hot.copy(order_dates(headers)), hot.join_keys())
-    days = sum_days(dated.where(F.col("order_date") > after))
-    return StreamJob(name, warehouse, on_changed_totals(days, update_alerts, warehouse, name), table.read)
+    totals = sum_days(dated.where(F.col("order_date") > after))
+    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    return StreamJob("outlier_alerts", warehouse, writer, table.read)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparecast.sizing import state_partitions
 from sparecast.sources.scratch import materialize
 from sparecast.sources.table import Table
-from sparecast.sources.warehouse import Warehouse
+from sparecast.sources.warehouse import Warehouse, ddl_of
 
 
 @dataclass(frozen=True)
@@ -37,21 +37,26 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-def on_changed_totals(
-    totals: DataFrame, write: Callable[[DataFrame], None], warehouse: Warehouse, name: str
-) -> DataStreamWriter:
-    """Hand the changed rows of a streaming aggregate to `write`, batch by batch.
+def upserting_into(
+    table: Table, finish: Callable[[DataFrame], DataFrame], delete_if: Column | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function that upserts the changed rows of a streaming aggregate, by way of `finish`.
 
-    The aggregate has no watermark, so no row is ever too late. It emits whole totals rather than increments,
-    so a batch that is replayed after a failure writes the same rows again.
+    The aggregate emits whole totals rather than increments, so a replayed batch writes the same rows again.
     """
 
-    def write_batch(changed: DataFrame, _batch_id: int) -> None:
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
         # Reading the batch commits its state, which must happen in full and only once. The stored copy also
         # gets adaptive execution, which Spark turns off within a stateful stream.
-        write(warehouse.section("last_batch").publish(name, changed))
+        copy = Table(table.spark, f"{table.path}_last_batch", ddl_of(changed))
+        copy.overwrite(changed)
+        rows = finish(copy.read())
+        if batch_id > 0:
+            table.upsert(rows, delete_if)
+        else:
+            table.overwrite(rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True)))
 
-    return totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    return write_batch
 
 
 def adding_to(

@@ -26,9 +26,9 @@ _CELLS = ("0", "2.9", "5", "7.5", "12.01", "30", "-2.9", "3.5e-06", "1.2E1", "",
 _NUMBERS = ("0", "-0", "2.9", "5", "5.0", "12", "-3.5", "99999", "n/a", "NaN", "12,5", "1e3", " 4", "", None)
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
     """The rows of all six input tables."""
-    random = Random(11)
+    random = Random(seed)
     lines, headers = _orders(random)
     return {
         "order_lines": lines,
