@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import month_label, week_end, weeks_between, within
 from sparecast.functions.measures import look_up, mape, percent, smape, total
-from sparecast.operators.demand import weekly_demand
+from sparecast.operators.demand import demand_during, weekly_demand
 from sparecast.operators.ranking import top_rows
 from sparecast.operators.segmentation import CLASSES
 from sparecast.settings import BACKTEST_RUNS, SERIES_KEY, WEEK_KEY, DateRange, Run
+from sparecast.sources.scratch import materialize
 
 DEALER_MONTH = ("dealer_id", "month")
 _SCORED_WEEK = [*WEEK_KEY, "month"]
@@ -199,11 +200,12 @@ def scoring_coverage(forecasts: DataFrame, actuals: DataFrame, segments: DataFra
 
 def strict_accuracy(forecasts: DataFrame, demand: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """Error per dealer, run and week ahead, of every forecast against raw demand; no sale counts as 0."""
+    forecasts = materialize(forecasts)
     actual = F.coalesce("order_qty", F.lit(0.0))
     miss = F.abs(actual - F.col("predicted_qty"))
     origin = look_up(F.col("run"), {run.name: run.origin for run in runs})
     return (
-        forecasts.join(weekly_demand(demand), list(WEEK_KEY), "left")
+        forecasts.join(weekly_demand(demand_during(demand, forecasts)), list(WEEK_KEY), "left")
         .groupBy("dealer_id", "run", "week_end")
         .agg(
             weeks_between(origin, "week_end").alias("weeks_ahead"),

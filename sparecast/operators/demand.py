@@ -80,6 +80,12 @@ def demand_history(demand: DataFrame, days: DateRange) -> DataFrame:
     )
 
 
+def demand_during(demand: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The daily demand from the first forecast week to the last. The limits reach the scan of the order headers."""
+    first, last = forecasts.agg(F.date_sub(F.min("week_end"), 6)), forecasts.agg(F.max("week_end"))
+    return demand.where(F.col("order_date").isNotNull() & F.col("order_date").between(first.scalar(), last.scalar()))
+
+
 def weekly_demand(demand: DataFrame) -> DataFrame:
     """Units per dealer, part and Monday-to-Sunday week. Only weeks with a row appear."""
     return demand.groupBy(*SERIES_KEY, week_end("order_date").alias("week_end")).agg(

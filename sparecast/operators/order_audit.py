@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.measures import total
 from sparecast.settings import ORDER_KEY
+from sparecast.sizing import hash_join_side
 
 _MEASURES = ("line_count", "quantity", "surplus_quantity")
 
@@ -27,7 +28,7 @@ def suspect_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.col("dated_count") == 0, "undated_header")
     )
     return (
-        lines.join(orders, list(ORDER_KEY), "left")
+        lines.join(hash_join_side(orders), list(ORDER_KEY), "left")
         .select(*lines.columns, status.alias("status"), F.coalesce("header_count", F.lit(0)).alias("header_count"))
         .where(F.col("status").isNotNull())
     )

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import weeks_between
 from sparecast.functions.cells import iso_or_compact_date, plain_number
-from sparecast.functions.measures import array_mean, look_up, smape, total
+from sparecast.functions.measures import array_mean, array_total, look_up, smape
 from sparecast.operators.accuracy import DEALER_MONTH
-from sparecast.settings import BACKTEST_RUNS, DAY_KEY, SERIES_KEY, Bounds, Run
+from sparecast.operators.demand import demand_during
+from sparecast.settings import BACKTEST_RUNS, SERIES_KEY, Bounds, Run
 from sparecast.sizing import use_all_cores
+from sparecast.sources.scratch import materialize
 
 FORECAST_KEY = (*SERIES_KEY, "origin", "week_end")
 _DATES = ("origin", "week_end")
@@ -119,16 +121,17 @@ def compare_with_saved(forecasts: DataFrame, matched: DataFrame, runs: Sequence[
 def interval_quality(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
     """How often raw demand fell below, inside and above the intervals, per dealer and origin.
 
-    A planner's week need not end on a Sunday, so each interval is matched to its seven days one by one.
+    A planner's week need not end on a Sunday, so each interval picks its own seven from its series' days.
     """
-    days = forecasts.where("lower_qty <= upper_qty").withColumn(
-        "order_date", F.explode(F.array(*(F.date_sub("week_end", back) for back in range(7))))
-    )
-    intervals = (
-        days.join(demand, list(DAY_KEY), "left")
-        .groupBy(*FORECAST_KEY, "lower_qty", "upper_qty")
-        .agg(total("order_qty").alias("order_qty"))
+    usable = materialize(forecasts.where("lower_qty <= upper_qty"))
+    sales = (
+        demand_during(demand.where("order_qty IS NOT NULL"), usable)
+        .groupBy(*SERIES_KEY)
+        .agg(F.collect_list(F.struct("order_date", "order_qty")).alias("days"))
     )
+    of_week = F.filter("days", lambda day: F.datediff("week_end", day["order_date"]).between(0, 6))
+    actual = F.zeroifnull(array_total(of_week["order_qty"], "double"))
+    intervals = usable.join(sales, list(SERIES_KEY), "left").withColumn("order_qty", actual)
     below, above = F.col("order_qty") < F.col("lower_qty"), F.col("order_qty") > F.col("upper_qty")
     return intervals.groupBy("dealer_id", "origin").agg(
         F.count("*").alias("interval_count"),

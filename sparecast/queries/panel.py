@@ -16,6 +16,7 @@ from sparecast.queries.common import Network
 from sparecast.settings import BACKTEST_RUNS, HISTORY_CUTOFF, SERIES_KEY, WEEK_KEY, DateRange, SearchSettings
 from sparecast.sources.catalog import register_view
 from sparecast.sources.matrices import MatrixFolder
+from sparecast.sources.scratch import materialize
 
 HOLDOUT_TRAINING_WEEKS = 48
 
@@ -77,9 +78,11 @@ def validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_series_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable sample of at most 200 series per dealer on which models are searched."""
-    series = Network(spark, data_dir).panel().series().select(*SERIES_KEY, "dealer_series")
+    # No series loses all its days as outliers, so the history has the same series as the panel.
+    series = materialize(Network(spark, data_dir).history().select(*SERIES_KEY).distinct())
+    sizes = series.groupBy("dealer_id").agg(F.count("*").alias("dealer_series"))
     sample = sample_series(series, ["dealer_id"], SearchSettings().sample_size)
-    return sample.select("dealer_id", "slot", "dealer_series", "part_no")
+    return sample.join(sizes, "dealer_id").select("dealer_id", "slot", "dealer_series", "part_no")
 
 
 def series_transforms(spark: SparkSession, data_dir: str) -> DataFrame:

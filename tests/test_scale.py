@@ -30,7 +30,7 @@ SMALL_THRESHOLDS = NO_BROADCAST | {
 def final_plan(rows):
     """The plan as adaptive execution has run it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def largest_share(rows):
@@ -114,6 +114,13 @@ def test_filters_and_column_choices_reach_the_files(spark, awkward_dir, analysis
     assert pushed in plan and unread not in plan
 
 
+@pytest.mark.parametrize("analysis", [accuracy.strict_accuracy_by_horizon, accuracy.planner_interval_quality])
+def test_only_the_headers_of_the_forecast_weeks_are_read(spark, awkward_dir, analysis):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(analysis(spark, awkward_dir))
+    assert re.search(r"FileScan .*order_date#\d+ >= \w*Subquery.*order_date#\d+ <= \w*Subquery.*order_headers", plan)
+
+
 @pytest.mark.parametrize("analysis", [segments.top_parts_per_dealer, accuracy.worst_forecast_parts])
 def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir, analysis):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(analysis(spark, awkward_dir)))
