@@ -82,8 +82,9 @@ def demand_history(demand: DataFrame, days: DateRange) -> DataFrame:
 
 def demand_during(demand: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The daily demand from the first forecast week to the last. The limits reach the scan of the order headers."""
-    first, last = forecasts.agg(F.date_sub(F.min("week_end"), 6)), forecasts.agg(F.max("week_end"))
-    return demand.where(F.col("order_date").isNotNull() & F.col("order_date").between(first.scalar(), last.scalar()))
+    # Day numbers, as a forecast may name a day that Python's calendar cannot count back from.
+    limits = forecasts.agg(F.unix_date(F.min("week_end")) - 6, F.unix_date(F.max("week_end"))).first()
+    return demand.where(F.col("order_date").between(*(F.date_from_unix_date(F.lit(day)) for day in limits)))
 
 
 def weekly_demand(demand: DataFrame) -> DataFrame:

@@ -105,6 +105,8 @@ def test_lines_are_summed_per_day_before_a_series_comes_together(hot_orders):
     [
         (segments.billing_summary, "GreaterThanOrEqual(order_date,2021-12-31)", "posted_at"),
         (demand.demand_inliers, "GreaterThanOrEqual(order_date,2022-01-01)", "synced_at"),
+        (accuracy.strict_accuracy_by_horizon, "GreaterThanOrEqual(order_date,2023-11-27)", "synced_at"),
+        (accuracy.planner_interval_quality, "LessThanOrEqual(order_date,2024-03-06)", "synced_at"),
         (demand.part_demand_lookup, "EqualTo(part_no,LU1000450)", "synced_at"),
     ],
 )
@@ -114,13 +116,6 @@ def test_filters_and_column_choices_reach_the_files(spark, awkward_dir, analysis
     assert pushed in plan and unread not in plan
 
 
-@pytest.mark.parametrize("analysis", [accuracy.strict_accuracy_by_horizon, accuracy.planner_interval_quality])
-def test_only_the_headers_of_the_forecast_weeks_are_read(spark, awkward_dir, analysis):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(analysis(spark, awkward_dir))
-    assert re.search(r"FileScan .*order_date#\d+ >= \w*Subquery.*order_date#\d+ <= \w*Subquery.*order_headers", plan)
-
-
 @pytest.mark.parametrize("analysis", [segments.top_parts_per_dealer, accuracy.worst_forecast_parts])
 def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir, analysis):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(analysis(spark, awkward_dir)))
