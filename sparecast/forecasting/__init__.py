@@ -1,8 +1,9 @@
 """Forecasting weekly series.
 
-A series is one row: `dealer_id`, `part_no`, and a `history` array whose last value is the week ending on
-`origin`. Spark splits, samples, ranks and joins these rows; the arithmetic on the arrays runs in NumPy on
-many series at a time.
+A series is one row, as `Panel.series` gives it: `dealer_id`, `part_no`, a `history` array from `first_week`
+through `origin`, and its dealer's number of series in `dealer_series`. `splits.split_at` adds the `horizon` to
+forecast. Spark splits, samples, ranks and joins these rows; the arithmetic on the arrays runs in NumPy on many
+series at a time.
 
 A model is named by a string. `mean` is a base model, `mean:26` the same with another parameter,
 `clipped>log>mean` has two transforms in front of it, and `mean+ses` is the plain average of two models.

@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast import sizing
+from sparecast.forecasting import search
+from sparecast.forecasting.validation import validate
 from sparecast.operators.demand import daily_demand, demand_history, headers_for
 from sparecast.operators.keys import HotKeys, salted_join
 from sparecast.operators.order_audit import suspect_lines
 from sparecast.operators.outliers import remove_outliers
 from sparecast.operators.panel import BLOCK_SIZE, Panel
 from sparecast.queries import accuracy, demand, forecasts, segments
-from sparecast.settings import HISTORY, ORDER_KEY
+from sparecast.queries.common import Network
+from sparecast.settings import HISTORY, ORDER_KEY, SearchSettings
 from tests.tables import data_files, demand_frame, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,6 +77,20 @@ def test_the_series_of_a_hot_dealer_are_forecast_in_many_tasks(spark):
     assert largest_share(Panel.from_demand(days).series()) < 0.3
 
 
+def test_a_search_moves_models_to_its_sample_and_never_the_sample(spark, awkward_dir, warehouse, monkeypatch):
+    def recording_validate(entrants, *arguments):
+        task_counts.append(entrants.rdd.getNumPartitions())
+        return validate(entrants, *arguments)
+
+    task_counts = []
+    monkeypatch.setattr(search, "validate", recording_validate)
+    series = Network(spark, awkward_dir).panel().series().withColumn("horizon", F.lit(6))
+    with settings(spark, NO_BROADCAST):
+        search.search_models(series, warehouse, SearchSettings(generations=2))
+    # A shuffled sample of this size would be coalesced into one task.
+    assert task_counts == [sizing.task_count(spark)] * 4
+
+
 def test_a_hot_dealer_is_written_by_several_tasks(spark, warehouse):
     days = [("7", hash((part,)), "2024-03-04", 1) for part in range(8000)] + [("8", "a", "2024-03-04", 1)]
     with settings(spark, SMALL_THRESHOLDS):
