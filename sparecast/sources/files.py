@@ -30,10 +30,20 @@ class Folder:
         uri = self._files.makeQualified(self._path).toUri()
         return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path)
 
+    def create_for_this_run(self) -> None:
+        """Make the folder unless it exists, and if it is made here, have it removed when the application ends."""
+        if not self._files.exists(self._path):
+            self.create()
+            self._files.deleteOnExit(self._path)
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._path_of(self._path, name))

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-import tempfile
-import threading
 import uuid
-from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-_first_use = threading.Lock()
+from sparecast.sources.files import Folder
 
-
-@cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own, removed when it exits."""
-    return tempfile.TemporaryDirectory(prefix="sparecast-", ignore_cleanup_errors=True)
+# Everything that this process writes as working data lies in one folder of this name.
+_OWN_FOLDER = f"sparecast-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    with _first_use:
-        return Path(_single_machine_folder().name).as_uri()
+    """A folder of this run's own that every executor can reach and that outlives any of them.
+
+    Where the session names no checkpoint folder, it is made in Spark's warehouse, which executors share as well. It is
+    removed when the application ends, so results that should last must be written elsewhere.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    parent = (named or spark.conf.get("spark.sql.warehouse.dir")).partition(_OWN_FOLDER)[0]
+    path = f"{parent.rstrip('/')}/{_OWN_FOLDER}"
+    Folder(spark, path).create_for_this_run()
+    return path
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,7 +31,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, in a way that survives the loss of executors."""
+    """Compute the rows once and cut their lineage, in a way that survives the loss of executors.
+
+    A session without a checkpoint folder is given one in `shared_folder`.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
