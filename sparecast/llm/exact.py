@@ -67,11 +67,13 @@ class ExactDeduplicator:
         hashed = files.select(
             F.col("doc_id").cast("long"), _locator(files), F.sha2(normalized_text(), 256).alias("text_sha256")
         )
+        digest = F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes)))
         # Both uses below share this exchange of small rows, so texts are read and hashed once.
-        arrivals = hashed.repartition("locator").withColumn("digest", F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes))))
+        arrivals = hashed.repartition("locator").withColumn("digest", digest)
         # In a stream the current time is that of the batch, so an entry never changes once it is made.
-        seen = F.struct(F.current_timestamp().alias("at"), id_order("doc_id", "locator").alias("document"))
-        entries = arrivals.groupBy("digest").agg(F.min(seen)["document"].alias("first"))
+        timed = arrivals.withColumn("seen_at", F.current_timestamp())
+        seen = F.struct("seen_at", id_order("doc_id", "locator").alias("document"))
+        entries = timed.groupBy("digest").agg(F.min(seen)["document"].alias("first"))
         lookups = arrivals.unionByName(entries, allowMissingColumns=True)
         writer = lookups.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
         with state_partitions(self.spark), _settings(self.spark, _STATE_ON_DISK):

@@ -50,6 +50,10 @@ COLLECTION_PIECES = 15_000
 RARE = 16
 _SINGLY = -1
 
+_ANCHORS = "bucket int, keys array<int>, lots array<short>, counts array<short>, chunk int"
+_ROUTES = "chunk int, anchors array<long>, routes array<int>"
+_PIECES = "route int, piece binary, doc_id long, chunk int, start long"
+_FIRSTS = "chunk int, starts array<long>, ends array<long>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -81,17 +85,14 @@ def remove_repeated_substrings(
     # Read three times, but shuffled once: Spark reuses the exchange.
     chunks = texts.repartition(tasks, "chunk").groupBy("chunk")
 
-    anchors = chunks.applyInArrow(
-        steps.list_anchors, "bucket int, keys array<int>, lots array<short>, counts array<short>, chunk int"
-    )
-    routes = anchors.groupBy("bucket").applyInArrow(steps.route, "chunk int, anchors array<long>, routes array<int>")
-    pieces = chunks.cogroup(routes.groupBy("chunk")).applyInArrow(
-        steps.cut_pieces, "route int, piece binary, doc_id long, chunk int, start long"
-    )
+    anchors = chunks.applyInArrow(lambda rows: steps.list_anchors(rows), _ANCHORS)
+    routes = anchors.groupBy("bucket").applyInArrow(lambda entries: steps.route(entries), _ROUTES)
+    routed = chunks.cogroup(routes.groupBy("chunk"))
+    pieces = routed.applyInArrow(lambda rows, answers: steps.cut_pieces(rows, answers), _PIECES)
     collections = _earliest(_split_crowded(pieces, min_bytes)).repartition(tasks, "route").sortWithinPartitions("route")
-    firsts = collections.mapInArrow(steps.find_firsts, "chunk int, starts array<long>, ends array<long>")
-    answers = routes.unionByName(firsts, allowMissingColumns=True)
-    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(steps.remove_others, _RESULT)
+    firsts = collections.mapInArrow(steps.find_firsts, _FIRSTS)
+    answered = chunks.cogroup(routes.unionByName(firsts, allowMissingColumns=True).groupBy("chunk"))
+    return answered.applyInArrow(lambda rows, answers: steps.remove_others(rows, answers), _RESULT)
 
 
 def _split_crowded(pieces: DataFrame, width: int) -> DataFrame:
