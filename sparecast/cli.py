@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparecast.forecasting.models import CANDIDATE_MODELS
+from sparecast.forecasting.transforms import TRANSFORMS
 from sparecast.operators.billing import list_outlets
 from sparecast.operators.panel import FILLS
 from sparecast.operators.segmentation import ABC_METHODS
@@ -83,7 +85,8 @@ _OPTIONS = {
     "--fill": {"choices": FILLS, "default": Training.fill, "help": "what a week without a sale holds"},
     "--max-weeks": {"type": int, "metavar": "WEEKS", "help": "train on only this many latest weeks"},
     "--generations": {"type": int, "default": SearchSettings.generations, "help": "most generations to search"},
-    "--min-gain": {"type": float, "default": SearchSettings.min_gain, "help": "0 searches on after any gain"},
+    "--models": {"nargs": "+", "choices": CANDIDATE_MODELS, "help": "search only these base models"},
+    "--transforms": {"nargs": "*", "choices": tuple(TRANSFORMS), "help": "try only these transforms, or none"},
     "--sample-size": {"type": int, "default": SearchSettings.sample_size, "help": "series per dealer to search on"},
     "--weights": {"nargs": "+", "type": weight_spec, "default": (), "help": "other metric weights, like mae=4"},
     "--interval": {"type": float, "default": Bounds.level, "help": "nominal level of the forecasts' intervals"},
@@ -105,7 +108,7 @@ _OPTIONS = {
 _INPUTS = "--inputs --database"
 _BILLING = "--first-day --last-day --order-types"
 _HISTORY = "--after --last-week"
-_SEARCH = "--fill --max-weeks --generations --min-gain --sample-size --weights --interval --margin"
+_SEARCH = "--fill --max-weeks --generations --models --transforms --sample-size --weights --interval --margin"
 _OUTPUT = "--show --save-as --partition-by --format"
 
 
@@ -148,7 +151,8 @@ class _Call:
         return SearchSettings(
             generations=options.generations,
             sample_size=options.sample_size,
-            min_gain=options.min_gain,
+            models=None if options.models is None else tuple(options.models),
+            transforms=None if options.transforms is None else tuple(options.transforms),
             weights=MetricWeights(**dict(options.weights)),
             bounds=Bounds(options.interval, options.margin),
         )

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from sparecast.forecasting.batches import reduce_series
 from sparecast.forecasting.models import CANDIDATE_MODELS
-from sparecast.forecasting.predict import assigned_forecasts
+from sparecast.forecasting.predict import assign_models, assigned_forecasts
 from sparecast.forecasting.search import DEALER_ORIGIN
-from sparecast.forecasting.validation import blend_of_best, fold_fits, forecast_errors, rank_models, validate
+from sparecast.forecasting.validation import blend_of_best, fold_fits, forecast_errors, rank_candidates
 from sparecast.functions.measures import denoise
-from sparecast.operators.keys import salted_join
 
 # The solver tries every subset of the models.
 _MAX_BLENDED_MODELS = 12
@@ -25,9 +24,8 @@ _RIDGE = 1e-9
 
 def mean_of_best(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS, size: int = 3) -> DataFrame:
     """Forecast with the mean of the dealer's `size` best models; with `last` if it has no validation fold."""
-    ranked = rank_models(validate(series.withColumn("models", F.lit(list(models))), DEALER_ORIGIN), DEALER_ORIGIN)
-    blends = blend_of_best(ranked, DEALER_ORIGIN, size)
-    return assigned_forecasts(salted_join(series, blends, DEALER_ORIGIN, "left").fillna({"model": "last"}))
+    blends = blend_of_best(rank_candidates(series, DEALER_ORIGIN, models), DEALER_ORIGIN, size)
+    return assigned_forecasts(assign_models(series, blends))
 
 
 def least_error_weights(products: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparecast.forecasting.batches import map_series
 from sparecast.forecasting.fitting import Fit, check_model
 from sparecast.forecasting.models import CANDIDATE_MODELS
+from sparecast.forecasting.splits import with_histories
 from sparecast.forecasting.transforms import TRANSFORMS
 from sparecast.functions.calendar import add_weeks
 from sparecast.functions.measures import denoise
@@ -73,6 +74,19 @@ def interval_forecasts(
     return _one_row_per_week(arrays, FINISHED)
 
 
+def assign_models(series: DataFrame, choices: DataFrame, fallback: str = "last") -> DataFrame:
+    """Give each series its history and the `model` that `choices` names for its dealer and their other keys.
+
+    The choices travel to the blocks in which a dealer's series already lie, and gaps are filled only afterwards.
+    """
+    check_model(fallback)
+    unit = F.struct(*choices.drop("model").columns)
+    by_dealer = choices.groupBy("dealer_id").agg(F.map_from_entries(F.collect_list(F.struct(unit, "model"))).alias("picks"))
+    by_block = series.select("dealer_id", "block").distinct().join(by_dealer, "dealer_id")
+    model = F.coalesce(F.try_element_at("picks", unit), F.lit(fallback))
+    return with_histories(series.join(by_block, ["dealer_id", "block"], "left").withColumn("model", model).drop("picks"))
+
+
 def assigned_forecast_arrays(series: DataFrame, keep: Sequence[str] = (), bounds: Bounds = Bounds()) -> DataFrame:
     """Forecast and interval of the model that each row names in its `model` column, as one array each."""
 

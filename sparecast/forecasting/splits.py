@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import add_weeks, weeks_between
 from sparecast.functions.measures import array_total
+from sparecast.operators.panel import fill_gaps
 from sparecast.settings import BACKTEST_RUNS, SERIES_KEY, Run
 
 # The latest fold and ten earlier ones.
@@ -21,11 +22,30 @@ def split_at(series: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFram
 
     `history` ends at the origin, and `actual` holds the following `horizon` weeks as far as they are known.
     """
+    return _cut(for_each_run(series, runs), _weeks_through_origin())
+
+
+def for_each_run(series: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Repeat each series, with the run's `origin` and `horizon`, for the runs by whose origin it has a week."""
     if len({run.origin for run in runs}) < len(runs):
         raise ValueError("each run must have an origin of its own")
     cuts = F.array(*(F.struct(F.lit(run.origin).alias("origin"), F.lit(run.horizon).alias("horizon")) for run in runs))
-    per_run = series.drop("origin", "horizon").select("*", F.inline(cuts)).where("first_week <= origin")
-    return _cut(per_run, weeks_between("first_week", "origin") + 1)
+    return series.drop("origin", "horizon").select("*", F.inline(cuts)).where("first_week <= origin")
+
+
+def with_histories(series: DataFrame) -> DataFrame:
+    """Fill sparse series, split them at their `origin` and apply their `max_weeks`. Filled ones stay as they are.
+
+    Filled histories are many times larger, so this is the last step before a model sees them.
+    """
+    if "history" in series.columns:
+        return series
+    split = _cut(fill_gaps(series), _weeks_through_origin())
+    return _keep_latest(split, F.col("max_weeks")).drop("max_weeks") if "max_weeks" in series.columns else split
+
+
+def _weeks_through_origin() -> Column:
+    return weeks_between("first_week", "origin") + 1
 
 
 def _cut(series: DataFrame, training_weeks: Column) -> DataFrame:
@@ -38,14 +58,19 @@ def _cut(series: DataFrame, training_weeks: Column) -> DataFrame:
 
 
 def limit_history(series: DataFrame, weeks: int | None) -> DataFrame:
-    """Keep only each history's last `weeks` weeks; None keeps all."""
-    if weeks is None:
-        return series
-    if weeks < 1:
+    """Keep only each history's last `weeks` weeks; None keeps all. Sparse series note the limit for later."""
+    if weeks is not None and weeks < 1:
         raise ValueError("a history needs at least one week")
+    limit = F.lit(weeks).cast("int")
+    if "history" not in series.columns:
+        return series.withColumn("max_weeks", limit)
+    return series if weeks is None else _keep_latest(series, limit)
+
+
+def _keep_latest(series: DataFrame, weeks: Column) -> DataFrame:
     surplus = F.greatest(F.size("history") - weeks, F.lit(0))
     return series.withColumns(
-        {"first_week": add_weeks("first_week", surplus), "history": F.slice("history", surplus + 1, weeks)}
+        {"first_week": add_weeks("first_week", surplus), "history": F.slice("history", surplus + 1, F.size("history"))}
     )
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sparecast.forecasting.batches import reduce_series
 from sparecast.forecasting.fitting import BLEND, THEN, Fit
-from sparecast.forecasting.splits import MAX_FOLDS, fold_lengths
+from sparecast.forecasting.models import CANDIDATE_MODELS
+from sparecast.forecasting.splits import MAX_FOLDS, fold_lengths, with_histories
 from sparecast.functions.measures import TOLERANCE
 from sparecast.settings import Bounds, MetricWeights
 
@@ -138,6 +139,11 @@ def rank_models(
     return scored.withColumn("position", F.expr(f"row_number() OVER ({rivals} ORDER BY round(score, 6), model)"))
 
 
+def rank_candidates(series: DataFrame, unit: Sequence[str], models: Sequence[str] = CANDIDATE_MODELS) -> DataFrame:
+    """Validate the same models on all series, sparse or filled, and rank them within each unit."""
+    return rank_models(validate(with_histories(series).withColumn("models", F.lit(list(models))), unit), unit)
+
+
 def shortlist(ranked: DataFrame, unit: Sequence[str], share: float = 0.5) -> DataFrame:
     """Add `shortlisted`, which is true for the better `share` of each unit's models."""
     field = F.count("*").over(Window.partitionBy(*unit))

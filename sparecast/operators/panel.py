@@ -36,11 +36,20 @@ _OBSERVED_WEEKS = """
 """
 
 
-def _week_value(observed: Column, traded: Column, fill: str) -> Column:
+def _gap_qty(fill: str) -> Column:
     if fill not in FILLS:
         raise ValueError(f"fill must be one of {FILLS}, got {fill!r}")
-    gap = F.when(traded, F.col("mean_qty")).otherwise(0) if fill == "mean" else F.lit(0)
-    return F.coalesce(observed, gap)
+    return F.col("mean_qty") if fill == "mean" else F.lit(0).cast("bigint")
+
+
+def _week_value(observed: Column, traded: Column, gap_qty: Column) -> Column:
+    return F.coalesce(observed, F.when(traded, gap_qty).otherwise(0))
+
+
+def fill_gaps(sparse: DataFrame) -> DataFrame:
+    """Turn rows of `Panel.sparse` into ones with a `history`: all weekly quantities as an array, oldest first."""
+    weeks = F.zip_with(F.expr(_OBSERVED_WEEKS), "traded", lambda sold, open_: _week_value(sold, open_, F.col("gap_qty")))
+    return sparse.withColumn("history", weeks).drop("sales", "traded", "gap_qty")
 
 
 @dataclass(frozen=True)
@@ -99,24 +108,18 @@ class Panel:
         return weeks.select(
             *SERIES_KEY,
             add_weeks("first_week", F.col("offset")).alias("week_end"),
-            _week_value(observed, traded, fill).alias("order_qty"),
+            _week_value(observed, traded, _gap_qty(fill)).alias("order_qty"),
             F.when(observed.isNotNull(), "observed").when(traded, fill).otherwise("zero").alias("source"),
         )
 
-    def history(self, fill: str = "mean") -> Column:
-        """A compact row's weekly quantities as an array, oldest first."""
-        return F.zip_with(F.expr(_OBSERVED_WEEKS), "traded", lambda sold, traded: _week_value(sold, traded, fill))
+    def sparse(self, fill: str = "mean") -> DataFrame:
+        """`series` before its gaps are filled, for the joins and samples that come first."""
+        origin, gap_qty = F.lit(self.last_week).alias("origin"), _gap_qty(fill).alias("gap_qty")
+        return self.compact.select(*SERIES_KEY, "block", "dealer_series", "first_week", origin, "sales", "traded", gap_qty)
 
     def series(self, fill: str = "mean") -> DataFrame:
         """One row per series, with its `history` from `first_week` through `origin`, and its `block`."""
-        return self.compact.select(
-            *SERIES_KEY,
-            "block",
-            "dealer_series",
-            "first_week",
-            F.lit(self.last_week).alias("origin"),
-            self.history(fill).alias("history"),
-        )
+        return fill_gaps(self.sparse(fill))
 
 
 def reconcile_cleaning(demand: DataFrame, days: DateRange = HISTORY) -> DataFrame:

@@ -12,12 +12,13 @@ from sparecast.concurrency import side_by_side
 from sparecast.forecasting import blending, per_series, predict, validation
 from sparecast.forecasting.fitting import chained
 from sparecast.forecasting.models import CANDIDATE_MODELS
+from sparecast.forecasting.splits import for_each_run
 from sparecast.plans import experiments, forecasts
 from sparecast.plans.cycle import PlanningCycle
 from sparecast.plans.reports import report_accuracy
 from sparecast.plans.segments import store_segments
 from sparecast.queries.common import Network
-from sparecast.settings import HISTORY_CUTOFF, LAST_WEEK, WEEK_KEY, DateRange, Training
+from sparecast.settings import HISTORY_CUTOFF, LAST_WEEK, LATEST_RUN, WEEK_KEY, DateRange, Training
 from sparecast.sources.scratch import materialize
 
 DRIFT_CHAIN = ("clipped", "rolling", "log", "diff")
@@ -63,7 +64,7 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series forecast with the plain mean of its dealer's three best candidates."""
-    blended = blending.mean_of_best(Network(spark, data_dir).latest_split())
+    blended = blending.mean_of_best(for_each_run(Network(spark, data_dir).panel().sparse(), [LATEST_RUN]))
     return blended.select(*WEEK_KEY, F.col("model").alias("members"), *predict.FINISHED)
 
 

@@ -132,19 +132,20 @@ class MetricWeights(NamedTuple):
 class SearchSettings:
     """How hard to look for each dealer's best model, and what counts as best.
 
-    A dealer's search goes on while a generation lowers its best score by more than chance would: by a share
-    of `min_gain / sqrt(n)`, with n forecasts tested. With a `min_gain` of 0, any gain will do.
+    The search starts from the base `models` and may put the `transforms` before them; None stands for all. A dealer's
+    search ends when a generation leaves its leader unchanged, or after `generations`.
     """
 
     generations: int = 15
     sample_size: int = 200
     parents: int = 3
+    models: tuple[str, ...] | None = None
+    transforms: tuple[str, ...] | None = None
     max_transforms: int = 15
-    min_gain: float = 2.0
     shortlist_share: float = 0.5
     earlier_origins: int = 10
     blend_size: int = 3
-    fallback_model: str = "median"
+    fallback_model: str = "last"
     weights: MetricWeights = MetricWeights()
     bounds: Bounds = Bounds()
 

@@ -60,10 +60,10 @@ def series_frame(spark: SparkSession, histories: Mapping[tuple[str, str], Sequen
     """Weekly histories by dealer and part, all ending on `ORIGIN`."""
     sizes = Counter(dealer for dealer, _ in histories)
     rows = [
-        (dealer, part, sizes[dealer], ORIGIN - timedelta(weeks=len(history) - 1), ORIGIN, horizon, history)
+        (dealer, part, 0, sizes[dealer], ORIGIN - timedelta(weeks=len(history) - 1), ORIGIN, horizon, history)
         for (dealer, part), history in histories.items()
     ]
-    keys = "dealer_id string, part_no string, dealer_series bigint"
+    keys = "dealer_id string, part_no string, block bigint, dealer_series bigint"
     return frame(spark, f"{keys}, first_week date, origin date, horizon int, history array<bigint>", rows)
 
 

@@ -11,9 +11,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sparecast.queries.definitions import has_sql
+from sparecast.queries.definitions import has_sql, sql_for
 from sparecast.queries.index import standard_analyses
-from sparecast.settings import BACKTEST_RUNS, LAST_WEEK, LATEST_RUN
+from sparecast.settings import BACKTEST_RUNS, LAST_WEEK, LATEST_RUN, SearchSettings
 from tests.compare import assert_same_rows, defined_rows, run_sql
 from tests.tables import write_inputs
 
@@ -208,6 +208,13 @@ def test_backtest_uses_the_models_that_a_separate_search_chooses(network):
     assert len(chosen.merge(used)) == len(chosen)
 
 
+@with_data
+def test_no_search_ends_on_a_generation_that_found_a_new_leader(network):
+    board = network.result("model_search").dropna(subset="generation").sort_values(["screen_score", "model"])
+    searches = board.groupby(["dealer_id", "origin"])["generation"].agg(["first", "max"])
+    assert ((searches["first"] < searches["max"]) | (searches["max"] == SearchSettings().generations)).all()
+
+
 @with_data
 def test_future_forecast_continues_every_series_at_a_plausible_level(network):
     panel, forecasts = network.defined("weekly_panel"), network.result("future_forecast")
@@ -252,6 +259,22 @@ def test_history_comparison_repeats_the_report_in_its_first_scenario(network):
             np.testing.assert_allclose(rows[name], rows[f"{name}_sql"])
 
 
+@with_data
+def test_the_shorter_history_has_fences_and_actuals_of_its_own(network):
+    def from_october(name):
+        assert "2022-01-01" in sql_for(name)
+        return run_sql(sql_for(name).replace("2022-01-01", "2022-10-02"), network.folder).to_pandas()
+
+    first_week = from_october("inlier_days").groupby("dealer_id")["week_end"].min().rename("first_week")
+    weeks = from_october("month_actuals").join(first_week, on="dealer_id").merge(network.defined("segment_parts"))
+    origins = weeks.month.map({run.month: run.origin for run in BACKTEST_RUNS})
+    scored = weeks[(weeks.week_end.astype(str).str[:7] == weeks.month) & (weeks.first_week <= origins)]
+    keys = ["dealer_id", "month", "part_type"]
+    expected = scored.groupby(keys, as_index=False).agg(scored_parts=("part_no", "nunique"), order_qty=("order_qty", "sum"))
+    rows = joined(network.result("history_window_comparison").query("scenario == 'after_2022_10_01'"), expected, keys)
+    assert rows.scored_parts.equals(rows.scored_parts_sql) and rows.order_qty.equals(rows.order_qty_sql)
+
+
 @with_data
 def test_resumed_planning_cycle_stores_what_the_separate_jobs_return(network):
     outputs = {

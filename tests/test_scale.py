@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sparecast import sizing
 from sparecast.forecasting import search
+from sparecast.forecasting.blending import mean_of_best
 from sparecast.forecasting.validation import validate
 from sparecast.operators.demand import daily_demand, demand_history, headers_for
 from sparecast.operators.keys import HotKeys, salted_join
 from sparecast.operators.order_audit import suspect_lines
 from sparecast.operators.outliers import remove_outliers
 from sparecast.operators.panel import BLOCK_SIZE, Panel
-from sparecast.queries import accuracy, demand, forecasts, segments
+from sparecast.plans.forecasts import training_series
+from sparecast.queries import accuracy, demand, forecasts, panel, segments
 from sparecast.queries.common import Network
-from sparecast.settings import HISTORY, ORDER_KEY, SearchSettings
+from sparecast.settings import BACKTEST_RUNS, HISTORY, ORDER_KEY, SearchSettings, Training
 from tests.tables import data_files, demand_frame, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,6 +40,26 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def exchanged_columns(rows):
+    """The names of the columns that cross each shuffle of the plan."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    waiting = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames())
+        waiting += [node.children().apply(child) for child in range(node.children().size())]
+
+
+@contextmanager
+def checkpointed_steps():
+    """Collect the frames that are checkpointed within the block, whose plans a result's own plan no longer shows."""
+    steps, checkpoint = [], DataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+        yield steps
+
+
 def largest_share(rows):
     """The share of the rows that the fullest task holds."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -91,6 +115,17 @@ def test_a_search_moves_models_to_its_sample_and_never_the_sample(spark, awkward
     assert task_counts == [sizing.task_count(spark)] * 4
 
 
+@pytest.mark.parametrize("searched", [True, False], ids=["auto_forecast", "mean_of_best"])
+def test_filled_histories_are_never_shuffled(spark, awkward_dir, warehouse, searched):
+    series = training_series(Network(spark, awkward_dir).demand(), Training(max_weeks=60), BACKTEST_RUNS)
+    with settings(spark, NO_BROADCAST), checkpointed_steps() as steps:
+        brief = SearchSettings(generations=1)
+        result = search.auto_forecast(series, warehouse, brief) if searched else mean_of_best(series)
+        shuffled = [columns for rows in (*steps, result) for columns in exchanged_columns(rows)]
+    assert any("sales" in columns for columns in shuffled)
+    assert not any("history" in columns for columns in shuffled)
+
+
 def test_a_hot_dealer_is_written_by_several_tasks(spark, warehouse):
     days = [("7", hash((part,)), "2024-03-04", 1) for part in range(8000)] + [("8", "a", "2024-03-04", 1)]
     with settings(spark, SMALL_THRESHOLDS):
@@ -139,9 +174,24 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir, analysis):
 
 
 @pytest.mark.parametrize(
-    "analysis", [accuracy.accuracy_by_abc, accuracy.planner_interval_quality, forecasts.ensemble_forecast]
+    "analysis",
+    [
+        accuracy.accuracy_by_abc,
+        accuracy.constrain_planner_forecasts,
+        accuracy.planner_interval_quality,
+        accuracy.scoring_rule_comparison,
+        demand.outlier_matrix,
+        forecasts.best_model_per_series,
+        forecasts.ensemble_forecast,
+        forecasts.leakage_comparison,
+        panel.cleaning_impact,
+        panel.weekly_matrix_export,
+        segments.abc_method_comparison,
+        segments.segments_refresh,
+    ],
 )
 def test_no_step_pairs_all_rows_gathers_them_or_calls_python_per_row(spark, awkward_dir, analysis):
-    with settings(spark, NO_BROADCAST):
-        plan = final_plan(analysis(spark, awkward_dir))
-    assert not re.search("CartesianProduct|Broadcast|SinglePartition|BatchEvalPython", plan)
+    with settings(spark, NO_BROADCAST), checkpointed_steps() as steps:
+        result = analysis(spark, awkward_dir)
+        plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in steps] + [final_plan(result)]
+    assert not re.search("CartesianProduct|Broadcast|SinglePartition|BatchEvalPython", "".join(plans))
