@@ -54,13 +54,8 @@ def csv_unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def percent_encode(text: Column) -> Column:
-    """Any text as a single file name."""
-    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
-
-
 def percent_decode(text: Column) -> Column:
-    """The inverse of `percent_encode`; a text that is not encoded stays as it is."""
+    """A URI's path as plain text; a text that is not encoded stays as it is."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 

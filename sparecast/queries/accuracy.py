@@ -29,7 +29,7 @@ def monthly_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_forecasts(spark: SparkSession, data_dir: str, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """The error of each part's monthly total in the saved files, against cleaned demand."""
     network = Network(spark, data_dir)
-    return score_sheet_folder(network.unpack_sheets(), network.demand(), runs=runs)
+    return score_sheet_folder(network.unpack_sheets(runs), network.demand(), runs=runs)
 
 
 def part_week_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

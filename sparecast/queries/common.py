@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from sparecast.operators.panel import Panel
 from sparecast.operators.planner import accepted_forecasts, type_cells
 from sparecast.operators.segmentation import segment
 from sparecast.plans.demand import store_demand
-from sparecast.settings import HISTORY, LATEST_RUN, DateRange, ExplorationCutoffs
+from sparecast.settings import BACKTEST_RUNS, HISTORY, LATEST_RUN, DateRange, ExplorationCutoffs, Run
 from sparecast.sources.inputs import Inputs
 from sparecast.sources.scratch import materialize
 from sparecast.sources.sheets import parse_sheets, unpack_sheets
@@ -47,10 +47,10 @@ class Network:
         store_demand(self.inputs.order_lines, self.inputs.order_headers, self.warehouse)
         return self.warehouse
 
-    def unpack_sheets(self) -> str:
+    def unpack_sheets(self, runs: Sequence[Run] = BACKTEST_RUNS) -> str:
         """Restore the archived forecast sheets as files, and return their folder."""
         folder = self.warehouse.path("saved_sheets")
-        unpack_sheets(self.inputs.forecast_sheets, folder)
+        unpack_sheets(self.inputs.forecast_sheets, folder, runs)
         return folder
 
     def billing_summary(self) -> DataFrame:

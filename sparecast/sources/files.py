@@ -16,6 +16,12 @@ from pyspark.sql.streaming import DataStreamReader
 from sparecast.functions.cells import percent_decode
 from sparecast.sizing import task_count
 
+# Printable ASCII without path separators, wildcards and the first characters that hide a file or mark a stand-in.
+_USABLE_NAME = r"\A(?![._~])[ -~&&[^/\\:*?\[\]{}]]+\z"
+# File systems allow 255 bytes, of which Spark may need some for a prefix and for escapes.
+_MAX_ENCODED_NAME = 240
+_TRUE_NAMES = "_names"
+
 
 class Folder:
     """A folder on any file system that the session is configured for."""
@@ -48,15 +54,21 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._path_of(self._path, name))
 
-    def last_name(self) -> str | None:
-        """The name that sorts last; None if the folder is empty or missing."""
-        sorted_entries = self._files.globStatus(self._path_of(self._path, "*"))
-        return sorted_entries[-1].getPath().getName() if sorted_entries else None
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder is missing."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._path_of(self._path, "*")) or ()]
 
     def touch(self, name: str) -> None:
         """Create an empty file. It either exists or does not, so it can record that a step is done."""
         self._files.create(self._path_of(self._path, name)).close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which may lead into a sub-folder."""
+        target = self._path_of(self._path, new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path_of(self._path, name), target):
+            raise OSError(f"cannot move {name} to {target.toString()}")
+
     def discard(self, name: str) -> None:
         """Remove an entry. Only for working files that the caller has just written itself."""
         self._files.delete(self._path_of(self._path, name), True)
@@ -73,10 +85,11 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
 
     Pieces are streamed, so no file has to fit in memory. In a mounted folder, which all executors must share, the
     file gets exactly its name. Elsewhere Spark chooses the name, and the file lies alone in `file_name=<name>/`.
+    A name that no file can have gets a stand-in, which `record_true_names` must have explained beforehand.
     """
     target = Folder(pieces.sparkSession, folder)
     target.create()
-    by_file = pieces.repartition(task_count(pieces.sparkSession), "file_name")
+    by_file = pieces.withColumn("file_name", _name_on_disk()).repartition(task_count(pieces.sparkSession), "file_name")
     if mounted := target.mounted_path():
         _write_to_mount(by_file, mounted)
         return
@@ -86,8 +99,42 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
     lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").text(folder)
 
 
+def record_true_names(files: DataFrame, folder: str) -> None:
+    """Keep beside the files what each stand-in name stands for."""
+    names = files.select(_name_on_disk().alias("file_name"), F.col("file_name").alias("true_name"))
+    if not (stand_ins := names.where("file_name != true_name")).isEmpty():
+        stand_ins.write.parquet(f"{folder}/{_TRUE_NAMES}/table", mode="append")
+
+
+def with_true_names(files: DataFrame, folder: str) -> DataFrame:
+    """Replace each stand-in `file_name` that the folder explains. All other names are taken literally."""
+    spark = files.sparkSession
+    if not Folder(spark, folder).holds(_TRUE_NAMES):
+        return files
+    names = spark.read.schema("file_name string, true_name string").parquet(f"{folder}/{_TRUE_NAMES}/table").distinct()
+    named = files.join(names, "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("true_name", "file_name")).drop("true_name")
+
+
+def set_aside(files: DataFrame, folder: str, sub_folder: str) -> None:
+    """Move the files that `write_named_files` wrote under these names into a sub-folder, where they are kept."""
+    spark = files.sparkSession
+    parent, escape = Folder(spark, folder), getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    for (name,) in files.select(_name_on_disk()).toLocalIterator():
+        entry = name if parent.mounted_path() else escape.getPartitionPathString("file_name", name)
+        if parent.holds(entry):
+            parent.move(entry, f"{sub_folder}/{entry}")
+
+
+def _name_on_disk() -> Column:
+    name = F.col("file_name")
+    usable = name.rlike(_USABLE_NAME) & (F.length(F.url_encode(name)) <= _MAX_ENCODED_NAME)
+    extension = F.regexp_extract(name, r"(\.[a-z]{1,8})?\z", 0)
+    return F.when(usable, name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256), extension))
+
+
 def given_name() -> Column:
-    """In a scan of files, the name that each has or that `write_named_files` was given for it."""
+    """In a scan of files, the name of each, or of the directory that `write_named_files` put it in."""
     path = percent_decode(F.col("_metadata.file_path"))
     directory = percent_decode(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1))
     return F.when(directory != "", directory).otherwise(F.substring_index(path, "/", -1))

@@ -1,7 +1,7 @@
 """Saved forecast sheets: CSV files with one line per week and one column per part.
 
 Every file has other columns, so Spark's CSV reader cannot read a folder of them. Instead each file is read
-as text, its lines are spread over the cluster, and each line's cells are paired with the header by position.
+as text, strips of its columns are spread over the cluster, and their cells are paired with the header by position.
 """
 
 from __future__ import annotations
@@ -13,48 +13,53 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from sparecast.functions.cells import is_quantity, iso_date, percent_decode, percent_encode, truncated_units
+from sparecast.functions.cells import is_quantity, iso_date, truncated_units
 from sparecast.settings import BACKTEST_RUNS, Run
 from sparecast.sizing import task_count
-from sparecast.sources.files import Folder, given_name, watch_folder, write_named_files
+from sparecast.sources.files import Folder, given_name, record_true_names, watch_folder, with_true_names, write_named_files
 
 SHEET_KEY = ("dealer_id", "run")
 _SUNDAY = 1
 _ANY_LENGTH = 1 << 30
+_STRIP_WIDTH = 500
 
 
 def _whole_files(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
     nested = Folder(spark, folder).mounted_path() is None
     files = reader.text(folder, wholetext=True, pathGlobFilter="{*.csv,part-*}", recursiveFileLookup=nested)
-    return files.select(percent_decode(given_name()).alias("file_name"), F.col("value").alias("csv_text"))
+    return files.select(given_name().alias("file_name"), F.col("value").alias("csv_text"))
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row of `file_name` and `csv_text` per CSV file in the folder."""
-    return _whole_files(spark.read, spark, folder)
+    return with_true_names(_whole_files(spark.read, spark, folder), folder)
 
 
 def stream_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_sheet_files` as a stream that picks up each new file once."""
+    """`read_sheet_files` as a stream that picks up each new file once. Each batch still needs `with_true_names`."""
     return _whole_files(watch_folder(spark, folder), spark, folder)
 
 
-def unpack_sheets(archive: DataFrame, folder: str) -> None:
-    """Restore an archive table of `file_name` and `csv_text` as files in a folder.
+def unpack_sheets(archive: DataFrame, folder: str, runs: Sequence[Run] = BACKTEST_RUNS) -> None:
+    """Restore the runs' sheets from an archive table of `file_name` and `csv_text` as files in a folder.
 
-    Names are percent-encoded, so none can point outside the folder, and hidden files are left out.
-    An empty text is written as one empty line, because Spark does not list files of zero bytes.
+    No name can point outside the folder. An empty text is written as one empty line, because Spark does not list
+    files of zero bytes.
     """
-    files = archive.where(F.col("file_name").rlike(r"\A[^._]")).select(
-        percent_encode(F.col("file_name")).alias("file_name"),
-        F.coalesce(F.nullif("csv_text", F.lit("")), F.lit("\n")).alias("text"),
+    files = archive.where(F.col("file_name").rlike(_sheet_name(runs))).select(
+        "file_name", F.coalesce(F.nullif("csv_text", F.lit("")), F.lit("\n")).alias("text")
     )
+    record_true_names(files, folder)
     write_named_files(files.withColumns({"line": F.lit(0), "strip": F.lit(0)}), folder)
 
 
+def _sheet_name(runs: Sequence[Run]) -> str:
+    return rf"(?s)\Aforecast_(.+)_({'|'.join(re.escape(run.name) for run in runs)})\.csv\z"
+
+
 def identify_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """The files named `forecast_<dealer_id>_<run>.csv` for one of the runs, with that dealer and run."""
-    pattern = rf"(?s)\Aforecast_(.+)_({'|'.join(re.escape(run.name) for run in runs)})\.csv\z"
+    pattern = _sheet_name(runs)
     return files.where(F.col("file_name").rlike(pattern)).select(
         F.regexp_extract("file_name", pattern, 1).alias("dealer_id"),
         F.regexp_extract("file_name", pattern, 2).alias("run"),
@@ -68,25 +73,29 @@ def all_but_first(items: Column | str) -> Column:
 
 
 def melt(sheets: DataFrame, keys: Sequence[str], parts: Column, lines: Column) -> DataFrame:
-    """Turn matrices into rows of `keys`, `part_no`, `week_end` and whole `units`.
+    """Turn matrices into rows of `keys`, `part_no`, `week_end` and the text of the `cell`.
 
-    `parts` is a sheet's array of column names and `lines` its array of data lines. Lines that do not start
-    with a Sunday, cells that are no number and cells beyond the header give no row.
+    `parts` is a sheet's array of column names and `lines` its array of data lines. Lines that do not start with a
+    Sunday, empty cells and cells beyond the header give no row. Each name and cell is shuffled once.
     """
-    weeks = (
-        sheets.select(*keys, parts.alias("part_no"), lines.alias("lines"))
-        .select(*keys, "part_no", F.explode_outer("lines").alias("line"))
-        .withColumn("week_end", iso_date(F.substring_index("line", ",", 1)))
-        .where(F.dayofweek("week_end") == _SUNDAY)
-        .repartition(task_count(sheets.sparkSession), *keys, "week_end")
+    rows = F.filter(
+        F.transform(lines, lambda line: F.split(line, ",")), lambda cells: F.dayofweek(iso_date(cells[0])) == _SUNDAY
     )
-    cells = F.split("line", ",")
-    paired = F.arrays_zip("part_no", F.slice(cells, 2, F.size("part_no")).alias("cell"))
-    return (
-        weeks.select(*keys, "week_end", F.inline(paired))
-        .where((F.col("cell") != "") & is_quantity(F.col("cell")))
-        .select(*keys, "part_no", "week_end", truncated_units(F.col("cell")).alias("units"))
+    split = sheets.select(*keys, parts.alias("part_no"), rows.alias("rows"))
+    skipped = F.col("skipped")
+
+    def in_strip(cells: Column) -> Column:
+        text = F.array_join(F.slice(cells, skipped + 2, _STRIP_WIDTH), ",")
+        return F.struct(iso_date(cells[0]).alias("week_end"), text.alias("text"))
+
+    strips = (
+        split.withColumn("skipped", F.explode_outer(F.sequence(F.lit(0), F.size("part_no"), F.lit(_STRIP_WIDTH))))
+        .withColumns({"part_no": F.slice("part_no", skipped + 1, _STRIP_WIDTH), "rows": F.transform("rows", in_strip)})
+        .repartition(task_count(sheets.sparkSession), *keys, "skipped")
     )
+    paired = F.arrays_zip("part_no", F.slice(F.split("text", ","), 1, F.size("part_no")).alias("cell"))
+    weeks = strips.select(*keys, "part_no", F.inline_outer("rows"))
+    return weeks.select(*keys, "week_end", F.inline(paired)).where("cell != ''").select(*keys, "part_no", "week_end", "cell")
 
 
 def parse_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
@@ -99,7 +108,7 @@ def parse_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataF
     sheets = identify_sheets(files, runs).select(*SHEET_KEY, all_lines.alias("all_lines"))
     cells = melt(sheets, SHEET_KEY, all_but_first(F.split(F.col("all_lines")[0], ",")), all_but_first("all_lines"))
     return (
-        cells.where(F.col("part_no") != "")
+        cells.where((F.col("part_no") != "") & is_quantity(F.col("cell")))
         .groupBy(*SHEET_KEY, "part_no", "week_end")
-        .agg(F.max("units").alias("predicted_qty"))
+        .agg(F.max(truncated_units(F.col("cell"))).alias("predicted_qty"))
     )

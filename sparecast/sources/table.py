@@ -42,7 +42,7 @@ class Partitioning:
 
 
 class _Marker(NamedTuple):
-    """The name of an empty file that ends a write. While `staged` names a folder, that is still to be published."""
+    """The name of the one empty file that each write ends by renaming. A `staged` folder is still to be published."""
 
     number: str
     label: str
@@ -74,7 +74,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self.path).select(*self._columns())
+        return self._current(self._scan(self.path))
 
     def read_key(self, value: str | None) -> DataFrame:
         """The rows with one value of the partitioning's source column, or all rows for None.
@@ -87,17 +87,24 @@ class Table:
         (key,) = self.spark.range(1, numPartitions=1).select(layout.column(F.lit(value))).first()
         directory = f"{layout.name}={key}"
         paths = [f"{self.path}/{directory}"] if Folder(self.spark, self.path).holds(directory) else []
-        return self._scan(*paths).where(F.col(layout.source) == F.lit(value)).select(*self._columns())
+        return self._current(self._scan(*paths)).where(F.col(layout.source) == F.lit(value))
+
+    def read_around(self, changes: DataFrame) -> DataFrame | None:
+        """At least the rows of the partitions that the changes fall into; None if there are no changes."""
+        stored = self._partitions_of(changes)
+        return None if stored is None else self._current(stored)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table."""
         self._write(rows, "static")
-        self._add_marker(label)
+        if self.partitioning:
+            Folder(self.spark, self.path).touch(f"_by_{self.partitioning.name}")
+        self._set_marker(label)
 
     def relabel(self, label: str) -> None:
         """Give the table's present content another label."""
         self._require_complete()
-        self._add_marker(label)
+        self._set_marker(label)
 
     def upsert(self, changes: DataFrame, delete_if: Column | None = None, label: str = "") -> None:
         """Insert or replace rows by key, null being a key value of its own. Doing so twice changes nothing."""
@@ -127,8 +134,9 @@ class Table:
             self.relabel(label)
             return
         staged, deleted = uuid.uuid4().hex, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        apply_to(stored).withColumn("_deleted", deleted).write.parquet(f"{self._staging}/{staged}")
-        self._add_marker(label, staged)
+        merged = apply_to(stored.select(*self._columns()))
+        merged.withColumn("_deleted", deleted).write.parquet(f"{self._staging}/{staged}")
+        self._set_marker(label, staged)
         self.recover()
         Folder(self.spark, self._staging).discard(staged)
 
@@ -141,10 +149,10 @@ class Table:
         self._write(staged.where("NOT _deleted"), "dynamic")
         # A dynamic overwrite skips the partitions that get no row, so those that lost all are emptied here.
         fates = staged.groupBy(self.partitioning.column()).agg(F.bool_and("_deleted").alias("emptied"))
-        for key, _ in fates.where("emptied").collect():
+        for key, _ in fates.where("emptied").toLocalIterator():
             nothing = staged.select(*self._columns()).limit(0)
             nothing.write.parquet(f"{self.path}/{self.partitioning.name}={key}", mode="overwrite")
-        self._add_marker(marker.label)
+        self._set_marker(marker.label)
 
     @property
     def _staging(self) -> str:
@@ -158,13 +166,22 @@ class Table:
             return None
         rows = self._scan(self.path)
         if len(keys) > _MAX_NAMED_PARTITIONS:
-            return rows.join(touched.hint("rebalance"), name, "semi").select(*self._columns())
-        return rows.where(f"{name} IN ({', '.join(keys)})").select(*self._columns())
+            return rows.join(touched.hint("rebalance"), name, "semi")
+        return rows.where(f"{name} IN ({', '.join(keys)})")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self._columns())
+
+    def _scanned_schema(self) -> str:
+        return self.schema
 
     def _scan(self, *paths: str) -> DataFrame:
         self._require_complete()
-        directory = f", {self.partitioning.name} string" if self.partitioning else ""
-        return self.spark.read.schema(self.schema + directory).parquet(*paths)
+        if not self.partitioning:
+            return self.spark.read.schema(self._scanned_schema()).parquet(*paths)
+        if not Folder(self.spark, self.path).holds(f"_by_{self.partitioning.name}"):
+            raise IncompleteTable(f"{self.path} is not laid out by {self.partitioning.name}; write it anew")
+        return self.spark.read.schema(f"{self._scanned_schema()}, {self.partitioning.name} string").parquet(*paths)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         rows = rows.select(*self._columns())
@@ -187,12 +204,15 @@ class Table:
         return Folder(self.spark, f"{self.path}/_markers")
 
     def _last_marker(self) -> _Marker | None:
-        name = self._markers().last_name()
-        return _Marker(*name.split("+")) if name else None
+        names = self._markers().names()
+        return _Marker(*names[-1].split("+")) if names else None
 
-    def _add_marker(self, label: str, staged: str = "") -> None:
+    def _set_marker(self, label: str, staged: str = "") -> None:
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', got {label!r}")
         last = self._last_marker()
-        number = int(last.number) + 1 if last else 0
-        self._markers().touch("+".join(_Marker(f"{number:010d}", label, staged)))
+        name = "+".join(_Marker(f"{int(last.number) + 1 if last else 0:010d}", label, staged))
+        if last:
+            self._markers().move("+".join(last), name)
+        else:
+            self._markers().touch(name)

@@ -60,11 +60,9 @@ def replay(job: StreamJob, landing: LandingZone, history: Mapping[str, DataFrame
 def replay_sheets(job: StreamJob, folder: str, archive: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:
     """Unpack an archive, run by run, into the folder that a job watches; return what the job stored.
 
-    Files that belong to no run come with the last. The job stops after each run and resumes for the next.
+    The job stops after each run and resumes for the next.
     """
-    of_run = [F.when(F.col("file_name").endswith(f"_{run.name}.csv"), run.name) for run in runs]
-    delivery = F.coalesce(*of_run, F.lit(runs[-1].name))
     for run in runs:
-        unpack_sheets(archive.where(delivery == run.name), folder)
+        unpack_sheets(archive, folder, [run])
         job.catch_up()
     return job.stored()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparecast.functions.measures import look_up
 from sparecast.operators import accuracy
 from sparecast.settings import BACKTEST_RUNS, Run
-from sparecast.sources.files import Folder
+from sparecast.sources.files import Folder, with_true_names
 from sparecast.sources.sheets import SHEET_KEY, identify_sheets, parse_sheets, stream_sheet_files
 from sparecast.sources.warehouse import Warehouse
 from sparecast.streaming.jobs import StreamJob
@@ -51,7 +51,8 @@ def score_arriving_sheets(
     def write_batch(files: DataFrame, batch_id: int) -> None:
         files.persist()
         try:
-            summarize_sheets(files, actuals, runs).write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
+            scores = summarize_sheets(with_true_names(files, folder), actuals, runs)
+            scores.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
         finally:
             files.unpersist()
 
