@@ -76,7 +76,7 @@ def write_archives(
     gives no files, and other columns are ignored.
     """
     target = Folder(pages.sparkSession, folder)
-    if target.last_name():
+    if target.names():
         raise FileExistsError(f"{folder} is not empty")
     folder = target.qualified_path()
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
