@@ -17,10 +17,11 @@ from sparecast.operators.billing import list_outlets
 from sparecast.operators.panel import FILLS
 from sparecast.operators.segmentation import ABC_METHODS
 from sparecast.plans.cycle import JOBS, PlanningCycle
-from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer, snapshot_live_demand, store_demand
+from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer, store_demand
 from sparecast.plans.exploration import explore_demand
 from sparecast.plans.forecasts import forecast_future, run_backtest, store_leaderboard
 from sparecast.plans.planner import import_planner_export
+from sparecast.plans.reforecast import Reforecast
 from sparecast.plans.reports import report_accuracy, score_sheet_folder
 from sparecast.plans.segments import refresh_segments, store_segments
 from sparecast.queries.index import standard_analyses
@@ -67,6 +68,11 @@ _OPTIONS = {
     "--inputs": {"metavar": "FOLDER", "help": "folder with the input tables as <name>.parquet"},
     "--database": {"help": "catalog database with the input tables, instead of --inputs"},
     "--warehouse": {"metavar": "FOLDER", "required": True, "help": "folder in which the jobs keep their tables"},
+    "--demand-table": {"metavar": "TABLE", "help": "read demand from this catalog table, not from the warehouse"},
+    "--segments-table": {"metavar": "TABLE", "help": "read classes from this catalog table, not from the warehouse"},
+    "--dealer-buckets": {"type": int, "default": Warehouse.dealer_buckets, "help": "directories of billing's tables"},
+    "--parts": {"nargs": "+", "metavar": "PART", "help": "box statistics for only these parts"},
+    "--wait-hours": {"type": int, "default": StandardStreams.wait_hours, "help": "how far apart partners may be synced"},
     "--dealer": {"metavar": "ID", "help": "only this dealer"},
     "--outlet": {"metavar": "ID", "help": "only this outlet"},
     "--first-day": _day(BillingScope.period.first, "first day of billing to count"),
@@ -100,13 +106,15 @@ _OPTIONS = {
     "--partition-by": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "partitions of that table"},
     "--format": {"default": "parquet", "help": "format of that table, such as delta where it is installed"},
     "dealer": {"help": "the dealer's id, exactly as stored"},
+    "origin": {"type": date.fromisoformat, "help": "the Sunday through which synced rows count"},
     "path": {"help": "the CSV files' folder"},
     "cycle": {"help": "the cycle's name; giving it again resumes the cycle"},
     "stream": {"choices": STREAMS},
     "analysis": {"choices": sorted(standard_analyses()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 _INPUTS = "--inputs --database"
-_BILLING = "--first-day --last-day --order-types"
+_DEMAND = "--warehouse --demand-table"
+_BILLING = "--first-day --last-day --order-types --dealer-buckets"
 _HISTORY = "--after --last-week"
 _SEARCH = "--fill --max-weeks --generations --models --transforms --sample-size --weights --interval --margin"
 _OUTPUT = "--show --save-as --partition-by --format"
@@ -127,7 +135,8 @@ class _Call:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse)
+        given = {"demand_table", "segments_table", "dealer_buckets"} & vars(self.options).keys()
+        return Warehouse(self.spark, self.options.warehouse, **{name: getattr(self.options, name) for name in given})
 
     @property
     def scope(self) -> BillingScope:
@@ -171,12 +180,6 @@ def _demand(call: _Call) -> DataFrame:
     return call.warehouse.demand.read()
 
 
-def _snapshot_demand(call: _Call) -> DataFrame:
-    """Replace the daily demand table by what the demand stream has stored so far."""
-    snapshot_live_demand(call.warehouse)
-    return call.warehouse.demand.read()
-
-
 def _merge_demand(call: _Call) -> DataFrame:
     """Merge newly synced orders into the demand table, and list the days changed since its first load."""
     ledger = DemandLedger(call.warehouse)
@@ -204,13 +207,13 @@ def _explore(call: _Call) -> DataFrame:
     """Store demand trends, box statistics and outliers."""
     options = call.options
     cutoffs = ExplorationCutoffs(options.monthly_after, options.weekly_after, options.outliers_after)
-    return explore_demand(call.warehouse, options.dealer, cutoffs).trends
+    return explore_demand(call.warehouse, options.dealer, cutoffs, options.parts).trends
 
 
 def _search(call: _Call) -> DataFrame:
     """Search models per dealer and run, and store the leaderboard."""
     options = call.options
-    demand, results = call.warehouse.demand.read_key(options.dealer), call.warehouse.results_for(options.dealer)
+    demand, results = call.warehouse.read_demand(options.dealer), call.warehouse.results_for(options.dealer)
     return store_leaderboard(demand, results, call.training, call.runs, call.search)
 
 
@@ -227,13 +230,19 @@ def _report(call: _Call) -> DataFrame:
 def _forecast(call: _Call) -> DataFrame:
     """Forecast the weeks after the history ends, and export the forecasts."""
     options = call.options
-    demand, results = call.warehouse.demand.read_key(options.dealer), call.warehouse.results_for(options.dealer)
+    demand, results = call.warehouse.read_demand(options.dealer), call.warehouse.results_for(options.dealer)
     return forecast_future(demand, results, call.training, options.horizon, call.search)
 
 
+def _reforecast(call: _Call) -> DataFrame:
+    """Publish one week's forecast from the rows synced so far, with the models of the first such run."""
+    weekly = Reforecast(call.warehouse, call.options.after)
+    return weekly.run(call.inputs.order_lines, call.inputs.order_headers, call.options.origin)
+
+
 def _score_sheets(call: _Call) -> DataFrame:
     """Score a folder of saved forecast sheets against the stored demand."""
-    return score_sheet_folder(call.options.path, call.warehouse.demand.read(), call.history, call.runs)
+    return score_sheet_folder(call.options.path, call.warehouse.read_demand(), call.history, call.runs)
 
 
 def _import_planner(call: _Call) -> DataFrame:
@@ -253,7 +262,7 @@ def _stream(call: _Call) -> DataFrame:
     """Keep a table current from files that land in a folder."""
     options = call.options
     landing = LandingZone(call.spark, options.landing)
-    settings = call.scope, call.history, call.runs, options.outliers_after
+    settings = call.scope, call.history, call.runs, options.outliers_after, options.wait_hours
     job = getattr(StandardStreams(call.inputs, landing, call.warehouse, *settings), options.stream)()
     job.start(options.every).awaitTermination()
     return job.stored()
@@ -267,22 +276,22 @@ def _analyze(call: _Call) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[_Call], DataFrame], str]] = {
     "segment": (_segment, f"{_INPUTS} --warehouse {_BILLING} --abc-method --refresh"),
     "demand": (_demand, f"{_INPUTS} --warehouse"),
-    "snapshot-demand": (_snapshot_demand, "--warehouse"),
     "merge-demand": (_merge_demand, f"{_INPUTS} --warehouse --before"),
     "audit-orders": (_audit_orders, f"{_INPUTS} --warehouse"),
     "outlets": (_outlets, f"{_INPUTS} --outlet"),
-    "look-up": (_look_up, "dealer --warehouse --after"),
-    "explore": (_explore, "--warehouse --dealer --monthly-after --weekly-after --outliers-after"),
-    "search": (_search, f"--warehouse --dealer {_HISTORY} --runs {_SEARCH}"),
-    "backtest": (_backtest, f"--warehouse --dealer {_HISTORY} --runs {_SEARCH}"),
-    "report": (_report, f"--warehouse --dealer {_HISTORY} --runs"),
-    "forecast": (_forecast, f"--warehouse --dealer {_HISTORY} --horizon {_SEARCH}"),
-    "score-sheets": (_score_sheets, f"path --warehouse {_HISTORY} --runs"),
+    "look-up": (_look_up, f"dealer {_DEMAND} --after"),
+    "explore": (_explore, f"{_DEMAND} --dealer --parts --monthly-after --weekly-after --outliers-after"),
+    "search": (_search, f"{_DEMAND} --dealer {_HISTORY} --runs {_SEARCH}"),
+    "backtest": (_backtest, f"{_DEMAND} --dealer {_HISTORY} --runs {_SEARCH}"),
+    "report": (_report, f"{_DEMAND} --segments-table --dealer-buckets --dealer {_HISTORY} --runs"),
+    "forecast": (_forecast, f"{_DEMAND} --dealer {_HISTORY} --horizon {_SEARCH}"),
+    "reforecast": (_reforecast, f"origin {_INPUTS} --warehouse --after"),
+    "score-sheets": (_score_sheets, f"path {_DEMAND} {_HISTORY} --runs"),
     "import-planner": (_import_planner, "path --warehouse --multiline"),
     "cycle": (_cycle, f"cycle {_INPUTS} --warehouse --through {_BILLING} {_HISTORY} --runs {_SEARCH}"),
     "stream": (
         _stream,
-        f"stream {_INPUTS} --warehouse --landing --every {_BILLING} {_HISTORY} --runs --outliers-after",
+        f"stream {_INPUTS} --warehouse --landing --every {_BILLING} {_HISTORY} --runs --outliers-after --wait-hours",
     ),
     "analyze": (_analyze, "analysis --inputs"),
 }

@@ -18,7 +18,7 @@ from sparecast.functions.calendar import month_label, week_end, weeks_between, w
 from sparecast.functions.measures import look_up, mape, percent, smape, total
 from sparecast.operators.demand import demand_during, weekly_demand
 from sparecast.operators.ranking import top_rows
-from sparecast.operators.segmentation import CLASSES
+from sparecast.operators.segmentation import CLASSES, UNCLASSIFIED, class_code
 from sparecast.settings import BACKTEST_RUNS, SERIES_KEY, WEEK_KEY, DateRange, Run
 from sparecast.sources.scratch import materialize
 
@@ -110,6 +110,34 @@ def errors_by_month(scores: DataFrame) -> DataFrame:
     return scores.groupBy(*DEALER_MONTH).agg(F.count("*").alias("scored_parts"), *mean_errors())
 
 
+def errors_by_class_code(classified: DataFrame) -> DataFrame:
+    """Parts, units and mean errors per dealer, month and pair of classes; parts without classes are a pair of their own."""
+    named = classified.withColumn("class_code", class_code()).fillna(UNCLASSIFIED, ["class_code", "part_type"])
+    return named.groupBy(*DEALER_MONTH, "class_code", "part_type").agg(
+        F.count("*").alias("scored_parts"), *(F.sum(name).alias(name) for name in ("order_qty", "predicted_qty")), *mean_errors()
+    )
+
+
+def interval_coverage(forecasts: DataFrame, demand: DataFrame, panel_weeks: DataFrame) -> DataFrame:
+    """Per dealer and origin, how often raw weekly demand fell below, inside and above the forecasts' intervals.
+
+    `panel_containment` is the share inside for the cleaned and filled weeks that the models are trained on.
+    """
+    raw = weekly_demand(demand_during(demand, forecasts))
+    filled = panel_weeks.select(*WEEK_KEY, F.col("order_qty").alias("panel_qty"))
+    weeks = forecasts.join(raw, list(WEEK_KEY), "left").join(filled, list(WEEK_KEY), "left").fillna(0, ["order_qty"])
+    actual, lower, upper = F.col("order_qty"), F.col("lower_qty"), F.col("upper_qty")
+    return weeks.groupBy("dealer_id", "origin").agg(
+        F.count("*").alias("interval_count"),
+        F.sum(actual).alias("order_qty"),
+        F.count_if(actual < lower).alias("below_count"),
+        F.count_if(actual > upper).alias("above_count"),
+        (F.count_if(actual.between(lower, upper)) / F.count("*")).alias("containment"),
+        (F.count_if(F.col("panel_qty").between(lower, upper)) / F.count("*")).alias("panel_containment"),
+        F.avg(upper - lower).alias("mean_width"),
+    )
+
+
 def _cross_tab(classified: DataFrame, kind: str, measures: Sequence[str], aggregate: Callable) -> DataFrame:
     """Columns `<class>_<measure>` from conditional aggregates, which take one shuffle where a pivot takes two."""
     cells = [

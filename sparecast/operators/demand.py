@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import utc_day, week_end, within
 from sparecast.functions.measures import total, whole_units
 from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
-from sparecast.sizing import estimated_bytes, hash_join_side
+from sparecast.sizing import hash_join_side
 
 
 def order_dates(headers: DataFrame) -> DataFrame:
@@ -21,13 +19,13 @@ def order_dates(headers: DataFrame) -> DataFrame:
     return headers.dropna(subset=ORDER_KEY).groupBy(*ORDER_KEY, "order_date").agg(F.count("*").alias("copies"))
 
 
-def date_lines(lines: DataFrame, dates: DataFrame, on: Sequence[str] = ORDER_KEY) -> DataFrame:
+def date_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """Give each line the dealer and date of its order, the number of `copies` it counts for, and their `units`.
 
     A line counts once per matching header. A line without a header counts once, without dealer and date.
     Both sides come straight from a shuffle, which lets adaptive execution split the lines of a hot order.
     """
-    return lines.join(hash_join_side(dates), list(on), "left").withColumns(
+    return lines.join(hash_join_side(dates), list(ORDER_KEY), "left").withColumns(
         {
             "dealer_id": F.expr("CASE WHEN copies IS NOT NULL THEN dealer_id END"),
             "copies": F.expr("coalesce(copies, 1)"),
@@ -47,21 +45,15 @@ def daily_demand(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines or headers that belong to one of the orders."""
-    return rows.join(orders.select(*ORDER_KEY).distinct(), list(ORDER_KEY), "semi")
-
-
-def headers_for(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """At least the headers of these lines. For a few lines they are picked out, rather than all being shuffled."""
-    return of_orders(headers, lines) if estimated_bytes(lines) * 10 < estimated_bytes(headers) else headers
+    """The lines or headers that belong to one of the orders. The rebalancing lets Spark split a hot order."""
+    return rows.join(orders.select(*ORDER_KEY).distinct().hint("rebalance"), list(ORDER_KEY), "semi")
 
 
-def weekly_arrivals(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def weekly_arrivals(dated: DataFrame) -> DataFrame:
     """Dated lines and their exact units per dealer and week, and those that arrived after the week had closed."""
     late = utc_day("synced_at") > F.col("week_end")
     return (
-        date_lines(lines, order_dates(headers))
-        .where(F.col("order_date").isNotNull())
+        dated.where(F.col("order_date").isNotNull())
         .withColumn("week_end", week_end("order_date"))
         .groupBy("dealer_id", "week_end")
         .agg(

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.sizing import task_count
@@ -31,43 +30,6 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Salting for just the keys that need it, in joins whose other side is too large to copy whole.
-
-    Batch joins leave this to adaptive execution, which stateful streams have to do without.
-    """
-
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> HotKeys:
-        """The keys that hold `share` of the rows or more, of which there can be only about 1 / `share`."""
-        hot = frequent_values(rows.select(F.xxhash64(*keys).alias("key")), "key", share, share / 10)
-        return cls(tuple(keys), tuple(sorted(row["key"] for row in hot.collect())), task_count(rows.sparkSession))
-
-    def join_keys(self) -> list[str]:
-        """The columns on which to join the results of `spread` and `copy`."""
-        return [*self.keys, "_salt"] if self.hashes else list(self.keys)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key to its salts."""
-        if not self.hashes:
-            return rows
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salt_count()))
-
-    def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows of each hot key for all its salts."""
-        if not self.hashes:
-            return rows
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
-
-    def _salt_count(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
-
-
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """The values on at least `share` of the rows that have one, from a single pass with a frequent-items sketch.
 
@@ -79,12 +41,17 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
         raise ValueError("error must be positive and less than half of share")
     # The sketch's error is at most 3.5 rows per tracked value.
     most_reported, tracked = math.ceil(1 / (threshold - error)), math.ceil(3.5 / error)
-    leaders = F.expr(f"approx_top_k({column}, {most_reported}, {max(tracked, most_reported)})")
+    tracked = max(tracked, most_reported)
+    # Every split of the scan makes a sketch. They are merged in groups first, so no one task has to merge them all.
+    group = F.spark_partition_id() % task_count(rows.sparkSession)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
     return (
         rows.where(F.col(column).isNotNull())
-        # The sketches are merged in one task, so there is one for each core rather than for each file split.
-        .coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-        .agg(F.count("*").alias("total"), leaders.alias("leaders"))
+        .select(column, group.alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("total"), F.expr(merged).alias("leaders"))
         .select(F.inline("leaders").alias(column, "count"), "total")
         .where(F.col("count") >= F.col("total") * threshold)
     )

@@ -27,6 +27,8 @@ CLASSES = {
     "fms_class": ("F", "M", "S"),
     "part_type": ("Runner", "Repeater", "Stranger"),
 }
+# What reports call a part that has no classes.
+UNCLASSIFIED = "Unclassified"
 # The percentages at which the first and the second class end.
 CLASS_CUTS = (80, 95)
 # Class codes (ABC letter, then FMS letter) of the first two part types; all others are Strangers.

@@ -21,14 +21,15 @@ TALLIES = ("exact_qty", "line_count", "measured_count")
 
 def demand_tallies(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The tallies per dealer, part and day."""
-    return (
-        date_lines(lines, order_dates(headers))
-        .groupBy(*DAY_KEY)
-        .agg(
-            total("units").alias("exact_qty"),
-            F.sum("copies").alias("line_count"),
-            total(F.when(F.col("units").isNotNull(), F.col("copies"))).alias("measured_count"),
-        )
+    return tally_days(date_lines(lines, order_dates(headers)))
+
+
+def tally_days(dated: DataFrame) -> DataFrame:
+    """`demand_tallies` of lines that already have their dates."""
+    return dated.groupBy(*DAY_KEY).agg(
+        total("units").alias("exact_qty"),
+        F.sum("copies").alias("line_count"),
+        total(F.when(F.col("units").isNotNull(), F.col("copies"))).alias("measured_count"),
     )
 
 

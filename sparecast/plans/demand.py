@@ -21,14 +21,9 @@ def store_demand(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) ->
     warehouse.demand.overwrite(daily_demand(lines, headers))
 
 
-def snapshot_live_demand(warehouse: Warehouse) -> None:
-    """Overwrite the demand table with what the stream has stored, so that planning works on rows that hold still."""
-    warehouse.demand.overwrite(warehouse.live_demand.read())
-
-
 def look_up_dealer(warehouse: Warehouse, dealer_id: str, after: date) -> DataFrame:
     """One dealer's stored demand after a date. No other dealer's files are read."""
-    return warehouse.demand.read_key(dealer_id).where(F.col("order_date") > after)
+    return warehouse.read_demand(dealer_id).where(F.col("order_date") > after)
 
 
 def audit_orders(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> DataFrame:

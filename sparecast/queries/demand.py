@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparecast.operators import outliers, sketches, trends
+from sparecast.operators import outliers, sketches, stock, trends
 from sparecast.operators.demand import demand_history
 from sparecast.operators.keys import drop_repeated_keys
 from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer
@@ -70,6 +70,13 @@ def monthly_demand_by_part_type(spark: SparkSession, data_dir: str) -> DataFrame
     return trends.monthly_trend_by_type(network.demand(), network.segments(), ExplorationCutoffs().monthly)
 
 
+def billing_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units billed to each dealer against units that its customers ordered, by part and month, with the balance."""
+    network = Network(spark, data_dir)
+    billing, dealers = network.inputs.billing_lines, network.inputs.dealer_master
+    return with_doubles(stock.stock_balance(billing, network.demand(), dealers, network.segments()))
+
+
 def demand_inliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand history without each part's outlying days."""
     return Network(spark, data_dir).inliers()

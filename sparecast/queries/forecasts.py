@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.concurrency import side_by_side
-from sparecast.forecasting import blending, per_series, predict, validation
+from sparecast.forecasting import blending, intermittent, per_series, predict, validation
 from sparecast.forecasting.fitting import chained
 from sparecast.forecasting.models import CANDIDATE_MODELS
 from sparecast.forecasting.splits import for_each_run
+from sparecast.operators import accuracy
+from sparecast.operators.panel import Panel
+from sparecast.operators.segmentation import segment
 from sparecast.plans import experiments, forecasts
 from sparecast.plans.cycle import PlanningCycle
+from sparecast.plans.exploration import explore_demand
+from sparecast.plans.reforecast import Reforecast
 from sparecast.plans.reports import report_accuracy
 from sparecast.plans.segments import store_segments
 from sparecast.queries.common import Network
-from sparecast.settings import HISTORY_CUTOFF, LAST_WEEK, LATEST_RUN, WEEK_KEY, DateRange, Training
+from sparecast.settings import BACKTEST_RUNS, HISTORY_CUTOFF, LAST_WEEK, LATEST_RUN, WEEK_KEY, DateRange, Training
+from sparecast.sources.catalog import save_table
 from sparecast.sources.scratch import materialize
 
 DRIFT_CHAIN = ("clipped", "rolling", "log", "diff")
@@ -83,6 +91,11 @@ def smoothing_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_series.tune_smoothing(Network(spark, data_dir).panel().series())
 
 
+def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rarely and unevenly each part sells, its weekly rate by Croston's method, and its error on withheld weeks."""
+    return intermittent.forecast_rates(Network(spark, data_dir).panel())
+
+
 def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model trained across all dealers' series, stored, loaded again and tested on the withheld weeks."""
     network = Network(spark, data_dir)
@@ -103,6 +116,24 @@ def forecast_backtest(
     return forecasts.run_backtest(Network(spark, data_dir).store_demand(), dealer_id, training)
 
 
+def backtest_interval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the withheld weeks, raw and as the panel has them, fall inside the backtest's own 70% intervals."""
+    warehouse = Network(spark, data_dir).store_demand()
+    demand = warehouse.read_demand()
+    backtest, panel = side_by_side(spark, lambda: forecasts.run_backtest(warehouse), lambda: Panel.from_demand(demand))
+    withheld = panel.rows().where(F.col("week_end") > min(run.origin for run in BACKTEST_RUNS))
+    return accuracy.interval_coverage(backtest, demand, withheld)
+
+
+def weekly_reforecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven weekly forecasts, each from the rows synced by its origin, beside what the week before had said."""
+    network = Network(spark, data_dir)
+    weekly = Reforecast(network.warehouse)
+    for week in range((LAST_WEEK - LATEST_RUN.origin).days // 7 + 1):
+        weekly.run(network.inputs.order_lines, network.inputs.order_headers, LATEST_RUN.origin + timedelta(weeks=week))
+    return weekly.history()
+
+
 def future_forecast(spark: SparkSession, data_dir: str, last_week: date = LAST_WEEK, horizon: int = 15) -> DataFrame:
     """Every part's forecast for the weeks after the data ends, exported as one CSV file per dealer."""
     network = Network(spark, data_dir)
@@ -122,6 +153,30 @@ def forecast_accuracy_report(spark: SparkSession, data_dir: str, dealer_id: str
     return report_accuracy(warehouse, dealer_id)
 
 
+def catalog_handoff(
+    spark: SparkSession, data_dir: str, dealer_id: str | None = None, parts: Sequence[str] | None = None
+) -> DataFrame:
+    """Backtest, report and explore from two catalog tables known only by name; returns the errors by pair of classes.
+
+    The tables, daily demand and contribution-based segments, are first saved in a database of this analysis's own.
+    """
+    network, database = Network(spark, data_dir), f"handoff_{uuid.uuid4().hex}"
+    location = network.warehouse.path("catalog").replace("'", r"\'")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    warehouse = replace(network.warehouse, demand_table=f"{database}.demand", segments_table=f"{database}.segments")
+    side_by_side(
+        spark,
+        lambda: save_table(network.demand(), warehouse.demand_table),
+        lambda: save_table(segment(network.billing_summary(), "pareto"), warehouse.segments_table),
+    )
+    side_by_side(
+        spark,
+        lambda: forecasts.run_backtest(warehouse, dealer_id),
+        lambda: explore_demand(warehouse, dealer_id, parts=parts),
+    )
+    return accuracy.errors_by_class_code(report_accuracy(warehouse, dealer_id))
+
+
 def history_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's accuracy by part type under three lengths of training history."""
     network = Network(spark, data_dir)

@@ -8,22 +8,29 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SPARK_DEFAULT = 200
 # Both in bytes of compressed files, which take about ten times as much in memory.
 _HASHED_PER_TASK = 8 << 20
 _SCANNED_PER_TASK = 2 << 20
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for stages that compute much more than they read, which size-based tuning would starve."""
-    chosen = spark.conf.get(_PARTITIONS, None) or ""
-    return int(chosen) if chosen.isdigit() else 2 * spark.sparkContext.defaultParallelism
+    """Partitions for stages that compute much more than they read, which size-based tuning would starve.
+
+    Unless the session names a number, it follows the cores. On a cluster, executors may still be to come, so there it
+    is never below Spark's default.
+    """
+    chosen, context = spark.conf.get(_PARTITIONS, None) or "", spark.sparkContext
+    if chosen.isdigit():
+        return int(chosen)
+    return max(2 * context.defaultParallelism, 0 if context.master.startswith("local") else _SPARK_DEFAULT)
 
 
 @contextmanager
 def state_partitions(spark: SparkSession) -> Iterator[None]:
     """Give streams started within the block `task_count` partitions, unless the session names a number.
 
-    Spark's default of 200 suits few clusters, and a stream's state keeps its first count for good.
+    Spark's default of 200 suits neither one machine nor a large cluster, and state keeps its first count for good.
     """
     if spark.conf.get(_PARTITIONS, None):
         yield

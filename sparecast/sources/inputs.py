@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType, LongType, NumericType, StructType
 
 SCHEMAS = {
     "order_lines": (
@@ -34,16 +34,18 @@ class SchemaError(ValueError):
 def _widens_to(found: DataType, declared: DataType) -> bool:
     if isinstance(found, DecimalType) and isinstance(declared, DecimalType):
         return found.scale <= declared.scale and found.precision - found.scale <= declared.precision - declared.scale
+    if isinstance(found, NumericType) and isinstance(declared, DoubleType):
+        return True
     return found == declared or (isinstance(found, IntegralType) and isinstance(declared, LongType))
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns of input `name`, in their declared types.
+def conform(table: DataFrame, name: str, schema: str | None = None) -> DataFrame:
+    """The columns of `schema`, by default those declared for input `name`, in their declared types.
 
     Narrower numbers are widened and extra columns dropped. Anything else is refused: a numeric dealer id,
     for one, has already lost the leading zero that tells two dealers apart.
     """
-    declared = StructType.fromDDL(SCHEMAS[name])
+    declared = StructType.fromDDL(schema or SCHEMAS[name])
     found = {field.name.lower(): field.dataType for field in table.schema}
     problems = []
     for field in declared:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import quote
 
@@ -11,22 +11,19 @@ from pyspark.sql import functions as F
 
 from sparecast.concurrency import side_by_side
 from sparecast.functions.calendar import month_label
+from sparecast.operators.tallies import add_few_tallies, with_order_qty
 from sparecast.settings import DAY_KEY, SERIES_KEY
+from sparecast.sources.inputs import conform
 from sparecast.sources.scratch import new_folder
 from sparecast.sources.table import Partitioning, Table
-
-# Billing covers many small dealers, so its tables share directories between them.
-_DEALER_BUCKETS = 16
+from sparecast.sources.updates import UpdatedTable
 
 BY_DEALER = Partitioning("dealer_key", "dealer_id")
-BY_DEALER_BUCKET = Partitioning("dealer_bucket", "dealer_id", lambda id_: F.pmod(F.xxhash64(id_), _DEALER_BUCKETS))
 BY_MONTH = Partitioning("month", "order_date", month_label)
 
 DEMAND_SCHEMA = "dealer_id string, part_no string, order_date date, order_qty double"
-TALLY_SCHEMA = (
-    "dealer_id string, part_no string, order_date date, "
-    "exact_qty decimal(38,2), line_count bigint, measured_count bigint"
-)
+_TALLY_COLUMNS = "exact_qty decimal(38,2), line_count bigint, measured_count bigint"
+TALLY_SCHEMA = f"dealer_id string, part_no string, order_date date, {_TALLY_COLUMNS}"
 SEGMENT_SCHEMA = "dealer_id string, part_no string, abc_class string, fms_class string, part_type string"
 BACKTEST_SCHEMA = (
     "dealer_id string, part_no string, origin date, week_end date, "
@@ -43,12 +40,23 @@ def ddl_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
+def _add_demand(stored: DataFrame, tallies: DataFrame) -> DataFrame:
+    return with_order_qty(add_few_tallies(stored, tallies))
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Named tables and folders under one root."""
+    """Named tables and folders under one root.
+
+    Where `demand_table` or `segments_table` names a catalog table, planning reads that one instead of its own, and
+    never writes to it. Billing covers many small dealers, so its tables share `dealer_buckets` directories between them.
+    """
 
     spark: SparkSession
     root: str
+    demand_table: str | None = None
+    segments_table: str | None = None
+    dealer_buckets: int = 16
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -61,7 +69,7 @@ class Warehouse:
 
     def section(self, name: str) -> Warehouse:
         """A sub-folder that keeps related tables together."""
-        return Warehouse(self.spark, self.path(name))
+        return replace(self, root=self.path(name))
 
     def results_for(self, dealer_id: str | None) -> Warehouse:
         """Where a job stores its results, so that a run for one dealer never replaces the network's."""
@@ -84,24 +92,39 @@ class Warehouse:
         steps = (partial(self.publish, name, rows) for name, rows in tables.items())
         return dict(zip(tables, side_by_side(self.spark, *steps)))
 
-    @property
-    def demand(self) -> Table:
-        """Daily demand per dealer and part, one directory per dealer."""
-        return self.table("demand", DEMAND_SCHEMA, DAY_KEY, BY_DEALER)
+    def read_demand(self, dealer_id: str | None = None) -> DataFrame:
+        """The daily demand that planning works on, of one dealer or of all."""
+        return self._read(self.demand_table, self.demand, dealer_id)
+
+    def read_segments(self, dealer_id: str | None = None) -> DataFrame:
+        """The classes that reports use, of one dealer or of all."""
+        return self._read(self.segments_table, self.segments(), dealer_id)
+
+    def _read(self, catalog_name: str | None, own: Table, dealer_id: str | None) -> DataFrame:
+        if catalog_name is None:
+            return own.read_key(dealer_id)
+        rows = conform(self.spark.table(catalog_name), catalog_name, own.schema)
+        return rows if dealer_id is None else rows.where(F.col("dealer_id") == dealer_id)
 
     @property
-    def tallied_demand(self) -> Table:
-        """The same table as incremental merges write it: with the exact tallies behind each quantity."""
-        return self.table("demand", f"{TALLY_SCHEMA}, order_qty double", DAY_KEY, BY_DEALER)
+    def demand(self) -> UpdatedTable:
+        """Daily demand per dealer and part, one directory per dealer, whether a batch job or the stream keeps it."""
+        return UpdatedTable(self.spark, self.path("demand"), DEMAND_SCHEMA, DAY_KEY, BY_DEALER, _add_demand, _TALLY_COLUMNS)
 
     @property
-    def live_demand(self) -> Table:
-        """Daily demand as a stream keeps it, one directory per month: a batch touches most dealers but few months."""
-        return self.table("live_demand", f"{TALLY_SCHEMA}, order_qty double", DAY_KEY, BY_MONTH)
+    def tallied_demand(self) -> UpdatedTable:
+        """The same table as merges and the stream write it: with the exact tallies behind each quantity."""
+        return replace(self.demand, schema=f"{TALLY_SCHEMA}, order_qty double", working_columns="")
+
+    def per_billed_part(self, name: str, schema: str) -> UpdatedTable:
+        """A table with a row per dealer and part, in which the latest row counts."""
+        buckets = self.dealer_buckets
+        layout = Partitioning(f"dealer_bucket_of_{buckets}", "dealer_id", lambda id_: F.pmod(F.xxhash64(id_), buckets))
+        return UpdatedTable(self.spark, self.path(name), schema, SERIES_KEY, layout)
 
-    def segments(self, abc_method: str = "quantile") -> Table:
+    def segments(self, abc_method: str = "quantile") -> UpdatedTable:
         """The classes of each dealer's parts. Each ABC method has a table of its own."""
-        return self.table(f"segments_{abc_method}", SEGMENT_SCHEMA, SERIES_KEY, BY_DEALER_BUCKET)
+        return self.per_billed_part(f"segments_{abc_method}", SEGMENT_SCHEMA)
 
     @property
     def backtest(self) -> Table:

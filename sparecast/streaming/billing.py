@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparecast.operators.billing import lines_in_scope, of_known_dealers, part_totals
-from sparecast.settings import SERIES_KEY, BillingScope
-from sparecast.sources.warehouse import BY_DEALER_BUCKET, Warehouse, ddl_of
-from sparecast.streaming.jobs import StreamJob, upserting_into
+from sparecast.settings import BillingScope
+from sparecast.sources.warehouse import Warehouse, ddl_of
+from sparecast.streaming.jobs import StreamJob, record_batch
 
 
 def maintain_billing_summary(
@@ -18,7 +18,12 @@ def maintain_billing_summary(
     There is no watermark, so no line is ever too late.
     """
     totals = part_totals(lines_in_scope(billing, scope))
-    table = warehouse.table("billing_summary", ddl_of(totals), SERIES_KEY, BY_DEALER_BUCKET)
-    write_batch = upserting_into(table, lambda changed: of_known_dealers(changed, dealers))
+    table = warehouse.per_billed_part("billing_summary", ddl_of(totals))
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        # Reading the batch commits its state, which must happen in full and only once. The stored copy also
+        # gets adaptive execution, which Spark turns off within a stateful stream.
+        record_batch(table, of_known_dealers(warehouse.publish("billing_summary_last_batch", changed), dealers), batch_id)
+
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
     return StreamJob("billing_summary", warehouse, writer, table.read)

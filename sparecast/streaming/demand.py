@@ -1,26 +1,31 @@
 """Demand tables kept current from a stream of order lines, against a complete table of order headers.
 
-A line whose header is not in the table when the line is processed stays without dealer and date. Where headers
-arrive late too, use `matching.match_orders` or the batch `DemandLedger`.
+A line whose header was not in the table when the job started stays without dealer and date. Where headers arrive
+late too, use `matching.match_orders` or the batch `DemandLedger`.
+
+The stored tables are the only state. Each batch is an ordinary batch query, in which adaptive execution splits a hot
+order whenever one turns up, and it appends only its own totals.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.operators.demand import date_lines, demand_history, headers_for, order_dates, sum_days, weekly_arrivals
-from sparecast.operators.keys import HotKeys, add_by_key
+from sparecast.operators.demand import demand_history, weekly_arrivals
+from sparecast.operators.keys import add_by_key
 from sparecast.operators.outliers import is_inlier, series_fences
-from sparecast.operators.tallies import add_tallies, demand_tallies, with_order_qty
-from sparecast.settings import DAY_KEY, ORDER_KEY, SERIES_KEY, DateRange
+from sparecast.operators.tallies import add_few_tallies, tally_days, with_order_qty
+from sparecast.settings import DAY_KEY, SERIES_KEY, DateRange
+from sparecast.sources.scratch import materialize
 from sparecast.sources.table import Partitioning
-from sparecast.sources.warehouse import BY_MONTH, DEMAND_SCHEMA, Warehouse, ddl_of
-from sparecast.streaming.jobs import StreamJob, adding_to, upserting_into
-
-NO_HOT_ORDERS = HotKeys(ORDER_KEY)
+from sparecast.sources.updates import UpdatedTable
+from sparecast.sources.warehouse import BY_MONTH, DEMAND_SCHEMA, TALLY_SCHEMA, Warehouse, ddl_of
+from sparecast.streaming.jobs import StreamJob, record_batch
+from sparecast.streaming.order_book import OrderBook
 
 _DEALER_WEEK = ("dealer_id", "week_end")
 _TREND_SCHEMA = (
@@ -30,25 +35,25 @@ _TREND_SCHEMA = (
 
 
 def maintain_daily_demand(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep the live demand table equal to the daily demand of all lines so far."""
-    table = warehouse.live_demand
-    write_batch = adding_to(
-        table,
-        summarize=lambda batch: with_order_qty(demand_tallies(batch, headers_for(batch, headers))),
-        add=lambda stored, new: with_order_qty(add_tallies(stored, new)),
-    )
-    writer = lines.writeStream.foreachBatch(write_batch)
-    return StreamJob("live_demand", warehouse, writer, lambda: table.read().select(*DAY_KEY, "order_qty"))
+    """Keep the demand table, which planning reads, equal to the daily demand of all lines streamed so far."""
+    book = OrderBook.store(headers, warehouse.section("order_books/daily_demand"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        record_batch(warehouse.tallied_demand, with_order_qty(tally_days(book.date(batch))), batch_id)
+
+    return StreamJob("daily_demand", warehouse, lines.writeStream.foreachBatch(write_batch), warehouse.demand.read)
 
 
 def maintain_weekly_trend(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep each dealer's lines and units per week, and how many of them arrived after the week had closed."""
-    table = warehouse.table("weekly_trend", _TREND_SCHEMA, _DEALER_WEEK, Partitioning("year", "week_end", F.year))
-    write_batch = adding_to(
-        table,
-        summarize=lambda batch: weekly_arrivals(batch, headers_for(batch, headers)),
-        add=lambda stored, new: add_by_key(stored, new, _DEALER_WEEK, new.drop(*_DEALER_WEEK).columns),
-    )
+    book = OrderBook.store(headers, warehouse.section("order_books/weekly_trend"))
+    add = partial(add_by_key, keys=_DEALER_WEEK, amounts=("line_count", "quantity", "late_count", "late_quantity"))
+    by_year = Partitioning("year", "week_end", F.year)
+    table = UpdatedTable(warehouse.spark, warehouse.path("weekly_trend"), _TREND_SCHEMA, _DEALER_WEEK, by_year, add)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        record_batch(table, weekly_arrivals(book.date(batch)), batch_id)
+
     return StreamJob("weekly_trend", warehouse, lines.writeStream.foreachBatch(write_batch), table.read)
 
 
@@ -62,23 +67,25 @@ def fix_fences(demand: DataFrame, days: DateRange, warehouse: Warehouse) -> Data
 
 
 def maintain_outlier_alerts(
-    lines: DataFrame,
-    headers: DataFrame,
-    fences: DataFrame,
-    after: date,
-    warehouse: Warehouse,
-    hot: HotKeys = NO_HOT_ORDERS,
+    lines: DataFrame, headers: DataFrame, fences: DataFrame, after: date, warehouse: Warehouse
 ) -> StreamJob:
     """Keep one alert for each day after a date whose demand so far lies outside its part's fences.
 
     Later lines, however late, correct an alert's quantity or withdraw it if they bring the day back inside.
     """
+    book = OrderBook.store(headers.where(F.col("order_date") > after), warehouse.section("order_books/outlier_alerts"))
+    days = UpdatedTable(warehouse.spark, warehouse.path("alert_days"), TALLY_SCHEMA, DAY_KEY, BY_MONTH, add_few_tallies)
     schema = f"{DEMAND_SCHEMA}, lower_fence double, upper_fence double"
-    table = warehouse.table("outlier_alerts", schema, DAY_KEY, BY_MONTH)
-    write_batch = upserting_into(
-        table, lambda days: days.join(fences, list(SERIES_KEY)), delete_if=F.col("order_qty").isNull() | is_inlier()
-    )
-    dated = date_lines(hot.spread(lines), hot.copy(order_dates(headers)), hot.join_keys())
-    totals = sum_days(dated.where(F.col("order_date") > after))
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob("outlier_alerts", warehouse, writer, table.read)
+    alerts = warehouse.table("outlier_alerts", schema, DAY_KEY, BY_MONTH)
+    calm = F.col("order_qty").isNull() | is_inlier()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = materialize(tally_days(book.date(batch).dropna(subset=DAY_KEY)))
+        record_batch(days, changes, batch_id)
+        if batch_id == 0:
+            alerts.overwrite(with_order_qty(changes).join(fences, list(SERIES_KEY)).where(~calm))
+        elif (nearby := days.read_around(changes)) is not None:
+            totals = with_order_qty(nearby.join(changes, list(DAY_KEY), "semi"))
+            alerts.upsert(materialize(totals.join(fences, list(SERIES_KEY))), delete_if=calm)
+
+    return StreamJob("outlier_alerts", warehouse, lines.writeStream.foreachBatch(write_batch), alerts.read)

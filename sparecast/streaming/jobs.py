@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparecast.sizing import state_partitions
-from sparecast.sources.scratch import materialize
-from sparecast.sources.table import Table
-from sparecast.sources.warehouse import Warehouse, ddl_of
+from sparecast.sources.updates import UpdatedTable
+from sparecast.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -37,48 +36,16 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-def upserting_into(
-    table: Table, finish: Callable[[DataFrame], DataFrame], delete_if: Column | None = None
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that upserts the changed rows of a streaming aggregate, by way of `finish`.
-
-    The aggregate emits whole totals rather than increments, so a replayed batch writes the same rows again.
-    """
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        # Reading the batch commits its state, which must happen in full and only once. The stored copy also
-        # gets adaptive execution, which Spark turns off within a stateful stream.
-        copy = Table(table.spark, f"{table.path}_last_batch", ddl_of(changed))
-        copy.overwrite(changed)
-        rows = finish(copy.read())
-        if batch_id > 0:
-            table.upsert(rows, delete_if)
-        else:
-            table.overwrite(rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True)))
-
-    return write_batch
-
-
-def adding_to(
-    table: Table,
-    summarize: Callable[[DataFrame], DataFrame],
-    add: Callable[[DataFrame, DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that adds each batch's totals to a table, exactly once.
-
-    The table itself is the state, so no second copy of it grows in a state store, and each batch is an ordinary
-    batch query with adaptive execution. The batch number is the table's label, by which a replay is recognized.
-    """
-
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        table.recover()
-        label, stored_label = f"batch-{batch_id}", table.label()
-        if batch_id == 0:
-            table.overwrite(summarize(rows), label)
-        elif stored_label == f"batch-{batch_id - 1}":
-            totals = materialize(summarize(rows))
-            table.merge(totals, lambda stored: add(stored, totals), label=label)
-        elif stored_label != label:
-            raise RuntimeError(f"another job has replaced {table.path}; restart the stream with a new checkpoint")
-
-    return write_batch
+def record_batch(table: UpdatedTable, rows: DataFrame, batch_id: int) -> None:
+    """Update a table with what a batch changes, exactly once. A replay is recognized by the table's label."""
+    table.recover()
+    label, stored_label = f"batch-{batch_id}", table.label()
+    if batch_id == 0:
+        table.overwrite(rows, label)
+    elif stored_label == f"batch-{batch_id - 1}":
+        table.update(rows, label)
+    elif stored_label == label:
+        # A stateful stream commits its state only if the batch is read to its end.
+        rows.write.format("noop").mode("append").save()
+    else:
+        raise RuntimeError(f"another job has replaced {table.path}; restart the stream with a new checkpoint")

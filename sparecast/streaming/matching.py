@@ -1,4 +1,9 @@
-"""Matching order lines to their headers while both stream in, whichever comes first."""
+"""Matching order lines to their headers while both stream in, whichever comes first.
+
+A stream-stream join would put all lines of an order into one task, and drop rows that fall behind its watermark. Here
+rows wait in Parquet instead, filed by when they were synced, and each batch is joined to just the periods within its
+reach. Adaptive execution splits a hot order whenever one turns up, and a row finds its partners however late it lands.
+"""
 
 from __future__ import annotations
 
@@ -6,55 +11,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.measures import total
-from sparecast.operators.keys import HotKeys
 from sparecast.settings import ORDER_KEY
-from sparecast.sources.warehouse import Warehouse
-from sparecast.streaming.demand import NO_HOT_ORDERS
+from sparecast.sources.files import Folder
+from sparecast.sources.warehouse import Warehouse, ddl_of
 from sparecast.streaming.jobs import StreamJob
 
-
-def _as_first_given(hot: HotKeys, warehouse: Warehouse) -> HotKeys:
-    """The state is laid out by salt, so a restart must salt the same orders in the same way."""
-    table = warehouse.table("order_pairs_salting", "hashes array<bigint>, salts int")
-    if not table.is_complete():
-        hashes = F.lit(list(hot.hashes)).cast("array<bigint>").alias("hashes")
-        table.overwrite(warehouse.spark.range(1, numPartitions=1).select(hashes, F.lit(hot.salts).alias("salts")))
-    hashes, salts = table.read().first()
-    return HotKeys(ORDER_KEY, tuple(hashes), salts)
+_PAIRS_SCHEMA = (
+    "sale_order_id bigint, dealer_id string, branch_id string, order_date date, part_no string, "
+    "quantity decimal(12,2), line_synced_at timestamp, header_synced_at timestamp"
+)
+_MICROS_PER_HOUR = 3_600_000_000
 
 
-def match_orders(
-    lines: DataFrame,
-    headers: DataFrame,
-    warehouse: Warehouse,
-    wait_hours: int = 720,
-    disorder: str = "1 day",
-    hot: HotKeys = NO_HOT_ORDERS,
-) -> StreamJob:
+def match_orders(lines: DataFrame, headers: DataFrame, warehouse: Warehouse, wait_hours: int = 720) -> StreamJob:
     """Append to `order_pairs`, exactly once, each line and header of one order synced within `wait_hours`.
 
-    Rows leave the state once no partner can come any more. `disorder` is how far each feed may stray from
-    `synced_at` order; rows later than that are dropped. `hot` counts only when the job first starts.
+    Neither feed has to be in order. A period of `waiting_rows` is read again only for rows synced within `wait_hours`
+    of it, so old periods can be given an expiry rule. `wait_hours` must stay the same over restarts.
     """
-    hot = _as_first_given(hot, warehouse)
-    line = hot.spread(lines.dropna(subset=ORDER_KEY)).withWatermark("synced_at", disorder).alias("line")
-    header = hot.copy(headers.dropna(subset=ORDER_KEY)).withWatermark("synced_at", disorder).alias("header")
-
-    # An INTERVAL literal would be added in local days, of which some have 23 or 25 hours.
-    wait = F.make_interval(hours=F.lit(wait_hours))
-    same_order = [F.col(f"line.{key}") == F.col(f"header.{key}") for key in hot.join_keys()]
-    in_time = F.col("header.synced_at").between(F.col("line.synced_at") - wait, F.col("line.synced_at") + wait)
-    pairs = line.join(header, [*same_order, in_time]).select(
-        *(f"header.{key}" for key in ORDER_KEY),
-        "order_date",
-        "part_no",
-        "quantity",
-        F.col("line.synced_at").alias("line_synced_at", metadata={}),
-        F.col("header.synced_at").alias("header_synced_at", metadata={}),
+    if wait_hours < 1:
+        raise ValueError("wait_hours must be positive")
+    spark, wait = warehouse.spark, wait_hours * _MICROS_PER_HOUR
+    path, waiting = warehouse.path("order_pairs"), warehouse.path(f"waiting_rows/{wait_hours}-hours")
+    if set(Folder(spark, warehouse.path("waiting_rows")).names()) - {f"{wait_hours}-hours"}:
+        raise ValueError("this warehouse's orders were matched with another wait_hours")
+    Folder(spark, path).create()
+    both = lines.select(*ORDER_KEY, "synced_at", "part_no", "quantity", F.lit(True).alias("is_line")).unionByName(
+        headers.select(*ORDER_KEY, "synced_at", "order_date", F.lit(False).alias("is_line")), allowMissingColumns=True
     )
-    path = warehouse.path("order_pairs")
-    writer = pairs.writeStream.format("parquet").option("path", path)
-    return StreamJob("order_pairs", warehouse, writer, lambda: warehouse.spark.read.schema(pairs.schema).parquet(path))
+    arrivals = both.dropna(subset=ORDER_KEY).withColumn("period", F.expr(f"unix_micros(synced_at) div {wait}"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        filed = batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", "period").write
+        filed.option("partitionOverwriteMode", "dynamic").parquet(waiting, "overwrite", partitionBy=["period", "batch"])
+        reach = {period + step for (period,) in batch.select("period").distinct().collect() for step in (-1, 0, 1)}
+        names = filter(Folder(spark, waiting).holds, (f"period={period}" for period in sorted(reach)))
+        reader = spark.read.schema(f"{ddl_of(batch)}, batch bigint").option("basePath", waiting)
+        known = reader.parquet(*(f"{waiting}/{name}" for name in names)).where(F.col("batch") <= batch_id)
+        new, old = known.where(F.col("batch") == batch_id), known.where(F.col("batch") < batch_id)
+        pairs = pair_up(new, known, wait).unionByName(pair_up(old, new, wait))
+        pairs.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
+
+    def stored() -> DataFrame:
+        return spark.read.schema(_PAIRS_SCHEMA).parquet(path).drop("batch")
+
+    return StreamJob("order_pairs", warehouse, arrivals.writeStream.foreachBatch(write_batch), stored)
+
+
+def pair_up(line_side: DataFrame, header_side: DataFrame, wait_micros: int) -> DataFrame:
+    """The lines among some waiting rows, each with those headers among others that were synced near enough."""
+    lines = line_side.where("is_line").select(*ORDER_KEY, "part_no", "quantity", F.expr("synced_at AS line_synced_at"))
+    headers = header_side.where("NOT is_line").select(*ORDER_KEY, "order_date", F.expr("synced_at AS header_synced_at"))
+    apart = F.abs(F.unix_micros("line_synced_at") - F.unix_micros("header_synced_at"))
+    return lines.join(headers, list(ORDER_KEY)).where(apart <= wait_micros)
 
 
 def summarize_pairs(pairs: DataFrame) -> DataFrame:

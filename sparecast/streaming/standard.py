@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from sparecast.operators.demand import daily_demand
-from sparecast.operators.keys import HotKeys
 from sparecast.plans.reports import cleaned_actuals
-from sparecast.settings import BACKTEST_RUNS, HISTORY, ORDER_KEY, BillingScope, DateRange, ExplorationCutoffs, Run
+from sparecast.settings import BACKTEST_RUNS, HISTORY, BillingScope, DateRange, ExplorationCutoffs, Run
 from sparecast.sources.inputs import Inputs
 from sparecast.sources.warehouse import Warehouse
 from sparecast.streaming.billing import maintain_billing_summary
@@ -32,6 +31,7 @@ class StandardStreams:
     history: DateRange = HISTORY
     runs: tuple[Run, ...] = BACKTEST_RUNS
     alerts_after: date = ExplorationCutoffs.outliers
+    wait_hours: int = 720
 
     def daily_demand(self) -> StreamJob:
         """Keep the daily demand table current."""
@@ -46,12 +46,12 @@ class StandardStreams:
         lines, headers = self.landing.stream("order_lines"), self.inputs.order_headers
         known_days = DateRange(self.history.first, self.alerts_after)
         fences = fix_fences(daily_demand(self.inputs.order_lines, headers), known_days, self.warehouse)
-        return maintain_outlier_alerts(lines, headers, fences, self.alerts_after, self.warehouse, self._hot_orders())
+        return maintain_outlier_alerts(lines, headers, fences, self.alerts_after, self.warehouse)
 
     def order_pairs(self) -> StreamJob:
         """Pair lines and headers as both land."""
         lines, headers = self.landing.stream("order_lines"), self.landing.stream("order_headers")
-        return match_orders(lines, headers, self.warehouse, hot=self._hot_orders())
+        return match_orders(lines, headers, self.warehouse, self.wait_hours)
 
     def billing_summary(self) -> StreamJob:
         """Keep the billing totals behind segmentation current."""
@@ -63,7 +63,3 @@ class StandardStreams:
         demand = daily_demand(self.inputs.order_lines, self.inputs.order_headers)
         actuals = self.warehouse.publish("sheet_actuals", cleaned_actuals(demand, self.history, self.runs))
         return score_arriving_sheets(self.landing.folder("forecast_sheets"), actuals, self.warehouse, self.runs)
-
-    def _hot_orders(self) -> HotKeys:
-        """The orders that have had so many lines that a stateful stream has to spread them."""
-        return HotKeys.find(self.inputs.order_lines, ORDER_KEY)

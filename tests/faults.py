@@ -12,12 +12,14 @@ _MESSAGE = "stopped on purpose"
 
 
 @contextmanager
-def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
-    """Make the given call of a function fail, and expect the block to end with that failure."""
+def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make the given call of a function fail, before its work or `after` it, and expect the block to end with that failure."""
     original, calls = getattr(owner, name), count(1)
 
     def failing(*args, **kwargs):
         if next(calls) == call:
+            if after:
+                original(*args, **kwargs)
             raise RuntimeError(_MESSAGE)
         return original(*args, **kwargs)
 

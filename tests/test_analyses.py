@@ -6,14 +6,16 @@ Where SQL can state an analysis's rows, they must be equal. The others are held
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from sparecast.queries.definitions import has_sql, sql_for
 from sparecast.queries.index import standard_analyses
-from sparecast.settings import BACKTEST_RUNS, LAST_WEEK, LATEST_RUN, SearchSettings
+from sparecast.settings import BACKTEST_RUNS, HISTORY, LAST_WEEK, LATEST_RUN, SearchSettings
 from tests.compare import assert_same_rows, defined_rows, run_sql
 from tests.tables import write_inputs
 
@@ -241,6 +243,74 @@ def test_accuracy_report_scores_the_backtest(network):
         assert rows[name].fillna("").equals(rows[f"{name}_sql"].fillna(""))
 
 
+@with_data
+def test_the_handoff_groups_the_reported_scores_by_the_catalog_classes(network):
+    scores = network.result("forecast_accuracy_report").drop(columns=["abc_class", "fms_class", "part_type"])
+    scores = scores.merge(network.defined("segment_parts_pareto"), how="left")
+    scores = scores.assign(class_code=scores.abc_class + scores.fms_class)
+    keys = ["dealer_id", "month", "class_code", "part_type"]
+    measures = {
+        "scored_parts": ("part_no", "size"),
+        "order_qty": ("order_qty", "sum"),
+        "predicted_qty": ("predicted_qty", "sum"),
+        "mean_mape": ("mape", "mean"),
+        "mean_smape": ("smape", "mean"),
+    }
+    expected = scores.fillna(dict.fromkeys(keys[2:], "Unclassified")).groupby(keys, as_index=False).agg(**measures)
+    rows = joined(network.result("catalog_handoff"), expected, keys)
+    for name in measures:
+        np.testing.assert_allclose(rows[name], rows[f"{name}_sql"])
+
+
+@with_data
+def test_interval_quality_counts_the_rows_of_the_backtest(network):
+    raw = network.defined("dated_demand").groupby(WEEK, as_index=False)["order_qty"].sum()
+    filled = network.defined("weekly_panel").rename(columns={"order_qty": "panel_qty"})
+    weeks = network.result("forecast_backtest").merge(raw, how="left").fillna({"order_qty": 0}).merge(filled)
+    measures = {
+        "interval_count": ("order_qty", "size"),
+        "order_qty": ("order_qty", "sum"),
+        "below_count": ("order_qty < lower_qty", "sum"),
+        "above_count": ("order_qty > upper_qty", "sum"),
+        "containment": ("lower_qty <= order_qty <= upper_qty", "mean"),
+        "panel_containment": ("lower_qty <= panel_qty <= upper_qty", "mean"),
+        "mean_width": ("upper_qty - lower_qty", "mean"),
+    }
+    units = [weeks.dealer_id, weeks.origin]
+    expected = pd.DataFrame({name: weeks.eval(term).groupby(units).agg(how) for name, (term, how) in measures.items()})
+    rows = joined(network.result("backtest_interval_quality"), expected.reset_index(), ["dealer_id", "origin"])
+    for name in measures:
+        np.testing.assert_allclose(rows[name], rows[f"{name}_sql"])
+
+
+@with_data
+def test_each_weekly_forecast_knows_only_the_rows_synced_by_its_origin(network, tmp_path):
+    def as_known(weeks_later):
+        """The orders synced by a later origin, dated back so that it takes the place of the first."""
+        folder = write_inputs(tmp_path / str(weeks_later))
+        end = LATEST_RUN.origin + timedelta(weeks=weeks_later, days=1)
+        dated_back = f"REPLACE (order_date - {7 * weeks_later} AS order_date)"
+        for table, change in (("order_lines", ""), ("order_headers", dated_back)):
+            known = run_sql(f"SELECT * {change} FROM {table} WHERE synced_at < '{end} 00:00:00+00'", network.folder)
+            pq.write_table(known, f"{folder}/{table}.parquet")
+        first_day = str(HISTORY.first - timedelta(weeks=weeks_later))
+        return lambda name: run_sql(sql_for(name).replace(str(HISTORY.first), first_day), folder).to_pandas()
+
+    versions = network.result("weekly_reforecast")
+    assert sorted(set(versions.origin)) == [LATEST_RUN.origin + timedelta(weeks=week) for week in range(7)]
+    picks = as_known(0)("candidate_scores").query("position == 1").set_index("dealer_id")["model"]
+    for week in (0, 6):
+        expected = as_known(week)("forecast_intervals")
+        expected = expected[expected.model == expected.dealer_id.map(picks).fillna("last")]
+        expected = expected.assign(week_end=expected.week_end + timedelta(weeks=week))
+        rows = joined(versions[versions.origin == LATEST_RUN.origin + timedelta(weeks=week)], expected, [*WEEK, "model"])
+        for name in ("forecast_qty", "lower_qty", "upper_qty"):
+            np.testing.assert_allclose(rows[name], rows[f"{name}_sql"], atol=1e-9)
+    earlier = versions.assign(origin=versions.origin + timedelta(weeks=1))
+    both = versions.merge(earlier, on=[*WEEK, "origin"], how="left", suffixes=("", "_before"))
+    np.testing.assert_array_equal(both.previous_qty, both.forecast_qty_before)
+
+
 @with_data
 def test_history_comparison_repeats_the_report_in_its_first_scenario(network):
     keys = ["dealer_id", "month", "part_type"]

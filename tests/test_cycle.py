@@ -6,6 +6,7 @@ import shlex
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from sparecast.cli import parse_arguments, run_command
@@ -121,8 +122,47 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, awkward_dir, warehou
     LandingZone(spark, str(tmp_path)).deliver("order_lines", Inputs.from_folder(spark, awkward_dir).order_lines)
     options = f"--inputs {awkward_dir} --warehouse '{warehouse.root}' --landing {tmp_path}"
     command(spark, f"stream daily_demand {options}")
-    stored = command(spark, f"snapshot-demand --warehouse '{warehouse.root}'")
-    assert_same_rows(stored.toArrow(), defined_rows("daily_demand", awkward_dir))
+    assert_same_rows(warehouse.read_demand().toArrow(), defined_rows("daily_demand", awkward_dir))
+
+
+def test_planning_reads_catalog_tables_by_name_and_leaves_them_unchanged(spark, cycle, warehouse):
+    spark.sql("CREATE DATABASE elsewhere")
+    own = cycle.warehouse
+    demand = own.demand.read().selectExpr("1 AS note", "float(order_qty) AS ORDER_QTY", "order_date", "part_no", "dealer_id")
+    demand.write.saveAsTable("elsewhere.demand", format="orc")
+    own.segments().read().write.saveAsTable("elsewhere.segments", partitionBy="abc_class")
+    files = [spark.table(f"elsewhere.{name}").inputFiles() for name in ("demand", "segments")]
+
+    options = f"--warehouse '{warehouse.root}' --demand-table elsewhere.demand --dealer 700"
+    command(spark, f"backtest {options} --generations 1")
+    scores = command(spark, f"report {options} --segments-table elsewhere.segments")
+    assert rows_of(scores) == rows_of(own.accuracy.read().where("dealer_id = '700'"))
+    assert files == [spark.table(f"elsewhere.{name}").inputFiles() for name in ("demand", "segments")]
+    with pytest.raises(SchemaError, match="elsewhere.segments: order_date is missing"):
+        command(spark, f"explore --warehouse '{warehouse.root}' --demand-table elsewhere.segments")
+
+
+def test_box_statistics_can_be_limited_to_chosen_parts(spark, cycle, awkward_dir):
+    everything = defined_rows("demand_box_stats", awkward_dir)
+    chosen = everything.filter(pc.field("part_no").isin(["007", "7"]))
+    command(spark, f"explore --warehouse {cycle.warehouse.root} --parts 007 7")
+    assert 0 < chosen.num_rows < everything.num_rows
+    assert_same_rows(spark.read.parquet(cycle.warehouse.path("exploration/box_stats")).toArrow(), chosen)
+
+
+def test_the_models_and_transforms_to_search_are_options(spark, cycle):
+    options = "--dealer 700 --generations 2 --models last zero --transforms diff"
+    board = command(spark, f"search --warehouse {cycle.warehouse.root} {options}").dropna(subset="generation")
+    assert {model for (model,) in rows_of(board, "model")} == {"last", "zero", "diff>last", "diff>zero"}
+
+
+def test_a_published_weekly_forecast_never_changes(spark, awkward_dir, warehouse):
+    options = f"--inputs {awkward_dir} --warehouse '{warehouse.root}'"
+    first, files = rows_of(command(spark, f"reforecast 2024-01-28 {options}")), data_files(warehouse.root)
+    assert {origin for (origin,) in rows_of(command(spark, f"reforecast 2024-02-11 {options}"), "origin")} == {"2024-02-11"}
+    later_files = data_files(warehouse.root)
+    assert rows_of(command(spark, f"reforecast 2024-01-28 {options}")) == first
+    assert files < later_files == data_files(warehouse.root)
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,16 +14,21 @@ from sparecast import sizing
 from sparecast.forecasting import search
 from sparecast.forecasting.blending import mean_of_best
 from sparecast.forecasting.validation import validate
-from sparecast.operators.demand import daily_demand, demand_history, headers_for
-from sparecast.operators.keys import HotKeys, salted_join
+from sparecast.operators.demand import daily_demand, demand_history
+from sparecast.operators.keys import frequent_values, salted_join
 from sparecast.operators.order_audit import suspect_lines
 from sparecast.operators.outliers import remove_outliers
 from sparecast.operators.panel import BLOCK_SIZE, Panel
+from sparecast.operators.tallies import tally_changes
 from sparecast.plans.forecasts import training_series
 from sparecast.queries import accuracy, demand, forecasts, panel, segments
 from sparecast.queries.common import Network
-from sparecast.settings import BACKTEST_RUNS, HISTORY, ORDER_KEY, SearchSettings, Training
-from tests.tables import data_files, demand_frame, frame, rows_of, settings
+from sparecast.settings import BACKTEST_RUNS, HISTORY, SearchSettings, Training
+from sparecast.streaming import matching
+from sparecast.streaming.demand import maintain_outlier_alerts
+from sparecast.streaming.feeds import LandingZone
+from sparecast.streaming.order_book import OrderBook
+from tests.tables import data_files, day, demand_frame, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Adaptive execution's thresholds, scaled down from gigabytes to these tables.
@@ -81,13 +87,44 @@ def test_the_lines_of_a_hot_order_are_split_over_tasks(spark, hot_orders, job):
         assert "skew=true" in final_plan(job(*hot_orders))
 
 
-def test_streams_salt_the_hot_order_and_no_other(spark, hot_orders):
-    lines, headers = hot_orders
-    hot = HotKeys.find(lines, ORDER_KEY)
-    pairs = hot.spread(lines).join(hot.copy(headers.distinct()), hot.join_keys())
-    assert len(hot.hashes) == 1
-    assert pairs.count() == lines.count()
-    assert largest_share(hot.spread(lines).repartition(8, *hot.join_keys())) < 0.3
+def test_a_merge_splits_the_old_lines_of_a_hot_order_whose_header_is_late(spark, hot_orders):
+    lines, headers = (rows.withColumn("synced_at", F.timestamp_micros(F.lit(at))) for at, rows in enumerate(hot_orders))
+    with settings(spark, SMALL_THRESHOLDS), checkpointed_steps() as steps:
+        tally_changes(lines, headers, since=1, before=2)
+        assert "skew=true" in final_plan(steps[0])
+
+
+@pytest.mark.parametrize("stream", ["matching", "alerts"])
+def test_a_hot_order_that_first_appears_in_the_second_batch_is_split(spark, hot_orders, warehouse, monkeypatch, stream):
+    lines, headers = (rows.withColumn("synced_at", F.timestamp_seconds(F.lit(0))) for rows in hot_orders)
+    lines, headers = lines.withColumn("quantity", F.col("quantity").cast("decimal(12,2)")), headers.distinct()
+    landing, pair_up = LandingZone(spark, warehouse.path("landing")), matching.pair_up
+    with settings(spark, SMALL_THRESHOLDS), checkpointed_steps() as steps:
+        monkeypatch.setattr(matching, "pair_up", lambda *sides: pair_up(*sides).checkpoint())
+        landing.deliver("order_headers", headers)
+        if stream == "matching":
+            job = matching.match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse)
+        else:
+            fences = frame(spark, "dealer_id string, part_no string, lower_fence double, upper_fence double", [])
+            job = maintain_outlier_alerts(landing.stream("order_lines"), headers, fences, day("2021-01-01"), warehouse)
+        for batch in (lines.where("sale_order_id = 1"), lines):
+            steps.clear()
+            landing.deliver("order_lines", batch)
+            job.catch_up()
+        assert "skew=true" in final_plan(steps[0])
+
+
+def test_the_scan_for_frequent_values_keeps_its_splits_and_its_error_bound(spark):
+    values = spark.range(0, 60_000, 1, 40).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    frequent = frequent_values(values, "id", 0.1, 0.01)
+    (found,), plan = frequent.collect(), final_plan(frequent)
+    assert "Coalesce" not in plan and plan.count("Exchange") == 2
+    assert (found.id, found.total) == (0, 60_000) and abs(found["count"] - 20_000) <= 600
+
+
+def test_a_cluster_that_has_few_executors_yet_still_gets_many_tasks():
+    starting = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2))
+    assert sizing.task_count(starting) == 200
 
 
 def test_a_hot_dealer_meets_its_lookup_row_in_many_tasks(spark):
@@ -141,9 +178,11 @@ def test_headers_are_hashed_only_while_they_are_small(spark, hot_orders, monkeyp
         assert "SortMergeJoin" in final_plan(daily_demand(*hot_orders))
 
 
-def test_a_small_batch_picks_out_its_own_headers(spark, hot_orders):
+def test_a_small_batch_reads_only_the_months_of_its_orders(spark, hot_orders, warehouse):
     batch = frame(spark, "order_lines", [("7", "B1", 3, "a", 1, "2024-01-01")])
-    assert rows_of(headers_for(batch, hot_orders[1]), "sale_order_id") == [(3,), (3,)]
+    book = OrderBook.store(hot_orders[1], warehouse)
+    assert rows_of(book.dates_for(batch), "sale_order_id", "copies") == [(3, 2)]
+    assert set(re.findall(r"20\d\d-\d\d", final_plan(book.dates_for(batch)))) == {"2022-01", "2022-02", "2022-03"}
 
 
 def test_lines_are_summed_per_day_before_a_series_comes_together(hot_orders):
@@ -180,9 +219,11 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir, analysis):
         accuracy.constrain_planner_forecasts,
         accuracy.planner_interval_quality,
         accuracy.scoring_rule_comparison,
+        demand.billing_vs_demand,
         demand.outlier_matrix,
         forecasts.best_model_per_series,
         forecasts.ensemble_forecast,
+        forecasts.intermittent_demand_forecast,
         forecasts.leakage_comparison,
         panel.cleaning_impact,
         panel.weekly_matrix_export,

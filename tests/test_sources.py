@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from sparecast.queries import accuracy, streams
 from sparecast.sources import matrices
 from sparecast.sources.catalog import save_table
 from sparecast.sources.inputs import SchemaError, conform
@@ -18,8 +19,9 @@ from sparecast.sources.sheets import parse_sheets, read_sheet_files, unpack_shee
 from sparecast.sources.table import IncompleteTable, Table
 from sparecast.sources.warehouse import BY_DEALER
 from tests.awkward import DEALERS, PARTS
+from tests.compare import assert_same_rows, defined_rows
 from tests.faults import stopped_at
-from tests.tables import data_files, frame, rows_of
+from tests.tables import data_files, frame, rows_of, write_inputs
 
 STOCK = "dealer_id string, part_no string, units int"
 CELLS = "dealer_id string, part_no string, week_end date, units bigint"
@@ -61,10 +63,44 @@ def test_an_upsert_replaces_inserts_and_deletes_by_key(spark, stock, monkeypatch
     assert stock.label() == "second"
     assert data_files(f"{stock.path}/dealer_key=8") == untouched
     assert not list(Path(stock.path).glob("_staged/*"))
+    assert len(list(Path(stock.path).glob("_markers/0*"))) == 1
+
+
+@pytest.fixture
+def billed(spark, warehouse):
+    table = replace(warehouse.per_billed_part("stock", STOCK), max_pending=3)
+    table.overwrite(frame(spark, STOCK, [(dealer, "a", 0) for dealer in range(2000)]), "first")
+    return table
+
+
+def test_an_update_of_50_dealers_in_2000_leaves_all_stored_files_as_they_were(spark, billed):
+    files = data_files(billed.path)
+    billed.update(frame(spark, STOCK, [(dealer, "a", 1) for dealer in range(50)]), "second")
+    (added,) = data_files(billed.path) - files
+    assert files < data_files(billed.path) and spark.read.parquet(str(added)).count() == 50
+    assert rows_of(billed.read().groupBy("units").count()) == [(0, 1950), (1, 50)]
+    assert rows_of(billed.read_key("7")) == [("7", "a", 1)] and billed.label() == "second"
+
+
+def test_gathered_updates_are_merged_into_the_files_and_a_stopped_one_never_counts(spark, billed):
+    billed.update(frame(spark, STOCK, [("7", "a", 1), ("7", None, 1)]), "second")
+    with stopped_at(Table, "_set_marker"):
+        billed.update(frame(spark, STOCK, [("7", "stopped", 9)]), "never")
+    assert billed.label() == "second" and billed.read().count() == 2001
+    for units in (None, 3):
+        billed.update(frame(spark, STOCK, [("7", None, units)]), "last")
+    plain = spark.read.parquet(billed.path).where("dealer_id = '7'")
+    assert rows_of(plain, "part_no", "units") == rows_of(billed.read_key("7"), "part_no", "units") == [(None, 3), ("a", 1)]
+    assert billed.label() == "last"
+
+
+def test_a_table_is_not_read_with_another_number_of_buckets(warehouse, billed):
+    with pytest.raises(IncompleteTable, match="not laid out by dealer_bucket_of_64"):
+        replace(warehouse, dealer_buckets=64).per_billed_part("stock", STOCK).read_key("7")
 
 
 def test_a_half_written_table_cannot_be_read(spark, stock):
-    with stopped_at(Table, "_add_marker"):
+    with stopped_at(Table, "_set_marker"):
         stock.overwrite(frame(spark, STOCK, [("7", "a", 9)]))
     with pytest.raises(IncompleteTable):
         stock.read()
@@ -109,6 +145,61 @@ def test_a_new_export_replaces_the_last_one(spark, tmp_path):
     files.write(frame(spark, CELLS, [("7", "new", "2024-01-14", 2)]), "units")
     assert (tmp_path / "demand_7.csv").read_text() == ",new\n2024-01-14,2\n"
     assert rows_of(files.read("units")) == [("7", "new", "2024-01-14", 2)]
+    assert rows_of(read_sheet_files(spark, str(tmp_path)), "file_name") == [("demand_7.csv",)]
+    assert [path.name for path in tmp_path.glob("_export/retired/*/*.csv")] == ["demand_8.csv"]
+
+
+def test_quantities_of_any_size_survive_an_export(spark, tmp_path):
+    files, sizes = MatrixFolder(spark, str(tmp_path), "demand"), [-(2**63), 10**15, 2**53 + 1, 2**63 - 1]
+    files.write(frame(spark, CELLS, [("7", units, "2024-01-07", units) for units in sizes]), "units")
+    assert rows_of(files.read("units"), "units") == [(units,) for units in sizes]
+
+
+def test_the_sheet_reader_gets_every_exported_dealer_back(spark, tmp_path):
+    dealers = sorted(["d7", "D7", "A%41", "AA", "é", "a/b", "{", "9" * 300])
+    cells = frame(spark, f"run string, {CELLS}", [("M1", dealer, "a", "2024-01-07", 1) for dealer in dealers])
+    MatrixFolder(spark, str(tmp_path), "forecast", ("dealer_id", "run")).write(cells, "units")
+    assert rows_of(parse_sheets(read_sheet_files(spark, str(tmp_path))), "dealer_id") == [(name,) for name in dealers]
+    assert (tmp_path / "forecast_d7_M1.csv").exists()
+
+
+def test_an_export_with_a_missing_file_cannot_be_read(spark, tmp_path, monkeypatch):
+    write = matrices.write_named_files
+    monkeypatch.setattr(matrices, "write_named_files", lambda rows, to: write(rows.where("file_name < 'demand_8'"), to))
+    files = MatrixFolder(spark, str(tmp_path), "demand")
+    files.write(frame(spark, CELLS, [(dealer, "a", "2024-01-07", 1) for dealer in "78"]), "units")
+    with pytest.raises(Exception, match="demand_8.csv is missing"):
+        files.read("units").collect()
+
+
+def test_the_names_in_a_real_folder_are_taken_literally(spark, tmp_path):
+    for dealer, units in (("A%41", 1), ("AA", 2)):
+        (tmp_path / f"forecast_{dealer}_M1.csv").write_text(f",a\n2024-01-07,{units}\n")
+    forecasts = parse_sheets(read_sheet_files(spark, str(tmp_path)))
+    assert rows_of(forecasts, "dealer_id", "predicted_qty") == [("A%41", 1), ("AA", 2)]
+
+
+def test_a_sheet_of_several_strips_keeps_each_cell_under_its_name(spark):
+    numbers = ",".join(map(str, range(1234)))
+    sheet = frame(spark, "forecast_sheets", [("forecast_7_M1.csv", f",{numbers}\n2024-01-07,{numbers},9\n2024-01-14,0")])
+    assert rows_of(parse_sheets(sheet), "predicted_qty", "part_no") == [(n, str(n)) for n in (0, *range(1234))]
+
+
+@pytest.mark.parametrize(
+    "analysis", [accuracy.load_saved_forecasts, accuracy.score_saved_forecasts, streams.stream_sheet_scoring]
+)
+def test_names_too_long_for_a_file_stop_no_sheet_query(spark, tmp_path, analysis):
+    dealers, sold = ("店" * 100, "9" * 300, "A%41", "AA"), "2023-12-06"
+    names = ["記" * 90 + ".txt", *(f"forecast_{dealer}_M1.csv" for dealer in dealers)]
+    folder = write_inputs(
+        tmp_path,
+        forecast_sheets=[(name, f",a\n2023-12-10,{units}") for units, name in enumerate(names)],
+        order_lines=[(dealer, "B1", 1, "a", 2, sold) for dealer in dealers],
+        order_headers=[(dealer, "B1", 1, sold, sold) for dealer in dealers],
+    )
+    rows = analysis(spark, folder).toArrow()
+    assert rows.num_rows == len(dealers)
+    assert_same_rows(rows, defined_rows(analysis.__name__, folder))
 
 
 def test_a_half_replaced_export_cannot_be_read(spark, tmp_path):
@@ -129,10 +220,11 @@ def test_files_survive_a_folder_that_is_not_mounted(spark, awkward_dir, tmp_path
 
     files = MatrixFolder(spark, "viewfs://store/data/export", "forecast", ("dealer_id", "run"), strip_width=3)
     renamed = forecasts.replace("007", 'a,"b"\n', "part_no")
-    for cells in (forecasts, renamed):
+    for cells in (forecasts.replace("0700", "left 100%", "dealer_id"), renamed):
         files.write(cells, "predicted_qty")
     assert rows_of(files.read("predicted_qty")) == rows_of(renamed)
     assert len(list(tmp_path.glob("export/file_name=forecast_0700_M1.csv/part-*"))) == 1
+    assert not list(tmp_path.glob("export/*left*"))
 
 
 def test_unpacked_sheets_stay_inside_their_folder(spark, tmp_path):
@@ -144,11 +236,9 @@ def test_unpacked_sheets_stay_inside_their_folder(spark, tmp_path):
     assert rows_of(parse_sheets(read_sheet_files(spark, str(folder)))) == [("../../7", "M1", "007", "2024-01-07", 2)]
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+def test_working_data_goes_to_the_checkpoint_folder_or_else_to_the_shared_warehouse(spark, monkeypatch):
+    assert shared_folder(spark).startswith(f"{spark.conf.get('spark.checkpoint.dir')}/")
+    get = type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda *call: None if "spark.checkpoint.dir" in call else get(*call))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(spark).startswith(f"{spark.conf.get('spark.sql.warehouse.dir')}/")

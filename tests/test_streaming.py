@@ -7,11 +7,10 @@ from dataclasses import replace
 
 import pytest
 
-from sparecast.operators.keys import HotKeys
 from sparecast.plans.reports import cleaned_actuals
-from sparecast.settings import ORDER_KEY
-from sparecast.sources.files import Folder
 from sparecast.sources.table import Table
+from sparecast.sources.updates import UpdatedTable
+from sparecast.streaming import matching
 from sparecast.streaming.billing import maintain_billing_summary
 from sparecast.streaming.demand import maintain_daily_demand, maintain_outlier_alerts, maintain_weekly_trend
 from sparecast.streaming.feeds import LandingZone
@@ -43,7 +42,9 @@ def line(quantity, synced=ORDERED, order=1):
 
 
 @pytest.mark.parametrize(
-    "step", [(Table, "_add_marker"), (Table, "_write"), (Folder, "discard")], ids=["staging", "publishing", "published"]
+    "step",
+    [(Table, "_write"), (Table, "_set_marker"), (UpdatedTable, "update", 1, True)],
+    ids=["writing", "written", "published"],
 )
 def test_a_batch_of_lines_counts_once_wherever_it_is_stopped(landing, headers, warehouse, step):
     def restart():
@@ -63,21 +64,25 @@ def test_a_stream_never_adds_to_a_table_that_another_job_replaced(landing, heade
     job = maintain_daily_demand(landing.stream("order_lines"), headers, warehouse)
     deliver(landing, "order_lines", line(1))
     job.catch_up()
-    warehouse.live_demand.overwrite(warehouse.live_demand.read().checkpoint())
+    warehouse.demand.overwrite(warehouse.demand.read().checkpoint())
     deliver(landing, "order_lines", line(1))
     with pytest.raises(Exception, match="another job has replaced"):
         job.catch_up()
 
 
-def test_a_batch_rewrites_only_the_months_of_its_lines(spark, landing, warehouse):
+def test_a_batch_rewrites_no_stored_file_and_planning_sees_it_at_once(spark, landing, warehouse):
     headers = frame(spark, "order_headers", [("7", "B1", 1, "2024-01-31", ORDERED), ("7", "B1", 2, ORDERED, ORDERED)])
     job = maintain_daily_demand(landing.stream("order_lines"), headers, warehouse)
     files = []
-    for order in (1, 2):
+    for order in (1, 2, 1):
         deliver(landing, "order_lines", line(1, order=order))
         job.catch_up()
-        files.append(data_files(warehouse.live_demand.path))
-    assert set() < files[0] < files[1]
+        files.append(data_files(warehouse.demand.path))
+    assert set() < files[0] < files[1] < files[2]
+    expected = [("7", "a", "2024-01-31", 2), ("7", "a", ORDERED, 1)]
+    assert rows_of(warehouse.read_demand("7")) == expected
+    warehouse.demand.compact()
+    assert rows_of(warehouse.read_demand()) == expected and warehouse.demand.label() == "batch-2"
 
 
 def test_a_late_line_corrects_its_closed_week(landing, headers, warehouse):
@@ -94,6 +99,9 @@ def test_an_alert_is_raised_corrected_and_withdrawn(spark, landing, headers, war
     alerts = []
     for quantity in (10, 5, -6):
         deliver(landing, "order_lines", line(quantity))
+        if quantity == 5:
+            with stopped_at(Table, "upsert"):
+                job.catch_up()
         job.catch_up()
         alerts.append(rows_of(job.stored(), "order_qty"))
     assert alerts == [[(10,)], [(15,)], []]
@@ -106,7 +114,7 @@ def test_a_replayed_batch_of_billing_counts_once(spark, landing, warehouse):
     deliver(landing, "billing_lines", ("7", *sale), ("unlisted", *sale))
     job.catch_up()
     deliver(landing, "billing_lines", ("7", *sale))
-    with stopped_at(Folder, "discard"):
+    with stopped_at(UpdatedTable, "update", after=True):
         job.catch_up()
     job.catch_up()
     assert rows_of(job.stored()) == [("7", "a", 2, 5, 2)]
@@ -124,21 +132,41 @@ def test_state_follows_the_cores_where_the_session_names_no_partition_count(spar
 
 
 def test_partners_are_awaited_for_exactly_720_hours(spark, landing, warehouse):
-    def restart(hot):
-        job = match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse, hot=hot)
-        query = job.start()
-        query.awaitTermination()
-        return rows_of(job.stored(), "sale_order_id"), query.lastProgress.stateOperators[0].numRowsTotal
+    def restart():
+        job = match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse)
+        job.catch_up()
+        return rows_of(job.stored(), "sale_order_id")
 
     # The clocks of the session's time zone change within these 30 days.
     first, limit, too_late = "2023-09-10T00:00", "2023-10-10T00:00", "2023-10-10T00:00:00.000001"
     lines = [line(1, first, order) for order in (1, 1, 2)]
     deliver(landing, "order_lines", *lines)
-    assert restart(HotKeys.find(frame(spark, "order_lines", lines), ORDER_KEY)) == ([], 3)
+    assert restart() == []
     deliver(landing, "order_headers", ("7", "B1", 1, ORDERED, limit), ("7", "B1", 2, ORDERED, too_late))
     deliver(landing, "order_headers", ("7", "B1", 8, ORDERED, "2024-01-01"))
     deliver(landing, "order_lines", line(1, "2024-01-01", order=9))
-    assert restart(HotKeys(ORDER_KEY)) == ([(1,), (1,)], 2)
+    with stopped_at(matching, "pair_up"):
+        restart()
+    assert restart() == [(1,), (1,)]
+
+
+def test_old_rows_are_not_read_again_unless_a_row_lands_far_behind_its_feed(landing, warehouse, monkeypatch):
+    def recording(line_side, header_side, wait):
+        within_reach.update(order for (order,) in rows_of(header_side, "sale_order_id"))
+        return pair_up(line_side, header_side, wait)
+
+    within_reach, pair_up = set(), matching.pair_up
+    monkeypatch.setattr(matching, "pair_up", recording)
+    job = match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse)
+    for order, synced in ((1, "2023-06-01"), (2, "2024-01-01")):
+        within_reach.clear()
+        deliver(landing, "order_headers", ("7", "B1", order, ORDERED, synced))
+        deliver(landing, "order_lines", line(1, synced, order))
+        job.catch_up()
+    assert within_reach == {2}
+    deliver(landing, "order_lines", line(5, "2023-06-01"))
+    job.catch_up()
+    assert rows_of(job.stored(), "sale_order_id", "quantity") == [(1, 1), (1, 5), (2, 1)]
 
 
 def test_each_sheet_is_scored_once_however_old_it_is(spark, warehouse, tmp_path):
