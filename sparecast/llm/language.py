@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,22 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLAB = 1 << 16
 
 
+class Block(NamedTuple):
+    """N-grams of one `length` as a sparse matrix: the texts that are its `rows`, and where each `starts` in `buckets`.
+
+    An n-gram that would reach into the next text has an extra last bucket, which carries no weight.
+    """
+
+    length: int
+    rows: np.ndarray
+    starts: np.ndarray
+    buckets: np.ndarray
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix that has a row for each bucket."""
+        return np.add.reduceat(matrix.take(self.buckets, axis=0), self.starts, dtype=np.float64)
+
+
 @dataclass(frozen=True)
 class Features:
     """N-grams of one to `longest` lower-case characters, hashed into `2 ** bits` buckets."""
@@ -41,11 +58,8 @@ class Features:
     longest: int = 4
     bits: int = 18
 
-    def occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All n-grams as sparse blocks: the texts in a block, where each begins in it, and the bucket of each entry.
-
-        An n-gram that would reach into the next text gets the extra bucket `2 ** bits`, which carries no weight.
-        """
+    def occurrences(self, texts: pa.Array) -> Iterator[Block]:
+        """All n-grams of the texts, in blocks of bounded size."""
         characters, bounds = _characters(texts)
         padded = np.append(characters, np.zeros(self.longest, np.uint32))
         for start in range(0, len(characters), _SLAB):
@@ -56,7 +70,7 @@ class Features:
                 hashes = ((hashes ^ hashes >> 15) + padded[start + last : end + last]) * _MULTIPLIER
                 buckets = (hashes >> 32 - self.bits).astype(np.int64)
                 buckets[crossing] = 1 << self.bits
-                yield rows, np.maximum(bounds[rows] - start, 0), buckets
+                yield Block(last + 1, rows, np.maximum(bounds[rows] - start, 0), buckets)
                 final = bounds[rows + 1] - 1 - last
                 crossing = np.append(crossing, final[(final >= start) & (final < end)] - start)
 
@@ -90,8 +104,8 @@ def train_language_model(labelled: DataFrame, features: Features = Features(), s
         totals = defaultdict(lambda: np.zeros(size + 1, np.int64))
         for batch in bounded_batches(batches):
             for language in batch["lang"].unique():
-                for _, _, buckets in features.occurrences(batch["text"].filter(pc.equal(batch["lang"], language))):
-                    np.add.at(totals[language.as_py()], buckets, 1)
+                for block in features.occurrences(batch["text"].filter(pc.equal(batch["lang"], language))):
+                    np.add.at(totals[language.as_py()], block.buckets, 1)
         for language, counts in totals.items():
             buckets = np.flatnonzero(counts[:size])
             yield pa.record_batch({"cell": buckets * len(languages) + languages.index(language), "n": counts[buckets]})
@@ -109,7 +123,10 @@ def train_language_model(labelled: DataFrame, features: Features = Features(), s
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the likeliest language of each whole text as `lang_pred`, and its probability as `score`.
+    """Add the likeliest language of each whole text as `lang_pred`, with a `score` from 0 to 1.
+
+    The score is that language's probability times the share of the text's characters that the model has ever seen, so a
+    text in a foreign script scores low.
 
     Only `text` is read, row by row, so ids, repeats and other columns do not matter, and no rows give no rows. A
     text that is null or has no letter gets `und` and score 0, as does every text if the model knows no language. Of
@@ -117,19 +134,24 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     features, log_priors = model.features, model.log_priors
     labels = [*model.languages, UNDETERMINED]
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    is_known = model.log_probabilities.any(axis=1)
+    tables = docs.sparkSession.sparkContext.broadcast((model.log_probabilities, np.column_stack([is_known, ~is_known])))
 
     def classify(texts: pa.Array) -> pa.Array:
         best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
         readable = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         if len(log_priors) and readable.any():
-            evidence = np.zeros((np.count_nonzero(readable), len(log_priors)))
-            for rows, starts, buckets in features.occurrences(texts.filter(readable)):
-                evidence[rows] += np.add.reduceat(matrix.value.take(buckets, axis=0), starts, dtype=np.float64)
+            log_probabilities, known_or_not = tables.value
+            evidence, characters = (np.zeros((readable.sum(), table.shape[1])) for table in tables.value)
+            for block in features.occurrences(texts.filter(readable)):
+                evidence[block.rows] += block.times(log_probabilities)
+                if block.length == 1:
+                    characters[block.rows] += block.times(known_or_not)
             # Each length of n-gram tells the same characters again, so their evidence is averaged.
             joint = evidence / features.longest + log_priors
             best[readable] = joint.argmax(axis=1)
-            score[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            probability = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            score[readable] = probability * characters[:, 0] / characters.sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(labels).take(best), pa.array(score)], ["lang_pred", "score"])
 
     @F.arrow_udf("lang_pred string, score double")
