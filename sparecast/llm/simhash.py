@@ -36,6 +36,8 @@ from sparecast.sizing import task_count, use_all_cores
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+# Each point enters some fifty cells, so a task takes far fewer than a file split holds.
+_POINTS_PER_TASK = 100_000
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -68,13 +70,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one unchanged row of each group of `near_duplicate_groups`, even where its first row is repeated."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select(*DOCUMENT)
-    name = spare_name(docs, "document")
-    keyed = docs.withColumn(name, F.struct(F.col("doc_id").cast("long"), F.xxhash64("text")).cast(firsts.schema))
-    other_columns = F.struct(F.lit(0), *(docs[at] for at, column in enumerate(docs.columns) if column != "text"))
-    copy = spare_name(keyed, "copy")
-    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(other_columns.cast("string"))))
-    single = numbered.where(F.col(copy) == 1)
-    return single.join(firsts.select(F.struct(*DOCUMENT).alias(name)).distinct(), name, "left_semi").drop(name, copy)
+    key, copy = spare_name(docs, "document"), spare_name(docs, "copy")
+    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumns({key: document, copy: F.struct("*").dropFields("text").cast("string")})
+    single = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))).where(F.col(copy) == 1)
+    return single.join(firsts.select(F.struct(*DOCUMENT).alias(key)).distinct(), key, "left_semi").drop(key, copy)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -158,7 +158,8 @@ def link_fingerprints(points: DataFrame, grids: CountGrids, block_points: int =
     tile of its own. So a crowded cell is spread over tasks, and none of its points is left out.
     """
     tasks = task_count(points.sparkSession)
-    spread = use_all_cores(points.select("fingerprint"))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    spread = points.select("fingerprint").repartition(max(cores, points.count() // _POINTS_PER_TASK))
     entries = spread.mapInArrow(grids.enter_cells, "cell long, fingerprint long")
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
     crowded = broadcast_if_few(stored(sizes.where("blocks > 1"), "crowded-cells"))
