@@ -58,19 +58,25 @@ def find_contamination(
 
     candidates = training.select(*DOCUMENT, F.inline("selected"))
     hits = candidates.join(splittable(test.select("fingerprint").distinct()), "fingerprint", "left_semi")
-    test_windows = _extend(test).select("fingerprint", "words", "item_id").distinct()
+    # Items that share a window become one row, so that a common preamble does not multiply the hits.
+    owners = F.sort_array(F.collect_set("item_id")).alias("ids")
+    test_windows = _extend(test).groupBy("fingerprint", "words").agg(owners)
     shared = _extend(hits).join(splittable(test_windows), ["fingerprint", "words"])
     windows = F.collect_set(F.struct("start", "width"))
     numbers = F.flatten(F.transform(windows, lambda hit: F.sequence(hit["start"], hit["start"] + hit["width"] - 1)))
     found = shared.groupBy(F.struct(*DOCUMENT).alias("document")).agg(
         let(F.sort_array(F.array_distinct(numbers)), _spans).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("item_ids"),
     )
 
     spans = F.coalesce("spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     judged = training.join(splittable(found), F.struct(*DOCUMENT) == F.col("document"), "left").select(
-        *DOCUMENT, "n_words", n_hit.alias("n_hit"), spans.alias("spans"), F.coalesce("item_ids", F.array()).alias("item_ids")
+        *DOCUMENT,
+        "n_words",
+        n_hit.alias("n_hit"),
+        spans.alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
     enough = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
     return judged.withColumn("contaminated", (F.col("n_hit") > 0) & enough)

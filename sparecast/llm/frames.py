@@ -11,8 +11,8 @@ from sparecast.sources.scratch import new_folder
 # Ids may be null or repeat, so a document is known by its id and its text together.
 DOCUMENT = ("doc_id", "text_hash")
 
-# The most rows of a few fixed-width columns that are sent to every executor: some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+# The most rows of one or two integers that are sent to every executor: about a hundred megabytes as a hash table.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -61,6 +61,11 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether stored rows are few enough to broadcast one or two integers of each."""
+    return keys.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count stored rows of fixed width and broadcast them if they are few; otherwise the join shuffles."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    """Broadcast stored rows of one or two integers if they are few; otherwise the join shuffles."""
+    return F.broadcast(keys) if are_few(keys) else keys

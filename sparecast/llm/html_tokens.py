@@ -25,8 +25,8 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu n
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
+    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # Classes such as has-sidebar or tag-cookies describe an element without saying what it is.

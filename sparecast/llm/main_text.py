@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     Character references are decoded, white space becomes one space, and blocks are joined by one space. Only `html`
     is read, whole and row by row, so ids, repeats and other columns do not matter, and no rows give no rows. A null or
-    empty page, or one with nothing but menus and the like, has the empty text. Of equally good stretches the first wins.
+    empty page, or one with only menus and the like, has the empty text. Of equally good stretches the first wins.
     """
 
     @F.arrow_udf("string")
@@ -104,7 +104,8 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
                         if at in article and (tokens[at].tag or not tokens[at].place.in_furniture):
                             inside[kind] += number
         if seen:
-            yield pa.record_batch({"kind": list(seen), "inside": [inside[kind] for kind in seen], "seen": [*seen.values()]})
+            counts = [{"kind": kind, "inside": inside[kind], "seen": seen[kind]} for kind in seen]
+            yield pa.RecordBatch.from_pylist(counts)
 
     examples = labelled.select(whole_text("html").alias("html"), whole_text("main_text").alias("main_text"))
     partial = examples.mapInArrow(count, "kind string, inside long, seen long")
@@ -186,7 +187,7 @@ def _text_of(tokens: Iterable[Token]) -> str:
 
 
 def _align(tokens: list[Token], main_text: str) -> range:
-    """The shortest stretch of tokens from whose blocks, taken in order, the known text is made; empty if there is none."""
+    """The shortest stretch of tokens whose blocks, or some of them, make the known text; empty if there is none."""
     wanted = "".join(main_text.split())
     blocks = []
     for block in _blocks(tokens):

@@ -165,7 +165,8 @@ def link_fingerprints(points: DataFrame, grids: CountGrids, block_points: int =
     crowded = broadcast_if_few(stored(sizes.where("blocks > 1"), "crowded-cells"))
     blocks, other = F.coalesce("blocks", F.lit(1)), F.col("other_block")
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    paired = entries.join(crowded, "cell", "left").withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    paired = entries.join(crowded, "cell", "left").withColumn("other_block", every_block)
     tiles = paired.select("cell", (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"), "fingerprint")
     ordered = tiles.repartition(tasks, "cell", "tile").sortWithinPartitions("cell", "tile")
     return ordered.mapInArrow(grids.link_in_tiles, "high long, low long")

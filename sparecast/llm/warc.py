@@ -85,7 +85,9 @@ def write_archives(
         records = (
             format_record(Capture(**page), payload.as_py(), date, original and Capture(**original))
             for batch in batches
-            for page, payload, original in zip(batch["page"].to_pylist(), batch["payload"], batch["original"].to_pylist())
+            for page, original, payload in zip(
+                batch["page"].to_pylist(), batch["original"].to_pylist(), batch["payload"]
+            )
         )
         if first := next(records, None):
             path = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz"
@@ -142,7 +144,9 @@ def normalize_archives(archives: DataFrame, folder: str, level: int = 6, salvage
     return stored(one_each.mapInArrow(normalize_all, from_arrow_schema(_REPORT)), "archive-report")
 
 
-def read_archives(spark: SparkSession, folder: str, where: Column | None = None, split_bytes: int = 1 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, where: Column | None = None, split_bytes: int = 1 << 20
+) -> DataFrame:
     """The records of the normalized archives in a folder, fetched by the offsets in their indexes.
 
     Stretches of `split_bytes` are dealt to tasks, whatever the size of a file. `where` picks records by the index's
@@ -155,7 +159,8 @@ def read_archives(spark: SparkSession, folder: str, where: Column | None = None,
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for name, entries in groupby((entry for batch in batches for entry in batch.to_pylist()), itemgetter("archive")):
+        listed = (entry for batch in batches for entry in batch.to_pylist())
+        for name, entries in groupby(listed, itemgetter("archive")):
             with open_file(f"{folder}/{name}") as archive:
                 for _, split in groupby(entries, lambda entry: entry["offset"] // split_bytes):
                     for offset, record in _read_split(archive, list(split)):
@@ -196,7 +201,8 @@ def _members(stream: BinaryIO, level: int) -> Iterator[tuple[bytes, dict[str, st
     while header := read_header(stream):
         fields = parse_fields(header)
         deflater = zlib.compressobj(level, wbits=_GZIP)
-        member = b"".join([deflater.compress(header), *map(deflater.compress, read_rest(stream, fields)), deflater.flush()])
+        deflated = [deflater.compress(header), *map(deflater.compress, read_rest(stream, fields))]
+        member = b"".join([*deflated, deflater.flush()])
         names = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
         yield member, {column: fields.get(field) for column, field in names.items()}
 

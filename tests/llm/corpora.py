@@ -7,12 +7,13 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYLLABLES = {"en": "th er on an he ing wh ou".split(), "de": "sch ung ü ei ch keit ß pf".split(), "el": list("αβγδεζηθ")}
+SYLLABLES = {"en": "th er on an he ing wh ou".split(), "de": "sch ung ü ei ch keit ß pf".split(), "el": [*"αβγδεζηθ"]}
 # Names that the operators use for their working columns.
 CLASHING = (
     "chunk copy digest document finding Finding_ fingerprint first locator lot payload plan prediction rank root route "
@@ -20,7 +21,11 @@ CLASHING = (
 ).split() + ["a.b"]
 
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()},
+    "documents": {
+        "doc_id": pa.int64(),
+        **dict.fromkeys(["text", "lang", "source"], pa.string()),
+        "n_chars": pa.int64(),
+    },
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }
@@ -46,7 +51,15 @@ def bag(rows) -> Counter:
 
 
 def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
+
+
+def run_sql(folder: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for table, fields in SCHEMAS.items():
+            connection.execute(f"CREATE VIEW {table} AS SELECT {', '.join(fields)} FROM '{folder}/{table}.parquet'")
+        return connection.execute(sql).fetchall()
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -88,7 +101,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         (None, rows[4][1], rows[4][2], "web"),
     ]
     pages = [
-        (doc_id, f"https://example.org/{doc_id}", f"<nav><a href=/>Home</a></nav><article><p>{html.escape(text)}</article>")
+        (doc_id, f"https://example.org/{doc_id}", f"<nav><a>Home</a></nav><article><p>{html.escape(text)}</article>")
         for doc_id, text, _, _ in rows
         if text
     ]

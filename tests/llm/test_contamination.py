@@ -26,7 +26,8 @@ def test_every_shared_window_is_found_whatever_the_gram_and_bitmap(spark, monkey
     items += [(None, docs[25][1]), (20, None), (21, "?!"), (22, "NO " * 14)]
 
     judged = find_contamination(documents(spark, docs), documents(spark, items, ITEMS), window, gram).collect()
-    found = [(row.doc_id, row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids) for row in judged]
+    hit_words = [[at for span in row.spans for at in range(*span)] for row in judged]
+    found = [(row.doc_id, row.n_words, hit, row.item_ids) for row, hit in zip(judged, hit_words)]
     assert bag(found) == bag(brute_force.contamination(docs, items, window))
     assert all(before.end < after.start for row in judged for before, after in zip(row.spans, row.spans[1:]))
 

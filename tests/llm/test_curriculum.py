@@ -29,7 +29,7 @@ def test_the_moment_of_a_share_inverts_the_integral(spark, weights):
 
 
 def test_the_mix_follows_the_schedules_through_training(spark):
-    docs = documents(spark, [(doc_id, f"a b {doc_id}", "early" if doc_id % 3 else "late") for doc_id in range(3000)], DOCS)
+    docs = documents(spark, [(n, f"a b {n}", "early" if n % 3 else "late") for n in range(3000)], DOCS)
     ordered = in_training_order(schedule_documents(docs, schedules(spark, early=[1, 0], late=[0, 1]), volume=1.0))
     readings = ordered.collect()
     late_shares = np.array([row.source == "late" for row in readings]).reshape(10, -1).mean(axis=1)

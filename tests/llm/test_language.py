@@ -34,7 +34,8 @@ def test_scores_equal_those_of_a_plain_naive_bayes(spark):
         spaced = " " + "".join(f"{word} " for word in re.findall(r"[^\W\d]+", text.lower()))
         return [spaced[at : at + size] for size in (1, 2) for at in range(len(spaced) - size + 1)]
 
-    rows = [(1, "Ab, ba ÉA", "x"), (2, "aab", "x"), (3, "bb 12 cb", "y"), (4, "cc", None), (5, None, "z"), (6, "1", "z")]
+    rows = [(1, "Ab, ba ÉA", "x"), (2, "aab", "x"), (3, "bb 12 cb", "y")]
+    rows += [(4, "cc", None), (5, None, "z"), (6, "1", "z")]
     counts = {name: Counter(gram for _, text, lang in rows if lang == name for gram in grams(text)) for name in "xy"}
     known = set(counts["x"] | counts["y"])
 

@@ -49,7 +49,8 @@ def weights(spark):
 
 
 def texts(spark, weights, *htmls):
-    extracted = extract_main_text(documents(spark, [(html, "stale") for html in htmls], "html string, text string"), weights)
+    pages = documents(spark, [(html, "stale") for html in htmls], "html string, text string")
+    extracted = extract_main_text(pages, weights)
     return [row.text for row in extracted.collect()]
 
 
@@ -89,7 +90,8 @@ def test_the_labels_decide_what_belongs_to_an_article(spark):
 
 def test_references_white_space_and_pages_without_an_article(spark, weights):
     cases = {
-        "<article><p> a&amp;b&nbsp;&#233;\n\t&lt;p&gt; <!-- <p>no --> 1 < 2 </p><style>p{}</style><p hidden>no": "a&b é <p> 1 < 2",
+        "<article><p> a&amp;b&nbsp;&#233;\n\t&lt;p&gt; <!-- <p>no --> 1 < 2 </p>": "a&b é <p> 1 < 2",
+        "<article>shown<style>p{}</style><p hidden>no": "shown",
         "plain text": "plain text",
         "<article>cut off <a href='": "cut off",
         "<nav><a href=/>Home</a></nav><footer>All rights reserved</footer>": "",

@@ -22,7 +22,9 @@ def flipped(value: int, bits) -> int:
     return ((value ^ sum(1 << bit for bit in bits)) + 2**63) % 2**64 - 2**63
 
 
-@given(st.integers(-(2**63), 2**63 - 1), st.sets(st.integers(0, 63), min_size=1, max_size=12), st.sampled_from([2, 4, 8]))
+@given(
+    st.integers(-(2**63), 2**63 - 1), st.sets(st.integers(0, 63), min_size=1, max_size=12), st.sampled_from([2, 4, 8])
+)
 def test_points_within_a_manhattan_distance_meet_in_a_cell(value, bits, segment_bits):
     pair = np.array([value, flipped(value, bits)])
     distance = int(abs(np.subtract(*CountGrids(0, segment_bits).embed(pair))).sum())
@@ -47,7 +49,7 @@ def test_links_connect_exactly_what_all_pairs_in_range_connect(spark, grids, blo
 def test_a_long_chain_and_a_large_star_each_get_one_root(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 4000))]
-    roots = connected_components(spark.createDataFrame([(max(link), min(link)) for link in links], "high long, low long"))
+    roots = connected_components(spark.createDataFrame([sorted(link)[::-1] for link in links], "high long, low long"))
     expected = brute_force.components({node for link in links for node in link}, links)
     assert bag(roots) == bag(item for item in expected.items() if item[0] != item[1])
 
@@ -55,7 +57,8 @@ def test_a_long_chain_and_a_large_star_each_get_one_root(spark):
 def test_fingerprints_of_few_words_ties_and_other_white_space(spark):
     texts = ["One", "one\vTWO\fthree", "a b c", "É é x y", " \n", "x " * 70_000 + "y"]
     found = fingerprints(documents(spark, list(enumerate(texts))), shingle_words=2).collect()
-    assert {row.doc_id: row.fingerprint % 2**64 for row in found} == {at: brute_force.simhash(text, 2) for at, text in enumerate(texts)}
+    expected = {at: brute_force.simhash(text, 2) for at, text in enumerate(texts)}
+    assert {row.doc_id: row.fingerprint % 2**64 for row in found} == expected
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

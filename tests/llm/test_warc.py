@@ -52,7 +52,8 @@ def test_every_record_becomes_a_member_at_the_offset_that_the_index_states(spark
     for report in reports:
         data = (tmp_path / "out put" / report.archive).read_bytes()
         index = map(json.loads, (tmp_path / "out put" / f"{report.archive}.idx").read_text().splitlines())
-        assert [gzip.decompress(data[entry["offset"] :][: entry["length"]]) for entry in index] == members(data) == FOREIGN
+        indexed = [gzip.decompress(data[entry["offset"] :][: entry["length"]]) for entry in index]
+        assert indexed == members(data) == FOREIGN
 
     assert normalized(spark, tmp_path, files) == reports
     responses = read_archives(spark, str(tmp_path / "out put"), where=F.col("record_type") == "response")
@@ -70,7 +71,7 @@ def test_damage_is_an_error_unless_the_records_before_it_are_asked_for(spark, tm
     with pytest.raises(Exception, match="DamagedArchive"):
         normalized(spark, tmp_path, files)
     reports = normalized(spark, tmp_path, files, salvage=True)
-    assert [(report.records, bool(report.damage)) for report in reports] == [(1, True), (0, False), (2, True), (0, True)]
+    assert [(row.records, bool(row.damage)) for row in reports] == [(1, True), (0, False), (2, True), (0, True)]
     assert read_archives(spark, str(tmp_path / "out put")).count() == 3
 
 
@@ -78,7 +79,8 @@ def test_damage_is_an_error_unless_the_records_before_it_are_asked_for(spark, tm
 def test_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(warc, "MAX_BROADCAST_BYTES", broadcast_bytes)
     long = random.Random(5).randbytes(1_500_000).hex()
-    rows = [(1, "http://a/é", long), (2, None, long), (None, "http://c", long), (3, "", "tiny"), (4, "", "tiny"), (5, "", None)]
+    rows = [(1, "http://a/é", long), (2, None, long), (None, "http://c", long)]
+    rows += [(3, "", "tiny"), (4, "", "tiny"), (5, "", None)]
     files = write_archives(documents(spark, rows, PAGES), str(tmp_path / "whole"), min_revisit_bytes=5)
     assert all(len(members(Path(locate(path)[1]).read_bytes())) == 1 for (path,) in files.collect())
     normalize_archives(files, str(tmp_path / "indexed"))
