@@ -39,7 +39,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")), min_lines=3)
     left = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
-    return with_text(left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"), F.col("text"))
+    rows = left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return with_text(rows, F.col("text"))
 
 
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
