@@ -72,7 +72,7 @@ _OPTIONS = {
     "--segments-table": {"metavar": "TABLE", "help": "read classes from this catalog table, not from the warehouse"},
     "--dealer-buckets": {"type": int, "default": Warehouse.dealer_buckets, "help": "directories of billing's tables"},
     "--parts": {"nargs": "+", "metavar": "PART", "help": "box statistics for only these parts"},
-    "--wait-hours": {"type": int, "default": StandardStreams.wait_hours, "help": "how far apart partners may be synced"},
+    "--wait-hours": {"type": int, "default": StandardStreams.wait_hours, "help": "how long a partner is awaited"},
     "--dealer": {"metavar": "ID", "help": "only this dealer"},
     "--outlet": {"metavar": "ID", "help": "only this outlet"},
     "--first-day": _day(BillingScope.period.first, "first day of billing to count"),

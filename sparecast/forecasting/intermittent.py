@@ -60,7 +60,7 @@ def _pattern() -> Column:
 
 def _croston_rate(smoothing: float) -> Column:
     def state(size: Column, interval: Column, week: Column) -> Column:
-        return F.struct(size.cast("double").alias("size"), interval.cast("double").alias("interval"), week.alias("week"))
+        return F.struct(size, interval, week).cast("struct<size: double, interval: double, week: int>")
 
     def after(known: Column, sale: Column) -> Column:
         size = known["size"] + smoothing * (sale["units"] - known["size"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.forecasting.batches import map_series
@@ -81,10 +81,12 @@ def assign_models(series: DataFrame, choices: DataFrame, fallback: str = "last")
     """
     check_model(fallback)
     unit = F.struct(*choices.drop("model").columns)
-    by_dealer = choices.groupBy("dealer_id").agg(F.map_from_entries(F.collect_list(F.struct(unit, "model"))).alias("picks"))
+    picks = F.map_from_entries(F.collect_list(F.struct(unit, "model")))
+    by_dealer = choices.groupBy("dealer_id").agg(picks.alias("picks"))
     by_block = series.select("dealer_id", "block").distinct().join(by_dealer, "dealer_id")
     model = F.coalesce(F.try_element_at("picks", unit), F.lit(fallback))
-    return with_histories(series.join(by_block, ["dealer_id", "block"], "left").withColumn("model", model).drop("picks"))
+    joined = series.join(by_block, ["dealer_id", "block"], "left")
+    return with_histories(joined.withColumn("model", model).drop("picks"))
 
 
 def assigned_forecast_arrays(series: DataFrame, keep: Sequence[str] = (), bounds: Bounds = Bounds()) -> DataFrame:
@@ -101,11 +103,20 @@ def assigned_forecasts(series: DataFrame, keep: Sequence[str] = (), bounds: Boun
     return _one_row_per_week(assigned_forecast_arrays(series, keep, bounds), FINISHED)
 
 
-def in_whole_units(forecasts: DataFrame) -> DataFrame:
-    """Replace `forecast_qty` by a truncated `predicted_qty`.
-
-    All three values are first rounded to nine decimals, lest a 3 computed as 2.9999999999999996 become 2.
-    """
-    rounded = forecasts.withColumns({name: F.rint(F.col(name) * 1e9) / 1e9 for name in FINISHED})
-    whole = rounded.withColumn("forecast_qty", F.col("forecast_qty").cast("bigint"))
+def in_whole_units(arrays: DataFrame) -> DataFrame:
+    """Forecast arrays as one row per week, with a truncated `predicted_qty` in place of `forecast_qty`."""
+    weeks = _one_row_per_week(arrays, FINISHED).withColumns({name: _settled(F.col(name)) for name in FINISHED})
+    whole = weeks.withColumn("forecast_qty", F.col("forecast_qty").cast("bigint"))
     return whole.withColumnRenamed("forecast_qty", "predicted_qty")
+
+
+def whole_units_by_week(arrays: DataFrame) -> DataFrame:
+    """The quantities of `in_whole_units` as one map, `by_week`, for each series and origin."""
+    weeks = F.transform("forecast_qty", lambda _, step: add_weeks("origin", step + 1))
+    units = F.transform("forecast_qty", lambda value: _settled(value).cast("bigint"))
+    return arrays.select(*_SERIES_ORIGIN, F.map_from_arrays(weeks, units).alias("by_week"))
+
+
+def _settled(value: Column) -> Column:
+    """Rounded to nine decimals, lest a 3 computed as 2.9999999999999996 be truncated to 2."""
+    return F.rint(value * 1e9) / 1e9

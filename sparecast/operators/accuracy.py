@@ -111,10 +111,12 @@ def errors_by_month(scores: DataFrame) -> DataFrame:
 
 
 def errors_by_class_code(classified: DataFrame) -> DataFrame:
-    """Parts, units and mean errors per dealer, month and pair of classes; parts without classes are a pair of their own."""
+    """Parts, units and mean errors per dealer, month and pair of classes, unclassified parts being one more group."""
     named = classified.withColumn("class_code", class_code()).fillna(UNCLASSIFIED, ["class_code", "part_type"])
     return named.groupBy(*DEALER_MONTH, "class_code", "part_type").agg(
-        F.count("*").alias("scored_parts"), *(F.sum(name).alias(name) for name in ("order_qty", "predicted_qty")), *mean_errors()
+        F.count("*").alias("scored_parts"),
+        *(F.sum(name).alias(name) for name in ("order_qty", "predicted_qty")),
+        *mean_errors(),
     )
 
 

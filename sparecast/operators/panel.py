@@ -48,7 +48,8 @@ def _week_value(observed: Column, traded: Column, gap_qty: Column) -> Column:
 
 def fill_gaps(sparse: DataFrame) -> DataFrame:
     """Turn rows of `Panel.sparse` into ones with a `history`: all weekly quantities as an array, oldest first."""
-    weeks = F.zip_with(F.expr(_OBSERVED_WEEKS), "traded", lambda sold, open_: _week_value(sold, open_, F.col("gap_qty")))
+    gap_qty = F.col("gap_qty")
+    weeks = F.zip_with(F.expr(_OBSERVED_WEEKS), "traded", lambda sold, traded: _week_value(sold, traded, gap_qty))
     return sparse.withColumn("history", weeks).drop("sales", "traded", "gap_qty")
 
 
@@ -115,7 +116,8 @@ class Panel:
     def sparse(self, fill: str = "mean") -> DataFrame:
         """`series` before its gaps are filled, for the joins and samples that come first."""
         origin, gap_qty = F.lit(self.last_week).alias("origin"), _gap_qty(fill).alias("gap_qty")
-        return self.compact.select(*SERIES_KEY, "block", "dealer_series", "first_week", origin, "sales", "traded", gap_qty)
+        placement = (*SERIES_KEY, "block", "dealer_series", "first_week")
+        return self.compact.select(*placement, origin, "sales", "traded", gap_qty)
 
     def series(self, fill: str = "mean") -> DataFrame:
         """One row per series, with its `history` from `first_week` through `origin`, and its `block`."""

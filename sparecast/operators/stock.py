@@ -28,11 +28,13 @@ def stock_balance(
         units = F.col("order_qty").cast("decimal(28,2)").alias(name)
         return rows.select(*SERIES_KEY, month_label("order_date").alias("month"), units)
 
-    billed, ordered = side(lines_in_scope(billing, scope), "billed"), side(demand_history(demand, scope.period), "ordered")
+    billed = side(lines_in_scope(billing, scope), "billed")
+    ordered = side(demand_history(demand, scope.period), "ordered")
+    totals = total("billed").alias("billed_qty"), total("ordered").alias("demand_qty")
     months = materialize(
         billed.unionByName(ordered, allowMissingColumns=True)
         .groupBy(*SERIES_KEY, "month")
-        .agg(total("billed").alias("billed_qty"), total("ordered").alias("demand_qty"), F.count("ordered").alias("days"))
+        .agg(*totals, F.count("ordered").alias("days"))
     )
     outlets = of_known_dealers(months.where("days > 0").select("dealer_id").distinct(), dealers)
     typed = salted_join(months, outlets, ["dealer_id"]).join(segments, list(SERIES_KEY), "left")

@@ -119,7 +119,8 @@ def with_true_names(files: DataFrame, folder: str) -> DataFrame:
 def set_aside(files: DataFrame, folder: str, sub_folder: str) -> None:
     """Move the files that `write_named_files` wrote under these names into a sub-folder, where they are kept."""
     spark = files.sparkSession
-    parent, escape = Folder(spark, folder), getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    parent = Folder(spark, folder)
+    escape = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
     for (name,) in files.select(_name_on_disk()).toLocalIterator():
         entry = name if parent.mounted_path() else escape.getPartitionPathString("file_name", name)
         if parent.holds(entry):

@@ -16,7 +16,14 @@ from pyspark.sql.streaming import DataStreamReader
 from sparecast.functions.cells import is_quantity, iso_date, truncated_units
 from sparecast.settings import BACKTEST_RUNS, Run
 from sparecast.sizing import task_count
-from sparecast.sources.files import Folder, given_name, record_true_names, watch_folder, with_true_names, write_named_files
+from sparecast.sources.files import (
+    Folder,
+    given_name,
+    record_true_names,
+    watch_folder,
+    with_true_names,
+    write_named_files,
+)
 
 SHEET_KEY = ("dealer_id", "run")
 _SUNDAY = 1
@@ -95,7 +102,7 @@ def melt(sheets: DataFrame, keys: Sequence[str], parts: Column, lines: Column) -
     )
     paired = F.arrays_zip("part_no", F.slice(F.split("text", ","), 1, F.size("part_no")).alias("cell"))
     weeks = strips.select(*keys, "part_no", F.inline_outer("rows"))
-    return weeks.select(*keys, "week_end", F.inline(paired)).where("cell != ''").select(*keys, "part_no", "week_end", "cell")
+    return weeks.select(*keys, F.inline(paired), "week_end").where("cell != ''")
 
 
 def parse_sheets(files: DataFrame, runs: Sequence[Run] = BACKTEST_RUNS) -> DataFrame:

@@ -49,7 +49,7 @@ class Warehouse:
     """Named tables and folders under one root.
 
     Where `demand_table` or `segments_table` names a catalog table, planning reads that one instead of its own, and
-    never writes to it. Billing covers many small dealers, so its tables share `dealer_buckets` directories between them.
+    never writes to it. Billing covers many small dealers, who share `dealer_buckets` directories in its tables.
     """
 
     spark: SparkSession
@@ -109,7 +109,8 @@ class Warehouse:
     @property
     def demand(self) -> UpdatedTable:
         """Daily demand per dealer and part, one directory per dealer, whether a batch job or the stream keeps it."""
-        return UpdatedTable(self.spark, self.path("demand"), DEMAND_SCHEMA, DAY_KEY, BY_DEALER, _add_demand, _TALLY_COLUMNS)
+        path = self.path("demand")
+        return UpdatedTable(self.spark, path, DEMAND_SCHEMA, DAY_KEY, BY_DEALER, _add_demand, _TALLY_COLUMNS)
 
     @property
     def tallied_demand(self) -> UpdatedTable:

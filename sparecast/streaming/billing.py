@@ -23,7 +23,8 @@ def maintain_billing_summary(
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         # Reading the batch commits its state, which must happen in full and only once. The stored copy also
         # gets adaptive execution, which Spark turns off within a stateful stream.
-        record_batch(table, of_known_dealers(warehouse.publish("billing_summary_last_batch", changed), dealers), batch_id)
+        copy = warehouse.publish("billing_summary_last_batch", changed)
+        record_batch(table, of_known_dealers(copy, dealers), batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
     return StreamJob("billing_summary", warehouse, writer, table.read)

@@ -13,7 +13,7 @@ _MESSAGE = "stopped on purpose"
 
 @contextmanager
 def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
-    """Make the given call of a function fail, before its work or `after` it, and expect the block to end with that failure."""
+    """Make the given call of a function fail, before its work or `after` it, and expect the block to end so."""
     original, calls = getattr(owner, name), count(1)
 
     def failing(*args, **kwargs):

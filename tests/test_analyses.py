@@ -303,7 +303,8 @@ def test_each_weekly_forecast_knows_only_the_rows_synced_by_its_origin(network,
         expected = as_known(week)("forecast_intervals")
         expected = expected[expected.model == expected.dealer_id.map(picks).fillna("last")]
         expected = expected.assign(week_end=expected.week_end + timedelta(weeks=week))
-        rows = joined(versions[versions.origin == LATEST_RUN.origin + timedelta(weeks=week)], expected, [*WEEK, "model"])
+        version = versions[versions.origin == LATEST_RUN.origin + timedelta(weeks=week)]
+        rows = joined(version, expected, [*WEEK, "model"])
         for name in ("forecast_qty", "lower_qty", "upper_qty"):
             np.testing.assert_allclose(rows[name], rows[f"{name}_sql"], atol=1e-9)
     earlier = versions.assign(origin=versions.origin + timedelta(weeks=1))
@@ -340,7 +341,8 @@ def test_the_shorter_history_has_fences_and_actuals_of_its_own(network):
     origins = weeks.month.map({run.month: run.origin for run in BACKTEST_RUNS})
     scored = weeks[(weeks.week_end.astype(str).str[:7] == weeks.month) & (weeks.first_week <= origins)]
     keys = ["dealer_id", "month", "part_type"]
-    expected = scored.groupby(keys, as_index=False).agg(scored_parts=("part_no", "nunique"), order_qty=("order_qty", "sum"))
+    measures = {"scored_parts": ("part_no", "nunique"), "order_qty": ("order_qty", "sum")}
+    expected = scored.groupby(keys, as_index=False).agg(**measures)
     rows = joined(network.result("history_window_comparison").query("scenario == 'after_2022_10_01'"), expected, keys)
     assert rows.scored_parts.equals(rows.scored_parts_sql) and rows.order_qty.equals(rows.order_qty_sql)
 

@@ -29,7 +29,7 @@ def cycle(spark, awkward_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("cycle")))
     inputs = Inputs.from_folder(spark, awkward_dir)
     cycle = PlanningCycle(inputs, warehouse, "may", search=SearchSettings(generations=1))
-    with stopped_at(MatrixFolder, "write"):
+    with stopped_at(MatrixFolder, "write_columns"):
         cycle.run()
     assert cycle.finished_jobs() == ["segment", "demand"]
     files = data_files(warehouse.demand.path) | data_files(warehouse.segments().path)
@@ -128,7 +128,8 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, awkward_dir, warehou
 def test_planning_reads_catalog_tables_by_name_and_leaves_them_unchanged(spark, cycle, warehouse):
     spark.sql("CREATE DATABASE elsewhere")
     own = cycle.warehouse
-    demand = own.demand.read().selectExpr("1 AS note", "float(order_qty) AS ORDER_QTY", "order_date", "part_no", "dealer_id")
+    columns = ["1 AS note", "float(order_qty) AS ORDER_QTY", "order_date", "part_no", "dealer_id"]
+    demand = own.demand.read().selectExpr(*columns)
     demand.write.saveAsTable("elsewhere.demand", format="orc")
     own.segments().read().write.saveAsTable("elsewhere.segments", partitionBy="abc_class")
     files = [spark.table(f"elsewhere.{name}").inputFiles() for name in ("demand", "segments")]
@@ -159,7 +160,7 @@ def test_the_models_and_transforms_to_search_are_options(spark, cycle):
 def test_a_published_weekly_forecast_never_changes(spark, awkward_dir, warehouse):
     options = f"--inputs {awkward_dir} --warehouse '{warehouse.root}'"
     first, files = rows_of(command(spark, f"reforecast 2024-01-28 {options}")), data_files(warehouse.root)
-    assert {origin for (origin,) in rows_of(command(spark, f"reforecast 2024-02-11 {options}"), "origin")} == {"2024-02-11"}
+    assert set(rows_of(command(spark, f"reforecast 2024-02-11 {options}"), "origin")) == {("2024-02-11",)}
     later_files = data_files(warehouse.root)
     assert rows_of(command(spark, f"reforecast 2024-01-28 {options}")) == first
     assert files < later_files == data_files(warehouse.root)

@@ -90,7 +90,8 @@ def test_gathered_updates_are_merged_into_the_files_and_a_stopped_one_never_coun
     for units in (None, 3):
         billed.update(frame(spark, STOCK, [("7", None, units)]), "last")
     plain = spark.read.parquet(billed.path).where("dealer_id = '7'")
-    assert rows_of(plain, "part_no", "units") == rows_of(billed.read_key("7"), "part_no", "units") == [(None, 3), ("a", 1)]
+    for rows in (plain, billed.read_key("7")):
+        assert rows_of(rows, "part_no", "units") == [(None, 3), ("a", 1)]
     assert billed.label() == "last"
 
 
@@ -181,7 +182,8 @@ def test_the_names_in_a_real_folder_are_taken_literally(spark, tmp_path):
 
 def test_a_sheet_of_several_strips_keeps_each_cell_under_its_name(spark):
     numbers = ",".join(map(str, range(1234)))
-    sheet = frame(spark, "forecast_sheets", [("forecast_7_M1.csv", f",{numbers}\n2024-01-07,{numbers},9\n2024-01-14,0")])
+    text = f",{numbers}\n2024-01-07,{numbers},9\n2024-01-14,0"
+    sheet = frame(spark, "forecast_sheets", [("forecast_7_M1.csv", text)])
     assert rows_of(parse_sheets(sheet), "predicted_qty", "part_no") == [(n, str(n)) for n in (0, *range(1234))]
 
 
