@@ -21,7 +21,7 @@ from sparecast.llm.task_files import private_folder
 MAX_LENGTH = 254
 _UNLIMITED = 255
 _ALPHABET = np.arange(256, dtype=np.uint8)
-_BLOCK_ROWS = 1 << 17
+_BLOCK_ROWS = 1 << 16
 
 
 class Transform(NamedTuple):

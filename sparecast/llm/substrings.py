@@ -6,9 +6,9 @@ in one place. Documents are brought into that form without losing a match:
 
 1. Texts are dealt into *chunks* of a few megabytes. Winnowing gives each window an *anchor* that equal windows share.
 2. A census of the anchors finds those in more than one document; only their windows can repeat. It gives each a
-   *route*. Rare anchors take the route of one of their documents, so a copied passage travels in one stretch.
-   Frequent ones have their own, and the windows of crowded ones are routed singly, so no route grows with the corpus.
-3. Runs of such windows are cut into short overlapping *pieces*. Of identical pieces, the earliest is enough.
+   *route*, drawn from the places where it occurs, so that a copied passage travels in long stretches.
+3. Runs of such windows are cut into short overlapping *pieces*. Of identical pieces, the earliest is enough. The
+   windows of crowded anchors then go on singly, each by its own bytes, so no route grows with the corpus.
 4. The pieces of a few routes form a collection, whose transform tells which windows are a first occurrence.
 5. Back in its chunk, every window that was sent out and is not a first occurrence is removed.
 """
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparecast.llm.arrays import (
@@ -41,17 +41,21 @@ from sparecast.llm.bwt import MAX_LENGTH, build_transform, prefix_classes
 from sparecast.llm.expressions import whole_text
 from sparecast.llm.winnowing import Runs, winnow
 from sparecast.sizing import task_count
+from sparecast.sources.files import Folder
 from sparecast.sources.scratch import new_folder
 
-# Text per chunk, and pieces per collection. Both bound a task's memory and change no result.
-CHUNK_BYTES = 8 << 20
+# Bytes of text per chunk and per bucket of the census, least and most. They bound a task's memory and change no result.
+CHUNK_BYTES = (256 << 10, 8 << 20)
+BUCKET_BYTES = (1 << 20, 32 << 20)
 COLLECTION_PIECES = 15_000
-# An anchor is rare up to so many occurrences.
-RARE = 16
+# A route serves the anchors of this many bytes of one document.
+_PLACE_BYTES = 2048
+# A piece begins at each anchor that is the smallest within this many on either side.
+_CUT_REACH = 3
 _SINGLY = -1
 
 _ANCHORS = "bucket int, keys array<int>, lots array<short>, counts array<short>, chunk int"
-_ROUTES = "chunk int, anchors array<long>, routes array<int>"
+_ROUTES = "chunk int, keys array<int>, routes array<int>, bucket int"
 _PIECES = "route int, piece binary, doc_id long, chunk int, start long"
 _FIRSTS = "chunk int, starts array<long>, ends array<long>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -77,42 +81,55 @@ def remove_repeated_substrings(
     spark = docs.sparkSession
     tasks = task_count(spark)
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk_count = max(2 * tasks, total_bytes // CHUNK_BYTES)
-    steps = _Steps(min_bytes, chunk_count, crowded, work_folder or new_folder(spark, "transforms"))
+    chunk_count, bucket_count = _parts(total_bytes, 4 * tasks, *CHUNK_BYTES), _parts(total_bytes, tasks, *BUCKET_BYTES)
+    folder = Folder(spark, work_folder or new_folder(spark, "transforms")).qualified_path()
+    steps = _Steps(min_bytes, bucket_count, crowded, folder)
 
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunk_count)).cast("int").alias("chunk")
     texts = docs.select(chunk, F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    # Read three times, but shuffled once: Spark reuses the exchange.
+    # Texts are read three times and routes twice, but each is shuffled once: Spark reuses the exchange.
     chunks = texts.repartition(tasks, "chunk").groupBy("chunk")
 
     anchors = chunks.applyInArrow(lambda rows: steps.list_anchors(rows), _ANCHORS)
-    routes = anchors.groupBy("bucket").applyInArrow(lambda entries: steps.route(entries), _ROUTES)
+    census = anchors.groupBy("bucket").applyInArrow(lambda entries: steps.route(entries), _ROUTES)
+    routes = census.repartition(tasks, "chunk")
     routed = chunks.cogroup(routes.groupBy("chunk"))
     pieces = routed.applyInArrow(lambda rows, answers: steps.cut_pieces(rows, answers), _PIECES)
-    collections = _earliest(_split_crowded(pieces, min_bytes)).repartition(tasks, "route").sortWithinPartitions("route")
-    firsts = collections.mapInArrow(steps.find_firsts, _FIRSTS)
+    firsts = _by_route(pieces, min_bytes).mapInArrow(steps.find_firsts, _FIRSTS).repartition(tasks, "chunk")
     answered = chunks.cogroup(routes.unionByName(firsts, allowMissingColumns=True).groupBy("chunk"))
     return answered.applyInArrow(lambda rows, answers: steps.remove_others(rows, answers), _RESULT)
 
 
+def _parts(total: int, wanted: int, smallest: int, largest: int) -> int:
+    """The number nearest to `wanted` that divides the total into parts of a size within the limits."""
+    return max(min(wanted, total // smallest), total // largest, 1)
+
+
+def _by_route(pieces: DataFrame, width: int) -> DataFrame:
+    """The pieces that can hold a first occurrence, sorted by route. Spark applies each limit before its shuffle too."""
+    distinct = _leading(pieces, Window.partitionBy("route", "piece").orderBy("doc_id"))
+    single = F.col("window").isNotNull()
+    together = Window.partitionBy("route", "window").orderBy(F.when(single, F.col("doc_id")))
+    return _leading(_split_crowded(distinct, width), together).drop("window").sortWithinPartitions("route")
+
+
 def _split_crowded(pieces: DataFrame, width: int) -> DataFrame:
-    """Turn the pieces of crowded anchors into single windows, each routed by its own bytes."""
+    """Turn the pieces of crowded anchors into pieces of one `window`, each routed by its own bytes."""
     singly, piece, offset = F.col("route") == _SINGLY, F.col("piece"), F.col("offset")
     offsets = F.sequence(F.lit(0), F.when(singly, F.length(piece) - width).otherwise(0))
     window = F.substring(piece, offset + 1, width)
     return pieces.withColumn("offset", F.explode(offsets)).select(
         F.when(singly, F.hash(window)).otherwise(F.col("route")).alias("route"),
         F.when(singly, window).otherwise(piece).alias("piece"),
+        F.when(singly, window).alias("window"),
         "doc_id",
         "chunk",
         (F.col("start") + offset).alias("start"),
     )
 
 
-def _earliest(pieces: DataFrame) -> DataFrame:
-    """Of identical pieces, those with the smallest id. Spark applies this in each task before the shuffle too."""
-    rank = F.rank().over(Window.partitionBy("route", "piece").orderBy("doc_id"))
-    return pieces.withColumn("rank", rank).where("rank = 1").drop("rank")
+def _leading(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    return rows.withColumn("rank", F.rank().over(window)).where("rank = 1").drop("rank")
 
 
 @dataclass(frozen=True)
@@ -142,7 +159,7 @@ class _Steps:
     folder: str
 
     def list_anchors(self, rows: pa.Table) -> pa.Table:
-        """A chunk's distinct anchors, each with the lowest lot drawn by its documents; one document counts once."""
+        """A chunk's distinct anchors, each with the lowest lot drawn by its places; one document counts once."""
         chunk = _Chunk.of(rows)
         runs = self._anchored(chunk)
         order = np.argsort(runs.label)
@@ -150,31 +167,32 @@ class _Steps:
         first = run_starts(anchors)
         in_several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
         counts = np.where(in_several, np.diff(first, append=len(ids)).clip(max=np.iinfo(np.int16).max), 1)
-        lots = np.minimum.reduceat(scramble(ids.view(np.uint64)).astype(np.int16), first)
+        places = ids << 20 ^ ((runs.start - chunk.bounds[runs.text]) // _PLACE_BYTES)[order]
+        lots = np.minimum.reduceat(scramble(places.view(np.uint64)).astype(np.int16), first)
         distinct = anchors[first]
-        packed = pack("bucket", distinct >> 32, keys=distinct.astype(np.int32), lots=lots, counts=counts.astype(np.int16))
+        keys, counts = distinct.astype(np.int32), counts.astype(np.int16)
+        packed = pack("bucket", distinct >> 32, keys=keys, lots=lots, counts=counts)
         return packed.append_column("chunk", pa.repeat(rows["chunk"][0], packed.num_rows))
 
     def route(self, entries: pa.Table) -> pa.Table:
         """Tell each chunk which of its anchors in this bucket are shared, and where their windows go."""
-        keys = unpack(entries["keys"]).view(np.uint32)
+        keys = unpack(entries["keys"])
         order = np.argsort(keys)
-        anchors = keys[order].astype(np.int64) | entries["bucket"][0].as_py() << 32
-        chunks = np.repeat(entries["chunk"].to_numpy(), pc.list_value_length(entries["keys"]).to_numpy())[order]
-        first = run_starts(anchors)
+        keys, chunks = keys[order], _beside_keys(entries, "chunk")[order]
+        first = run_starts(keys)
         totals = np.add.reduceat(unpack(entries["counts"])[order].astype(np.int64), first)
         homes = np.minimum.reduceat(unpack(entries["lots"])[order].astype(np.int64) << 32 | chunks, first)
-        routes = (scramble(np.where(totals <= RARE, homes, anchors[first]).view(np.uint64)) >> 33).astype(np.int32)
-        routes[totals > self.crowded] = _SINGLY
-        sizes = np.diff(first, append=len(anchors))
+        routes = np.where(totals > self.crowded, _SINGLY, (scramble(homes.view(np.uint64)) >> 33).astype(np.int32))
+        sizes = np.diff(first, append=len(keys))
         shared = np.repeat(totals > 1, sizes)
-        return pack("chunk", chunks[shared], anchors=anchors[shared], routes=np.repeat(routes, sizes)[shared])
+        packed = pack("chunk", chunks[shared], keys=keys[shared], routes=np.repeat(routes, sizes)[shared])
+        return packed.append_column("bucket", pa.repeat(entries["bucket"][0], packed.num_rows))
 
     def cut_pieces(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The text of a chunk's routed windows, without pieces that an earlier document of the chunk has too."""
         chunk = _Chunk.of(rows)
         # Longer pieces overlap less, but cost a pass over the files for each byte.
-        longest = min(5 * self.width // 2, MAX_LENGTH)
+        longest = min(3 * self.width, MAX_LENGTH)
         runs = self._routed(chunk, answers).cut(longest - self.width + 1)
         pieces, ids = excerpts(chunk.data, runs.start, runs.end + self.width - 1), chunk.ids_of(runs)
         columns = {"route": runs.label, "piece": pieces, "doc_id": ids}
@@ -230,11 +248,21 @@ class _Steps:
         return runs._replace(label=(runs.label % np.uint64(self.buckets << 32)).view(np.int64))
 
     def _routed(self, chunk: _Chunk, answers: pa.Table) -> Runs:
-        """The windows whose anchor is shared, labelled by route."""
+        """The windows whose anchor is shared, labelled by route. Runs are cut by their content, so copies agree."""
         runs = self._anchored(chunk)
-        answer = pc.index_in(pa.array(runs.label), pa.array(unpack(answers["anchors"]))).fill_null(-1).to_numpy()
+        anchors = _beside_keys(answers, "bucket").astype(np.int64) << 32 | unpack(answers["keys"]).view(np.uint32)
+        answer = pc.index_in(pa.array(runs.label), pa.array(anchors)).fill_null(-1).to_numpy()
+        is_cut = np.ones(len(answer), bool)
+        for step in range(1, _CUT_REACH + 1):
+            is_cut &= (runs.label < np.roll(runs.label, step)) & (runs.label < np.roll(runs.label, -step))
         shared = np.flatnonzero(answer >= 0)
-        return runs.take(shared)._replace(label=unpack(answers["routes"])[answer[shared]]).joined()
+        return runs.take(shared)._replace(label=unpack(answers["routes"])[answer[shared]]).joined(is_cut[shared])
+
+
+def _beside_keys(packed: pa.Table, column: str) -> np.ndarray:
+    """A row's value, repeated for each of its `keys`."""
+    lengths = pc.list_value_length(packed["keys"]).fill_null(0)
+    return np.repeat(packed[column].fill_null(0).to_numpy(), lengths.to_numpy())
 
 
 def _is_earliest(classes: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -31,9 +31,9 @@ class Runs(NamedTuple):
         """The runs picked by a mask or by their numbers."""
         return Runs(*(column[chosen] for column in self))
 
-    def joined(self) -> Runs:
-        """Join runs that touch or overlap and have the same text and label. Their ends must not descend."""
-        gaps = np.cumsum(self.start > np.roll(self.end, 1))
+    def joined(self, stays_apart: np.ndarray | bool = False) -> Runs:
+        """Join each run to the one before, if that reaches it and has its text and label. Ends must not descend."""
+        gaps = np.cumsum((self.start > np.roll(self.end, 1)) | stays_apart)
         first = run_starts(self.text, self.label, gaps)
         return self.take(first)._replace(end=self.end[np.roll(first, -1) - 1])
 
