@@ -1,8 +1,9 @@
 """Exact deduplication of documents as they arrive, with Spark's own functions only.
 
-A stream keeps one entry for each digest in RocksDB, on disk and for good: the id of the first document seen with it,
-and a *locator*, the file and row where that document's text lies. Texts never enter the state. When a later document
-hits an entry, both texts are fetched by their locators and compared in full, so a digest collision merges nothing.
+One stream hashes each new document. A second keeps an entry for each digest in RocksDB, on disk and for good: the id of
+the first document seen with it, and a *locator*, the file and row where that document's text lies. Texts never enter
+the state. When a later document hits an entry, both texts are fetched by their locators and compared in full, so a
+digest collision merges nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from sparecast.llm.frames import broadcast_if_few, id_order, splittable, stored
 from sparecast.sizing import state_partitions
-from sparecast.sources.files import Folder
+from sparecast.sources.files import Folder, watch_folder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,10 +32,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _LOCATOR = "struct<file: string, row: long>"
-_DECISIONS = (
-    f"doc_id long, locator {_LOCATOR}, text_sha256 string, first_id long, first_locator {_LOCATOR}, "
-    "colliding_text string, batch long"
-)
+_ARRIVALS = f"doc_id long, locator {_LOCATOR}, text_sha256 string"
+_DECISIONS = f"{_ARRIVALS}, first_id long, first_locator {_LOCATOR}, colliding_text string, batch long"
 
 
 def normalized_text() -> Column:
@@ -48,7 +47,7 @@ class ExactDeduplicator:
 
     Source files must stay in place and unchanged, since locators point into them. A batch reads about `batch_bytes`
     of them. The state is keyed by the first `digest_bytes` of a text's SHA-256; fewer make it smaller, and change no
-    result. After a stop or the loss of an executor, the stream goes on from `folder` and decides each row once.
+    result. After a stop or the loss of an executor, the streams go on from `folder` and decide each row once.
 
     Texts are equal if their whole `normalized_text` is, so null and empty texts are copies of one another. Rows are
     told apart by locator: of repeated rows or ids exactly one is kept, and a row without an id only if its group has
@@ -62,28 +61,14 @@ class ExactDeduplicator:
     digest_bytes: int = 16
     batch_bytes: int = 256 << 30
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream, with the arguments of `DataStreamWriter.trigger`."""
-        reader = self.spark.readStream.schema(self.schema)
-        files = reader.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d").parquet(_as_glob(self.source))
-        hashed = files.select(
-            F.col("doc_id").cast("long"), _locator(files), F.sha2(normalized_text(), 256).alias("text_sha256")
-        )
-        digest = F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes)))
-        # Both uses below share this exchange of small rows, so texts are read and hashed once.
-        arrivals = hashed.repartition("locator").withColumn("digest", digest)
-        # In a stream the current time is that of the batch, so an entry never changes once it is made.
-        timed = arrivals.withColumn("seen_at", F.current_timestamp())
-        seen = F.struct("seen_at", id_order("doc_id", "locator").alias("document"))
-        entries = timed.groupBy("digest").agg(F.min(seen)["document"].alias("first"))
-        lookups = arrivals.unionByName(entries, allowMissingColumns=True)
-        writer = lookups.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
-        with state_partitions(self.spark), _settings(self.spark, _STATE_ON_DISK):
-            return writer.foreachBatch(self._decide).trigger(**trigger).start()
+    def start(self, every: str) -> list[StreamingQuery]:
+        """Keep both streams running, with one batch per interval, such as `10 minutes`."""
+        return [self._start_hashing(processingTime=every), self._start_lookups(processingTime=every)]
 
     def catch_up(self) -> None:
         """Decide all rows that have arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self._start_hashing(availableNow=True).awaitTermination()
+        self._start_lookups(availableNow=True).awaitTermination()
 
     def decisions(self) -> DataFrame:
         """A row for each row read: its `locator`, and the `first_id` and `first_locator` that the state gave it.
@@ -111,13 +96,32 @@ class ExactDeduplicator:
         """The kept rows, with all columns of the schema."""
         return self._fetch(self.groups().where("kept").select("locator")).select("document.*")
 
+    def _start_hashing(self, **trigger: str | bool) -> StreamingQuery:
+        reader = self.spark.readStream.schema(self.schema)
+        files = reader.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d").parquet(_as_glob(self.source))
+        digest = F.sha2(normalized_text(), 256).alias("text_sha256")
+        writer = files.select(F.col("doc_id").cast("long"), _locator(files), digest).writeStream.trigger(**trigger)
+        return writer.start(f"{self.folder}/arrivals", "parquet", checkpointLocation=f"{self.folder}/progress")
+
+    def _start_lookups(self, **trigger: str | bool) -> StreamingQuery:
+        hashed = watch_folder(self.spark, f"{self.folder}/arrivals").schema(_ARRIVALS).parquet(f"{self.folder}/arrivals")
+        arrivals = hashed.withColumn("digest", F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes))))
+        # In a stream the current time is that of the batch, so an entry never changes once it is made.
+        timed = arrivals.withColumn("seen_at", F.current_timestamp())
+        seen = F.struct("seen_at", id_order("doc_id", "locator").alias("document"))
+        entries = timed.groupBy("digest").agg(F.min(seen)["document"].alias("first"))
+        writer = arrivals.unionByName(entries, allowMissingColumns=True).writeStream.outputMode("update")
+        with state_partitions(self.spark), _settings(self.spark, _STATE_ON_DISK):
+            return writer.foreachBatch(self._decide).trigger(**trigger).start(checkpointLocation=f"{self.folder}/state")
+
     def _decide(self, batch: DataFrame, number: int) -> None:
         """Record what the state says about each row of a batch, after checking every hit byte for byte."""
         lookups = stored(batch, "digest-lookups", self.spark)
         entries = lookups.where("first IS NOT NULL").selectExpr(
             "digest", "first.doc_id AS first_id", "first.locator AS first_locator"
         )
-        arrivals = lookups.where("first IS NULL").drop("first")
+        # A file stream repeats the files of a batch in which some path holds a wildcard character.
+        arrivals = lookups.where("first IS NULL").drop("first").distinct()
         answered = stored(arrivals.join(entries, "digest").drop("digest"), "digest-answers")
         hits = answered.where("locator != first_locator").select("locator", "first_locator")
 
