@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sparecast.llm.frames import broadcast_if_few, id_order, splittable, stored
+from sparecast.llm.frames import are_few, id_order, splittable, stored
 from sparecast.sizing import state_partitions
 from sparecast.sources.files import Folder, watch_folder
 
@@ -36,9 +36,9 @@ _ARRIVALS = f"doc_id long, locator {_LOCATOR}, text_sha256 string"
 _DECISIONS = f"{_ARRIVALS}, first_id long, first_locator {_LOCATOR}, colliding_text string, batch long"
 
 
-def normalized_text() -> Column:
-    """`text` with each run of ASCII white space as one space, and null as empty. Lone spaces need no replacing."""
-    return F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s++|(?<! ))", " ")
+def normalized_text(name: str = "text") -> Column:
+    """A text with each run of ASCII white space as one space, and null as empty. Lone spaces need no replacing."""
+    return F.regexp_replace(F.coalesce(name, F.lit("")), r"\s(?:\s++|(?<! ))", " ")
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class ExactDeduplicator:
     folder: str
     schema: StructType | str = "doc_id long, text string"
     digest_bytes: int = 16
-    batch_bytes: int = 256 << 30
+    batch_bytes: int = 32 << 30
 
     def start(self, every: str) -> list[StreamingQuery]:
         """Keep both streams running, with one batch per interval, such as `10 minutes`."""
@@ -79,7 +79,7 @@ class ExactDeduplicator:
         return self.spark.read.schema(_DECISIONS).parquet(f"{self.folder}/decisions")
 
     def groups(self) -> DataFrame:
-        """For each row so far: the smallest id among its copies as `keep_id`, `group_size`, and whether it is `kept`."""
+        """For each row so far: its group's smallest id as `keep_id`, the `group_size`, and whether it is `kept`."""
         members = self.decisions().withColumn("group", F.struct("first_locator", "colliding_text"))
         place = id_order("doc_id", "locator")
         groups = members.groupBy("group").agg(F.min(place).alias("keeper"), F.count("*").alias("group_size"))
@@ -94,7 +94,7 @@ class ExactDeduplicator:
 
     def unique_documents(self) -> DataFrame:
         """The kept rows, with all columns of the schema."""
-        return self._fetch(self.groups().where("kept").select("locator")).select("document.*")
+        return self._fetch(stored(self.groups().where("kept").select("locator"), "kept")).select("document.*")
 
     def _start_hashing(self, **trigger: str | bool) -> StreamingQuery:
         reader = self.spark.readStream.schema(self.schema)
@@ -104,7 +104,8 @@ class ExactDeduplicator:
         return writer.start(f"{self.folder}/arrivals", "parquet", checkpointLocation=f"{self.folder}/progress")
 
     def _start_lookups(self, **trigger: str | bool) -> StreamingQuery:
-        hashed = watch_folder(self.spark, f"{self.folder}/arrivals").schema(_ARRIVALS).parquet(f"{self.folder}/arrivals")
+        log = f"{self.folder}/arrivals"
+        hashed = watch_folder(self.spark, log).schema(_ARRIVALS).parquet(log)
         arrivals = hashed.withColumn("digest", F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes))))
         # In a stream the current time is that of the batch, so an entry never changes once it is made.
         timed = arrivals.withColumn("seen_at", F.current_timestamp())
@@ -124,25 +125,25 @@ class ExactDeduplicator:
         arrivals = lookups.where("first IS NULL").drop("first").distinct()
         answered = stored(arrivals.join(entries, "digest").drop("digest"), "digest-answers")
         hits = answered.where("locator != first_locator").select("locator", "first_locator")
-
-        def texts(locator: str, name: str) -> DataFrame:
-            fetched = self._fetch(hits.select(F.col(locator).alias("locator"))).select("locator", "document.text")
-            return fetched.select(F.col("locator").alias(locator), normalized_text().alias(name))
-
-        compared = hits.join(texts("locator", "colliding_text"), "locator").join(
-            texts("first_locator", "first_text"), "first_locator"
-        )
+        firsts = hits.select(F.col("first_locator").alias("locator")).distinct()
+        text = normalized_text("document.text")
+        own_texts = self._fetch(hits).select("locator", "first_locator", text.alias("colliding_text"))
+        first_texts = self._fetch(firsts).select(F.col("locator").alias("first_locator"), text.alias("first_text"))
+        compared = own_texts.join(splittable(first_texts), "first_locator")
         collisions = compared.where("colliding_text != first_text").select("locator", "colliding_text")
         decided = answered.join(collisions, "locator", "left")
         decided.write.mode("overwrite").parquet(f"{self.folder}/decisions/batch={number}")
 
-    def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The `document` at each distinct `locator`. Only the files named are read; the stream lists them all anyway."""
-        wanted = stored(locators.distinct(), "locators")
+    def _fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add the `document` at each row's `locator`. Only the files named are read; a stream lists them all anyway."""
         paths = [_escaped(unquote(row.file)) for row in wanted.select("locator.file").distinct().collect()]
         files = self.spark.read.schema(self.schema).parquet(*paths)
         rows = files.select(_locator(files), F.struct("*").alias("document"))
-        return rows.join(broadcast_if_few(wanted), "locator", "left_semi")
+        if are_few(wanted):
+            # This spares all other texts the shuffle below.
+            hashes = F.broadcast(wanted.select(F.xxhash64("locator").alias("wanted")))
+            rows = rows.join(hashes, F.xxhash64("locator") == F.col("wanted"), "left_semi")
+        return rows.join(wanted, "locator")
 
 
 def _locator(files: DataFrame) -> Column:
