@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -13,6 +13,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that articles are written in. Any other element is a box that such text is put into.
+PROSE = INLINE | frozenset("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is neither markup nor shown as the page's text.
@@ -28,7 +30,7 @@ _FURNITURE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as has-sidebar or tag-cookies describe an element without saying what it is.
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -42,16 +44,38 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A word of a class or id. Letters between the digits of a generated name, as in x3ad7f, are none.
+_NAME_WORD = re.compile(r"(?:(?<![0-9A-Za-z])[a-z]++|(?<![0-9])[A-Z](?:[a-z]++|[A-Z]++))(?![0-9]+[A-Za-z])")
 _END_OF_UNSHOWN = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _UNSHOWN}
 # Python refuses to read integers of thousands of digits, so decimal references are shortened to what decides them.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Path:
+    """The elements of a page that are reached by the same names and classes, such as all sections of an article."""
+
+    def __init__(self) -> None:
+        self.children: defaultdict[tuple[str, str], Path] = defaultdict(Path)
+
+    def with_descendants(self) -> set[Path]:
+        """This path and all that lead through it."""
+        paths = [self]
+        for path in paths:
+            paths.extend(path.children.values())
+        return set(paths)
+
+
 class Place(NamedTuple):
-    """What the open elements say about a token: its `block` element, and whether it is `marked` as the article."""
+    """What the open elements say about a token.
 
+    Its `box` is the innermost element that is not prose, known by its offset and path. `article` is the path of the
+    outermost element that calls itself one, and `marked` how plainly any of them does.
+    """
+
+    path: Path
+    box: tuple[int, Path]
     block: str = "body"
+    article: Path | None = None
     marked: int = UNMARKED
     in_furniture: bool = False
     in_link: bool = False
@@ -66,15 +90,17 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> Iterator[Token]:
-    """The tokens in one pass. Comments, scripts and styles are left out, and a tag has the place of its parent."""
-    names, places, open_count = [""], [Place()], Counter()
+    """The tokens in one pass, without comments, scripts and styles. A tag lies within its own element."""
+    root = Path()
+    names, places, open_count = [""], [Place(root, (0, root))], Counter()
 
-    def close(name: str) -> None:
+    def close(name: str) -> Place:
         while open_count[name]:
-            places.pop()
+            place = places.pop()
             open_count[closed := names.pop()] -= 1
             if closed == name:
-                return
+                return place
+        return places[-1]
 
     at = 0
     while at < len(html):
@@ -86,8 +112,7 @@ def tokenize(html: str) -> Iterator[Token]:
         at, (closing, name, attributes) = markup.end(), markup.groups("")
         name = name.lower()
         if closing:
-            close(name)
-            yield Token(f"/{name}", "", places[-1])
+            yield Token(f"/{name}", "", close(name))
         elif name in _END_OF_UNSHOWN:
             at = at if attributes.endswith("/") else _END_OF_UNSHOWN[name].search(html, at).end()
         elif name:
@@ -95,21 +120,26 @@ def tokenize(html: str) -> Iterator[Token]:
                 close("p")
             if names[-1] in _ENDED_BY.get(name, ()):
                 close(names[-1])
-            yield Token(name, "", places[-1])
             if name not in _VOID and not (attributes[-2:] in ("/", " /", '"/', "'/") and name != "a"):
-                places.append(_inside(places[-1], name, attributes))
+                places.append(_inside(places[-1], name, attributes, at))
                 names.append(name)
                 open_count[name] += 1
+            yield Token(name, "", places[-1])
 
 
-def _inside(parent: Place, name: str, attributes: str) -> Place:
+def _inside(parent: Place, name: str, attributes: str, offset: int) -> Place:
     """The place within an element."""
-    words, hidden = _describe(attributes) if attributes and name not in ("html", "body") else (frozenset(), False)
-    is_article = name == "article" or "articlebody" in words
+    is_described = attributes and name not in ("html", "body")
+    classes, words, hidden = _describe(attributes) if is_described else ("", set(), False)
+    is_article = name == "article"
     marked = ARTICLE if is_article else SUGGESTED if name == "main" or words & _CONTENT_WORDS else UNMARKED
     is_furniture = hidden or name in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
+    path = parent.path if name in PROSE else parent.path.children[name, classes]
     return Place(
+        path,
+        parent.box if name in PROSE else (offset, path),
         parent.block if name in INLINE else name,
+        parent.article or (path if is_article else None),
         max(parent.marked, marked),
         # Some sites wrap the whole page in a form or a layout named after its sidebar.
         name != "main" and (parent.in_furniture or is_furniture),
@@ -117,10 +147,10 @@ def _inside(parent: Place, name: str, attributes: str) -> Place:
     )
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words by which attributes name an element, and whether they hide it."""
+def _describe(attributes: str) -> tuple[str, set[str], bool]:
+    """An element's classes, the words by which its attributes name it, and whether they hide it."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     words = (word for label in labels if not label.startswith(_MODIFIERS) for word in _NAME_WORD.findall(label))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return frozenset(map(str.lower, words)), bool(hidden)
+    return values.get("class", ""), set(map(str.lower, words)), bool(hidden)

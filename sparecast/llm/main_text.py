@@ -4,6 +4,10 @@ Every word scores above zero and every tag below. Labelled pages tell how often
 article: a word scores that share, and a tag its logarithm. So a paragraph's words count almost one each and the tags
 between paragraphs almost nothing, while a menu's words count almost nothing and its tags cost dearly. One linear scan
 finds the stretch with the highest total.
+
+A token's kind includes its *zone*. Where the markup names an article, a token is in it or `outside`. Elsewhere it is in
+the `core`, the box with the most words and those built like it, or on the `rim`. Menus, adverts and the like are
+`furniture`, or an `inset` when they interrupt the text.
 """
 
 from __future__ import annotations
@@ -20,14 +24,12 @@ from pyspark.sql import functions as F
 
 from sparecast.llm.expressions import whole_text
 from sparecast.llm.frames import stored
-from sparecast.llm.html_tokens import ARTICLE, INLINE, UNMARKED, Token, tokenize
+from sparecast.llm.html_tokens import ARTICLE, INLINE, PROSE, UNMARKED, Place, Token, tokenize
 from sparecast.sizing import use_all_cores
 
-# The elements that articles are written in, and those that lay pages out. All other names count as one.
-_PROSE = frozenset("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 p pre".split()) | INLINE
-_LAYOUT = frozenset("body div hr li ol section table tbody td th thead tr ul".split())
-_KNOWN = _PROSE | _LAYOUT
-# A block with fewer words than this is short.
+# The elements that have weights of their own. All other names count as one.
+_KNOWN = PROSE | frozenset("body div hr section table tbody td th thead tr".split())
+# A block that is not mostly links is short if it has fewer words than this.
 _SHORT_BLOCK = 10
 # What a kind of token is assumed to be, until so many labelled tokens outweigh the assumption.
 _PRIOR_TOKENS = 20
@@ -88,7 +90,7 @@ def best_stretch(scores: Iterable[float]) -> slice:
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
     """Count the kinds of token inside and outside the article, over pages with their `html` and known `main_text`.
 
-    Each page counts once as it is and once as if its markup did not name the article, so the weights suit both sorts
+    Each page counts once as it is and once as if its markup named none of its parts, so the weights suit both sorts
     of site. A page whose `main_text` is null, empty or not found in it teaches nothing.
     """
 
@@ -98,7 +100,8 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
             for html, main_text in zip(batch["html"], batch["main_text"]):
                 tokens = list(tokenize(html.as_py()))
                 if article := _align(tokens, main_text.as_py()):
-                    unmarked = [token._replace(place=token.place._replace(marked=UNMARKED)) for token in tokens]
+                    bare = {"article": None, "marked": UNMARKED, "in_furniture": False}
+                    unmarked = [token._replace(place=token.place._replace(**bare)) for token in tokens]
                     for at, (kind, number) in (*enumerate(_kinds(tokens)), *enumerate(_kinds(unmarked))):
                         seen[kind] += number
                         if at in article and (tokens[at].tag or not tokens[at].place.in_furniture):
@@ -136,40 +139,57 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
 def _kinds(tokens: list[Token]) -> Iterator[tuple[str, int]]:
     """Each token's kind, and how many words or tags it counts for."""
     words = [len(token.text.split()) for token in tokens]
-    top = max((token.place.marked for token, n in zip(tokens, words) if n and not token.place.in_furniture), default=0)
-    zones = {place: _zone(place.marked, place.in_furniture, top) for place in {token.place for token in tokens}}
+    zones = _zones(tokens, words)
     for block in _blocks(tokens):
-        length = "short" if sum(words[block.start : block.stop]) < _SHORT_BLOCK else "long"
+        total, linked = sum(words[block.start : block.stop]), sum(words[at] for at in block if tokens[at].place.in_link)
+        sort = "link" if 2 * linked > total else "short" if total < _SHORT_BLOCK else "long"
         for at in block:
             tag, _, place = tokens[at]
             if tag:
                 yield f"tag {zones[place]} {tag if tag.lstrip('/') in _KNOWN else 'other'}", 1
             else:
-                element = place.block if place.block in _KNOWN else "other"
-                yield f"word {zones[place]} {element} {'link' if place.in_link else length}", words[at]
+                element = place.block if place.block in _KNOWN and zones[place] != "core" else "other"
+                yield f"word {zones[place]} {element} {sort}", words[at]
+
+
+def _zones(tokens: list[Token], words: list[int]) -> dict[Place, str]:
+    """The zone of every place on the page."""
+    plain = [(token.place, n) for token, n in zip(tokens, words) if n and not token.place.in_furniture]
+    top = max((place.marked for place, _ in plain if not place.in_link), default=UNMARKED)
+    boxes = Counter()
+    for place, n in plain:
+        if place.marked >= top:
+            boxes[place.box, place.article] += 0 if place.in_link else n
+    (_, fullest), article = max(boxes, key=boxes.get, default=((0, None), None))
+    core = fullest.with_descendants() if fullest else set()
 
+    def zone(place: Place) -> str:
+        if article:
+            name = "article" if place.article is article else "outside"
+        else:
+            name = "core" if place.path in core and place.marked >= top else "rim"
+        if place.in_furniture:
+            return "inset" if name in ("article", "core") else "furniture"
+        return name
 
-def _zone(marked: int, in_furniture: bool, top: int) -> str:
-    """Where a token lies, given how plainly the page marks its article at best."""
-    if marked < top:
-        return "outside"
-    if in_furniture:
-        return "inset" if top else "furniture"
-    return ("unmarked", "suggested", "article")[top]
+    return {place: zone(place) for place in {token.place for token in tokens}}
 
 
 def _assumed_share(kind: str) -> float:
     """How likely a kind of token is to belong to the article before any has been seen."""
     sort, zone, element, *detail = kind.split()
-    if zone == "outside":
+    if zone in ("outside", "furniture") or (sort, zone) == ("word", "inset"):
         return 0.001
-    if sort == "word":
-        if zone in ("inset", "furniture"):
-            return 0.001
-        return 0.99 if zone == "article" else {"link": 0.1, "short": 0.5, "long": 0.9}[detail[0]]
     if zone in ("article", "inset"):
         return 0.99
-    return 0.95 if element.lstrip("/") in _PROSE else 0.8 if zone == "suggested" else 0.3
+    if detail == ["link"]:
+        return 0.1 if zone == "core" else 0.001
+    if element.lstrip("/") == "h1":
+        return 0.9
+    if sort == "word":
+        return 0.9 if zone == "core" else 0.005
+    is_list = element.lstrip("/") in ("li", "ol", "ul")
+    return 0.1 if zone == "rim" else 0.95 if element.lstrip("/") in PROSE and not is_list else 0.6
 
 
 def _blocks(tokens: list[Token]) -> Iterator[range]:

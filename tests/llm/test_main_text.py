@@ -23,6 +23,9 @@ LAYOUTS = {
         <form><label>{short}</label><input></form><div class="comment-list"><p>{long}</p></div>""",
     "bare": """<div class=x1>{links}</div><div class=x2><div>{start}{end}</div></div><div class=x3>{links}</div>
         <div class=x4><span>{short}</span></div>""",
+    "opaque": """<div class=x3ad7f><div class=q>{long}</div>{links}<div class=r>{start}</div><div class=r>{end}</div>
+        <div class=s><div class=t><b>{short}</b><p>{long}</div><div class=t><p>{long}</div></div></div><p>{long}""",
+    "teasers": """<article class=a>{start}{end}</article><div><article class=b><p>{long}</article></div>""",
     "table": """<table><tr><td>{links}<td>{start}{end}<td>{links}<tr><td><a href=/>{short}</a></table>""",
 }
 
@@ -36,7 +39,7 @@ def page(dice: random.Random, layout: str) -> tuple[str, str]:
         end=f"<blockquote>{item}</blockquote><p>{first}<br>{last}",
         links=f"<ul>{links}</ul>",
         short=prose(dice, 4),
-        long=prose(dice, 150),
+        long=prose(dice, 100 if layout == "opaque" else 150),
     )
     html = f"<!doctype html><html><head><title>{title}</title><script>x='</p>{first}'</script><body>{body}"
     return html, f"{title} {first} {linked}s {first} {item} {first} {last}"
@@ -67,8 +70,8 @@ def test_any_markup_can_be_read(pieces):
 
 def test_words_score_above_zero_and_tags_below_as_the_labels_say(weights):
     assert all((weights.weight(kind) > 0) == kind.startswith("word") for kind in weights.counts)
-    assert weights.weight("word unmarked p long") > 0.9 > 0.1 > weights.weight("word unmarked li link")
-    assert weights.weight("tag unmarked p") > -0.1 > -3 > weights.weight("tag unmarked li")
+    assert weights.weight("word article p long") > 0.9 > 0.1 > weights.weight("word rim li link")
+    assert weights.weight("tag core p") > -0.1 > -3 > weights.weight("tag rim li")
 
 
 @pytest.mark.parametrize("labels", ["by hand", "by markup", "none"])
