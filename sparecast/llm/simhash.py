@@ -4,16 +4,17 @@ Cutting a fingerprint into segments and counting the set bits of each makes it a
 flipped bit moves the point by one step, so the Manhattan distance of two points is a lower bound on the bit distance
 of their fingerprints. The join finds all points within range; their fingerprints are then compared exactly.
 
-One grid over all axes would have far too many neighbouring cells. So the axes are shared among just enough grids that
-points in range are at most two steps apart in one of them. Each point enters its own cell and the adjacent ones of
-every grid, and two such points meet in a cell between them.
+One grid over all axes would have far too many cells within range. So there are a few grids, each without some of the
+axes, chosen so that points in range are at most two steps apart in one of them. Each point enters its own cell and the
+adjacent ones of every grid, and two such points meet in a cell between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ from sparecast.sizing import task_count, use_all_cores
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-# Each point enters some fifty cells, so a task takes far fewer than a file split holds.
-_POINTS_PER_TASK = 100_000
+# More grids could each keep more axes, but every point is shuffled for each of them.
+_MAX_GRIDS = 3
+# Each point enters some hundred cells, so a task takes far fewer than a file split holds.
+_POINTS_PER_TASK = 20_000
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -117,17 +120,32 @@ class CountGrids:
 
     def embed(self, prints: np.ndarray) -> np.ndarray:
         """The number of set bits in each segment: a row per fingerprint."""
-        shifts = np.arange(0, 64, self.segment_bits, dtype=np.uint64)
-        segments = prints.view(np.uint64)[:, None] >> shifts & np.uint64(2**self.segment_bits - 1)
+        segments = prints.view(np.uint64)[:, None] >> self._shifts() & np.uint64(2**self.segment_bits - 1)
         return np.bitwise_count(segments).astype(np.int8)
 
+    def grid_axes(self) -> list[np.ndarray]:
+        """The axes of each grid: every choice of `kept` among some equal `parts` of them, as many as can be kept.
+
+        Four steps fall on three parts as 2, 1 and 1 at worst, so the grid without the busiest part sees two.
+        """
+
+        def will_do(parts: int, kept: int) -> bool:
+            evenly_spread = [(self.max_distance + part) // parts for part in range(parts)]
+            return sum(evenly_spread[:kept]) <= 2 and (kept == 1 or comb(parts, kept) <= _MAX_GRIDS)
+
+        axes = np.arange(64 // self.segment_bits)
+        choices = ((parts, kept) for parts in range(1, len(axes) + 1) for kept in range(1, parts + 1))
+        parts, kept = max((choice for choice in choices if will_do(*choice)), key=lambda choice: choice[1] / choice[0])
+        return [np.concatenate(chosen) for chosen in combinations(np.array_split(axes, parts), kept)]
+
     def enter_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each fingerprint with every `cell` that its point lies in or next to."""
-        grids = self.max_distance // 3 + 1
+        grids = self.grid_axes()
         for batch in batches:
             prints = batch["fingerprint"].to_numpy()
-            for grid, counts in enumerate(np.array_split(self.embed(prints), grids, axis=1)):
-                steps = grids * (self.segment_bits + 1) ** np.arange(counts.shape[1])
+            points = self.embed(prints)
+            for grid, counts in enumerate(points[:, axes] for axes in grids):
+                steps = len(grids) * (self.segment_bits + 1) ** np.arange(counts.shape[1])
                 cells = (counts @ steps + grid)[:, None] + np.concatenate([[0], -steps, steps])
                 exists = np.column_stack([np.ones(len(prints), bool), counts > 0, counts < self.segment_bits])
                 yield pa.record_batch({"cell": cells[exists], "fingerprint": np.repeat(prints, exists.sum(axis=1))})
@@ -136,7 +154,7 @@ class CountGrids:
         """Compare the points of each tile, and return just enough links to connect those that are in range."""
         for rows in whole_groups(batches, ["cell", "tile"], 5_000):
             prints, point = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
-            counts, bits, roots = self.embed(prints), prints.view(np.uint64), np.arange(len(prints))
+            tallies, bits, roots = self._tallies(prints), prints.view(np.uint64), np.arange(len(prints))
             starts = run_starts(rows["cell"].to_numpy(), rows["tile"].to_numpy())
             sizes = np.diff(starts, append=len(point))
             tile_end = np.repeat(starts + sizes, sizes)
@@ -145,11 +163,19 @@ class CountGrids:
                 at = at[at + offset < tile_end[at]]
                 pairs = np.stack([point[at], point[at + offset]])
                 pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
-                pairs = pairs[:, np.abs(counts[pairs[0]] - counts[pairs[1]]).sum(axis=1) <= self.max_distance]
+                pairs = pairs[:, np.bitwise_count(tallies[pairs[0]] ^ tallies[pairs[1]]) <= self.max_distance]
                 unite(roots, *pairs[:, np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= self.max_distance])
             linked = roots != np.arange(len(prints))
             yield pa.record_batch({"high": prints[linked], "low": prints[roots[linked]]})
 
+    def _tallies(self, prints: np.ndarray) -> np.ndarray:
+        """Each point with its counts written in unary, so that the bits in which two differ are their distance."""
+        marks = (np.uint64(1) << self.embed(prints).astype(np.uint64)) - np.uint64(1)
+        return np.bitwise_or.reduce(marks << self._shifts(), axis=1)
+
+    def _shifts(self) -> np.ndarray:
+        return np.arange(0, 64, self.segment_bits, dtype=np.uint64)
+
 
 def link_fingerprints(points: DataFrame, grids: CountGrids, block_points: int = 1000) -> DataFrame:
     """Links (`high`, `low`) that connect distinct fingerprints exactly as all pairs in range would.

@@ -34,6 +34,13 @@ def test_points_within_a_manhattan_distance_meet_in_a_cell(value, bits, segment_
     assert len(cells.unique()) < len(cells)
 
 
+def test_few_pairs_of_unrelated_fingerprints_meet():
+    prints = np.random.default_rng(1).integers(-(2**63), 2**63, 20_000)
+    entries = pa.Table.from_batches(CountGrids().enter_cells([pa.record_batch({"fingerprint": prints})]))
+    _, sizes = np.unique(entries["cell"], return_counts=True)
+    assert (sizes * (sizes - 1)).sum() < len(prints) ** 2 / 300_000
+
+
 @pytest.mark.parametrize(("grids", "block_points"), [(CountGrids(), 1000), (CountGrids(), 7), (CountGrids(6, 8), 40)])
 def test_links_connect_exactly_what_all_pairs_in_range_connect(spark, grids, block_points):
     dice = random.Random(3)
