@@ -38,8 +38,10 @@ def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Stretches of the bytes, which may overlap."""
-    return as_binary(data[ranges(starts, ends - starts)], bounds_of(ends - starts))
+    """Stretches of the bytes, which may overlap. A few are gathered at a time, as an index takes eight bytes."""
+    lengths, step = ends - starts, 4096
+    parts = (data[ranges(starts[at : at + step], lengths[at : at + step])] for at in range(0, len(starts), step))
+    return as_binary(np.concatenate([data[:0], *parts]), bounds_of(lengths))
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -139,3 +139,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+ALL = (
+    warc_round_trip,
+    page_main_text,
+    language_id,
+    exact_dedup,
+    line_dedup,
+    substring_dedup,
+    simhash_groups,
+    benchmark_contamination,
+    personal_data_spans,
+    curriculum_mix,
+)
