@@ -35,6 +35,11 @@ class UpdatedTable(Table):
         pending = self._pending()
         (pending[-1] if pending else super()).relabel(label)
 
+    def merge(self, *arguments, **options) -> None:
+        self.recover()
+        self.compact()
+        super().merge(*arguments, **options)
+
     def update(self, rows: DataFrame, label: str = "") -> None:
         """Append an update, which takes effect together with its label."""
         self.recover()

@@ -40,7 +40,7 @@ def record_batch(table: UpdatedTable, rows: DataFrame, batch_id: int) -> None:
     """Update a table with what a batch changes, exactly once. A replay is recognized by the table's label."""
     table.recover()
     label, stored_label = f"batch-{batch_id}", table.label()
-    if batch_id == 0:
+    if batch_id == 0 and stored_label is None:
         table.overwrite(rows, label)
     elif stored_label == f"batch-{batch_id - 1}":
         table.update(rows, label)
@@ -48,4 +48,4 @@ def record_batch(table: UpdatedTable, rows: DataFrame, batch_id: int) -> None:
         # A stateful stream commits its state only if the batch is read to its end.
         rows.write.format("noop").mode("append").save()
     else:
-        raise RuntimeError(f"another job has replaced {table.path}; restart the stream with a new checkpoint")
+        raise RuntimeError(f"another job has written {table.path}; start the stream in a new warehouse")

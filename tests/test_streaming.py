@@ -66,10 +66,18 @@ def test_a_stream_never_adds_to_a_table_that_another_job_replaced(landing, heade
     job.catch_up()
     warehouse.demand.overwrite(warehouse.demand.read().checkpoint())
     deliver(landing, "order_lines", line(1))
-    with pytest.raises(Exception, match="another job has replaced"):
+    with pytest.raises(Exception, match="another job has written"):
         job.catch_up()
 
 
+def test_a_new_stream_never_replaces_the_demand_that_a_batch_job_stored(spark, landing, headers, warehouse):
+    warehouse.demand.overwrite(demand_frame(spark, [("8", "b", ORDERED, 4)]))
+    deliver(landing, "order_lines", line(1))
+    with pytest.raises(Exception, match="another job has written"):
+        maintain_daily_demand(landing.stream("order_lines"), headers, warehouse).catch_up()
+    assert rows_of(warehouse.read_demand()) == [("8", "b", ORDERED, 4)]
+
+
 def test_a_batch_rewrites_no_stored_file_and_planning_sees_it_at_once(spark, landing, warehouse):
     headers = frame(spark, "order_headers", [("7", "B1", 1, "2024-01-31", ORDERED), ("7", "B1", 2, ORDERED, ORDERED)])
     job = maintain_daily_demand(landing.stream("order_lines"), headers, warehouse)
