@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.llm.arrays import (
@@ -95,7 +95,11 @@ def remove_repeated_substrings(
     routes = census.repartition(tasks, "chunk")
     routed = chunks.cogroup(routes.groupBy("chunk"))
     pieces = routed.applyInArrow(lambda rows, answers: steps.cut_pieces(rows, answers), _PIECES)
-    firsts = _by_route(pieces, min_bytes).mapInArrow(steps.find_firsts, _FIRSTS).repartition(tasks, "chunk")
+    in_pieces, in_windows = (
+        rows.sortWithinPartitions("route").mapInArrow(steps.find_firsts, _FIRSTS)
+        for rows in _by_route(pieces, min_bytes, tasks)
+    )
+    firsts = in_pieces.unionByName(in_windows).repartition(tasks, "chunk")
     answered = chunks.cogroup(routes.unionByName(firsts, allowMissingColumns=True).groupBy("chunk"))
     return answered.applyInArrow(lambda rows, answers: steps.remove_others(rows, answers), _RESULT)
 
@@ -105,31 +109,22 @@ def _parts(total: int, wanted: int, smallest: int, largest: int) -> int:
     return max(min(wanted, total // smallest), total // largest, 1)
 
 
-def _by_route(pieces: DataFrame, width: int) -> DataFrame:
-    """The pieces that can hold a first occurrence, sorted by route. Spark applies each limit before its shuffle too."""
-    distinct = _leading(pieces, Window.partitionBy("route", "piece").orderBy("doc_id"))
-    single = F.col("window").isNotNull()
-    together = Window.partitionBy("route", "window").orderBy(F.when(single, F.col("doc_id")))
-    return _leading(_split_crowded(distinct, width), together).drop("window").sortWithinPartitions("route")
-
-
-def _split_crowded(pieces: DataFrame, width: int) -> DataFrame:
-    """Turn the pieces of crowded anchors into pieces of one `window`, each routed by its own bytes."""
-    singly, piece, offset = F.col("route") == _SINGLY, F.col("piece"), F.col("offset")
-    offsets = F.sequence(F.lit(0), F.when(singly, F.length(piece) - width).otherwise(0))
+def _by_route(pieces: DataFrame, width: int, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The pieces that can hold a first occurrence, each route in one task: ordinary ones, and single windows."""
+    crowded, piece, offset = F.col("route") == _SINGLY, F.col("piece"), F.col("offset")
+    spread = pieces.withColumns({"crowded": crowded, "route": F.when(crowded, F.hash(piece)).otherwise(F.col("route"))})
+    # Overlapping pieces cross this shuffle side by side, where they compress well.
+    distinct = _earliest(spread.repartition(tasks, "route"))
+    offsets = distinct.where("crowded").withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(piece) - width)))
     window = F.substring(piece, offset + 1, width)
-    return pieces.withColumn("offset", F.explode(offsets)).select(
-        F.when(singly, F.hash(window)).otherwise(F.col("route")).alias("route"),
-        F.when(singly, window).otherwise(piece).alias("piece"),
-        F.when(singly, window).alias("window"),
-        "doc_id",
-        "chunk",
-        (F.col("start") + offset).alias("start"),
-    )
+    singles = offsets.withColumns({"route": F.hash(window), "piece": window, "start": F.col("start") + offset})
+    return distinct.where("NOT crowded").select(*pieces.columns), _earliest(singles.select(*pieces.columns))
 
 
-def _leading(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    return rows.withColumn("rank", F.rank().over(window)).where("rank = 1").drop("rank")
+def _earliest(pieces: DataFrame) -> DataFrame:
+    """Of identical pieces, those with the smallest id. Where this shuffles, Spark applies it beforehand too."""
+    rank = F.rank().over(Window.partitionBy("route", "piece").orderBy("doc_id"))
+    return pieces.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 @dataclass(frozen=True)
