@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparecast.llm.expressions import let, whole_text
 from sparecast.llm.frames import spare_name, stored
+from sparecast.operators.keys import null_safe_join
 from sparecast.operators.ranking import running_totals
 from sparecast.sizing import task_count
 
@@ -29,7 +30,8 @@ def rotate_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> D
     sources = stored(docs.select("source").distinct().withColumn("corpus", F.lit(0)), "sources")
     ranked = running_totals(sources, ["corpus"], [F.asc_nulls_last("source")], F.lit(1))
     choices = F.array(*(F.lit([float(weight) for weight in schedule]) for schedule in schedules))
-    return ranked.select("source", F.get(choices, ((F.col("position") - 1) % len(schedules)).cast("int")).alias("weights"))
+    turn = ((F.col("position") - 1) % len(schedules)).cast("int")
+    return ranked.select("source", F.get(choices, turn).alias("weights"))
 
 
 def schedule_documents(
@@ -54,20 +56,21 @@ def schedule_documents(
     # The leading bits of the lot cut each queue into stretches, so no task has to sum up a whole source.
     leading = F.shiftright(lot, 64 - (4 * task_count(docs.sparkSession)).bit_length())
     drawn = docs.withColumns({lot: F.xxhash64(F.lit(seed), "doc_id", "text"), size: word_count()})
-    queued = drawn.withColumn(stretch, F.struct(F.col("source").alias("source"), leading.alias("number")))
+    queued = drawn.withColumn(stretch, F.concat_ws(" ", leading, "source"))
 
-    stretches = stored(queued.groupBy(F.col(stretch).alias("key")).agg(F.sum(size).alias("words")), "queue-stretches")
-    sizes = stretches.groupBy(F.col("key.source").alias("source")).agg(F.sum("words").alias("source_size"))
+    by_stretch = queued.groupBy(F.col(stretch).alias("key"), "source", leading.alias("number"))
+    stretches = stored(by_stretch.agg(F.sum(size).alias("words")), "queue-stretches")
+    sizes = stretches.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, schedules, volume, max_epochs)
-    before = F.sum("words").over(Window.partitionBy("key.source").orderBy("key.number")) - F.col("words")
-    plans = stretches.withColumn("before", before).join(targets, F.col("key.source").eqNullSafe(F.col("source")))
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("number")) - F.col("words")
+    plans = null_safe_join(stretches.withColumn("before", before), targets, ["source"], "inner")
     fields = F.struct("before", "source_size", "target", "weights")
     planned = queued.join(plans.select(F.col("key").alias(stretch), fields.alias(plan)), stretch)
 
     own, words = F.col(plan), F.col(size)
     so_far = Window.partitionBy(stretch).orderBy(lot, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     placed = planned.withColumn(lot, own["before"] + F.sum(words).over(so_far) - words / 2)
-    middles = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: F.col(lot) + epoch * own["source_size"])
+    middles = F.array(*(F.col(lot) + epoch * own["source_size"] for epoch in range(max_epochs)))
     due = F.filter(middles, lambda middle: (words > 0) & (middle < own["target"]))
     results = {
         "size": words,
