@@ -49,9 +49,9 @@ CHUNK_BYTES = (256 << 10, 8 << 20)
 BUCKET_BYTES = (1 << 20, 32 << 20)
 COLLECTION_PIECES = 15_000
 # A route serves the anchors of this many bytes of one document.
-_PLACE_BYTES = 2048
+_PLACE_BYTES = 512
 # A piece begins at each anchor that is the smallest within this many on either side.
-_CUT_REACH = 3
+_CUT_REACH = 5
 _SINGLY = -1
 
 _ANCHORS = "bucket int, keys array<int>, lots array<short>, counts array<short>, chunk int"
