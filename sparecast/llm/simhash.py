@@ -74,7 +74,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Exactly one unchanged row of each group of `near_duplicate_groups`, even where its first row is repeated."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select(*DOCUMENT)
     key, copy = spare_name(docs, "document"), spare_name(docs, "copy")
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With exactly the type of the other side's key, the join can use the window's shuffle.
+    document = F.struct("doc_id", F.xxhash64("text")).cast(firsts.schema)
     keyed = docs.withColumns({key: document, copy: F.struct("*").dropFields("text").cast("string")})
     single = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))).where(F.col(copy) == 1)
     return single.join(firsts.select(F.struct(*DOCUMENT).alias(key)).distinct(), key, "left_semi").drop(key, copy)
