@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.llm.expressions import let, whole_text
-from sparecast.llm.frames import spare_name, stored
+from sparecast.llm.frames import number_copies, spare_name, stored
 from sparecast.operators.keys import null_safe_join
 from sparecast.operators.ranking import running_totals
 from sparecast.sizing import task_count
@@ -48,14 +48,15 @@ def schedule_documents(
 
     A null source is a source of its own, and one without a schedule gets nothing. Null, empty and blank texts have
     size 0 and are never read. Rows with null or repeated ids, and repeated rows, each take their own place in the
-    queue. An empty table gives no rows.
+    queue, so even identical rows are spread over tasks and over the training. An empty table gives no rows.
     """
     if volume < 0 or max_epochs < 1:
         raise ValueError("volume must not be negative, and max_epochs must be positive")
     lot, size, stretch, plan = (spare_name(docs, name) for name in ("lot", "words", "stretch", "plan"))
     # The leading bits of the lot cut each queue into stretches, so no task has to sum up a whole source.
     leading = F.shiftright(lot, 64 - (4 * task_count(docs.sparkSession)).bit_length())
-    drawn = docs.withColumns({lot: F.xxhash64(F.lit(seed), "doc_id", "text"), size: word_count()})
+    numbered = number_copies(docs, lot)
+    drawn = numbered.withColumns({lot: F.xxhash64(F.lit(seed), "doc_id", "text", lot), size: word_count()})
     queued = drawn.withColumn(stretch, F.concat_ws(" ", leading, "source"))
 
     by_stretch = queued.groupBy(F.col(stretch).alias("key"), "source", leading.alias("number"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm.expressions import whole_text
+from sparecast.operators.ranking import running_totals
 from sparecast.sources.scratch import new_folder
 
 # Ids may be null or repeat, so a document is known by its id and its text together.
@@ -69,3 +70,29 @@ def are_few(keys: DataFrame) -> bool:
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Broadcast stored rows of one or two integers if they are few; otherwise the join shuffles."""
     return F.broadcast(keys) if are_few(keys) else keys
+
+
+def number_copies(docs: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts, from 0, the rows that are equal in id and text. It is null where a row has no equal.
+
+    No hash of their content could deal such rows to different tasks. Which of them gets which number depends on
+    neither row order nor partitioning. Only repeated rows are stored, and where no id repeats, only ids are read.
+    """
+
+    def repeated(key: Column) -> DataFrame:
+        return docs.groupBy(key.alias("key")).count().where("count > 1").select("key")
+
+    if repeated(F.col("doc_id")).count() == 0:
+        return docs.withColumn(name, F.lit(None).cast("long"))
+
+    document = F.xxhash64("doc_id", "text")
+    keys = broadcast_if_few(stored(repeated(document), "repeated-keys"))
+    packed = docs.select(document.alias("key"), F.struct("*").alias("row"))
+    # A repeated task may hand out other serial numbers, so they are stored before they are used twice.
+    serial = F.monotonically_increasing_id()
+    copies = stored(packed.join(keys, "key", "left_semi").withColumn("serial", serial), "repeated-rows")
+    places = copies.select("key", "serial", F.xxhash64(F.col("row").cast("string")).alias("content"))
+    counted = running_totals(places, ["key"], [F.col("content"), F.col("serial")], F.lit(1))
+    numbered = copies.join(counted.selectExpr("serial", "position - 1 AS copy"), "serial")
+    rows = packed.join(keys, "key", "left_anti").unionByName(numbered, allowMissingColumns=True)
+    return rows.select("row.*", F.col("copy").alias(name))

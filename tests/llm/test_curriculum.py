@@ -63,3 +63,10 @@ def test_only_the_seed_changes_the_order(spark):
 def test_a_schedule_that_cannot_be_followed_is_refused(spark, weights):
     with pytest.raises(ValueError, match="source 'a' needs one schedule"):
         schedule_documents(documents(spark, [(1, "x", "a")], DOCS), schedules(spark, a=weights))
+
+
+def test_identical_rows_are_spread_over_the_whole_queue(spark):
+    docs = documents(spark, [(n, f"a {n}", "a") if n % 3 else (None, "same row", "a") for n in range(3000)], DOCS)
+    readings = in_training_order(schedule_documents(docs, schedules(spark, a=[1, 1]), volume=1.0)).collect()
+    shares = np.array([row.doc_id is None for row in readings]).reshape(10, -1).mean(axis=1)
+    np.testing.assert_allclose(shares, 1 / 3, atol=0.1)
