@@ -39,7 +39,9 @@ from sparecast.llm.arrays import (
 )
 from sparecast.llm.bwt import MAX_LENGTH, build_transform, prefix_classes
 from sparecast.llm.expressions import whole_text
+from sparecast.llm.frames import DOCUMENT, number_copies, splittable
 from sparecast.llm.winnowing import Runs, winnow
+from sparecast.operators.keys import null_safe_join
 from sparecast.sizing import task_count
 from sparecast.sources.files import Folder
 from sparecast.sources.scratch import new_folder
@@ -58,7 +60,7 @@ _ANCHORS = "bucket int, keys array<int>, lots array<short>, counts array<short>,
 _ROUTES = "chunk int, keys array<int>, routes array<int>, bucket int"
 _PIECES = "route int, piece binary, doc_id long, chunk int, start long"
 _FIRSTS = "chunk int, starts array<long>, ends array<long>"
-_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_RESULT = "doc_id long, text_hash long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeated_substrings(
@@ -70,14 +72,25 @@ def remove_repeated_substrings(
     `kept` bytes, which may begin or end within a character. Strings are judged on the input, not on what is left.
 
     A null text is empty. Repeats within a document stay, and so do those between rows of one id, since neither is
-    earlier. A row without an id has no place in the order: it neither loses bytes nor makes others lose them. Long
-    texts are cut into pieces like any other, an empty table gives no rows, and other columns are ignored.
+    earlier. Rows equal in id and text are judged once, however many they are. A row without an id has no place in the
+    order: it neither loses bytes nor makes others lose them. Long texts are cut into pieces like any other, an empty
+    table gives no rows, and other columns are ignored.
 
     Anchors with more than `crowded` occurrences have their windows spread over all tasks. The transforms' files go
     under `work_folder`, by default in the shared folder. Neither choice changes the result.
     """
     if not 1 <= min_bytes <= MAX_LENGTH:
         raise ValueError(f"min_bytes must be from 1 to {MAX_LENGTH}")
+    numbered = number_copies(docs.select(F.col("doc_id").cast("long"), "text"), "copy")
+    marked = numbered.withColumn("text_hash", F.when(F.col("copy").isNotNull(), F.xxhash64("text")))
+    cleaned = _clean_distinct(marked.where(F.zeroifnull("copy") == 0), min_bytes, crowded, work_folder)
+    originals = splittable(cleaned.where("text_hash IS NOT NULL"))
+    copies = null_safe_join(marked.where("copy > 0").select(*DOCUMENT), originals, DOCUMENT, "inner")
+    return cleaned.unionByName(copies).drop("text_hash")
+
+
+def _clean_distinct(docs: DataFrame, min_bytes: int, crowded: int, work_folder: str | None) -> DataFrame:
+    """The five steps, for rows that all differ in id or text. Each row keeps its `text_hash`."""
     spark = docs.sparkSession
     tasks = task_count(spark)
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -86,7 +99,7 @@ def remove_repeated_substrings(
     steps = _Steps(min_bytes, bucket_count, crowded, folder)
 
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunk_count)).cast("int").alias("chunk")
-    texts = docs.select(chunk, F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(chunk, *DOCUMENT, whole_text().cast("binary").alias("text"))
     # Texts are read three times and routes twice, but each is shuffled once: Spark reuses the exchange.
     chunks = texts.repartition(tasks, "chunk").groupBy("chunk")
 
@@ -132,13 +145,14 @@ class _Chunk:
     """A chunk's texts in a fixed order, so that an offset means the same in every step and every attempt."""
 
     ids: pa.ChunkedArray
+    hashes: pa.ChunkedArray
     data: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Chunk:
         ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return cls(ordered["doc_id"], *end_to_end(ordered["text"]))
+        return cls(ordered["doc_id"], ordered["text_hash"], *end_to_end(ordered["text"]))
 
     def ids_of(self, runs: Runs) -> np.ndarray:
         return self.ids.fill_null(0).to_numpy()[runs.text]
@@ -146,7 +160,7 @@ class _Chunk:
 
 @dataclass(frozen=True)
 class _Steps:
-    """The work inside tasks. The census has as many buckets as there are chunks."""
+    """The work inside tasks, on one chunk, one bucket of the census or one collection at a time."""
 
     width: int
     buckets: int
@@ -230,6 +244,7 @@ class _Steps:
         return pa.table(
             {
                 "doc_id": chunk.ids,
+                "text_hash": chunk.hashes,
                 "n_bytes": np.diff(chunk.bounds),
                 "removed": lists_per_row(spans.text, rows.num_rows, start=spans.start - origin, end=spans.end - origin),
                 "kept": as_binary(chunk.data[stays], chunk.bounds - removed_before),

@@ -72,3 +72,15 @@ def test_a_match_needs_its_full_length_within_one_earlier_document(spark):
     cleaned = remove_repeated_substrings(documents(spark, list(enumerate(texts, 1)))).collect()
     removed = {row.doc_id: [tuple(span) for span in row.removed] for row in cleaned}
     assert removed == {1: [], 2: [], 3: [], 4: [(1, 51)], 5: []}
+
+
+def test_identical_rows_never_meet_in_a_chunk_and_each_gets_the_result(spark, monkeypatch):
+    def clean_distinct(docs, *options, original=substrings._clean_distinct):
+        assert bag(docs.select("doc_id", "text")) == bag(set(rows))
+        return original(docs, *options)
+
+    monkeypatch.setattr(substrings, "_clean_distinct", clean_distinct)
+    shared = prose(random.Random(3), 40)
+    rows = [(3, shared), (2, "other")] + [(1, shared), (2, f"<{shared}>"), (None, shared), (None, None), (4, "")] * 200
+    cleaned = remove_repeated_substrings(documents(spark, rows))
+    assert bag(cleaned) == bag(brute_force.without_repeated_substrings(rows, 50))
