@@ -6,7 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -33,9 +33,14 @@ def publish(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(inner)
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    files.move(draft, inner)
+    try:
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        files.move(draft, inner)
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
 
 
 @contextmanager

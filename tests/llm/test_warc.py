@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.llm import warc
-from sparecast.llm.task_files import locate
+from sparecast.llm.task_files import locate, publish
 from sparecast.llm.warc import list_archives, normalize_archives, read_archives, write_archives
 from tests.llm.corpora import bag, documents
 
@@ -97,3 +97,12 @@ def test_pages_come_back_whole_and_revisits_name_their_response(spark, tmp_path,
     assert records[2].refers_to_record == records[1].record_id
     with pytest.raises(FileExistsError):
         write_archives(documents(spark, rows, PAGES), str(tmp_path / "whole"))
+
+
+def test_a_failed_attempt_leaves_the_published_file_as_it_was_and_no_draft(tmp_path):
+    with publish(str(tmp_path / "archive")) as file:
+        file.write(b"whole")
+    with pytest.raises(RuntimeError), publish(str(tmp_path / "archive")) as file:
+        file.write(b"ha")
+        raise RuntimeError
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"archive": b"whole"}
