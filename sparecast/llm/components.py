@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.llm.arrays import run_starts
 from sparecast.llm.frames import splittable, stored
 
 
@@ -51,3 +54,23 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while ((further := roots[roots]) != roots).any():
             roots[:] = further
+
+
+def unconnected_pairs(groups: np.ndarray, nodes: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs of nodes that share a group but, at the start, no root.
+
+    Each round gives every node one more partner from the sets after its own. Large sets come first, so rounds are few.
+    """
+    order = np.lexsort((roots[nodes], -np.bincount(roots)[roots[nodes]], groups))
+    groups, nodes = groups[order], nodes[order]
+    at, partner, group_end = np.arange(len(nodes)), _run_ends(groups, roots[nodes]), _run_ends(groups)
+    while (goes_on := partner < group_end[at]).any():
+        at, partner = at[goes_on], partner[goes_on]
+        yield np.stack([nodes[at], nodes[partner]])
+        partner += 1
+
+
+def _run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For each row, where its run of equal rows ends."""
+    sizes = np.diff(run_starts(*columns), append=len(columns[0]))
+    return np.repeat(sizes.cumsum(), sizes)

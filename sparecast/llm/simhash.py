@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.llm.arrays import run_starts, whole_groups
-from sparecast.llm.components import connected_components, unite
+from sparecast.llm.components import connected_components, unconnected_pairs, unite
 from sparecast.llm.frames import (
     DOCUMENT,
     broadcast_if_few,
@@ -41,6 +41,9 @@ _SHINGLES_AT_ONCE = 1 << 15
 _MAX_GRIDS = 3
 # Each point enters some hundred cells, so a task takes far fewer than a file split holds.
 _POINTS_PER_TASK = 20_000
+# A tile of more points than this begins with short passes, in each of which a point meets so many others.
+_LARGE_TILE = 64
+_SHORT_PASSES = (4, 4, 4, 4)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -152,20 +155,22 @@ class CountGrids:
                 yield pa.record_batch({"cell": cells[exists], "fingerprint": np.repeat(prints, exists.sum(axis=1))})
 
     def link_in_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the points of each tile, and return just enough links to connect those that are in range."""
+        """Compare the points of each tile, and return just enough links to connect those that are in range.
+
+        A few short passes over a large tile connect most of a group of near copies. The last pass looks at all pairs
+        that are not connected yet, so no link is lost, while a dense group costs about as much as it has points.
+        """
         for rows in whole_groups(batches, ["cell", "tile"], 5_000):
-            prints, point = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
+            sizes = np.diff(run_starts(rows["cell"].to_numpy(), rows["tile"].to_numpy()), append=rows.num_rows)
+            in_company, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
+            prints, point = np.unique(rows["fingerprint"].to_numpy()[in_company], return_inverse=True)
             tallies, bits, roots = self._tallies(prints), prints.view(np.uint64), np.arange(len(prints))
-            starts = run_starts(rows["cell"].to_numpy(), rows["tile"].to_numpy())
-            sizes = np.diff(starts, append=len(point))
-            tile_end = np.repeat(starts + sizes, sizes)
-            at = np.arange(len(point))
-            for offset in range(1, sizes.max()):
-                at = at[at + offset < tile_end[at]]
-                pairs = np.stack([point[at], point[at + offset]])
-                pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
-                pairs = pairs[:, np.bitwise_count(tallies[pairs[0]] ^ tallies[pairs[1]]) <= self.max_distance]
-                unite(roots, *pairs[:, np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= self.max_distance])
+            tile = np.repeat(np.arange(len(sizes)), sizes)
+            for rounds in (*_SHORT_PASSES, None):
+                among = sizes[tile] > (_LARGE_TILE if rounds else 0)
+                for pairs in islice(unconnected_pairs(tile[among], point[among], roots), rounds):
+                    pairs = pairs[:, np.bitwise_count(tallies[pairs[0]] ^ tallies[pairs[1]]) <= self.max_distance]
+                    unite(roots, *pairs[:, np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= self.max_distance])
             linked = roots != np.arange(len(prints))
             yield pa.record_batch({"high": prints[linked], "low": prints[roots[linked]]})
 

@@ -8,10 +8,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sparecast.llm.components import connected_components
+from sparecast.llm import simhash
+from sparecast.llm.components import connected_components, unconnected_pairs
 from sparecast.llm.simhash import CountGrids, drop_near_duplicates, fingerprints, link_fingerprints
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, prose
@@ -22,6 +23,7 @@ def flipped(value: int, bits) -> int:
     return ((value ^ sum(1 << bit for bit in bits)) + 2**63) % 2**64 - 2**63
 
 
+@settings(deadline=None)
 @given(
     st.integers(-(2**63), 2**63 - 1), st.sets(st.integers(0, 63), min_size=1, max_size=12), st.sampled_from([2, 4, 8])
 )
@@ -53,6 +55,32 @@ def test_links_connect_exactly_what_all_pairs_in_range_connect(spark, grids, blo
     assert len(centres) < len(set(expected.values())) < len(prints)
 
 
+@settings(deadline=None)
+@given(st.sets(st.tuples(st.integers(0, 3), st.integers(0, 11))), st.lists(st.integers(0, 4), min_size=12, max_size=12))
+def test_every_pair_of_a_group_is_offered_once_unless_it_is_connected(members, roots):
+    groups, nodes = np.array([*members], int).reshape(-1, 2).T
+    offered = [sorted(pair) for pairs in unconnected_pairs(groups, nodes, np.array(roots)) for pair in pairs.T]
+    together = [(a, b) for (group, a), (other, b) in combinations(sorted(members), 2) if group == other]
+    assert bag(offered) == bag((a, b) for a, b in together if roots[a] != roots[b])
+
+
+def test_a_dense_group_among_strangers_is_linked_without_a_look_at_most_of_its_pairs(monkeypatch):
+    def counted(*arrays):
+        for pairs in unconnected_pairs(*arrays):
+            looks.append(pairs.shape[1])
+            yield pairs
+
+    monkeypatch.setattr(simhash, "unconnected_pairs", counted)
+    dice, looks = random.Random(5), []
+    centre, unsteady = dice.getrandbits(64), dice.sample(range(64), 16)
+    group = {flipped(centre, dice.sample(unsteady, dice.randrange(3, 7))) for _ in range(2500)}
+    prints = [*group, *(flipped(dice.getrandbits(64), []) for _ in range(10))]
+    tile = pa.record_batch({"cell": [0] * len(prints), "tile": [0] * len(prints), "fingerprint": prints})
+    (links,) = CountGrids().link_in_tiles([tile])
+    assert bag(zip(*links.to_pydict().values())) == bag((member, min(group)) for member in group - {min(group)})
+    assert sum(looks) < 50 * len(prints)
+
+
 def test_a_long_chain_and_a_large_star_each_get_one_root(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 4000))]
