@@ -1,9 +1,9 @@
 """Line deduplication: deleting runs of lines that have appeared before, found by winnowing line hashes.
 
 In every window of `min_lines` lines, the line with the smallest hash is a fingerprint. Two copies of a run that long
-therefore share a fingerprint at the same place, while about half of all lines are never looked up. Positions whose
-fingerprint repeats are extended both ways. They are never paired with one another: each extension is compared with
-the earliest that equals it, so a line found in every document costs no more than any other.
+therefore share a fingerprint at the same place. A window of one looks up every line, and one of three about half of
+them. Positions whose fingerprint repeats are extended both ways. They are never paired with one another: each extension
+is compared with the earliest that equals it, so a line found in every document costs no more than any other.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from sparecast.llm.frames import DOCUMENT, id_order, join_findings, keyed_texts,
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, close_gaps: bool = False) -> DataFrame:
     """Delete every run of at least `min_lines` lines that also starts earlier, in this document or one before it.
 
     Returns every row with its columns, `text` rewritten, and the counts `n_lines` and `n_lines_removed`. Lines end
     at a line feed and compare without the blanks around them. Blank lines neither count towards a run nor break
     it, and go with a run that surrounds them. A text may end up empty.
 
+    With `min_lines=1`, every later copy of a line goes. A run of one line surrounds nothing, so pass `close_gaps`
+    to delete the blank lines between two deleted lines too.
+
     A null or empty text has no lines and stays as it is. Documents are in order of id, null ids last, and texts
     under one id in order of their hash. Rows equal in id and text are one document and get the same result. Work is
     linear in a text's length, and an empty table gives no rows.
@@ -32,6 +35,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
     joined, name = join_findings(docs, splittable(runs.groupBy(*DOCUMENT).agg(numbers.alias("lines"))), "left")
     deleted, text = F.col(name)["lines"], whole_text()
+    if close_gaps:
+        widened = F.when(F.array_size(deleted) > 1, _with_blank_gaps(deleted, text)).otherwise(deleted)
+        joined = joined.withColumn(name, F.struct(widened.alias("lines")))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
@@ -95,3 +101,19 @@ def line_fingerprints(docs: DataFrame, window: int) -> DataFrame:
     # The outer form keeps Spark from computing the array a second time, just to test whether it is empty.
     selected = keyed_texts(docs).select(*DOCUMENT, F.inline_outer(let(filled_lines, select_minima)))
     return selected.where(F.col("fingerprint").isNotNull())
+
+
+def _with_blank_gaps(deleted: Column, text: Column) -> Column:
+    """The numbers of the deleted lines, and of the lines between two of them where all of those are blank."""
+
+    def widen(state: Column) -> Column:
+        numbers, lines = state["numbers"], state["lines"]
+
+        def up_to_next(number: Column, at: Column) -> Column:
+            gap = F.zeroifnull(F.get(numbers, at + 1) - number - 1)
+            blank = F.forall(F.slice(lines, number + 2, gap), lambda line: F.btrim(line, F.lit(_BLANKS)) == "")
+            return F.sequence(number, F.when(blank, number + gap).otherwise(number))
+
+        return F.flatten(F.transform(numbers, up_to_next))
+
+    return let(F.struct(F.sort_array(deleted).alias("numbers"), F.split(text, "\n").alias("lines")), widen)

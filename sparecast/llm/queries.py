@@ -50,8 +50,8 @@ def corpus_schedule(docs: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that have appeared before."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=3)
+    """Each document without the lines that have appeared before, and without the blank lines between them."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=1, close_gaps=True)
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", "text")
 
 

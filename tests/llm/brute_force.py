@@ -35,6 +35,25 @@ def without_repeated_lines(texts: list[str | None], min_lines: int) -> list[str
     return results
 
 
+def with_each_line_once(texts: list[str | None]) -> list[str | None]:
+    """The texts, given in order, without any later copy of a line or the blank lines between two such copies."""
+    seen, results = set(), []
+    for text in texts:
+        kept, blanks, after_copy = [], [], False
+        for line in (text or "").split("\n"):
+            if not (content := line.strip(" \t\v\f\r")):
+                blanks.append(line)
+                continue
+            if content not in seen:
+                kept += [*blanks, line]
+            elif not after_copy:
+                kept += blanks
+            blanks, after_copy = [], content in seen
+            seen.add(content)
+        results.append("\n".join(kept + blanks) if text else text)
+    return results
+
+
 def contamination(docs: list[tuple], items: list[tuple], window: int = 13) -> list[tuple]:
     """For each document: its id, number of words, hit words and the ids of the items that hit them."""
 
