@@ -33,11 +33,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that have appeared before, and drop the documents that this leaves blank.
+    """Delete every line that has appeared before, and drop the documents that this leaves blank.
 
     Null and empty texts pass, and so do repeated rows, which the next stage reduces to one.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")), min_lines=3)
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cleaned = remove_repeated_lines(packed, min_lines=1, close_gaps=True)
     left = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
     rows = left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
     return with_text(rows, F.col("text"))
