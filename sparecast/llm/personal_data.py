@@ -207,17 +207,18 @@ def masked_text() -> Column:
 def _spans(text: Column, recognizer: Recognizer) -> Column:
     """The confirmed matches with their scores. Their offsets follow from the lengths of the gaps between them."""
 
-    def locate(parts: Column) -> Column:
-        matches, gaps = parts["matches"], parts["gaps"]
+    def locate(matches: Column, parts: Column) -> Column:
+        gaps, blocks = parts["gaps"], parts["blocks"]
         ends = running(F.transform(matches, lambda match, at: F.length(F.get(gaps, at)) + F.length(match)), add)
 
         def describe(end: Column, at: Column) -> Column:
-            match, reach = F.get(matches, at), F.lit(CONTEXT_CHARS)
-            context = F.concat_ws(" ", F.right(F.get(gaps, at), reach), F.left(F.get(gaps, at + 1), reach))
+            match = F.get(matches, at)
+            start = end - F.length(match)
+            context = F.concat_ws(" ", _excerpt(blocks, start - CONTEXT_CHARS), _excerpt(blocks, end))
             change = SUPPORT * _mentions(context, recognizer.context_words) + DOUBT * _mentions(context, DOUBTING_WORDS)
             span = F.struct(
                 F.lit(recognizer.kind).alias("kind"),
-                (end - F.length(match)).alias("start"),
+                start.alias("start"),
                 end.alias("end"),
                 F.round(F.least(recognizer.score + change, F.lit(1.0)), 6).alias("score"),
             )
@@ -225,9 +226,24 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
 
         return F.array_compact(F.transform(ends, describe))
 
-    matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0).alias("matches")
-    parts = F.struct(matches, F.split(text, recognizer.pattern).alias("gaps"))
-    return F.when(text.rlike(recognizer.clue), let(parts, locate)).otherwise(F.array())
+    def locate_any(matches: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CONTEXT_CHARS}}}"), 0)
+        parts = F.struct(F.split(text, recognizer.pattern).alias("gaps"), blocks.alias("blocks"))
+        return F.when(F.size(matches) > 0, let(parts, lambda bound: locate(matches, bound))).otherwise(F.array())
+
+    matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
+    return F.when(text.rlike(recognizer.clue), let(matches, locate_any)).otherwise(F.array())
+
+
+def _excerpt(blocks: Column, start: Column) -> Column:
+    """What a text has of the `CONTEXT_CHARS` characters from `start`, given the text in blocks of that length.
+
+    A substring of the whole text would count characters from its beginning, which is quadratic over many matches.
+    """
+    first = F.greatest(start, F.lit(0))
+    block = (first / CONTEXT_CHARS).cast("int")
+    pair = F.concat_ws("", F.get(blocks, block), F.get(blocks, block + 1))
+    return F.substr(pair, first % CONTEXT_CHARS + 1, start + CONTEXT_CHARS - first)
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:

@@ -55,6 +55,29 @@ def test_weak_patterns_count_only_with_a_word_in_support(spark):
     assert [row.masked for row in searched(spark, cases)] == [masked or text for text, masked in cases.items()]
 
 
+def test_context_reaches_across_neighbouring_matches(spark):
+    key = "0123456789abcdef0123456789"
+    cases = {
+        "SSN 123-45-6789 and 234-56-7890": "SSN [SSN] and [SSN]",
+        "123-45-6789 and 234-56-7890 (SSN)": "[SSN] and [SSN] (SSN)",
+        "SSN 666-45-6789 or 234-56-7890": "SSN 666-45-6789 or [SSN]",
+        "SSN" + " 123-45-6789," * 4: "SSN [SSN], [SSN], [SSN], 123-45-6789,",
+        "Call (202) 555-0100 or (202) 555-0101": "Call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        f"token {key} {key}": "token [SECRET] [SECRET]",
+    }
+    assert [row.masked for row in searched(spark, cases)] == list(cases.values())
+
+
+def test_context_is_forty_characters_on_either_side_wherever_a_match_lies(spark):
+    cases = {}
+    for lead in range(45):
+        for reach in (40, 41):
+            between = "\n666-45-6789".ljust(reach - len("SSN"), "😀")
+            cases[f"{'€' * lead}SSN{between}123-45-6789"] = reach == 40
+            cases[f"{'€' * lead}123-45-6789{between}SSN"] = reach == 40
+    assert [bool(row.spans) for row in searched(spark, cases)] == list(cases.values())
+
+
 def test_other_recognizers_can_be_given(spark):
     badge = Recognizer("badge", "#[a-z]+", "#", lambda match: match != "#none", 0.6, ())
     assert searched(spark, ["#none #ann"], recognizers=[badge])[0].masked == "#none [BADGE]"
