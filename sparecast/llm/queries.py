@@ -1,22 +1,27 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
-The folder holds `documents` (doc_id, text, lang, source), `pages` (page_id, url, html) and `benchmark` (item_id, text).
-Each function covers its whole table and returns a row per document or page. Most give counts and digests in place of
-texts, so that two runs are cheap to compare.
+The folder holds `documents` (doc_id, text, lang, source), `pages` (page_id, url, html), `benchmark` (item_id, text) and
+`embeddings` (vec_id, embedding, label). Each function covers its whole table. Most return a row per document or page,
+with counts and digests in place of texts, so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm.contamination import find_contamination
 from sparecast.llm.curriculum import in_training_order, rotate_schedules, schedule_documents
 from sparecast.llm.exact import ExactDeduplicator
+from sparecast.llm.fill_in_middle import fill_in_middle, restored_text
+from sparecast.llm.hard_negatives import mine_hard_negatives
 from sparecast.llm.language import LanguageModel, identify_language, train_language_model
 from sparecast.llm.lines import remove_repeated_lines
 from sparecast.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
 from sparecast.llm.personal_data import find_personal_data
+from sparecast.llm.secret_scan import RULES, find_secrets
 from sparecast.llm.simhash import near_duplicate_groups
 from sparecast.llm.substrings import remove_repeated_substrings
 from sparecast.llm.warc import normalize_archives, read_archives, write_archives
@@ -49,6 +54,12 @@ def corpus_schedule(docs: DataFrame) -> DataFrame:
     return schedule_documents(docs, rotate_schedules(docs, CURRICULUM), volume=1.5, max_epochs=2)
 
 
+def corpus_triplets(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives that score 50% to 95% of a positive, for the anchors whose id is divisible by 50."""
+    is_anchor = F.col("vec_id") % 50 == 0
+    return mine_hard_negatives(embeddings, is_anchor, positives=5, negatives=3, window_percent=(50, 95), scale=256)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that have appeared before, and without the blank lines between them."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=1, close_gaps=True)
@@ -125,6 +136,36 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the `COUNTED_KINDS`."""
+    return _span_report(find_personal_data(use_all_cores(read_table(spark, data_dir, "documents"))), COUNTED_KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that have a known shape."""
+    found = find_secrets(use_all_cores(read_table(spark, data_dir, "documents")))
+    return _span_report(found, [rule.kind for rule in RULES])
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of its way back."""
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
+    return fill_in_middle(docs, rate_percent=90, spm_percent=20, seed=1).select(
+        "doc_id",
+        F.col("n_code_points").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, three hard negatives beside each of its five nearest rows of the same label."""
+    return corpus_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def _span_report(found: DataFrame, counted: Sequence[str]) -> DataFrame:
+    """Each row's `spans` as text, with a count for each of the `counted` kinds and one digest of them all."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -133,10 +174,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
-    return find_personal_data(use_all_cores(read_table(spark, data_dir, "documents"))).select(
+    return found.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_KINDS),
-        F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in counted),
+        F.sha2(listed(of_kinds(*counted)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
@@ -151,5 +192,8 @@ ALL = (
     simhash_groups,
     benchmark_contamination,
     personal_data_spans,
+    secret_spans,
     curriculum_mix,
+    infill_texts,
+    training_triplets,
 )

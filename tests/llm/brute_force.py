@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 
@@ -152,3 +153,51 @@ def capped_targets(sizes: dict, weights: dict, volume: float, max_epochs: int) -
         targets |= {source: max_epochs * sizes[source] for source in over}
         budget, sharing = budget - sum(targets[source] for source in over), sharing - over
     return targets
+
+
+def hard_negatives(rows: list[tuple], every=50, positives=5, negatives=3, window=(50, 95)) -> list[tuple]:
+    """The triplets of rows (id, embedding, label), from every score of every anchor."""
+    points = {}
+    for vec_id, embedding, label in rows:
+        if None not in (vec_id, embedding, label) and all(x is not None and math.isfinite(x) for x in embedding):
+            point = label, [math.floor(256 * x) for x in embedding]
+            points[vec_id] = min(point, points.get(vec_id, point))
+    triplets = []
+    for anchor_id in (vec_id for vec_id in points if vec_id % every == 0):
+        own_label, anchor = points[anchor_id]
+        scores = {at: sum(x * y for x, y in zip(anchor, vector)) for at, (_, vector) in points.items()}
+        ranked = sorted(points.keys() - {anchor_id}, key=lambda at: (-scores[at], at))
+        others = [at for at in ranked if points[at][0] != own_label]
+        for positive in [at for at in ranked if points[at][0] == own_label][:positives]:
+            least, most = (percent * scores[positive] for percent in window)
+            hard = [at for at in others if least <= 100 * scores[at] <= most][:negatives]
+            triplets += [(anchor_id, positive, n, at, scores[positive], scores[at]) for n, at in enumerate(hard, 1)]
+    return triplets
+
+
+def infilled(doc_id: int | None, text: str | None, seed: int = 1, marks=("<P>", "<M>", "<S>")) -> tuple:
+    """A text's length, form, lengths of prefix and middle, and output, by slicing."""
+    text, digest = text or "", sha256(f"{seed}:{doc_id}")
+    *cuts, rate, order = (int(digest[at : at + 8], 16) for at in range(0, 32, 8))
+    if doc_id is None or not text or any(mark in text for mark in marks) or rate % 100 >= 90:
+        return len(text), "plain", None, None, text
+    low, high = sorted(cut % (len(text) + 1) for cut in cuts)
+    prefix, middle, suffix = (mark + part for mark, part in zip(marks, (text[:low], text[low:high], text[high:])))
+    form, start = ("spm", suffix + prefix) if order % 100 < 20 else ("psm", prefix + suffix)
+    return len(text), form, low, high - low, start + middle
+
+
+def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """Assignments, access keys and hexadecimal strings, in order of start."""
+    kinds = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+        "access": (r"(AKIA[A-Z0-9]+)", 18),
+        "hex": (r"([0-9a-f]+)", 16),
+    }
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, least) in kinds.items()
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    ]
+    return sorted(spans, key=lambda span: span[1])

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 SYLLABLES = {"en": "th er on an he ing wh ou".split(), "de": "sch ung ü ei ch keit ß pf".split(), "el": [*"αβγδεζηθ"]}
 # Names that the operators use for their working columns.
 CLASHING = (
-    "chunk copy digest document finding Finding_ fingerprint first locator lot payload plan prediction rank root route "
-    "row selected start stretch text_hash words _metadata"
+    "block candidates chunk copy digest document finding Finding_ fingerprint first infill is_anchor locator lot "
+    "payload plan point prediction rank root route row selected shard start stretch text_hash vector words _metadata"
 ).split() + ["a.b"]
 
 SCHEMAS = {
@@ -28,6 +28,7 @@ SCHEMAS = {
     },
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
 }
 
 
@@ -63,7 +64,7 @@ def run_sql(folder: str, sql: str) -> list[tuple]:
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
-    """Store all three tables, empty unless given, with clashing extra columns."""
+    """Store all tables, empty unless given, with clashing extra columns."""
     for name, fields in SCHEMAS.items():
         schema = pa.schema(fields | dict.fromkeys(CLASHING, pa.string()))
         rows = [dict(zip(fields, row)) | dict.fromkeys(CLASHING, "extra") for row in tables.get(name, [])]
@@ -106,4 +107,16 @@ def awkward_tables() -> dict[str, list[tuple]]:
         if text
     ]
     pages += [(80, None, None), (81, "https://example.org/a b\r\nWARC-Type: x", ""), (82, "", "\r\n\r\n<!-- WARC/1.1")]
-    return {"documents": [(*row, row[1] and len(row[1]) or 0) for row in rows], "pages": pages, "benchmark": items}
+    sized = [(*row, len(row[1] or "")) for row in rows]
+    return {"documents": sized, "pages": pages, "benchmark": items, "embeddings": awkward_embeddings()}
+
+
+def awkward_embeddings() -> list[tuple]:
+    """Coarse vectors with many ties, among unusable, repeated, short, long and huge ones."""
+    dice = random.Random(8)
+    rows = [(at, [dice.randint(-4, 4) / 8 for _ in range(3)], dice.randrange(3)) for at in range(-100, 400)]
+    unusable = [([1.0, None], 0), ([float("nan")], 1), ([1.0, float("-inf")], 2), (None, 0), ([1.0], None)]
+    unusual = [([], 0), ([0.5], 1), ([0.25] * 3000, 2), ([-0.001, 0.001, 0], 0), ([1.0, 1.0], 77)]
+    huge = [([4e6 - 9e4 * at, 1 + at / 256], at % 2) for at in range(8)]
+    rows += [(50 * at, *row) for at, row in enumerate(unusable + unusual + huge, 10)]
+    return [*rows, rows[0], rows[1], (None, [1.0, 1.0, 1.0], 0)]
