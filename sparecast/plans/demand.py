@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.concurrency import side_by_side
 from sparecast.functions.calendar import arrived, epoch_micros
+from sparecast.operators import histograms
 from sparecast.operators.demand import daily_demand
 from sparecast.operators.order_audit import status_totals, suspect_lines
 from sparecast.operators.tallies import add_few_tallies, changed_days, demand_tallies, tally_changes, with_order_qty
+from sparecast.settings import HISTORY, DateRange
 from sparecast.sources.files import Folder
-from sparecast.sources.table import IncompleteTable
-from sparecast.sources.warehouse import TALLY_SCHEMA, Warehouse
+from sparecast.sources.order_archive import OrderArchive, order_rows
+from sparecast.sources.scratch import materialize
+from sparecast.sources.table import IncompleteTable, Table
+from sparecast.sources.warehouse import BY_DEALER, TALLY_SCHEMA, Warehouse
 
 
 def store_demand(lines: DataFrame, headers: DataFrame, warehouse: Warehouse) -> None:
@@ -36,7 +41,8 @@ class DemandLedger:
 
     Beside each day's rounded quantity the table holds exact tallies, to which changes can be added. Each write
     is labelled with the arrival time it is complete up to. So a batch delivered twice is recognized, and a
-    stopped merge is either finished or redone, never applied twice.
+    stopped merge is either finished or redone, never applied twice. A new row may belong to an old order, so the
+    rows merged so far are kept in an `OrderArchive`, of which a batch reads only the shelves with its own orders.
     """
 
     _LABEL = "synced-before-"
@@ -45,30 +51,41 @@ class DemandLedger:
         self._table = warehouse.tallied_demand
         # Kept inside the table's folder, so that they go when the table is replaced.
         self._changes = f"{self._table.path}/_changes"
+        self._orders = OrderArchive(warehouse.spark, f"{self._table.path}/_orders")
 
     def is_loaded(self) -> bool:
         """Whether the stored demand table was started by `load`, and so can be merged into."""
         self._table.recover()
-        return (self._table.label() or "").startswith(self._LABEL)
+        return (self._table.label() or "").startswith(self._LABEL) and bool(self._orders.batches())
 
     def load(self, lines: DataFrame, headers: DataFrame, before: datetime | None = None) -> None:
         """Start the table from the rows synced before a time, or from all rows."""
         mark = _arrival_mark(lines, headers, before)
         known = arrived("synced_at", before=mark)
         tallies = demand_tallies(lines.where(known), headers.where(known))
-        self._table.overwrite(with_order_qty(tallies), f"{self._LABEL}{mark}")
+        self._table.overwrite(with_order_qty(tallies))
+        # A merged batch is numbered by the mark that it starts from, so the first load comes just before.
+        self._orders.file(order_rows(lines, headers).where(known), batch=mark - 1)
+        self._table.relabel(f"{self._LABEL}{mark}")
 
     def merge(self, lines: DataFrame, headers: DataFrame, before: datetime | None = None) -> None:
         """Add the rows synced since the last merge and before a time, or all that remain.
 
-        `lines` and `headers` are the whole tables, as a new row may belong to an old order. Only the
-        partitions of the dealers whose demand changes are rewritten.
+        No other row of `lines` and `headers` is needed. Only the partitions of the dealers whose demand changes
+        are rewritten.
         """
         since, mark = self._mark(), _arrival_mark(lines, headers, before)
         if mark <= since:
             return
         folder = f"{self._changes}/since={since}"
-        tally_changes(lines, headers, since, mark).write.parquet(folder, mode="overwrite")
+        new = order_rows(lines, headers).where(arrived("synced_at", since, mark))
+
+        def record_changes() -> None:
+            rows = new.unionByName(self._orders.around(new, before_batch=since))
+            known_lines, known_headers = rows.where("is_line").drop("order_date"), rows.where("NOT is_line")
+            tally_changes(known_lines, known_headers, since, mark).write.parquet(folder, mode="overwrite")
+
+        side_by_side(self._table.spark, record_changes, lambda: self._orders.file(new, batch=since))
         changes = self._table.spark.read.schema(TALLY_SCHEMA).parquet(folder)
         self._table.merge(
             changes,
@@ -79,11 +96,32 @@ class DemandLedger:
 
     def net_changes(self) -> DataFrame:
         """The days that differ between the first load and now, as `insert`, `update` or `delete`."""
+        return self._changed_days(F.lit(True))
+
+    def fences(self, days: DateRange = HISTORY) -> DataFrame:
+        """Each series' exact outlier fences over the days, from histograms that are kept up with the merges.
+
+        Only the first call counts all days. Later ones retract and add just the days that have changed since.
+        """
+        path = f"{self._table.path}/_histograms/{days.first}-to-{days.last}"
+        stored = Table(self._table.spark, path, histograms.HISTOGRAM_SCHEMA, histograms.BIN_KEY, BY_DEALER)
+        stored.recover()
+        counted_until, mark = stored.label(), str(self._mark())
+        if counted_until is None:
+            stored.overwrite(histograms.day_histograms(self._table.read(), days), mark)
+        elif counted_until != mark:
+            changed = self._changed_days(F.col("since") >= int(counted_until))
+            steps = materialize(histograms.histogram_changes(changed, days))
+            stored.merge(steps, lambda bins: histograms.add_histograms(bins, steps), F.col("day_count") == 0, mark)
+        return histograms.histogram_fences(stored.read())
+
+    def _changed_days(self, batches: Column) -> DataFrame:
         spark = self._table.spark
-        merged = F.col("since") < self._mark()
+        merged = batches & (F.col("since") < self._mark())
         Folder(spark, self._changes).create()
         changes = spark.read.schema(f"{TALLY_SCHEMA}, since bigint").parquet(self._changes).where(merged)
-        return changed_days(self._table.read(), changes)
+        touched = self._table.read_around(changes)
+        return changed_days(self._table.read().limit(0) if touched is None else touched, changes)
 
     def _mark(self) -> int:
         if not self.is_loaded():

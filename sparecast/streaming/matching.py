@@ -1,8 +1,8 @@
 """Matching order lines to their headers while both stream in, whichever comes first.
 
 A stream-stream join would put all lines of an order into one task, and drop rows that fall behind its watermark. Here
-rows wait in Parquet instead, filed by when they were synced, and each batch is joined to just the periods within its
-reach. Adaptive execution splits a hot order whenever one turns up, and a row finds its partners however late it lands.
+rows wait in an `OrderArchive` instead, and each batch is joined to just the shelves that hold its orders. Adaptive
+execution splits a hot order whenever one turns up, and a late row is never dropped.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.functions.calendar import arrived
 from sparecast.functions.measures import total
 from sparecast.settings import ORDER_KEY
 from sparecast.sources.files import Folder
-from sparecast.sources.warehouse import Warehouse, ddl_of
+from sparecast.sources.order_archive import OrderArchive, order_rows
+from sparecast.sources.warehouse import Warehouse
 from sparecast.streaming.jobs import StreamJob
 
 _PAIRS_SCHEMA = (
@@ -23,39 +25,63 @@ _PAIRS_SCHEMA = (
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def match_orders(lines: DataFrame, headers: DataFrame, warehouse: Warehouse, wait_hours: int = 720) -> StreamJob:
+def match_orders(
+    lines: DataFrame, headers: DataFrame, warehouse: Warehouse, wait_hours: int = 720, grace_hours: int = 24
+) -> StreamJob:
     """Append to `order_pairs`, exactly once, each line and header of one order synced within `wait_hours`.
 
-    Neither feed has to be in order. A period of `waiting_rows` is read again only for rows synced within `wait_hours`
-    of it, so old periods can be given an expiry rule. `wait_hours` must stay the same over restarts.
+    The watermark lies `grace_hours` behind the slower feed. Once it has passed a batch by `wait_hours`, that batch
+    moves from `order_matching/waiting` to `order_matching/expired`, which can be given a storage expiry rule. A row
+    that lands behind the watermark is listed in `order_matching/late_rows`, and still meets whatever `expired` holds.
     """
-    if wait_hours < 1:
-        raise ValueError("wait_hours must be positive")
-    spark, wait = warehouse.spark, wait_hours * _MICROS_PER_HOUR
-    path, waiting = warehouse.path("order_pairs"), warehouse.path(f"waiting_rows/{wait_hours}-hours")
-    if set(Folder(spark, warehouse.path("waiting_rows")).names()) - {f"{wait_hours}-hours"}:
-        raise ValueError("this warehouse's orders were matched with another wait_hours")
-    Folder(spark, path).create()
-    both = lines.select(*ORDER_KEY, "synced_at", "part_no", "quantity", F.lit(True).alias("is_line")).unionByName(
-        headers.select(*ORDER_KEY, "synced_at", "order_date", F.lit(False).alias("is_line")), allowMissingColumns=True
-    )
-    arrivals = both.dropna(subset=ORDER_KEY).withColumn("period", F.expr(f"unix_micros(synced_at) div {wait}"))
+    if wait_hours < 1 or grace_hours < 0:
+        raise ValueError("wait_hours must be positive, and grace_hours cannot be negative")
+    spark, wait, grace = warehouse.spark, wait_hours * _MICROS_PER_HOUR, grace_hours * _MICROS_PER_HOUR
+    path, state = warehouse.path("order_pairs"), warehouse.section("order_matching")
+    _fix_hours(Folder(spark, state.path("hours")), f"wait-{wait_hours}-grace-{grace_hours}", Folder(spark, path))
+    waiting, expired = (OrderArchive(spark, state.path(name)) for name in ("waiting", "expired"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        filed = batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", "period").write
-        filed.option("partitionOverwriteMode", "dynamic").parquet(waiting, "overwrite", partitionBy=["period", "batch"])
-        reach = {period + step for (period,) in batch.select("period").distinct().collect() for step in (-1, 0, 1)}
-        names = filter(Folder(spark, waiting).holds, (f"period={period}" for period in sorted(reach)))
-        reader = spark.read.schema(f"{ddl_of(batch)}, batch bigint").option("basePath", waiting)
-        known = reader.parquet(*(f"{waiting}/{name}" for name in names)).where(F.col("batch") <= batch_id)
-        new, old = known.where(F.col("batch") == batch_id), known.where(F.col("batch") < batch_id)
-        pairs = pair_up(new, known, wait).unionByName(pair_up(old, new, wait))
+        watermark = _expire_batches(waiting, Folder(spark, state.root), batch_id, wait, grace)
+        new = waiting.file(batch, batch_id)
+        old = waiting.around(new, batch_id, wait)
+        if watermark is not None and not (late := new.where(arrived("synced_at", before=watermark))).isEmpty():
+            late.write.parquet(state.path(f"late_rows/batch={batch_id}"), mode="overwrite")
+            old = old.unionByName(expired.around(late, batch_id, wait))
+        pairs = pair_up(new, new.unionByName(old), wait).unionByName(pair_up(old, new, wait))
         pairs.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
 
     def stored() -> DataFrame:
         return spark.read.schema(_PAIRS_SCHEMA).parquet(path).drop("batch")
 
-    return StreamJob("order_pairs", warehouse, arrivals.writeStream.foreachBatch(write_batch), stored)
+    return StreamJob("order_pairs", warehouse, order_rows(lines, headers).writeStream.foreachBatch(write_batch), stored)
+
+
+def _fix_hours(settings: Folder, hours: str, pairs: Folder) -> None:
+    """Record the hours on the first start. What has expired under them could be needed under others."""
+    if pairs.names() and settings.names() != [hours]:
+        raise ValueError("this warehouse's orders were matched with other hours; start the stream in a new one")
+    for other in set(settings.names()) - {hours}:
+        settings.move(other, hours)
+    settings.touch(hours)
+    pairs.create()
+
+
+def _expire_batches(waiting: OrderArchive, state: Folder, batch_id: int, wait: int, grace: int) -> int | None:
+    """Stop waiting for the partners of old batches, and return the watermark; None until both feeds have a row.
+
+    Only earlier batches count, so a batch that is replayed finds the same watermark.
+    """
+    ends = waiting.index(batch_id).groupBy("batch").agg(F.max("last_line"), F.max("last_header")).collect()
+    progress = [max((row[feed] for row in ends if row[feed] is not None), default=None) for feed in (1, 2)]
+    if None in progress:
+        return None
+    watermark = min(progress) - grace
+    needed = {batch for batch, *lasts in ends if any(last is not None and last + wait >= watermark for last in lasts)}
+    for batch, name in waiting.batches().items():
+        if batch < batch_id and batch not in needed:
+            state.move(f"waiting/{name}", f"expired/{name}")
+    return watermark
 
 
 def pair_up(line_side: DataFrame, header_side: DataFrame, wait_micros: int) -> DataFrame:

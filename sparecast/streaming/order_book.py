@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from sparecast.operators.demand import date_lines, of_orders, order_dates
 from sparecast.settings import ORDER_KEY
 from sparecast.sizing import estimated_bytes
+from sparecast.sources.order_archive import ORDERS_PER_PAGE
 from sparecast.sources.table import Table
 from sparecast.sources.warehouse import BY_MONTH, Warehouse, ddl_of
 
-# A branch numbers its orders in sequence, so this many neighbouring numbers fall into few months.
-_ORDERS_PER_PAGE = 64
-
 
 def _pages(orders: DataFrame, *others) -> DataFrame:
-    page = F.expr(f"sale_order_id div {_ORDERS_PER_PAGE}").alias("sale_order_id")
+    page = F.expr(f"sale_order_id div {ORDERS_PER_PAGE}").alias("sale_order_id")
     return orders.select(page, "dealer_id", "branch_id", *others).distinct()
 
 

@@ -8,6 +8,8 @@ from dataclasses import replace
 import pytest
 
 from sparecast.plans.reports import cleaned_actuals
+from sparecast.sources import order_archive
+from sparecast.sources.order_archive import OrderArchive
 from sparecast.sources.table import Table
 from sparecast.sources.updates import UpdatedTable
 from sparecast.streaming import matching
@@ -177,6 +179,42 @@ def test_old_rows_are_not_read_again_unless_a_row_lands_far_behind_its_feed(land
     assert rows_of(job.stored(), "sale_order_id", "quantity") == [(1, 1), (1, 5), (2, 1)]
 
 
+def test_waiting_ends_once_both_feeds_have_moved_on_and_a_late_row_is_listed(spark, landing, warehouse):
+    def land(table, *rows):
+        deliver(landing, table, *rows)
+        job.catch_up()
+        return sorted(OrderArchive(spark, warehouse.path("order_matching/waiting")).batches())
+
+    job = match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse)
+    deliver(landing, "order_headers", ("7", "B1", 9, ORDERED, "2023-01-01"))
+    land("order_lines", line(1, "2023-01-01"))
+    land("order_lines", line(2, "2023-06-01", order=2))
+    assert land("order_headers", ("7", "B1", 2, ORDERED, "2023-06-02")) == [0, 1, 2]
+    with stopped_at(matching, "pair_up"):
+        land("order_headers", ("7", "B1", 1, ORDERED, "2023-01-02"), ("7", "B1", 3, ORDERED, "2023-05-31T12:00"))
+    job.catch_up()
+    assert sorted(OrderArchive(spark, warehouse.path("order_matching/expired")).batches()) == [0]
+    assert rows_of(job.stored(), "sale_order_id") == [(1,), (2,)]
+    assert rows_of(spark.read.parquet(warehouse.path("order_matching/late_rows")), "sale_order_id") == [(1,)]
+    with pytest.raises(ValueError, match="other hours"):
+        match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse, wait_hours=5000)
+
+
+def test_a_small_batch_reads_a_small_part_of_the_waiting_rows(landing, warehouse, monkeypatch):
+    def recording(line_side, header_side, wait, original=matching.pair_up):
+        rows_read.append(header_side.count())
+        return original(line_side, header_side, wait)
+
+    monkeypatch.setattr(order_archive, "SHELF_ROWS", 200)
+    job, rows_read = match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse), []
+    deliver(landing, "order_headers", *(("7", "B1", order, ORDERED, ORDERED) for order in range(6000)))
+    job.catch_up()
+    monkeypatch.setattr(matching, "pair_up", recording)
+    deliver(landing, "order_lines", line(3, order=4321))
+    job.catch_up()
+    assert rows_of(job.stored(), "sale_order_id") == [(4321,)] and max(rows_read) < 600
+
+
 def test_each_sheet_is_scored_once_however_old_it_is(spark, warehouse, tmp_path):
     actuals, folder = cleaned_actuals(demand_frame(spark, [("7", "a", ORDERED, 4)])), tmp_path / "sheets"
     folder.mkdir()
