@@ -6,13 +6,16 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparecast.functions.calendar import arrived, epoch_micros
 from sparecast.operators import outliers, sketches, stock, trends
 from sparecast.operators.demand import demand_history
 from sparecast.operators.keys import drop_repeated_keys
+from sparecast.plans.bucketed import BucketedOrders
 from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer
 from sparecast.plans.exploration import explore_demand
 from sparecast.queries.common import Network, with_doubles
 from sparecast.settings import ORDER_KEY, DateRange, ExplorationCutoffs
+from sparecast.sizing import task_count
 
 FIRST_LOAD = datetime(2024, 2, 1, tzinfo=timezone.utc)
 FIRST_MERGE = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -34,6 +37,20 @@ def daily_demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.net_changes()
 
 
+def bucketed_daily_demand(spark: SparkSession, data_dir: str, tables: str = "sparecast_bucketed") -> DataFrame:
+    """Daily demand from a join without a shuffle, after the orders have come in two deliveries to bucketed tables.
+
+    The catalog tables `<tables>_lines` and `<tables>_dates` are overwritten. Their files last as long as the session.
+    """
+    network, split = Network(spark, data_dir), epoch_micros(FIRST_LOAD)
+    lines, headers = network.inputs.order_lines, network.inputs.order_headers
+    earlier, later = arrived("synced_at", before=split), arrived("synced_at", since=split)
+    orders = BucketedOrders(spark, tables, task_count(spark), network.warehouse.path("bucketed"))
+    orders.overwrite(lines.where(earlier), headers.where(earlier))
+    orders.deliver(lines.where(later), headers.where(later), f"from-{FIRST_LOAD:%Y-%m}")
+    return orders.daily_demand()
+
+
 def order_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that lose their dealer or date or count twice, and total all lines by status."""
     network = Network(spark, data_dir)
@@ -87,6 +104,17 @@ def demand_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.series_fences(Network(spark, data_dir).history())
 
 
+def refreshed_demand_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fences of the orders synced before February 2024, brought up to date from just the days changed since."""
+    network = Network(spark, data_dir)
+    lines, headers = network.inputs.order_lines, network.inputs.order_headers
+    ledger = DemandLedger(network.warehouse)
+    ledger.load(lines, headers, before=FIRST_LOAD)
+    ledger.fences()
+    ledger.merge(lines, headers)
+    return ledger.fences()
+
+
 def demand_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind a box plot of each part's recent daily demand."""
     return outliers.box_statistics(Network(spark, data_dir).recent_history())
