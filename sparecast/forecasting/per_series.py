@@ -18,8 +18,10 @@ from sparecast.settings import SERIES_KEY
 SMOOTHING_WEIGHTS = np.arange(1, 100) / 100
 
 
-def pick_best_models(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS) -> DataFrame:
-    """Each series' model with the least validation error, and that model's error on the withheld `actual` weeks.
+def with_best_models(
+    series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Give each series the `model` with the least `validation_mae` over its `fold_count` folds.
 
     Ties go to the first name in ascending order. A series without a fold gets `last`.
     """
@@ -31,15 +33,20 @@ def pick_best_models(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS
         maes = np.mean(per_fold, axis=0) if per_fold else history[:0]
         yield {"fold_count": len(per_fold), "maes": maes}
 
-    carried = [*SERIES_KEY, "origin", "horizon", "history", "actual"]
+    carried = [*keep, *SERIES_KEY, "origin", "horizon", "history", "actual"]
     validated = map_series(series, validation_errors, "fold_count int, maes array<double>", carried, ["horizon"])
     near_best = F.transform("maes", lambda mae: mae <= F.array_min("maes") + TOLERANCE)
-    picked = validated.withColumn("winner", (F.array_position(near_best, True) - 1).cast("int")).withColumns(
+    return validated.withColumn("winner", (F.array_position(near_best, True) - 1).cast("int")).withColumns(
         {
             "model": F.coalesce(F.get(F.lit(models), "winner"), F.lit("last")),
             "validation_mae": denoise(F.get("maes", "winner")),
         }
     )
+
+
+def pick_best_models(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS) -> DataFrame:
+    """The picks of `with_best_models`, and each one's error on the withheld `actual` weeks."""
+    picked = with_best_models(series, models)
     forecasts = assigned_forecast_arrays(picked, keep=["fold_count", "validation_mae", "actual"])
     misses = F.transform("actual", lambda actual, step: F.abs(actual - F.col("forecast_qty")[step]))
     tested = forecasts.select(

@@ -21,7 +21,8 @@ _FINISHED_ARRAYS = ", ".join(f"{name} array<double>" for name in FINISHED)
 _SERIES_ORIGIN = (*SERIES_KEY, "origin")
 
 
-def _one_row_per_week(forecasts: DataFrame, arrays: Sequence[str]) -> DataFrame:
+def one_row_per_week(forecasts: DataFrame, arrays: Sequence[str]) -> DataFrame:
+    """Spread arrays over the weeks after the `origin`. The first decides how many; a shorter one ends in nulls."""
     others = [name for name in forecasts.columns if name not in arrays]
     steps = forecasts.select("*", F.posexplode(arrays[0]).alias("step", "_value"))
     week = add_weeks("origin", F.col("step") + 1).alias("week_end")
@@ -56,7 +57,7 @@ def point_forecasts(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS,
 
     produces = "model string, forecast_qty array<double>"
     arrays = map_series(series, forecast, produces, [*keep, *_SERIES_ORIGIN], ["horizon"])
-    return _one_row_per_week(arrays, ["forecast_qty"])
+    return one_row_per_week(arrays, ["forecast_qty"])
 
 
 def interval_forecasts(
@@ -71,7 +72,7 @@ def interval_forecasts(
         return ({"model": model, **dict(zip(FINISHED, fit.finished(model)))} for model in models)
 
     arrays = map_series(series, forecast, f"model string, {_FINISHED_ARRAYS}", _SERIES_ORIGIN, ["horizon"])
-    return _one_row_per_week(arrays, FINISHED)
+    return one_row_per_week(arrays, FINISHED)
 
 
 def assign_models(series: DataFrame, choices: DataFrame, fallback: str = "last") -> DataFrame:
@@ -100,12 +101,12 @@ def assigned_forecast_arrays(series: DataFrame, keep: Sequence[str] = (), bounds
 
 def assigned_forecasts(series: DataFrame, keep: Sequence[str] = (), bounds: Bounds = Bounds()) -> DataFrame:
     """`assigned_forecast_arrays` with one row per week."""
-    return _one_row_per_week(assigned_forecast_arrays(series, keep, bounds), FINISHED)
+    return one_row_per_week(assigned_forecast_arrays(series, keep, bounds), FINISHED)
 
 
 def in_whole_units(arrays: DataFrame) -> DataFrame:
     """Forecast arrays as one row per week, with a truncated `predicted_qty` in place of `forecast_qty`."""
-    weeks = _one_row_per_week(arrays, FINISHED).withColumns({name: _settled(F.col(name)) for name in FINISHED})
+    weeks = one_row_per_week(arrays, FINISHED).withColumns({name: _settled(F.col(name)) for name in FINISHED})
     whole = weeks.withColumn("forecast_qty", F.col("forecast_qty").cast("bigint"))
     return whole.withColumnRenamed("forecast_qty", "predicted_qty")
 

@@ -53,6 +53,19 @@ def fill_gaps(sparse: DataFrame) -> DataFrame:
     return sparse.withColumn("history", weeks).drop("sales", "traded", "gap_qty")
 
 
+def collected_sales() -> Column:
+    """The aggregate that gathers rows with the `age` of a week and its `units` into a sparse series' `sales`."""
+    return F.expr("sort_array(collect_list(struct(age, units)), false) AS sales")
+
+
+def with_zero_gaps(series: DataFrame, last_week: date) -> DataFrame:
+    """Make rows with `sales` and a `first_week` into sparse series through `last_week`, whose other weeks are 0."""
+    weeks = weeks_between("first_week", F.lit(last_week)) + 1
+    return series.withColumns(
+        {"origin": F.lit(last_week), "traded": F.array_repeat(F.lit(True), weeks), "gap_qty": _gap_qty("zero")}
+    )
+
+
 @dataclass(frozen=True)
 class Panel:
     """One compact row per series. Gaps are filled only on the way out, so filled weeks are never shuffled."""
@@ -76,7 +89,7 @@ class Panel:
         )
         series = materialize(
             weekly.groupBy(*SERIES_KEY).agg(
-                F.expr("sort_array(collect_list(struct(age, units)), false) AS sales"),
+                collected_sales(),
                 F.expr("sum(units) div count(*) AS mean_qty"),
             )
         )

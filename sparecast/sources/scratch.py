@@ -39,3 +39,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def write_scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as Parquet. Spark then knows the rows' true size when it plans a join with them."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
