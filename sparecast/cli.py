@@ -11,11 +11,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparecast.forecasting.level_shifts import MIN_STRETCH_WEEKS
 from sparecast.forecasting.models import CANDIDATE_MODELS
 from sparecast.forecasting.transforms import TRANSFORMS
 from sparecast.operators.billing import list_outlets
 from sparecast.operators.panel import FILLS
 from sparecast.operators.segmentation import ABC_METHODS
+from sparecast.plans import planning
+from sparecast.plans.bucketed import BucketedOrders
 from sparecast.plans.cycle import JOBS, PlanningCycle
 from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer, store_demand
 from sparecast.plans.exploration import explore_demand
@@ -30,6 +33,8 @@ from sparecast.settings import (
     BACKTEST_RUNS,
     HISTORY_CUTOFF,
     LAST_WEEK,
+    LATEST_RUN,
+    SEASONAL_HISTORY,
     BillingScope,
     Bounds,
     DateRange,
@@ -87,6 +92,10 @@ _OPTIONS = {
     "--outliers-after": _day(ExplorationCutoffs.outliers, "cutoff of box statistics, outliers and alerts"),
     "--last-week": _day(LAST_WEEK, "the Sunday on which the history ends"),
     "--runs": {"nargs": "+", "type": run_spec, "metavar": "RUN", "help": "backtest runs like M3,2024-01-28,6,2024-02"},
+    "--run": {"type": run_spec, "default": LATEST_RUN, "help": "the run to plan, like M3,2024-01-28,6,2024-02"},
+    "--first-monday": _day(SEASONAL_HISTORY.first, "the Monday on which the history begins"),
+    "--min-weeks": {"type": int, "default": MIN_STRETCH_WEEKS, "help": "the shortest time that counts as a level"},
+    "--buckets": {"type": int, "required": True, "help": "buckets of each table; the same for every delivery"},
     "--horizon": {"type": int, "default": 15, "metavar": "WEEKS", "help": "weeks to forecast"},
     "--fill": {"choices": FILLS, "default": Training.fill, "help": "what a week without a sale holds"},
     "--max-weeks": {"type": int, "metavar": "WEEKS", "help": "train on only this many latest weeks"},
@@ -105,6 +114,8 @@ _OPTIONS = {
     "--save-as": {"metavar": "TABLE", "help": "also overwrite this catalog table with the result"},
     "--partition-by": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "partitions of that table"},
     "--format": {"default": "parquet", "help": "format of that table, such as delta where it is installed"},
+    "tables": {"help": "the name of the two catalog tables, without _lines and _dates"},
+    "delivery": {"help": "a name for these rows; giving it again replaces them"},
     "dealer": {"help": "the dealer's id, exactly as stored"},
     "origin": {"type": date.fromisoformat, "help": "the Sunday through which synced rows count"},
     "path": {"help": "the CSV files' folder"},
@@ -188,6 +199,19 @@ def _merge_demand(call: _Call) -> DataFrame:
     return ledger.net_changes()
 
 
+def _fences(call: _Call) -> DataFrame:
+    """Bring each part's outlier fences up to date with what merge-demand has changed."""
+    return DemandLedger(call.warehouse).fences(call.history)
+
+
+def _bucket_orders(call: _Call) -> DataFrame:
+    """Deliver the orders to bucketed catalog tables, and give the daily demand of all deliveries."""
+    orders = BucketedOrders(call.spark, call.options.tables, call.options.buckets)
+    store = orders.deliver if orders.exist() else orders.overwrite
+    store(call.inputs.order_lines, call.inputs.order_headers, call.options.delivery)
+    return orders.daily_demand()
+
+
 def _audit_orders(call: _Call) -> DataFrame:
     """Quarantine the order lines that do not match exactly one dated header."""
     return audit_orders(call.inputs.order_lines, call.inputs.order_headers, call.warehouse)
@@ -240,6 +264,37 @@ def _reforecast(call: _Call) -> DataFrame:
     return weekly.run(call.inputs.order_lines, call.inputs.order_headers, call.options.origin)
 
 
+def _calibrate(call: _Call) -> DataFrame:
+    """Size each part's forecast interval from its own earlier errors, and report the coverage."""
+    options = call.options
+    demand, results = call.warehouse.read_demand(options.dealer), call.warehouse.results_for(options.dealer)
+    bounds = Bounds(options.interval, options.margin)
+    return planning.calibrate_intervals(demand, results, call.training, call.runs, bounds)
+
+
+def _reconcile(call: _Call) -> DataFrame:
+    """Forecast series, dealers, parts and the network, and adjust them into one plan that adds up."""
+    return planning.reconcile_levels(call.warehouse.read_demand(), call.warehouse, call.history, call.options.run)
+
+
+def _replenish(call: _Call) -> DataFrame:
+    """Restock by the backtest's forecasts, and report the demand served and the stock left."""
+    return planning.backtest_replenishment(call.warehouse, call.options.dealer)
+
+
+def _level_shifts(call: _Call) -> DataFrame:
+    """Find launches, retirements and other shifts in each part's demand."""
+    options = call.options
+    demand, results = call.warehouse.read_demand(options.dealer), call.warehouse.results_for(options.dealer)
+    return planning.detect_level_shifts(demand, results, call.history, call.runs, options.min_weeks)
+
+
+def _seasons(call: _Call) -> DataFrame:
+    """Split each part's demand across the network into trend, season and remainder."""
+    days = DateRange(call.options.first_monday, call.options.last_week)
+    return planning.decompose_seasons(call.warehouse.read_demand(), call.warehouse, days)
+
+
 def _score_sheets(call: _Call) -> DataFrame:
     """Score a folder of saved forecast sheets against the stored demand."""
     return score_sheet_folder(call.options.path, call.warehouse.read_demand(), call.history, call.runs)
@@ -277,6 +332,8 @@ _COMMANDS: dict[str, tuple[Callable[[_Call], DataFrame], str]] = {
     "segment": (_segment, f"{_INPUTS} --warehouse {_BILLING} --abc-method --refresh"),
     "demand": (_demand, f"{_INPUTS} --warehouse"),
     "merge-demand": (_merge_demand, f"{_INPUTS} --warehouse --before"),
+    "fences": (_fences, f"--warehouse {_HISTORY}"),
+    "bucket-orders": (_bucket_orders, f"tables delivery {_INPUTS} --buckets"),
     "audit-orders": (_audit_orders, f"{_INPUTS} --warehouse"),
     "outlets": (_outlets, f"{_INPUTS} --outlet"),
     "look-up": (_look_up, f"dealer {_DEMAND} --after"),
@@ -286,6 +343,11 @@ _COMMANDS: dict[str, tuple[Callable[[_Call], DataFrame], str]] = {
     "report": (_report, f"{_DEMAND} --segments-table --dealer-buckets --dealer {_HISTORY} --runs"),
     "forecast": (_forecast, f"{_DEMAND} --dealer {_HISTORY} --horizon {_SEARCH}"),
     "reforecast": (_reforecast, f"origin {_INPUTS} --warehouse --after"),
+    "calibrate": (_calibrate, f"{_DEMAND} --dealer {_HISTORY} --runs --fill --max-weeks --interval --margin"),
+    "reconcile": (_reconcile, f"{_DEMAND} {_HISTORY} --run"),
+    "replenish": (_replenish, f"{_DEMAND} --segments-table --dealer-buckets --dealer"),
+    "level-shifts": (_level_shifts, f"{_DEMAND} --dealer {_HISTORY} --runs --min-weeks"),
+    "seasons": (_seasons, f"{_DEMAND} --first-monday --last-week"),
     "score-sheets": (_score_sheets, f"path {_DEMAND} {_HISTORY} --runs"),
     "import-planner": (_import_planner, "path --warehouse --multiline"),
     "cycle": (_cycle, f"cycle {_INPUTS} --warehouse --through {_BILLING} {_HISTORY} --runs {_SEARCH}"),

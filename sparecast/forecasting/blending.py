@@ -22,10 +22,14 @@ _MAX_BLENDED_MODELS = 12
 _RIDGE = 1e-9
 
 
+def with_best_blend(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS, size: int = 3) -> DataFrame:
+    """Give each series as `model` the mean of its dealer's `size` best; `last` if the dealer has no validation fold."""
+    return assign_models(series, blend_of_best(rank_candidates(series, DEALER_ORIGIN, models), DEALER_ORIGIN, size))
+
+
 def mean_of_best(series: DataFrame, models: Sequence[str] = CANDIDATE_MODELS, size: int = 3) -> DataFrame:
-    """Forecast with the mean of the dealer's `size` best models; with `last` if it has no validation fold."""
-    blends = blend_of_best(rank_candidates(series, DEALER_ORIGIN, models), DEALER_ORIGIN, size)
-    return assigned_forecasts(assign_models(series, blends))
+    """Forecast with the blends of `with_best_blend`."""
+    return assigned_forecasts(with_best_blend(series, models, size))
 
 
 def least_error_weights(products: np.ndarray) -> np.ndarray:

@@ -67,7 +67,11 @@ class Fit:
         """Forecast, lower and upper bound of a model or blend, stacked: within range and never negative."""
         if BLEND in model:
             return np.mean([self.finished(member) for member in model.split(BLEND)], axis=0)
-        limited = np.minimum(np.maximum(self.point(model) + self._interval, self._lowest), self._highest)
+        return self.limited(self.point(model) + self._interval)
+
+    def limited(self, forecasts: np.ndarray) -> np.ndarray:
+        """Forecasts or bounds, kept near the training range and floored at zero."""
+        limited = np.minimum(np.maximum(forecasts, self._lowest), self._highest)
         return np.where(limited < TOLERANCE, 0.0, limited)
 
     def _transformed(self, steps: tuple[str, ...]) -> Transformed:

@@ -41,7 +41,7 @@ def with_histories(series: DataFrame) -> DataFrame:
     if "history" in series.columns:
         return series
     split = _cut(fill_gaps(series), _weeks_through_origin())
-    return _keep_latest(split, F.col("max_weeks")).drop("max_weeks") if "max_weeks" in series.columns else split
+    return keep_latest(split, F.col("max_weeks")).drop("max_weeks") if "max_weeks" in series.columns else split
 
 
 def _weeks_through_origin() -> Column:
@@ -64,10 +64,11 @@ def limit_history(series: DataFrame, weeks: int | None) -> DataFrame:
     limit = F.lit(weeks).cast("int")
     if "history" not in series.columns:
         return series.withColumn("max_weeks", limit)
-    return series if weeks is None else _keep_latest(series, limit)
+    return series if weeks is None else keep_latest(series, limit)
 
 
-def _keep_latest(series: DataFrame, weeks: Column) -> DataFrame:
+def keep_latest(series: DataFrame, weeks: Column) -> DataFrame:
+    """Keep only the last `weeks` weeks of each filled history; null keeps all."""
     surplus = F.greatest(F.size("history") - weeks, F.lit(0))
     return series.withColumns(
         {"first_week": add_weeks("first_week", surplus), "history": F.slice("history", surplus + 1, F.size("history"))}

@@ -81,6 +81,8 @@ LATEST_RUN = BACKTEST_RUNS[-1]
 HISTORY_CUTOFF = date(2021, 12, 31)
 LAST_WEEK = date(2024, 3, 10)
 HISTORY = DateRange.after(HISTORY_CUTOFF, LAST_WEEK)
+# Whole weeks, and enough of them to see a yearly cycle three times.
+SEASONAL_HISTORY = DateRange(date(2020, 9, 7), LAST_WEEK)
 
 
 @dataclass(frozen=True)

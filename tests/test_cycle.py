@@ -175,6 +175,7 @@ def test_a_published_weekly_forecast_never_changes(spark, awkward_dir, warehouse
         "search --warehouse {root} --dealer 0700 --generations 1 --runs R,2023-06-04,4,2023-06",
         "score-sheets {root}/backtest_files --warehouse {root}",
         "analyze billing_summary --inputs {inputs}",
+        "bucket-orders commanded 2024-w10 --inputs {inputs} --buckets 2",
     ],
     ids=lambda text: text.split()[0],
 )
@@ -182,6 +183,22 @@ def test_the_other_commands_reach_their_jobs(spark, cycle, awkward_dir, text):
     assert command(spark, text.format(inputs=awkward_dir, root=cycle.warehouse.root)).columns[0].endswith("_id")
 
 
+@pytest.mark.parametrize(
+    ("text", "report"),
+    [
+        ("calibrate --interval 0.9 --fill zero", "interval_coverage"),
+        ("reconcile --run ahead,2024-03-10,2,2024-03", "errors_by_level"),
+        ("replenish", "service_levels"),
+        ("level-shifts --min-weeks 4", "errors_since_shifts"),
+        ("seasons --first-monday 2023-01-02", "seasonal_parts"),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_a_planning_command_stores_its_rows_and_a_report(spark, cycle, text, report):
+    assert not command(spark, f"{text} --warehouse {cycle.warehouse.root}").isEmpty()
+    assert not spark.read.parquet(cycle.warehouse.path(f"reports/{report}")).isEmpty()
+
+
 @pytest.mark.parametrize(
     "text",
     [
