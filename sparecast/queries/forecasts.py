@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
@@ -11,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.concurrency import side_by_side
-from sparecast.forecasting import blending, intermittent, per_series, predict, validation
+from sparecast.forecasting import blending, intermittent, per_series, predict, sampling, validation
 from sparecast.forecasting.fitting import chained
 from sparecast.forecasting.models import CANDIDATE_MODELS
 from sparecast.forecasting.splits import for_each_run
 from sparecast.operators import accuracy
+from sparecast.operators.bootstrap import paired_differences
 from sparecast.operators.panel import Panel
 from sparecast.operators.segmentation import segment
 from sparecast.plans import experiments, forecasts
@@ -64,6 +64,12 @@ def candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate(series, ["dealer_id"]).drop("tested")
 
 
+def sampled_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's mean absolute validation error per dealer, estimated from 200 series drawn by their size."""
+    sparse = for_each_run(Network(spark, data_dir).panel().sparse(), [LATEST_RUN])
+    return sampling.estimate_validation_errors(sparse, size=200).drop("origin")
+
+
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's candidates ranked by one weighted score, with the better half shortlisted."""
     ranked = validation.rank_models(candidate_metrics(spark, data_dir), ["dealer_id"])
@@ -154,20 +160,25 @@ def forecast_accuracy_report(spark: SparkSession, data_dir: str, dealer_id: str
 
 
 def catalog_handoff(
-    spark: SparkSession, data_dir: str, dealer_id: str | None = None, parts: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    dealer_id: str | None = None,
+    parts: Sequence[str] | None = None,
+    demand_table: str = "sparecast_handoff_demand",
+    segments_table: str = "sparecast_handoff_segments",
 ) -> DataFrame:
     """Backtest, report and explore from two catalog tables known only by name; returns the errors by pair of classes.
 
-    The tables, daily demand and contribution-based segments, are first saved in a database of this analysis's own.
+    The tables are first overwritten with daily demand and contribution-based segments. Their files last as long as the
+    session.
     """
-    network, database = Network(spark, data_dir), f"handoff_{uuid.uuid4().hex}"
-    location = network.warehouse.path("catalog").replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-    warehouse = replace(network.warehouse, demand_table=f"{database}.demand", segments_table=f"{database}.segments")
+    network = Network(spark, data_dir)
+    warehouse = replace(network.warehouse, demand_table=demand_table, segments_table=segments_table)
+    files = warehouse.section("catalog")
     side_by_side(
         spark,
-        lambda: save_table(network.demand(), warehouse.demand_table),
-        lambda: save_table(segment(network.billing_summary(), "pareto"), warehouse.segments_table),
+        lambda: save_table(network.demand(), demand_table, path=files.path("demand")),
+        lambda: save_table(segment(network.billing_summary(), "pareto"), segments_table, path=files.path("segments")),
     )
     side_by_side(
         spark,
@@ -183,6 +194,13 @@ def history_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_histories(*network.alongside_segments(network.history), network.warehouse)
 
 
+def history_window_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each shorter training history changes the mean SMAPE, per dealer and overall, with a 95% interval."""
+    network = Network(spark, data_dir)
+    scores = experiments.score_histories(materialize(network.history()), network.warehouse)
+    return paired_differences(scores, "scenario", baseline="after_2021_12_31")
+
+
 def planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning cycle in two sittings, the second resuming after demand; returns the stored rows per dealer."""
     network = Network(spark, data_dir)

@@ -16,6 +16,7 @@ import pytest
 from sparecast.queries.definitions import has_sql, sql_for
 from sparecast.queries.index import standard_analyses
 from sparecast.settings import BACKTEST_RUNS, HISTORY, LAST_WEEK, LATEST_RUN, SearchSettings
+from tests import exhaustive
 from tests.compare import assert_same_rows, defined_rows, run_sql
 from tests.tables import write_inputs
 
@@ -244,7 +245,7 @@ def test_accuracy_report_scores_the_backtest(network):
 
 
 @with_data
-def test_the_handoff_groups_the_reported_scores_by_the_catalog_classes(network):
+def test_the_handoff_groups_the_reported_scores_by_the_catalog_classes(network, spark):
     scores = network.result("forecast_accuracy_report").drop(columns=["abc_class", "fms_class", "part_type"])
     scores = scores.merge(network.defined("segment_parts_pareto"), how="left")
     scores = scores.assign(class_code=scores.abc_class + scores.fms_class)
@@ -258,6 +259,8 @@ def test_the_handoff_groups_the_reported_scores_by_the_catalog_classes(network):
     }
     expected = scores.fillna(dict.fromkeys(keys[2:], "Unclassified")).groupby(keys, as_index=False).agg(**measures)
     rows = joined(network.result("catalog_handoff"), expected, keys)
+    assert not [database for database in spark.catalog.listDatabases() if "handoff" in database.name]
+    assert len(spark.catalog.listTables(pattern="*handoff*")) == 2
     for name in measures:
         np.testing.assert_allclose(rows[name], rows[f"{name}_sql"])
 
@@ -358,3 +361,84 @@ def test_resumed_planning_cycle_stores_what_the_separate_jobs_return(network):
     expected = pd.DataFrame({name: rows.dealer_id.value_counts() for name, rows in outputs.items()})
     counts = network.result("planning_run").set_index("dealer_id")
     pd.testing.assert_frame_equal(counts.sort_index(), expected.fillna(0).astype("int64").sort_index())
+
+
+@with_data
+def test_the_reconciled_plan_adds_up_and_is_the_nearest_to_every_nodes_own_forecast(network):
+    weeks = network.defined("weekly_panel_zero_fill")
+    weeks = weeks[weeks.groupby(SERIES).week_end.transform("min") <= LATEST_RUN.origin]
+    levels = {"series": [], "dealer": ["part_no"], "part": ["dealer_id"], "network": SERIES}
+    stacked = pd.concat(weeks.assign(level=level, **dict.fromkeys(summed, "*")) for level, summed in levels.items())
+    nodes = stacked.groupby(["level", *WEEK], as_index=False).order_qty.agg(order_qty="sum", series_count="size")
+    plan = network.result("reconciled_forecast").fillna(dict.fromkeys(SERIES, "*"))
+    rows = joined(plan, nodes[nodes.week_end > LATEST_RUN.origin], ["level", *WEEK])
+    assert rows.order_qty.equals(rows.order_qty_sql) and rows.series_count.equals(rows.series_count_sql)
+
+    forecasts = rows.groupby(["level", *SERIES])
+    for number, (node, own) in enumerate(nodes[nodes.week_end <= LATEST_RUN.origin].groupby(["level", *SERIES])):
+        if node[0] in ("dealer", "network") or number % 50 == 0:
+            model, forecast = exhaustive.best_forecast(own.order_qty.to_numpy(), LATEST_RUN.horizon)
+            assert set(forecasts.get_group(node).model) == {model}
+            np.testing.assert_allclose(forecasts.get_group(node).base_qty, forecast, atol=1e-9)
+
+    # At the optimum, the slope along a series is zero, or positive where the series is held at zero.
+    by_key, series = rows.set_index(["level", *WEEK]), rows.query("level == 'series'")
+    slopes = np.zeros(len(series))
+    for level, summed in levels.items():
+        members = series.assign(level=level, **dict.fromkeys(summed, "*"))
+        totals = by_key.loc[pd.MultiIndex.from_frame(members[["level", *WEEK]])]
+        sums = members.groupby(WEEK).reconciled_qty.transform("sum")
+        np.testing.assert_allclose(totals.reconciled_qty, sums, atol=1e-6)
+        slopes += ((totals.reconciled_qty - totals.base_qty) / totals.series_count).to_numpy()
+    assert (series.reconciled_qty >= 0).all()
+    assert np.linalg.norm(np.where(series.reconciled_qty > 0, slopes, slopes.clip(max=0))) < 1e-3
+
+
+@with_data
+def test_restocking_follows_the_backtest_week_by_week(network):
+    sold = network.defined("dated_demand").groupby(WEEK, as_index=False).order_qty.sum()
+    weeks = network.result("forecast_backtest").merge(sold, how="left")
+    weeks = weeks.merge(network.defined("segment_parts"), how="left")
+    rows = joined(network.result("replenishment_backtest"), weeks, [*SERIES, "origin", "week_end"])
+    assert rows.part_type.equals(rows.part_type_sql.fillna("Unclassified"))
+    assert (rows.demand_qty == rows.order_qty.fillna(0).clip(lower=0)).all()
+    assert (rows.target_qty == rows.upper_qty // 1).all()
+    cells = rows[["demand_qty", "target_qty", "supply_qty", "served_qty", "stock_qty"]].to_numpy()
+    for own in rows.groupby([*SERIES, "origin"]).indices.values():
+        assert cells[own, 2:].tolist() == exhaustive.shelf_weeks(cells[own, :2].tolist())
+
+
+@with_data
+def test_level_shifts_are_the_cheapest_cuts_of_the_training_weeks(network):
+    shifts = network.result("demand_level_shifts").set_index(SERIES).sort_index()
+    panel = network.defined("weekly_panel_zero_fill").sort_values(WEEK)
+    series = panel[panel.groupby(SERIES).week_end.transform("min") <= LATEST_RUN.origin].groupby(SERIES)
+    assert list(shifts.index) == sorted(series.groups)
+    for found in pd.concat([shifts[shifts.breaks.str.len() > 0][:150], shifts[::50]]).itertuples():
+        own = series.get_group(found.Index)
+        history, withheld, sundays = own.order_qty[:-6].to_numpy(), own.order_qty[-6:], list(own.week_end)
+        starts = exhaustive.cheapest_starts(history.tolist(), 13)
+        assert list(found.breaks) == [str(sundays[start]) for start in starts[1:]]
+        recent, overall = (max(history[start:].mean(), 0) for start in (starts[-1], 0))
+        assert found.train_start == sundays[starts[-1]]
+        assert found[-3:] == pytest.approx((recent, abs(withheld - recent).mean(), abs(withheld - overall).mean()))
+
+
+@with_data
+def test_sampled_errors_are_exact_for_small_dealers_and_near_for_large_ones(network):
+    estimates, exact = network.result("sampled_validation_errors"), network.result("candidate_metrics")
+    rows = joined(estimates, exact, ["dealer_id", "model"])
+    assert (abs(rows.mae - rows.mae_sql) <= 4 * rows.standard_error + 1e-9).all()
+    assert (rows.sampled_series <= 200).all() and (rows.query("sampled_series < 200").standard_error == 0).all()
+
+
+@with_data
+def test_the_networks_difference_between_histories_is_the_weighted_mean_of_its_dealers(network):
+    rows = network.result("history_window_significance")
+    assert set(rows.scenario) == {"after_2022_10_01", "last_48_weeks"}
+    for _, own in rows.groupby("scenario"):
+        (overall,), dealers = own[own.dealer_id.isna()].itertuples(), own.dropna(subset="dealer_id")
+        assert overall.pair_count == dealers.pair_count.sum() and overall.lower <= overall.difference <= overall.upper
+        assert overall.difference == pytest.approx(np.average(dealers.difference, weights=dealers.pair_count))
+    scored = network.result("forecast_accuracy_report").smape.count()
+    assert 0.95 * scored <= rows.query("scenario == 'last_48_weeks'").pair_count.max() <= scored
