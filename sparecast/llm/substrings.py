@@ -7,8 +7,10 @@ in one place. Documents are brought into that form without losing a match:
 1. Texts are dealt into *chunks* of a few megabytes. Winnowing gives each window an *anchor* that equal windows share.
 2. A census of the anchors finds those in more than one document; only their windows can repeat. It gives each a
    *route*, drawn from the places where it occurs, so that a copied passage travels in long stretches.
-3. Runs of such windows are cut into short overlapping *pieces*. Of identical pieces, the earliest is enough. The
-   windows of crowded anchors then go on singly, each by its own bytes, so no route grows with the corpus.
+3. Runs of such windows are cut into short overlapping *pieces*, at places drawn from their content, and a partial
+   aggregation reduces identical pieces to the earliest. So a route grows with the different surroundings of its
+   anchors, not with their copies. The census sketches these surroundings. Where they keep differing, as at the edges
+   of a common line, the anchor takes in the bytes beside it until only two bytes of a window can still vary.
 4. The pieces of a few routes form a collection, whose transform tells which windows are a first occurrence.
 5. Back in its chunk, every window that was sent out and is not a first occurrence is removed.
 """
@@ -49,23 +51,27 @@ from sparecast.sources.scratch import new_folder
 # Bytes of text per chunk and per bucket of the census, least and most. They bound a task's memory and change no result.
 CHUNK_BYTES = (256 << 10, 8 << 20)
 BUCKET_BYTES = (1 << 20, 32 << 20)
-COLLECTION_PIECES = 15_000
+COLLECTION_PIECES = 40_000
 # A route serves the anchors of this many bytes of one document.
 _PLACE_BYTES = 512
 # A piece begins at each anchor that is the smallest within this many on either side.
 _CUT_REACH = 5
-_SINGLY = -1
-
-_ANCHORS = "bucket int, keys array<int>, lots array<short>, counts array<short>, chunk int"
+# The bytes of a window that a widened anchor leaves out, and the route that tells a chunk to widen an anchor.
+_FREE_BYTES = 2
+_WIDEN = -1
+# In the census, one surrounding in `_SKETCHED` sets one of its anchor's seven bits, so a few hundred different ones set
+# them all. The eighth bit tells that one chunk has the anchor in several documents.
+_SKETCHED = 16
+_VARIETY, _IN_SEVERAL = 0x7F, 0x80
+
+_ANCHORS = "bucket int, keys array<int>, lots array<byte>, marks array<byte>, chunk int"
 _ROUTES = "chunk int, keys array<int>, routes array<int>, bucket int"
 _PIECES = "route int, piece binary, doc_id long, chunk int, start long"
 _FIRSTS = "chunk int, starts array<long>, ends array<long>"
 _RESULT = "doc_id long, text_hash long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, crowded: int = 2000, work_folder: str | None = None
-) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, work_folder: str | None = None) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` bytes that a document with a smaller id also holds.
 
     Returns a row for each input row: `doc_id`, `n_bytes`, the maximal `removed` byte ranges (end exclusive) and the
@@ -76,27 +82,26 @@ def remove_repeated_substrings(
     order: it neither loses bytes nor makes others lose them. Long texts are cut into pieces like any other, an empty
     table gives no rows, and other columns are ignored.
 
-    Anchors with more than `crowded` occurrences have their windows spread over all tasks. The transforms' files go
-    under `work_folder`, by default in the shared folder. Neither choice changes the result.
+    The transforms' files go under `work_folder`, by default in the shared folder.
     """
     if not 1 <= min_bytes <= MAX_LENGTH:
         raise ValueError(f"min_bytes must be from 1 to {MAX_LENGTH}")
     numbered = number_copies(docs.select(F.col("doc_id").cast("long"), "text"), "copy")
     marked = numbered.withColumn("text_hash", F.when(F.col("copy").isNotNull(), F.xxhash64("text")))
-    cleaned = _clean_distinct(marked.where(F.zeroifnull("copy") == 0), min_bytes, crowded, work_folder)
+    cleaned = _clean_distinct(marked.where(F.zeroifnull("copy") == 0), min_bytes, work_folder)
     originals = splittable(cleaned.where("text_hash IS NOT NULL"))
     copies = null_safe_join(marked.where("copy > 0").select(*DOCUMENT), originals, DOCUMENT, "inner")
     return cleaned.unionByName(copies).drop("text_hash")
 
 
-def _clean_distinct(docs: DataFrame, min_bytes: int, crowded: int, work_folder: str | None) -> DataFrame:
+def _clean_distinct(docs: DataFrame, min_bytes: int, work_folder: str | None) -> DataFrame:
     """The five steps, for rows that all differ in id or text. Each row keeps its `text_hash`."""
     spark = docs.sparkSession
     tasks = task_count(spark)
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk_count, bucket_count = _parts(total_bytes, 4 * tasks, *CHUNK_BYTES), _parts(total_bytes, tasks, *BUCKET_BYTES)
     folder = Folder(spark, work_folder or new_folder(spark, "transforms")).qualified_path()
-    steps = _Steps(min_bytes, bucket_count, crowded, folder)
+    steps = _Steps(min_bytes, bucket_count, folder)
 
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunk_count)).cast("int").alias("chunk")
     texts = docs.select(chunk, *DOCUMENT, whole_text().cast("binary").alias("text"))
@@ -108,11 +113,8 @@ def _clean_distinct(docs: DataFrame, min_bytes: int, crowded: int, work_folder:
     routes = census.repartition(tasks, "chunk")
     routed = chunks.cogroup(routes.groupBy("chunk"))
     pieces = routed.applyInArrow(lambda rows, answers: steps.cut_pieces(rows, answers), _PIECES)
-    in_pieces, in_windows = (
-        rows.sortWithinPartitions("route").mapInArrow(steps.find_firsts, _FIRSTS)
-        for rows in _by_route(pieces, min_bytes, tasks)
-    )
-    firsts = in_pieces.unionByName(in_windows).repartition(tasks, "chunk")
+    collections = _by_route(pieces, tasks).sortWithinPartitions("route")
+    firsts = collections.mapInArrow(steps.find_firsts, _FIRSTS).repartition(tasks, "chunk")
     answered = chunks.cogroup(routes.unionByName(firsts, allowMissingColumns=True).groupBy("chunk"))
     return answered.applyInArrow(lambda rows, answers: steps.remove_others(rows, answers), _RESULT)
 
@@ -122,22 +124,10 @@ def _parts(total: int, wanted: int, smallest: int, largest: int) -> int:
     return max(min(wanted, total // smallest), total // largest, 1)
 
 
-def _by_route(pieces: DataFrame, width: int, tasks: int) -> tuple[DataFrame, DataFrame]:
-    """The pieces that can hold a first occurrence, each route in one task: ordinary ones, and single windows."""
-    crowded, piece, offset = F.col("route") == _SINGLY, F.col("piece"), F.col("offset")
-    spread = pieces.withColumns({"crowded": crowded, "route": F.when(crowded, F.hash(piece)).otherwise(F.col("route"))})
-    # Overlapping pieces cross this shuffle side by side, where they compress well.
-    distinct = _earliest(spread.repartition(tasks, "route"))
-    offsets = distinct.where("crowded").withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(piece) - width)))
-    window = F.substring(piece, offset + 1, width)
-    singles = offsets.withColumns({"route": F.hash(window), "piece": window, "start": F.col("start") + offset})
-    return distinct.where("NOT crowded").select(*pieces.columns), _earliest(singles.select(*pieces.columns))
-
-
-def _earliest(pieces: DataFrame) -> DataFrame:
-    """Of identical pieces, those with the smallest id. Where this shuffles, Spark applies it beforehand too."""
+def _by_route(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Of identical pieces those with the smallest id, each route in one task. Spark reduces before it shuffles too."""
     rank = F.rank().over(Window.partitionBy("route", "piece").orderBy("doc_id"))
-    return pieces.withColumn("rank", rank).where("rank = 1").drop("rank")
+    return pieces.withColumn("rank", rank).where("rank = 1").drop("rank").repartition(tasks, "route")
 
 
 @dataclass(frozen=True)
@@ -164,23 +154,21 @@ class _Steps:
 
     width: int
     buckets: int
-    crowded: int
     folder: str
 
     def list_anchors(self, rows: pa.Table) -> pa.Table:
-        """A chunk's distinct anchors, each with the lowest lot drawn by its places; one document counts once."""
+        """A chunk's distinct anchors, each with the lowest lot drawn by its places and its marks for the census."""
         chunk = _Chunk.of(rows)
         runs = self._anchored(chunk)
         order = np.argsort(runs.label)
         anchors, ids = runs.label[order], chunk.ids_of(runs)[order]
         first = run_starts(anchors)
         in_several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
-        counts = np.where(in_several, np.diff(first, append=len(ids)).clip(max=np.iinfo(np.int16).max), 1)
+        marks = np.bitwise_or.reduceat(self._variety_bits(chunk, runs)[order], first) | in_several * _IN_SEVERAL
         places = ids << 20 ^ ((runs.start - chunk.bounds[runs.text]) // _PLACE_BYTES)[order]
-        lots = np.minimum.reduceat(scramble(places.view(np.uint64)).astype(np.int16), first)
+        lots = np.minimum.reduceat(scramble(places.view(np.uint64)).astype(np.int8), first)
         distinct = anchors[first]
-        keys, counts = distinct.astype(np.int32), counts.astype(np.int16)
-        packed = pack("bucket", distinct >> 32, keys=keys, lots=lots, counts=counts)
+        packed = pack("bucket", distinct >> 32, keys=distinct.astype(np.int32), lots=lots, marks=marks.astype(np.int8))
         return packed.append_column("chunk", pa.repeat(rows["chunk"][0], packed.num_rows))
 
     def route(self, entries: pa.Table) -> pa.Table:
@@ -189,11 +177,12 @@ class _Steps:
         order = np.argsort(keys)
         keys, chunks = keys[order], _beside_keys(entries, "chunk")[order]
         first = run_starts(keys)
-        totals = np.add.reduceat(unpack(entries["counts"])[order].astype(np.int64), first)
+        marks = np.bitwise_or.reduceat(unpack(entries["marks"])[order].view(np.uint8), first)
         homes = np.minimum.reduceat(unpack(entries["lots"])[order].astype(np.int64) << 32 | chunks, first)
-        routes = np.where(totals > self.crowded, _SINGLY, (scramble(homes.view(np.uint64)) >> 33).astype(np.int32))
+        home_routes = (scramble(homes.view(np.uint64)) >> 33).astype(np.int32)
+        routes = np.where(marks & _VARIETY == _VARIETY, _WIDEN, home_routes)
         sizes = np.diff(first, append=len(keys))
-        shared = np.repeat(totals > 1, sizes)
+        shared = np.repeat((sizes > 1) | (marks >= _IN_SEVERAL), sizes)
         packed = pack("chunk", chunks[shared], keys=keys[shared], routes=np.repeat(routes, sizes)[shared])
         return packed.append_column("bucket", pa.repeat(entries["bucket"][0], packed.num_rows))
 
@@ -202,7 +191,7 @@ class _Steps:
         chunk = _Chunk.of(rows)
         # Longer pieces overlap less, but cost a pass over the files for each byte.
         longest = min(3 * self.width, MAX_LENGTH)
-        runs = self._routed(chunk, answers).cut(longest - self.width + 1)
+        runs = self._widened(chunk, self._routed(chunk, answers)).cut(longest - self.width + 1)
         pieces, ids = excerpts(chunk.data, runs.start, runs.end + self.width - 1), chunk.ids_of(runs)
         columns = {"route": runs.label, "piece": pieces, "doc_id": ids}
         table = pa.table({**columns, "chunk": pa.repeat(rows["chunk"][0], len(ids)), "start": runs.start})
@@ -268,6 +257,26 @@ class _Steps:
         shared = np.flatnonzero(answer >= 0)
         return runs.take(shared)._replace(label=unpack(answers["routes"])[answer[shared]]).joined(is_cut[shared])
 
+    def _variety_bits(self, chunk: _Chunk, runs: Runs) -> np.ndarray:
+        """The bit, if any, that each run sets in the census, drawn from a sum over all its pairs of bytes."""
+        sums = chunk.data.astype(np.uint32)
+        sums[1:] |= sums[:-1] << 8
+        sums *= sums + 1
+        np.cumsum(sums, out=sums)
+        drawn = scramble((sums[runs.end + self.width - 2] - sums[runs.start]).astype(np.uint64))
+        bits = np.zeros(7 * _SKETCHED, np.uint8)
+        bits[:7] = 1 << np.arange(7)
+        return bits[drawn % np.uint64(len(bits))]
+
+    def _widened(self, chunk: _Chunk, routed: Runs) -> Runs:
+        """Route the windows of each anchor that has many surroundings by a gram nearly as long as they are."""
+        varied = routed.take(routed.label == _WIDEN)
+        data, bounds = end_to_end(excerpts(chunk.data, varied.start, varied.end + self.width - 1))
+        runs = winnow(data, bounds, max(1, self.width - _FREE_BYTES), self.width)
+        shift, routes = (varied.start - bounds[:-1])[runs.text], (runs.label >> 33).astype(np.int32)
+        widened = Runs(varied.text[runs.text], runs.start + shift, runs.end + shift, routes)
+        return Runs(*map(np.concatenate, zip(routed.take(routed.label != _WIDEN), widened)))
+
 
 def _beside_keys(packed: pa.Table, column: str) -> np.ndarray:
     """A row's value, repeated for each of its `keys`."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -51,18 +52,19 @@ def test_winnowing_covers_each_window_once_and_labels_equal_ones_alike(gram, win
     assert len(set(zip(contents, labels))) == len(set(contents))
 
 
-@pytest.mark.parametrize(("width", "crowded"), [(50, 2000), (50, 3), (7, 20), (1, 2000), (254, 5)])
-def test_no_choice_of_chunks_routes_or_collections_changes_the_result(spark, monkeypatch, width, crowded):
+@pytest.mark.parametrize(("width", "copies"), [(50, 50), (50, 2000), (7, 2000), (1, 50), (254, 1000)])
+def test_no_choice_of_chunks_routes_or_collections_changes_the_result(spark, monkeypatch, width, copies):
     for limit in ("CHUNK_BYTES", "BUCKET_BYTES"):
-        monkeypatch.setattr(substrings, limit, (1000, 4000))
+        monkeypatch.setattr(substrings, limit, (20 * copies, 80 * copies))
     monkeypatch.setattr(substrings, "COLLECTION_PIECES", 150)
     dice = random.Random(width)
     shared = prose(dice, 300, "de")
     passages = (shared[dice.randrange(1000) :][: dice.randrange(600)] for _ in range(50))
     rows = [(dice.randrange(-5, 40), prose(dice, 8) + passage + prose(dice, 8)) for passage in passages]
+    rows += [(100 + at, prose(dice, 4, "el") + shared[:width] + prose(dice, 4)) for at in range(copies)]
     rows += [rows[0], (None, shared), (50, None), (51, "")]
     rows += [(52, "a" * 3000), (53, "ab" * 200 + "a" * 300), (54, "ba" * 99)]
-    cleaned = remove_repeated_substrings(documents(spark, rows), width, crowded)
+    cleaned = remove_repeated_substrings(documents(spark, rows), width)
     assert bag(cleaned) == bag(brute_force.without_repeated_substrings(rows, width))
 
 
@@ -84,3 +86,21 @@ def test_identical_rows_never_meet_in_a_chunk_and_each_gets_the_result(spark, mo
     rows = [(3, shared), (2, "other")] + [(1, shared), (2, f"<{shared}>"), (None, shared), (None, None), (4, "")] * 200
     cleaned = remove_repeated_substrings(documents(spark, rows))
     assert bag(cleaned) == bag(brute_force.without_repeated_substrings(rows, 50))
+
+
+def test_the_pieces_of_a_common_line_grow_like_its_copies_and_fill_no_route(spark, monkeypatch):
+    def counted(pieces, tasks, original=substrings._by_route):
+        distinct = original(pieces, tasks)
+        routes = [size for _, size in distinct.groupBy("route").count().collect()]
+        sizes.append((pieces.count(), max(routes)))
+        return distinct
+
+    monkeypatch.setattr(substrings, "_by_route", counted)
+    dice, sizes = random.Random(4), []
+    line, words = prose(dice, 25), ["".join(dice.choices(string.ascii_lowercase, k=5)) for _ in range(20_000)]
+    rows = [(doc_id, f"\n{line}\n".join(" ".join(dice.sample(words, 8)) for _ in range(2))) for doc_id in range(5000)]
+    for copies in (rows[:1000], rows):
+        cleaned = remove_repeated_substrings(documents(spark, copies))
+        assert bag(cleaned) == bag(brute_force.without_repeated_substrings(copies, 50))
+    (few, _), (many, fullest_route) = sizes
+    assert many == pytest.approx(5 * few, rel=0.2) and fullest_route < 1000
