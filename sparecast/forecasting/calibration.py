@@ -1,8 +1,9 @@
 """Intervals sized by each series' own errors at earlier origins, as in conformal prediction (Vovk and others, 2005).
 
-The standard interval supposes a random walk, and is too wide for a series that returns to its level. This one supposes
-only that the next error is like the n earlier ones. It then exceeds the k-th smallest of them with a chance of at most
-1 - k / (n + 1), whatever the model and the distribution. Series are calibrated where they lie, without a shuffle.
+The standard interval supposes a random walk. It is too wide for a series that returns to its level, and too narrow for
+one that rarely moves. This one supposes only that the next error is like the n earlier ones. It then exceeds the k-th
+smallest of them with a chance of at most 1 - k / (n + 1), whatever the model and the distribution. Series are
+calibrated where they lie, without a shuffle.
 """
 
 from __future__ import annotations

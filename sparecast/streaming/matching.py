@@ -33,12 +33,17 @@ def match_orders(
     The watermark lies `grace_hours` behind the slower feed. Once it has passed a batch by `wait_hours`, that batch
     moves from `order_matching/waiting` to `order_matching/expired`, which can be given a storage expiry rule. A row
     that lands behind the watermark is listed in `order_matching/late_rows`, and still meets whatever `expired` holds.
+    Both numbers of hours must stay the same over restarts.
     """
     if wait_hours < 1 or grace_hours < 0:
         raise ValueError("wait_hours must be positive, and grace_hours cannot be negative")
     spark, wait, grace = warehouse.spark, wait_hours * _MICROS_PER_HOUR, grace_hours * _MICROS_PER_HOUR
     path, state = warehouse.path("order_pairs"), warehouse.section("order_matching")
-    _fix_hours(Folder(spark, state.path("hours")), f"wait-{wait_hours}-grace-{grace_hours}", Folder(spark, path))
+    recorded, hours = Folder(spark, state.path("hours")), f"wait-{wait_hours}-grace-{grace_hours}"
+    if recorded.names() != [hours] and (recorded.names() or Folder(spark, path).names()):
+        raise ValueError("this warehouse's orders were matched with other hours; start the stream in a new one")
+    recorded.touch(hours)
+    Folder(spark, path).create()
     waiting, expired = (OrderArchive(spark, state.path(name)) for name in ("waiting", "expired"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -57,16 +62,6 @@ def match_orders(
     return StreamJob("order_pairs", warehouse, order_rows(lines, headers).writeStream.foreachBatch(write_batch), stored)
 
 
-def _fix_hours(settings: Folder, hours: str, pairs: Folder) -> None:
-    """Record the hours on the first start. What has expired under them could be needed under others."""
-    if pairs.names() and settings.names() != [hours]:
-        raise ValueError("this warehouse's orders were matched with other hours; start the stream in a new one")
-    for other in set(settings.names()) - {hours}:
-        settings.move(other, hours)
-    settings.touch(hours)
-    pairs.create()
-
-
 def _expire_batches(waiting: OrderArchive, state: Folder, batch_id: int, wait: int, grace: int) -> int | None:
     """Stop waiting for the partners of old batches, and return the watermark; None until both feeds have a row.
 
