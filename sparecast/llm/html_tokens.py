@@ -22,20 +22,13 @@ _UNSHOWN = "iframe noembed noframes noscript script style template textarea titl
 # Elements that the next of their kind ends, and the open elements that each start tag ends so.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 
-# Elements, and words of classes, ids and roles, that mark what surrounds an article rather than the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Elements that HTML itself sets apart from a page's running text.
+_APART = frozenset("aside button dialog footer header label menu nav select svg".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Classes such as has-sidebar or tag-cookies describe an element without saying what it is.
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
-
-# How plainly the markup says that text is the article.
-UNMARKED, SUGGESTED, ARTICLE = range(3)
+# A longer name is generated rather than chosen.
+_LONGEST_NAME = 32
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
@@ -65,48 +58,60 @@ class Path:
         return set(paths)
 
 
-class Place(NamedTuple):
-    """What the open elements say about a token.
+class Element:
+    """An element of a page, with what it inherits from those around it.
 
-    Its `box` is the innermost element that is not prose, known by its offset and path. `article` is the path of the
-    outermost element that calls itself one, and `marked` how plainly any of them does.
+    Its `box` is the innermost element that is not prose, its `block` the tag of the innermost that is not inline, and
+    its `article` the outermost that calls itself one. `names` are the words of its classes, id and role. An element is
+    `set_apart` by its own tag or by being hidden, and `is_apart` if it or any around it is.
     """
 
-    path: Path
-    box: tuple[int, Path]
-    block: str = "body"
-    article: Path | None = None
-    marked: int = UNMARKED
-    in_furniture: bool = False
-    in_link: bool = False
+    __slots__ = "article block box in_link is_apart is_hidden names parent path set_apart tag".split()
+
+    def __init__(self, parent: Element | None = None, tag: str = "body", attributes: str = ""):
+        is_described = attributes and tag not in ("html", "body")
+        classes, self.names, hidden = _describe(tag, attributes) if is_described else ("", frozenset(), False)
+        self.parent, self.tag, self.set_apart = parent, tag, hidden or tag in _APART
+        if parent is None:
+            self.path, self.box, self.block, self.article = Path(), self, tag, None
+            self.in_link = self.is_apart = self.is_hidden = False
+            return
+        self.path = parent.path if tag in PROSE else parent.path.children[tag, classes]
+        self.box = parent.box if tag in PROSE else self
+        self.block = parent.block if tag in INLINE else tag
+        self.article = parent.article or (self if tag == "article" else None)
+        self.in_link = parent.in_link or tag == "a"
+        self.is_apart = parent.is_apart or self.set_apart
+        self.is_hidden = parent.is_hidden or hidden
 
 
 class Token(NamedTuple):
-    """A `tag`, with a slash before the name of an end tag, or else a run of decoded `text`."""
+    """A `tag`, with a slash before the name of an end tag, or else a run of decoded `text` of so many `words`."""
 
     tag: str
     text: str
-    place: Place
+    element: Element
+    words: int = 0
 
 
 def tokenize(html: str) -> Iterator[Token]:
     """The tokens in one pass, without comments, scripts and styles. A tag lies within its own element."""
-    root = Path()
-    names, places, open_count = [""], [Place(root, (0, root))], Counter()
+    names, elements, open_count = [""], [Element()], Counter()
 
-    def close(name: str) -> Place:
+    def close(name: str) -> Element:
         while open_count[name]:
-            place = places.pop()
+            element = elements.pop()
             open_count[closed := names.pop()] -= 1
             if closed == name:
-                return place
-        return places[-1]
+                return element
+        return elements[-1]
 
     at = 0
     while at < len(html):
         markup = _MARKUP.search(html, at)
         if text := html[at : markup.start() if markup else None]:
-            yield Token("", unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text, places[-1])
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            yield Token("", text, elements[-1], len(text.split()))
         if not markup:
             return
         at, (closing, name, attributes) = markup.end(), markup.groups("")
@@ -121,36 +126,23 @@ def tokenize(html: str) -> Iterator[Token]:
             if names[-1] in _ENDED_BY.get(name, ()):
                 close(names[-1])
             if name not in _VOID and not (attributes[-2:] in ("/", " /", '"/', "'/") and name != "a"):
-                places.append(_inside(places[-1], name, attributes, at))
+                elements.append(Element(elements[-1], name, attributes))
                 names.append(name)
                 open_count[name] += 1
-            yield Token(name, "", places[-1])
-
-
-def _inside(parent: Place, name: str, attributes: str, offset: int) -> Place:
-    """The place within an element."""
-    is_described = attributes and name not in ("html", "body")
-    classes, words, hidden = _describe(attributes) if is_described else ("", set(), False)
-    is_article = name == "article"
-    marked = ARTICLE if is_article else SUGGESTED if name == "main" or words & _CONTENT_WORDS else UNMARKED
-    is_furniture = hidden or name in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
-    path = parent.path if name in PROSE else parent.path.children[name, classes]
-    return Place(
-        path,
-        parent.box if name in PROSE else (offset, path),
-        parent.block if name in INLINE else name,
-        parent.article or (path if is_article else None),
-        max(parent.marked, marked),
-        # Some sites wrap the whole page in a form or a layout named after its sidebar.
-        name != "main" and (parent.in_furniture or is_furniture),
-        parent.in_link or name == "a",
-    )
-
-
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's classes, the words by which its attributes name it, and whether they hide it."""
+            yield Token(name, "", elements[-1])
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's classes, the names that its attributes give it, and whether they hide it.
+
+    The id of a section is commonly made from its title, so it counts as one name, and that of a heading as none.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    anchor = values.pop("id", "") if tag == "section" or tag in _HEADINGS else ""
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    words = (word for label in labels if not label.startswith(_MODIFIERS) for word in _NAME_WORD.findall(label))
+    words = [word for label in labels if not label.startswith(_MODIFIERS) for word in _NAME_WORD.findall(label)]
+    if tag == "section":
+        words.append("-".join(_NAME_WORD.findall(anchor)))
+    names = frozenset(word.lower() for word in words if 0 < len(word) <= _LONGEST_NAME)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return values.get("class", ""), set(map(str.lower, words)), bool(hidden)
+    return values.get("class", ""), names, bool(hidden)

@@ -5,9 +5,8 @@ article: a word scores that share, and a tag its logarithm. So a paragraph's wor
 between paragraphs almost nothing, while a menu's words count almost nothing and its tags cost dearly. One linear scan
 finds the stretch with the highest total.
 
-A token's kind includes its *zone*. Where the markup names an article, a token is in it or `outside`. Elsewhere it is in
-the `core`, the box with the most words and those built like it, or on the `rim`. Menus, adverts and the like are
-`furniture`, or an `inset` when they interrupt the text.
+A token's kind includes its *zone* (see `page_zones`). Which names in classes and ids mark menus, adverts and the like
+is learnt from the same pages.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from sparecast.llm.expressions import whole_text
 from sparecast.llm.frames import stored
-from sparecast.llm.html_tokens import ARTICLE, INLINE, PROSE, UNMARKED, Place, Token, tokenize
+from sparecast.llm.html_tokens import INLINE, PROSE, Element, Token, tokenize
+from sparecast.llm.page_zones import FURNITURE_NAMES, NameWeights, find_bare_zones, find_zones, with_ancestors
 from sparecast.sizing import use_all_cores
 
 # The elements that have weights of their own. All other names count as one.
@@ -35,6 +36,9 @@ _SHORT_BLOCK = 10
 _PRIOR_TOKENS = 20
 _WHITE_SPACE = re.compile(r"\s(?:\s+|(?<! ))")
 
+# What a labelled page shows: a kind of token or a name, how often, and whether within the article.
+_Observations = Iterator[tuple[str, int, bool]]
+
 
 @dataclass(frozen=True)
 class TokenWeights:
@@ -44,6 +48,7 @@ class TokenWeights:
     """
 
     counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
+    names: NameWeights = field(default_factory=NameWeights)
 
     def weight(self, kind: str) -> float:
         """The score of one word or tag of this kind."""
@@ -53,8 +58,9 @@ class TokenWeights:
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
-    """Add each page's main `text`: the best stretch of its `html`, less any advert, form or the like set into it.
+    """Add, or replace, each page's main `text`: the best stretch of its `html`.
 
+    An advert, form or the like within that stretch is left out, unless the labels count most such words as article.
     Character references are decoded, white space becomes one space, and blocks are joined by one space. Only `html`
     is read, whole and row by row, so ids, repeats and other columns do not matter, and no rows give no rows. A null or
     empty page, or one with only menus and the like, has the empty text. Of equally good stretches the first wins.
@@ -62,14 +68,13 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
-        known: dict[str, float] = {}
-        texts = []
+        weight, mark_furniture, texts = cache(weights.weight), cache(weights.names.mark_furniture), []
         for html in htmls:
             tokens = list(tokenize(html.as_py()))
-            kinds = list(_kinds(tokens))
-            known.update({kind: weights.weight(kind) for kind, _ in kinds if kind not in known})
-            best = tokens[best_stretch(known[kind] * count for kind, count in kinds)]
-            texts.append(_text_of(token for token in best if token.tag or not token.place.in_furniture))
+            zones = find_zones(tokens, mark_furniture)
+            scored = list(zip(tokens, map(weight, _kinds(tokens, zones))))
+            best = scored[best_stretch(score * _count(token) for token, score in scored)]
+            texts.append(_text_of(token for token, score in best if score > 0.5 or not _is_furniture(token, zones)))
         return pa.array(texts, pa.string())
 
     return pages.withColumn("text", extract(whole_text("html")))
@@ -87,33 +92,19 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
-def fit_token_weights(labelled: DataFrame) -> TokenWeights:
-    """Count the kinds of token inside and outside the article, over pages with their `html` and known `main_text`.
+def fit_token_weights(labelled: DataFrame, max_names: int = 50_000) -> TokenWeights:
+    """Count kinds of token and names inside and outside the article, over pages with `html` and known `main_text`.
 
-    Each page counts once as it is and once as if its markup named none of its parts, so the weights suit both sorts
-    of site. A page whose `main_text` is null, empty or not found in it teaches nothing.
+    Names are learnt first, since they decide the zones. The `max_names` commonest get weights of their own, which
+    bounds what is sent to the tasks. For the kinds, each page counts once as it is and once as if its markup named none
+    of its parts, so the weights suit both sorts of site. A page whose `main_text` is null, empty or not found in it
+    teaches nothing. The pages are read twice.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, seen = Counter(), Counter()
-        for batch in batches:
-            for html, main_text in zip(batch["html"], batch["main_text"]):
-                tokens = list(tokenize(html.as_py()))
-                if article := _align(tokens, main_text.as_py()):
-                    bare = {"article": None, "marked": UNMARKED, "in_furniture": False}
-                    unmarked = [token._replace(place=token.place._replace(**bare)) for token in tokens]
-                    for at, (kind, number) in (*enumerate(_kinds(tokens)), *enumerate(_kinds(unmarked))):
-                        seen[kind] += number
-                        if at in article and (tokens[at].tag or not tokens[at].place.in_furniture):
-                            inside[kind] += number
-        if seen:
-            counts = [{"kind": kind, "inside": inside[kind], "seen": seen[kind]} for kind in seen]
-            yield pa.RecordBatch.from_pylist(counts)
-
     examples = labelled.select(whole_text("html").alias("html"), whole_text("main_text").alias("main_text"))
-    partial = examples.mapInArrow(count, "kind string, inside long, seen long")
-    totals = partial.groupBy("kind").agg(F.sum("inside"), F.sum("seen")).collect()
-    return TokenWeights({kind: (inside, seen) for kind, inside, seen in totals})
+    commonest = _tally(examples, NameWeights(), _names_seen).orderBy(F.desc("seen"), "feature").limit(max_names)
+    names = NameWeights({name: (inside, seen) for name, inside, seen in commonest.collect()})
+    kinds = _tally(examples, names, _kinds_seen).collect()
+    return TokenWeights({kind: (inside, seen) for kind, inside, seen in kinds}, names)
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
@@ -124,10 +115,12 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
 
     @F.arrow_udf("string")
     def article_text(htmls: pa.Array) -> pa.Array:
-        def belongs(token: Token) -> bool:
-            return bool(token.tag) or (token.place.marked == ARTICLE and not token.place.in_furniture)
+        def of_page(html: str) -> str:
+            tokens = list(tokenize(html))
+            zones = find_zones(tokens, NameWeights().mark_furniture)
+            return _text_of(token for token in tokens if token.tag or zones[token.element] == "article")
 
-        return pa.array([_text_of(filter(belongs, tokenize(html.as_py()))) for html in htmls], pa.string())
+        return pa.array([of_page(html.as_py()) for html in htmls], pa.string())
 
     marked = pages.select(whole_text("html").alias("html")).where(F.col("html").rlike(r"(?i)<article[\s>]"))
     lot = F.pmod(F.xxhash64("html"), F.lit(max(marked.count(), 1)))
@@ -136,43 +129,65 @@ def label_by_markup(pages: DataFrame, max_pages: int = 5000) -> DataFrame:
     return use_all_cores(drawn.where(F.xxhash64("html") <= F.lit(last))).withColumn("main_text", article_text("html"))
 
 
-def _kinds(tokens: list[Token]) -> Iterator[tuple[str, int]]:
-    """Each token's kind, and how many words or tags it counts for."""
-    words = [len(token.text.split()) for token in tokens]
-    zones = _zones(tokens, words)
+def _tally(examples: DataFrame, names: NameWeights, observe: Callable[..., _Observations]) -> DataFrame:
+    """How often each `feature` that `observe` finds on the labelled pages was `seen`, and how often `inside`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inside, seen = Counter(), Counter()
+            for html, main_text in zip(batch["html"], batch["main_text"]):
+                tokens = list(tokenize(html.as_py()))
+                zones = find_zones(tokens, names.mark_furniture)
+                if matched := _align(tokens, zones, main_text.as_py()):
+                    for feature, number, is_inside in observe(tokens, zones, matched):
+                        seen[feature] += number
+                        inside[feature] += number * is_inside
+            if seen:
+                yield pa.record_batch({"feature": [*seen], "inside": [*inside.values()], "seen": [*seen.values()]})
+
+    partial = examples.mapInArrow(count, "feature string, inside long, seen long")
+    return partial.groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("seen").alias("seen"))
+
+
+def _kinds_seen(tokens: list[Token], zones: Mapping[Element, str], matched: list[int]) -> _Observations:
+    stretch, text = range(matched[0], matched[-1]), set(matched)
+    for layout in (zones, find_bare_zones(tokens)):
+        for at, (token, kind) in enumerate(zip(tokens, _kinds(tokens, layout))):
+            yield kind, _count(token), at in (stretch if token.tag else text)
+
+
+def _names_seen(tokens: list[Token], zones: Mapping[Element, str], matched: list[int]) -> _Observations:
+    """Each name once, as inside if any of its elements holds some of the article."""
+    holders = with_ancestors(tokens[at].element for at in matched)
+    wrappers = with_ancestors([tokens[matched[0]].element]) & with_ancestors([tokens[matched[-1]].element])
+    names: dict[str, bool] = {}
+    for element in zones:
+        # A layout that is named after its sidebar says nothing about sidebars.
+        for name in element.names - FURNITURE_NAMES if element in wrappers else element.names:
+            names[name] = names.get(name, False) or element in holders
+    return ((name, 1, is_inside) for name, is_inside in names.items())
+
+
+def _kinds(tokens: list[Token], zones: Mapping[Element, str]) -> Iterator[str]:
+    """Each token's kind."""
     for block in _blocks(tokens):
-        total, linked = sum(words[block.start : block.stop]), sum(words[at] for at in block if tokens[at].place.in_link)
+        own = tokens[block.start : block.stop]
+        total, linked = sum(token.words for token in own), sum(token.words for token in own if token.element.in_link)
         sort = "link" if 2 * linked > total else "short" if total < _SHORT_BLOCK else "long"
-        for at in block:
-            tag, _, place = tokens[at]
+        for tag, _, element, _ in own:
+            zone = zones[element]
             if tag:
-                yield f"tag {zones[place]} {tag if tag.lstrip('/') in _KNOWN else 'other'}", 1
+                yield f"tag {zone} {tag if tag.lstrip('/') in _KNOWN else 'other'}"
             else:
-                element = place.block if place.block in _KNOWN and zones[place] != "core" else "other"
-                yield f"word {zones[place]} {element} {sort}", words[at]
+                yield f"word {zone} {element.block if element.block in _KNOWN and zone != 'core' else 'other'} {sort}"
 
 
-def _zones(tokens: list[Token], words: list[int]) -> dict[Place, str]:
-    """The zone of every place on the page."""
-    plain = [(token.place, n) for token, n in zip(tokens, words) if n and not token.place.in_furniture]
-    top = max((place.marked for place, _ in plain if not place.in_link), default=UNMARKED)
-    boxes = Counter()
-    for place, n in plain:
-        if place.marked >= top:
-            boxes[place.box, place.article] += 0 if place.in_link else n
-    (_, fullest), article = max(boxes, key=boxes.get, default=((0, None), None))
-    core = fullest.with_descendants() if fullest else set()
+def _count(token: Token) -> int:
+    return 1 if token.tag else token.words
 
-    def zone(place: Place) -> str:
-        if article:
-            name = "article" if place.article is article else "outside"
-        else:
-            name = "core" if place.path in core and place.marked >= top else "rim"
-        if place.in_furniture:
-            return "inset" if name in ("article", "core") else "furniture"
-        return name
 
-    return {place: zone(place) for place in {token.place for token in tokens}}
+def _is_furniture(token: Token, zones: Mapping[Element, str]) -> bool:
+    return not token.tag and zones[token.element] in ("furniture", "inset")
 
 
 def _assumed_share(kind: str) -> float:
@@ -206,21 +221,27 @@ def _text_of(tokens: Iterable[Token]) -> str:
     return _WHITE_SPACE.sub(" ", "".join(" " if _ends_block(token) else token.text for token in tokens)).strip()
 
 
-def _align(tokens: list[Token], main_text: str) -> range:
-    """The shortest stretch of tokens whose blocks, or some of them, make the known text; empty if there is none."""
+def _align(tokens: list[Token], zones: Mapping[Element, str], main_text: str) -> list[int]:
+    """The tokens that make the known text, in the shortest stretch that has them; none if there is no such stretch.
+
+    A block is taken whole, without its furniture, or not at all.
+    """
     wanted = "".join(main_text.split())
     blocks = []
     for block in _blocks(tokens):
-        if filled := [at for at in block if tokens[at].text.strip() and not tokens[at].place.in_furniture]:
-            blocks.append(("".join("".join(tokens[at].text for at in filled).split()), filled[0], filled[-1]))
+        if filled := [at for at in block if tokens[at].words]:
+            readings = filled, [at for at in filled if not _is_furniture(tokens[at], zones)]
+            blocks.append({"".join("".join(tokens[at].text for at in some).split()): some for some in readings if some})
     found = []
-    for first in (number for number, (text, _, _) in enumerate(blocks) if wanted.startswith(text)):
-        done = 0
-        for text, _, last in blocks[first:]:
-            done += len(text) if wanted.startswith(text, done) else 0
+    for first in (number for number, readings in enumerate(blocks) if wanted.startswith(tuple(readings))):
+        done, matched = 0, []
+        for readings in blocks[first:]:
+            if text := next((text for text in readings if wanted.startswith(text, done)), ""):
+                done += len(text)
+                matched += readings[text]
             if done == len(wanted):
-                found.append(range(blocks[first][1], last + 1))
+                found.append(matched)
                 break
         if found and done < len(wanted):
             break
-    return min(found, key=len, default=range(0))
+    return min(found, key=lambda matched: matched[-1] - matched[0], default=[])

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from sparecast.llm.html_tokens import tokenize
 from sparecast.llm.main_text import TokenWeights, best_stretch, extract_main_text, fit_token_weights, label_by_markup
+from sparecast.llm.queries import read_table
 from tests.llm.corpora import documents, prose
 
 PAGES = "html string, main_text string"
@@ -91,6 +92,50 @@ def test_the_labels_decide_what_belongs_to_an_article(spark):
         assert texts(spark, fit_token_weights(documents(spark, [(html, article)] * 100, PAGES)), html) == [article]
 
 
+def test_no_wrapper_or_anchor_costs_an_article_its_text_whatever_it_is_called(spark, weights, sample_corpus):
+    dice = random.Random(5)
+    title, first, second, other = (prose(dice, words) for words in (4, 40, 30, 25))
+    wrappers = [
+        '<form id="aspnetForm"><article>{}</article></form>',
+        '<div class="layout sidebar-right"><article>{}</article></div>',
+        f'<div class="content-sidebar-wrap"><article>{{}}</article><div class="sidebar"><p>{other}</div></div>',
+        '<div class="site sticky-header"><form><div class=search-page><article>{}</article></div></form></div>',
+        '<main><article class="post comments-open">{}</article></main>',
+        '<form id="aspnetForm"><div>{}</div></form>',
+        f'<article>{{}}<div class="kommentare"><p>{other}</p></div></article>',
+        f'<div>{{}}<div id="commentaires"><p>{other}</p></div></div>',
+        f'<div class=post>{{}}</div><section id=comments><article class=comment><p>{other * 9}</article></section>',
+    ]
+    bodies = [
+        f"<h1>{title}</h1><p>{first}</p><p>{second}</p>",
+        f'<h2 id="binary-search">{title}</h2><p>{first}</p><section id="social-impact"><p>{second}</p></section>',
+    ]
+    frame = f"<nav><a href=/>Home</a></nav>{{}}<footer>{other}</footer>"
+    htmls = [frame.format(wrapper.format(body)) for wrapper in wrappers for body in bodies]
+    for learnt in (weights, fit_token_weights(label_by_markup(read_table(spark, sample_corpus, "pages")))):
+        assert texts(spark, learnt, *htmls) == [f"{title} {first} {second}"] * len(htmls)
+
+
+def test_names_learnt_on_one_layout_beat_the_assumed_ones_on_others(spark):
+    def filled(layout):
+        first, second, third, other = (prose(dice, 40) for _ in range(4))
+        return layout.format(first=first, second=second, third=third, other=other), f"{first} {second} {third}"
+
+    # These sites name their adverts and letters in German, and put a part of each article into a notice.
+    dice = random.Random(6)
+    taught = """<div class=werbung>{other}</div><article><p>{first}</p><p>{second}</p><div class=notice>{third}</div>
+        </article><div class=leserbriefe><p>{other}</p></div>"""
+    held_out = [
+        "<article><p>{first}</p><div class='werbung breit'>{other}</div><p>{second}</p><p>{third}</p></article>",
+        "<article><p>{first}</p><p>{second}</p><p>{third}</p><ul id=leserbriefe><li>{other}</ul></article>",
+        "<div><p>{first}</p><p class=notice>{second}</p><p class=werbungsblock>{other}</p><p>{third}</p></div>",
+    ]
+    learnt = fit_token_weights(documents(spark, [filled(taught) for _ in range(30)], PAGES))
+    htmls, articles = zip(*map(filled, held_out))
+    assert texts(spark, learnt, *htmls) == list(articles)
+    assert not set(texts(spark, TokenWeights(), *htmls)) & set(articles)
+
+
 def test_references_white_space_and_pages_without_an_article(spark, weights):
     cases = {
         "<article><p> a&amp;b&nbsp;&#233;\n\t&lt;p&gt; <!-- <p>no --> 1 < 2 </p>": "a&b é <p> 1 < 2",
