@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,7 @@ from sparecast.sizing import use_all_cores
 UNDETERMINED = "und"
 # The most cells, of four bytes each, that a model may have: 256 languages at the default number of buckets.
 MAX_MODEL_CELLS = 1 << 26
+MIN_BUCKETS = 1 << 8
 
 _SPACE = ord(" ")
 # ASCII digits, punctuation and control characters say little about a language, and become a space.
@@ -33,6 +34,7 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for
 # The 32-bit golden ratio, whose products have well-mixed high bits.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLAB = 1 << 16
+_LANGUAGES_AT_ONCE = 64
 
 
 class Block(NamedTuple):
@@ -47,8 +49,11 @@ class Block(NamedTuple):
     buckets: np.ndarray
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix that has a row for each bucket."""
-        return np.add.reduceat(matrix.take(self.buckets, axis=0), self.starts, dtype=np.float64)
+        """The product with a dense matrix that has a row for each bucket. A wide one is taken in blocks of columns."""
+        if matrix.shape[1] <= _LANGUAGES_AT_ONCE:
+            return np.add.reduceat(matrix.take(self.buckets, axis=0), self.starts, dtype=np.float64)
+        blocks = np.hsplit(matrix, range(_LANGUAGES_AT_ONCE, matrix.shape[1], _LANGUAGES_AT_ONCE))
+        return np.hstack([np.add.reduceat(block[self.buckets], self.starts, dtype=np.float64) for block in blocks])
 
 
 @dataclass(frozen=True)
@@ -88,17 +93,20 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, features: Features = Features(), smoothing: float = 0.1) -> LanguageModel:
     """Learn from the whole `text` and the `lang` of every row; a repeated row counts as often as it occurs.
 
-    Rows with a null `lang` or without a letter teach nothing, and if no row is left the model knows no language. More
-    labels than `MAX_MODEL_CELLS` allows raise an error, since the model could not be broadcast.
+    Rows with a null `lang` or without a letter teach nothing, and if no row is left the model knows no language. With
+    more labels than `MAX_MODEL_CELLS` has room for, the buckets are halved until the model can be broadcast. Only when
+    that would leave each label fewer than `MIN_BUCKETS` is the column refused, as it then holds no languages.
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     examples = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    size = 1 << features.bits
-    most = MAX_MODEL_CELLS // size
+    most = MAX_MODEL_CELLS // MIN_BUCKETS
     documents = dict(examples.groupBy("lang").count().orderBy("lang").take(most + 1))
     if len(documents) > most:
-        raise ValueError(f"more than {most} languages need fewer than {features.bits} bits of buckets")
-    languages = tuple(documents)
+        raise ValueError(f"lang names more than {most} languages")
+    languages = {language: column for column, language in enumerate(documents)}
+    room = MAX_MODEL_CELLS // max(len(languages), 1)
+    features = replace(features, bits=min(features.bits, room.bit_length() - 1))
+    size = 1 << features.bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(size + 1, np.int64))
@@ -108,7 +116,7 @@ def train_language_model(labelled: DataFrame, features: Features = Features(), s
                     np.add.at(totals[language.as_py()], block.buckets, 1)
         for language, counts in totals.items():
             buckets = np.flatnonzero(counts[:size])
-            yield pa.record_batch({"cell": buckets * len(languages) + languages.index(language), "n": counts[buckets]})
+            yield pa.record_batch({"cell": buckets * len(languages) + languages[language], "n": counts[buckets]})
 
     partial = use_all_cores(examples).mapInArrow(count, "cell long, n long")
     cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -119,11 +127,11 @@ def train_language_model(labelled: DataFrame, features: Features = Features(), s
     smoothed = counts[known] + smoothing
     counts[known] = np.log(smoothed / smoothed.sum(axis=0, dtype=np.float64))
     priors = np.array(list(documents.values())) / max(sum(documents.values()), 1)
-    return LanguageModel(features, languages, np.log(priors), counts)
+    return LanguageModel(features, tuple(languages), np.log(priors), counts)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the likeliest language of each whole text as `lang_pred`, with a `score` from 0 to 1.
+    """Add, or replace, `lang_pred`, the likeliest language of each whole text, and a `score` from 0 to 1.
 
     The score is that language's probability times the share of the text's characters that the model has ever seen, so a
     text in a foreign script scores low.

@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from sparecast.llm import language
 from sparecast.llm.language import Features, identify_language, keep_identified, train_language_model
-from sparecast.llm.queries import corpus_language_model, is_held_out
-from tests.llm.corpora import SYLLABLES, bag, documents, prose
+from sparecast.llm.queries import corpus_language_model, is_held_out, language_id, read_table
+from tests.llm.corpora import SYLLABLES, bag, documents, prose, read_rows
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -78,7 +80,50 @@ def test_held_out_documents_teach_nothing(spark, labelled):
     assert (first.log_probabilities == second.log_probabilities).all()
 
 
+def test_the_query_equals_a_plain_naive_bayes_over_the_same_buckets(spark, sample_data):
+    def buckets(text):
+        spaced = " " + "".join(f"{word} " for word in re.findall(r"[a-z\x80-\U0010FFFF]+", text.lower()))
+        for at in range(len(spaced)):
+            value = 0
+            for size, character in enumerate(spaced[at : at + 4], 1):
+                value = ((value ^ value >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+                yield size, value >> 14
+
+    folder = str(sample_data / "sf0.001")
+    docs = [row for row in read_rows(folder, "documents", "doc_id", "text", "lang") if any(map(str.isalpha, row[1]))]
+    grams = {doc_id: Counter(buckets(text)) for doc_id, text, _ in docs}
+    counts, priors = defaultdict(Counter), Counter()
+    for doc_id, _, lang in docs:
+        if lang and zlib.crc32(b"%d" % doc_id) % 4 != 2:
+            priors[lang] += 1
+            counts[lang].update(bucket for _, bucket in grams[doc_id].elements())
+    known = set().union(*counts.values())
+    totals = {lang: own.total() + 0.1 * len(known) for lang, own in counts.items()}
+
+    model = corpus_language_model(read_table(spark, folder, "documents"))
+    expected = np.zeros_like(model.log_probabilities)
+    for bucket in known:
+        expected[bucket] = [math.log((counts[lang][bucket] + 0.1) / totals[lang]) for lang in model.languages]
+    np.testing.assert_allclose(model.log_probabilities, expected, rtol=1e-5)
+
+    predicted = {row.doc_id: row for row in language_id(spark, folder).collect()}
+    for doc_id, own in grams.items():
+        evidence = sum(n * expected[bucket].astype(float) for (_, bucket), n in own.items())
+        joint = evidence / 4 + np.log([priors[lang] for lang in model.languages])
+        seen = mean(bucket in known for size, bucket in own.elements() if size == 1)
+        assert predicted[doc_id].lang_pred == model.languages[joint.argmax()]
+        assert predicted[doc_id].score == pytest.approx(seen / np.exp(joint - joint.max()).sum(), rel=1e-4)
+
+
+def test_three_hundred_languages_share_the_room_of_one_model(spark):
+    rows = [(number, f"{chr(0x4E00 + number) * 5} and {chr(0x5E00 + number)}", f"l{number}") for number in range(300)]
+    docs = documents(spark, rows, LABELLED)
+    model = train_language_model(docs)
+    assert model.log_probabilities.size <= language.MAX_MODEL_CELLS
+    assert all(row.lang_pred == row.lang for row in identify_language(docs, model).collect())
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, labelled, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_CELLS", 2 << Features.bits)
+    monkeypatch.setattr(language, "MAX_MODEL_CELLS", 2 * language.MIN_BUCKETS)
     with pytest.raises(ValueError, match="more than 2 languages"):
         train_language_model(documents(spark, labelled, LABELLED))
