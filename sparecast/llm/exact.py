@@ -23,6 +23,9 @@ from sparecast.llm.frames import are_few, id_order, splittable, stored
 from sparecast.sizing import state_partitions
 from sparecast.sources.files import Folder, watch_folder
 
+# Up to this many source files are picked by name for a batch. Beyond it, the whole source is scanned.
+MAX_NAMED_FILES = 10_000
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,9 +48,11 @@ def normalized_text(name: str = "text") -> Column:
 class ExactDeduplicator:
     """Deduplicates the Parquet file or folder `source`, keeping its state and decisions under `folder`.
 
-    Source files must stay in place and unchanged, since locators point into them. A batch reads about `batch_bytes`
-    of them. The state is keyed by the first `digest_bytes` of a text's SHA-256; fewer make it smaller, and change no
-    result. After a stop or the loss of an executor, the streams go on from `folder` and decide each row once.
+    Source files must stay in place and unchanged, since locators point into them. A batch of the first stream reads
+    about `batch_bytes` of them. One of the second looks up about `lookup_bytes` of digests, by default two million,
+    and commits the state. So after a stop or the loss of an executor, the streams go on from `folder`, repeat at most
+    one batch and decide each row once. The state is keyed by the first `digest_bytes` of a text's SHA-256; fewer make
+    it smaller, and change no result.
 
     Texts are equal if their whole `normalized_text` is, so null and empty texts are copies of one another. Rows are
     told apart by locator: of repeated rows or ids exactly one is kept, and a row without an id only if its group has
@@ -60,6 +65,7 @@ class ExactDeduplicator:
     schema: StructType | str = "doc_id long, text string"
     digest_bytes: int = 16
     batch_bytes: int = 32 << 30
+    lookup_bytes: int = 128 << 20
 
     def start(self, every: str) -> list[StreamingQuery]:
         """Keep both streams running, with one batch per interval, such as `10 minutes`."""
@@ -76,7 +82,9 @@ class ExactDeduplicator:
         Where the two texts proved different, `colliding_text` holds the row's own.
         """
         Folder(self.spark, f"{self.folder}/decisions").create()
-        return self.spark.read.schema(_DECISIONS).parquet(f"{self.folder}/decisions")
+        recorded = self.spark.read.schema(_DECISIONS).parquet(f"{self.folder}/decisions")
+        # A row that the file stream has repeated (see `_decide`) gets the same decision in each batch.
+        return recorded.groupBy(*recorded.drop("batch").columns).agg(F.min("batch").alias("batch"))
 
     def groups(self) -> DataFrame:
         """For each row so far: its group's smallest id as `keep_id`, the `group_size`, and whether it is `kept`."""
@@ -105,7 +113,8 @@ class ExactDeduplicator:
 
     def _start_lookups(self, **trigger: str | bool) -> StreamingQuery:
         log = f"{self.folder}/arrivals"
-        hashed = watch_folder(self.spark, log).schema(_ARRIVALS).parquet(log)
+        reader = watch_folder(self.spark, log).option("maxBytesPerTrigger", self.lookup_bytes)
+        hashed = reader.schema(_ARRIVALS).parquet(log)
         arrivals = hashed.withColumn("digest", F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes))))
         # In a stream the current time is that of the batch, so an entry never changes once it is made.
         timed = arrivals.withColumn("seen_at", F.current_timestamp())
@@ -135,9 +144,10 @@ class ExactDeduplicator:
         decided.write.mode("overwrite").parquet(f"{self.folder}/decisions/batch={number}")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the `document` at each row's `locator`. Only the files named are read; a stream lists them all anyway."""
-        paths = [_escaped(unquote(row.file)) for row in wanted.select("locator.file").distinct().collect()]
-        files = self.spark.read.schema(self.schema).parquet(*paths)
+        """Add the `document` at each row's `locator`. Only the files named are read, unless they are very many."""
+        named = wanted.select("locator.file").distinct().take(MAX_NAMED_FILES + 1)
+        paths = [unquote(row.file) for row in named] if len(named) <= MAX_NAMED_FILES else [self.source]
+        files = self.spark.read.schema(self.schema).parquet(*map(_escaped, paths))
         rows = files.select(_locator(files), F.struct("*").alias("document"))
         if are_few(wanted):
             # This spares all other texts the shuffle below.
