@@ -43,11 +43,11 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataF
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and keep `n_chars` true to it where the documents have that column."""
+    """Replace the text, and keep `n_chars` true to it where the documents have that column. A null text keeps it."""
     rewritten = docs.withColumn("text", text)
     if "n_chars" not in docs.columns:
         return rewritten
-    return rewritten.withColumn("n_chars", F.length("text").cast("long"))
+    return rewritten.withColumn("n_chars", F.coalesce(F.length("text"), F.col("n_chars").try_cast("long")))
 
 
 def stored(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:

@@ -1,9 +1,12 @@
 """Line deduplication: deleting runs of lines that have appeared before, found by winnowing line hashes.
 
-In every window of `min_lines` lines, the line with the smallest hash is a fingerprint. Two copies of a run that long
-therefore share a fingerprint at the same place. A window of one looks up every line, and one of three about half of
-them. Positions whose fingerprint repeats are extended both ways. They are never paired with one another: each extension
-is compared with the earliest that equals it, so a line found in every document costs no more than any other.
+In every window of a few lines, the line with the smallest digest is a fingerprint. Two copies of a run that long
+therefore share a fingerprint at the same place, although a window of four selects only two lines in five. Positions
+whose fingerprint repeats are extended both ways. They are never paired with one another: each extension is compared
+with the earliest that equals it, so a line found in every document costs no more than any other.
+
+Winnowing promises nothing for a run shorter than its window. Such runs are looked up afterwards, among just the lines
+that no long run covers. Lines are compared by 128 bits of their SHA-256; a fingerprint only proposes a match.
 """
 
 from __future__ import annotations
@@ -13,16 +16,21 @@ from pyspark.sql import functions as F
 
 from sparecast.llm.expressions import let, whole_text
 from sparecast.llm.frames import DOCUMENT, id_order, join_findings, keyed_texts, splittable, stored, with_text
+from sparecast.operators.keys import null_safe_join
 
+FINGERPRINT_BYTES = 8
+_DIGEST_BYTES = 16
+_LINES = ("digests", "numbers")
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, close_gaps: bool = False) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, close_gaps: bool = False, window: int = 4) -> DataFrame:
     """Delete every run of at least `min_lines` lines that also starts earlier, in this document or one before it.
 
-    Returns every row with its columns, `text` rewritten, and the counts `n_lines` and `n_lines_removed`. Lines end
-    at a line feed and compare without the blanks around them. Blank lines neither count towards a run nor break
-    it, and go with a run that surrounds them. A text may end up empty.
+    Returns every row with its columns and `text` rewritten, and adds or replaces the counts `n_lines` and
+    `n_lines_removed`. Lines end at a line feed and compare without the blanks around them. Blank lines neither count
+    towards a run nor break it, and go with a run that surrounds them. A text may end up empty. The winnowing `window`
+    changes no result.
 
     With `min_lines=1`, every later copy of a line goes. A run of one line surrounds nothing, so pass `close_gaps`
     to delete the blank lines between two deleted lines too.
@@ -31,7 +39,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, close_gaps: bool
     under one id in order of their hash. Rows equal in id and text are one document and get the same result. Work is
     linear in a text's length, and an empty table gives no rows.
     """
-    runs = repeated_runs(docs, min_lines)
+    runs = repeated_runs(docs, min_lines, window)
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
     joined, name = join_findings(docs, splittable(runs.groupBy(*DOCUMENT).agg(numbers.alias("lines"))), "left")
     deleted, text = F.col(name)["lines"], whole_text()
@@ -52,55 +60,110 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, close_gaps: bool
     return with_text(joined.withColumns(counts), rewritten).drop(name)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 3, window: int = 4) -> DataFrame:
     """The overlapping runs of `min_lines` lines that also start earlier: `first_line` and `last_line`, from 0."""
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    positions = stored(line_fingerprints(docs, min_lines), "line-fingerprints")
+    lines = stored(line_digests(docs), "line-digests")
+    long_runs = winnowed_runs(lines, max(window, min_lines))
+    runs = _sub_runs(long_runs, min_lines).drop("digests").distinct()
+    if min_lines < window:
+        runs = stored(runs, "repeated-runs")
+        # The earliest copy of a short run never lies within a later long one, so it is among the others too.
+        runs = runs.unionByName(_later_copies(_other_runs(lines, runs, min_lines)).drop("digests").distinct())
+    return runs.selectExpr(*DOCUMENT, "numbers[0] AS first_line", "element_at(numbers, -1) AS last_line")
+
+
+def line_digests(docs: DataFrame) -> DataFrame:
+    """For each row, the `digests` of its lines that are not blank, and their `numbers` from 0."""
+
+    def describe(line: Column, number: Column) -> Column:
+        content = F.btrim(line, F.lit(_BLANKS))
+        digest = F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _DIGEST_BYTES))
+        return F.when(content != "", F.struct(digest.alias("digest"), number.alias("number")))
+
+    filled = F.array_compact(F.transform(F.split("text", "\n"), describe)).alias("lines")
+    described = keyed_texts(docs).select(*DOCUMENT, filled)
+    return described.selectExpr(*DOCUMENT, "lines.digest AS digests", "lines.number AS numbers")
+
+
+def line_fingerprints(lines: DataFrame, window: int) -> DataFrame:
+    """The `smallest` of the `line_digests` in each window, with the run of lines within reach, which is at `start`."""
+
+    def smallest_from(start: Column) -> Column:
+        digests = F.slice("digests", start, window)
+        return (start + F.array_position(digests, F.array_min(digests)) - 1).cast("int")
+
+    def with_surroundings(at: Column) -> Column:
+        start = F.greatest(at - window + 1, F.lit(1))
+        return F.struct(F.element_at("digests", at).alias("smallest"), *_run(start, at + window - start))
+
+    minima = F.array_distinct(F.transform(_starts(window), smallest_from))
+    return _as_rows(lines.where(F.size("digests") >= window), F.transform(minima, with_surroundings))
+
+
+def winnowed_runs(lines: DataFrame, window: int) -> DataFrame:
+    """The overlapping runs of `window` lines that also start earlier, found from the fingerprints that repeat."""
+    fingerprint = F.substring("smallest", 1, FINGERPRINT_BYTES)
+    positions = line_fingerprints(lines, window).withColumn("fingerprint", fingerprint)
     repeated = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matched = positions.join(splittable(repeated), "fingerprint", "left_semi")
-
     # Each way of sharing a run's length between the lines before a fingerprint and those after it.
-    shift = F.explode(F.sequence(F.lit(1), F.size("hashes") - min_lines + 1))
-    extended = matched.withColumn("shift", shift).select(
-        *DOCUMENT,
-        "fingerprint",
-        F.slice("hashes", "shift", min_lines).alias("run"),
-        F.element_at("numbers", F.col("shift")).alias("first_line"),
-        F.element_at("numbers", F.col("shift") + min_lines - 1).alias("last_line"),
-    )
-    runs = stored(extended.where(F.array_min("run") == F.col("fingerprint")).drop("fingerprint"), "line-runs")
-    place = id_order(*DOCUMENT, "first_line")
-    earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies")).where("copies > 1")
-    later = runs.join(splittable(earliest), "run").where(place > F.col("earliest"))
-    return later.select(*DOCUMENT, "first_line", "last_line").distinct()
+    extended = _sub_runs(matched, window, "smallest").where(F.array_min("digests") == F.col("smallest"))
+    return _later_copies(extended.drop("smallest"))
 
 
-def line_fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """Each window's smallest line hash as `fingerprint`, with the `hashes` and `numbers` of the lines within reach."""
+def trace_originals(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `original_hash` of each cleaned document that is its original less some lines.
+
+    An original is the one text under the document's id. An id that is null or has several texts names none.
+    """
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("hashes")
+    left, whole = (keyed_texts(docs).select(*DOCUMENT, hashes) for docs in (cleaned, originals))
+    single = whole.groupBy("doc_id").agg(
+        F.when(F.min("text_hash") == F.max("text_hash"), F.min("text_hash")).alias("original_hash"),
+        F.first("hashes").alias("original_lines"),
+    )
+    changed = left.join(splittable(single), "doc_id").where("text_hash != original_hash")
+    return changed.where(F.size(F.array_except("hashes", "original_lines")) == 0).select(*DOCUMENT, "original_hash")
 
-    def describe(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(_BLANKS))
-        return F.when(content != "", F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
 
-    def select_minima(lines: Column) -> Column:
-        def smallest_from(start: Column) -> Column:
-            hashes = F.slice(lines, start, window)["hash"]
-            return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
+def _starts(length: int) -> Column:
+    return F.sequence(F.lit(1), F.size("numbers") - length + 1)
 
-        def with_surroundings(at: Column) -> Column:
-            start = F.greatest(at - window + 1, F.lit(1))
-            around = F.slice(lines, start, at + window - start)
-            fingerprint = F.element_at(lines, at)["hash"].alias("fingerprint")
-            return F.struct(fingerprint, around["hash"].alias("hashes"), around["number"].alias("numbers"))
 
-        minima = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(lines) - window + 1), smallest_from))
-        return F.when(F.size(lines) >= window, F.transform(minima, with_surroundings))
+def _run(start: Column, length: Column | int, skipped: Column | int = 0) -> list[Column]:
+    """The columns of the run at `start` in a row's lines, before which its document has `skipped` others."""
+    return [(start + skipped).alias("start"), *(F.slice(name, start, length).alias(name) for name in _LINES)]
 
-    filled_lines = F.array_compact(F.transform(F.split("text", "\n"), describe))
+
+def _as_rows(docs: DataFrame, runs: Column) -> DataFrame:
+    """A row for each of a document's runs. They are cut beforehand, or Spark would copy all its lines for each."""
     # The outer form keeps Spark from computing the array a second time, just to test whether it is empty.
-    selected = keyed_texts(docs).select(*DOCUMENT, F.inline_outer(let(filled_lines, select_minima)))
-    return selected.where(F.col("fingerprint").isNotNull())
+    return docs.select(*DOCUMENT, F.inline_outer(runs)).where("start IS NOT NULL")
+
+
+def _sub_runs(runs: DataFrame, length: int, *keep: str) -> DataFrame:
+    """Every run of `length` lines within the given ones."""
+    shifted = runs.withColumn("shift", F.explode(_starts(length)))
+    return shifted.select(*DOCUMENT, *keep, *_run(F.col("shift"), length, skipped=F.col("start") - 1))
+
+
+def _other_runs(lines: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """All runs of `length` lines but the known ones."""
+    taken = known.groupBy(*DOCUMENT).agg(F.collect_list("start").alias("taken"))
+    joined = null_safe_join(lines.where(F.size("numbers") >= length), splittable(taken), DOCUMENT, "left")
+    starts = F.array_except(_starts(length), F.coalesce("taken", F.array()))
+    return _as_rows(joined, F.transform(starts, lambda start: F.struct(*_run(start, length))))
+
+
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """The runs whose digests all equal those of an earlier one."""
+    keyed = stored(runs.withColumn("key", F.xxhash64("digests")), "line-runs")
+    same_lines, place = ["key", "digests"], id_order(*DOCUMENT, "start")
+    earliest = keyed.groupBy(*same_lines).agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
+    later = keyed.join(splittable(earliest.where("copies > 1")), same_lines).where(place > F.col("earliest"))
+    return later.select(*runs.columns)
 
 
 def _with_blank_gaps(deleted: Column, text: Column) -> Column:

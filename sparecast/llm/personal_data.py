@@ -160,7 +160,7 @@ _ANY_CLUE = "[0-9@]"
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> DataFrame:
-    """Add `spans`: the `kind`, `start`, `end` and `score` of each finding, in order of recognizer and start.
+    """Add, or replace, `spans`: the `kind`, `start`, `end` and `score` of each finding, by recognizer and start.
 
     Offsets count code points from 0, with the end exclusive. Matches of one kind are leftmost and do not overlap, and
     one that fails its validator is not tried again in part. Spans of different kinds may overlap.

@@ -19,6 +19,11 @@ CLASHING = (
     "block candidates chunk copy digest document finding Finding_ fingerprint first infill is_anchor locator lot "
     "payload plan point prediction rank root route row selected shard start stretch text_hash vector words _metadata"
 ).split() + ["a.b"]
+# Names that the operators give to their results.
+RESULT_NAMES = (
+    "component_id contaminated epoch lang_pred n_hit n_lines n_lines_removed position positions score size source_size "
+    "spans taken target"
+).split()
 
 SCHEMAS = {
     "documents": {

@@ -1,14 +1,18 @@
-"""Telling identical rows apart."""
+"""Telling identical rows apart, and what becomes of columns with the names of results."""
 
 from __future__ import annotations
 
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparecast.llm import frames
 from sparecast.llm.frames import number_copies
-from tests.llm.corpora import bag, documents
+from sparecast.llm.language import identify_language, train_language_model
+from sparecast.llm.lines import remove_repeated_lines
+from sparecast.llm.personal_data import find_personal_data
+from tests.llm.corpora import RESULT_NAMES, bag, documents
 
 DOCS = "doc_id long, text string, source string"
 
@@ -23,3 +27,18 @@ def test_copies_are_counted_without_gaps_and_all_rows_stay_as_they_are(spark, mo
     expected = [*((None, None, n) for n in range(300)), (1, "a", 0), (1, "a", 1), (1, "b", None), (2, "a", None)]
     assert bag((row.doc_id, row.text, row.number) for row in numbered) == bag(expected)
     assert bag(row[:-1] for row in numbered) == bag(docs)
+
+
+@pytest.mark.parametrize(
+    ("operator", "results"),
+    [
+        (remove_repeated_lines, {"n_lines", "n_lines_removed"}),
+        (lambda docs: identify_language(docs, train_language_model(docs)), {"lang_pred", "score"}),
+        (find_personal_data, {"spans"}),
+    ],
+    ids=["lines", "language", "personal data"],
+)
+def test_an_operator_replaces_just_the_columns_named_like_its_own_results(spark, operator, results):
+    docs = documents(spark, [(1, "some text", "en")], "doc_id long, text string, lang string")
+    row = operator(docs.withColumns(dict.fromkeys(RESULT_NAMES, F.lit("extra")))).first()
+    assert {name for name in RESULT_NAMES if row[name] != "extra"} == results

@@ -6,16 +6,17 @@ import random
 
 import pytest
 
-from sparecast.llm.lines import line_fingerprints, remove_repeated_lines
+from sparecast.llm import lines
+from sparecast.llm.lines import line_digests, line_fingerprints, remove_repeated_lines, trace_originals, winnowed_runs
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, documents
 
 
-@pytest.mark.parametrize("min_lines", [1, 2, 5])
-def test_every_long_enough_repeat_goes_and_nothing_else(spark, min_lines):
+@pytest.mark.parametrize(("min_lines", "window"), [(1, 4), (2, 4), (4, 6), (5, 4)])
+def test_every_long_enough_repeat_goes_and_nothing_else(spark, min_lines, window):
     dice = random.Random(min_lines)
     texts = ["\n".join(dice.choices(["a", " a\r", "b", "c", "d", "", "\t"], k=dice.randrange(40))) for _ in range(40)]
-    cleaned = remove_repeated_lines(documents(spark, list(enumerate(texts))), min_lines)
+    cleaned = remove_repeated_lines(documents(spark, list(enumerate(texts))), min_lines, window=window)
     assert bag(cleaned.select("doc_id", "text")) == bag(enumerate(brute_force.without_repeated_lines(texts, min_lines)))
 
 
@@ -30,5 +31,26 @@ def test_rows_keep_their_columns_and_their_character_counts_stay_true(spark):
 
 def test_a_very_long_text_is_winnowed_to_half_its_lines_and_loses_its_second_half(spark):
     half = "\n".join(map(str, range(50_000)))
-    assert 24_000 < line_fingerprints(documents(spark, [(1, half)]), 3).count() < 26_000
+    assert 24_000 < line_fingerprints(line_digests(documents(spark, [(1, half)])), 3).count() < 26_000
     assert remove_repeated_lines(documents(spark, [(1, f"{half}\n{half}")])).first().text == half
+
+
+def test_a_long_run_is_found_to_both_its_ends_from_fewer_fingerprints_than_lines(spark):
+    run = "\n".join(f"line {number}" for number in range(200))
+    digests = line_digests(documents(spark, [(1, f"a\n{run}\nb"), (2, f"c\nd\n{run}\ne")]))
+    assert line_fingerprints(digests, 4).where("doc_id = 2").count() < 100
+    found = {(row.doc_id, number) for row in winnowed_runs(digests, 4).collect() for number in row.numbers}
+    assert found == {(2, number) for number in range(2, 202)}
+
+
+def test_colliding_fingerprints_delete_nothing(spark, monkeypatch):
+    monkeypatch.setattr(lines, "FINGERPRINT_BYTES", 0)
+    rows = [(doc_id, "\n".join(f"line {doc_id} {number}" for number in range(30))) for doc_id in range(30)]
+    assert bag(remove_repeated_lines(documents(spark, rows), min_lines=1).select("doc_id", "text")) == bag(rows)
+
+
+def test_only_a_text_that_holds_all_of_a_documents_lines_is_its_original(spark):
+    originals = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb"), (3, "same"), (4, "a\nb"), (4, "a\nc"), (None, "a\nb")]
+    cleaned = [(1, "a\nc"), (2, "a\nother"), (3, "same"), (4, "a"), (None, "a"), (5, "a")]
+    traced = trace_originals(documents(spark, cleaned), documents(spark, originals))
+    assert [row.doc_id for row in traced.collect()] == [1]
