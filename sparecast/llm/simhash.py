@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, islice, repeat
 from math import comb
 
@@ -22,12 +23,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparecast.concurrency import side_by_side
 from sparecast.llm.arrays import run_starts, whole_groups
 from sparecast.llm.components import connected_components, unconnected_pairs, unite
 from sparecast.llm.frames import (
     DOCUMENT,
     broadcast_if_few,
     id_order,
+    join_findings,
     keyed_texts,
     spare_name,
     splittable,
@@ -41,6 +44,8 @@ _SHINGLES_AT_ONCE = 1 << 15
 _MAX_GRIDS = 3
 # Each point enters some hundred cells, so a task takes far fewer than a file split holds.
 _POINTS_PER_TASK = 20_000
+# Cells are sized from a sample that has about this many points of each full block.
+_SAMPLED_PER_BLOCK = 32
 # A tile of more points than this begins with short passes, in each of which a point meets so many others.
 _LARGE_TILE = 64
 _SHORT_PASSES = (4, 4, 4, 4)
@@ -57,7 +62,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     documents, in order of their hash. Texts are read whole, an empty table gives no rows, and other columns are
     ignored.
     """
-    prints = stored(fingerprints(docs, shingle_words), "simhash")
+    return group_fingerprints(stored(fingerprints(docs, shingle_words), "simhash"), max_distance)
+
+
+def group_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
+    """`near_duplicate_groups` from stored `fingerprints`."""
     # Copies become one point here, however many they are.
     points = stored(prints.groupBy("fingerprint").agg(F.min(id_order(*DOCUMENT)).alias("first")), "simhash-points")
     roots = connected_components(link_fingerprints(points, CountGrids(max_distance)))
@@ -73,15 +82,36 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one unchanged row of each group of `near_duplicate_groups`, even where its first row is repeated."""
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select(*DOCUMENT)
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, former_prints: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one unchanged row of each group of `near_duplicate_groups`, even where its first row is repeated.
+
+    Editing can hide that a document was a near copy. `former_prints` gives documents (`doc_id`, `text_hash`) a further
+    `fingerprint`, such as that of their unedited text; a document then stays only if it is the first under each.
+
+    Only the keys of the rows that go are joined back, so no text is shuffled unless very many go.
+    """
+    wanted = (rows for rows in (fingerprints(docs, shingle_words), former_prints) if rows is not None)
+    prints, *former = side_by_side(docs.sparkSession, *(partial(stored, rows, "simhash") for rows in wanted))
+    versions = prints.unionByName(*former) if former else prints
+    later = group_fingerprints(versions, max_distance).where("NOT is_first").selectExpr(*DOCUMENT, "true AS is_later")
+    repeated = prints.groupBy(*DOCUMENT).count().where("count > 1").selectExpr(*DOCUMENT, "false AS is_later")
+    verdicts = later.unionByName(repeated).groupBy(*DOCUMENT).agg(F.max("is_later").alias("is_later"))
+    flagged = stored(verdicts, "near-copies")
+    others, _ = join_findings(docs, broadcast_if_few(flagged.select(*DOCUMENT)), "left_anti")
+    repeated_firsts = flagged.where("NOT is_later").select(*DOCUMENT)
+    if repeated_firsts.isEmpty():
+        return others
+    return others.union(_one_of_each(join_findings(docs, broadcast_if_few(repeated_firsts), "left_semi")[0]))
+
+
+def _one_of_each(docs: DataFrame) -> DataFrame:
+    """Of the rows that are equal in id and text, the one whose other columns sort first."""
     key, copy = spare_name(docs, "document"), spare_name(docs, "copy")
-    # With exactly the type of the other side's key, the join can use the window's shuffle.
-    document = F.struct("doc_id", F.xxhash64("text")).cast(firsts.schema)
-    keyed = docs.withColumns({key: document, copy: F.struct("*").dropFields("text").cast("string")})
-    single = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))).where(F.col(copy) == 1)
-    return single.join(firsts.select(F.struct(*DOCUMENT).alias(key)).distinct(), key, "left_semi").drop(key, copy)
+    keyed = docs.withColumns({key: F.xxhash64("text"), copy: F.struct("*").dropFields("text").cast("string")})
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id", key).orderBy(copy)))
+    return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -187,13 +217,20 @@ def link_fingerprints(points: DataFrame, grids: CountGrids, block_points: int =
     """Links (`high`, `low`) that connect distinct fingerprints exactly as all pairs in range would.
 
     A cell of more than `block_points` points is dealt into blocks of about that size, and each pair of blocks is a
-    tile of its own. So a crowded cell is spread over tasks, and none of its points is left out.
+    tile of its own. So a crowded cell is spread over tasks, and none of its points is left out. The number of blocks
+    is an estimate, which changes no link.
     """
     tasks = task_count(points.sparkSession)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    spread = points.select("fingerprint").repartition(max(cores, points.count() // _POINTS_PER_TASK))
-    entries = spread.mapInArrow(grids.enter_cells, "cell long, fingerprint long")
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
+    size, stride = points.count(), max(block_points // _SAMPLED_PER_BLOCK, 1)
+
+    def in_cells(one_in: int) -> DataFrame:
+        drawn = points.select("fingerprint").where(F.hash("fingerprint") % one_in == 0)
+        spread = drawn.repartition(max(cores, size // one_in // _POINTS_PER_TASK))
+        return spread.mapInArrow(grids.enter_cells, "cell long, fingerprint long")
+
+    entries = in_cells(1)
+    sizes = in_cells(stride).groupBy("cell").agg(F.ceil(F.count("*") * stride / block_points).alias("blocks"))
     crowded = broadcast_if_few(stored(sizes.where("blocks > 1"), "crowded-cells"))
     blocks, other = F.coalesce("blocks", F.lit(1)), F.col("other_block")
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
