@@ -19,6 +19,8 @@ from sparecast.operators.keys import null_safe_join
 from sparecast.operators.ranking import running_totals
 from sparecast.sizing import task_count
 
+_SCHEDULED = ("size", "source_size", "target", "positions", "taken")
+
 
 def word_count() -> Column:
     """The number of words of `text`, separated by ASCII white space; a null text has none."""
@@ -43,8 +45,9 @@ def schedule_documents(
     `max_epochs` times its size, and the excess goes to the others by weight. Documents are taken whole, so a source
     misses its target by at most half a document, however long that is.
 
-    Returns every row with its columns and `size`, `source_size`, `target`, `positions` (one for each time it is read)
-    and `taken` (its words, repeats counted). The result depends on `seed` but not on row order or partitioning.
+    Returns every row with its columns, and adds or replaces `size`, `source_size`, `target`, `positions` (one for each
+    time it is read) and `taken` (its words, repeats counted). The result depends on `seed` but not on row order or
+    partitioning. Words are counted once, and the queues hold no text.
 
     A null source is a source of its own, and one without a schedule gets nothing. Null, empty and blank texts have
     size 0 and are never read. Rows with null or repeated ids, and repeated rows, each take their own place in the
@@ -52,41 +55,43 @@ def schedule_documents(
     """
     if volume < 0 or max_epochs < 1:
         raise ValueError("volume must not be negative, and max_epochs must be positive")
-    lot, size, stretch, plan = (spare_name(docs, name) for name in ("lot", "words", "stretch", "plan"))
-    # The leading bits of the lot cut each queue into stretches, so no task has to sum up a whole source.
-    leading = F.shiftright(lot, 64 - (4 * task_count(docs.sparkSession)).bit_length())
-    numbered = number_copies(docs, lot)
-    drawn = numbered.withColumns({lot: F.xxhash64(F.lit(seed), "doc_id", "text", lot), size: word_count()})
-    queued = drawn.withColumn(stretch, F.concat_ws(" ", leading, "source"))
+    lot, plan = spare_name(docs, "lot"), spare_name(docs, "plan")
+    drawn = number_copies(docs, lot).withColumn(lot, F.xxhash64(F.lit(seed), "doc_id", "text", lot))
+    tickets = stored(drawn.select(F.col(lot).alias("lot"), "doc_id", "source", word_count().alias("size")), "tickets")
+    plans = _schedule_tickets(tickets, schedules, volume, max_epochs).select(F.struct("*").alias(plan))
+    own = F.col(plan)
+    planned = drawn.join(plans, (F.col(lot) == own["lot"]) & F.col("doc_id").eqNullSafe(own["doc_id"]))
+    return planned.withColumns({name: own[name] for name in _SCHEDULED}).drop(lot, plan)
+
 
-    by_stretch = queued.groupBy(F.col(stretch).alias("key"), "source", leading.alias("number"))
-    stretches = stored(by_stretch.agg(F.sum(size).alias("words")), "queue-stretches")
+def _schedule_tickets(tickets: DataFrame, schedules: DataFrame, volume: float, max_epochs: int) -> DataFrame:
+    """The `_SCHEDULED` columns for each `lot` and `doc_id` of stored rows that also have a `source` and a `size`."""
+    # The leading bits of the lot cut each queue into stretches, so no task has to sum up a whole source.
+    leading = F.shiftright("lot", 64 - (4 * task_count(tickets.sparkSession)).bit_length())
+    queued = tickets.withColumn("stretch", F.concat_ws(" ", leading, "source"))
+    by_stretch = queued.groupBy("stretch", "source", leading.alias("number"))
+    stretches = stored(by_stretch.agg(F.sum("size").alias("words")), "queue-stretches")
     sizes = stretches.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, schedules, volume, max_epochs)
     before = F.sum("words").over(Window.partitionBy("source").orderBy("number")) - F.col("words")
     plans = null_safe_join(stretches.withColumn("before", before), targets, ["source"], "inner")
-    fields = F.struct("before", "source_size", "target", "weights")
-    planned = queued.join(plans.select(F.col("key").alias(stretch), fields.alias(plan)), stretch)
-
-    own, words = F.col(plan), F.col(size)
-    so_far = Window.partitionBy(stretch).orderBy(lot, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    placed = planned.withColumn(lot, own["before"] + F.sum(words).over(so_far) - words / 2)
-    middles = F.array(*(F.col(lot) + epoch * own["source_size"] for epoch in range(max_epochs)))
-    due = F.filter(middles, lambda middle: (words > 0) & (middle < own["target"]))
-    results = {
-        "size": words,
-        "source_size": own["source_size"],
-        "target": own["target"],
-        "positions": F.transform(due, lambda middle: moment_of_share(own["weights"], middle / own["target"])),
-        "taken": words * F.size(due),
-    }
-    return placed.withColumns(results).drop(lot, size, stretch, plan)
+    planned = queued.join(plans.select("stretch", "before", "source_size", "target", "weights"), "stretch")
+
+    size, target = F.col("size"), F.col("target")
+    so_far = Window.partitionBy("stretch").orderBy("lot", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = planned.withColumn("middle", F.col("before") + F.sum(size).over(so_far) - size / 2)
+    middles = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(max_epochs)))
+    due = F.filter(middles, lambda middle: (size > 0) & (middle < target))
+    positions = F.transform(due, lambda middle: moment_of_share(F.col("weights"), middle / target))
+    scheduled = placed.withColumns({"positions": positions, "taken": size * F.size(due)})
+    return scheduled.select("lot", "doc_id", *_SCHEDULED)
 
 
 def in_training_order(scheduled: DataFrame, keep_unread: bool = False) -> DataFrame:
     """A row for each time that a document is read, with its `epoch` from 0 and its `position`, range-sorted by it.
 
-    With `keep_unread`, the documents that are never read follow at the end, with a null epoch and position.
+    The two take the place of `positions`, and replace any columns of their names. With `keep_unread`, the documents
+    that are never read follow at the end, with a null epoch and position.
     """
     explode = F.posexplode_outer if keep_unread else F.posexplode
     readings = scheduled.drop("epoch", "position").select("*", explode("positions").alias("epoch", "position"))
