@@ -2,7 +2,8 @@
 
 A stage takes the session, all documents that the stage before it kept, and the folder of input tables. Its result is
 stored as Parquet in the shared folder and read again, so a lost executor costs no more than a part of one stage.
-Every stage but the last returns the columns that it was given, whatever their names, and no rows give no rows.
+Every stage reads whole texts, however long, and gives no rows for no rows. All but the last return the columns that
+they were given, whatever their names.
 
     spark-submit corpus_pipeline.py /data/tables /data/training-order
 """
@@ -18,16 +19,18 @@ from sparecast.llm.contamination import drop_contaminated
 from sparecast.llm.curriculum import in_training_order
 from sparecast.llm.frames import stored, with_text
 from sparecast.llm.language import keep_identified
-from sparecast.llm.lines import remove_repeated_lines
+from sparecast.llm.lines import remove_repeated_lines, trace_originals
 from sparecast.llm.queries import corpus_language_model, corpus_schedule, read_table
-from sparecast.llm.simhash import drop_near_duplicates
+from sparecast.llm.simhash import drop_near_duplicates, fingerprints
 from sparecast.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, null texts included, or that no learnt language is likely for.
 
-    The languages are learnt from the documents' own `lang`, which stays as it is. If none is labelled, all go.
+    The languages are learnt from the documents' own `lang`, which stays as it is. If none is labelled, all go. A very
+    long text is judged by all of it. Repeated rows each teach the model, and stay or go together. A text on which two
+    languages tie scores a half at most. Other columns may be null or have any name, and no rows give no rows.
     """
     return keep_identified(docs, corpus_language_model(docs), min_score=0.5)
 
@@ -35,7 +38,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete every line that has appeared before, and drop the documents that this leaves blank.
 
-    Null and empty texts pass, and so do repeated rows, which the next stage reduces to one.
+    Null and empty texts pass. The smaller id keeps a line; null ids come last, and texts under one id go by their
+    hash. Repeated rows are cleaned alike, and the next stage reduces them to one. A very long text also loses the lines
+    that it repeats itself. Other columns but `n_chars` pass unchanged whatever their names, and no rows give no rows.
     """
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cleaned = remove_repeated_lines(packed, min_lines=1, close_gaps=True)
@@ -45,19 +50,37 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each SimHash group. Texts without words are one such group."""
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    """Keep one row, that with the smallest id, of each SimHash group.
+
+    The stage before has cut a near copy down to its edited lines, which resemble nothing. So a document that is the
+    folder's text of the same id less some lines is also grouped by that whole text.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays, null ids come last, and texts under one id go
+    by their hash. A very long text votes with all its shingles. Other columns may be null or have any name, and no rows
+    give no rows.
+    """
+    originals = read_table(spark, sf_dir, "documents")
+    whole = fingerprints(originals, shingle_words=4).withColumnRenamed("text_hash", "original_hash").distinct()
+    former = trace_originals(docs, originals).distinct().join(whole, ["doc_id", "original_hash"]).drop("original_hash")
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4, former_prints=former)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words in benchmark passages. Null and empty texts pass."""
+    """Drop the documents that have a twentieth or more of their words in benchmark passages.
+
+    Null and empty texts pass, and a very long one is measured by all its words. Each row is judged by its own text, so
+    repeated rows stay or go together. Other columns may be null or have any name, and no rows give no rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix reads it, with the columns that the schedule adds.
+    """The documents in training order, each as often as the mix reads it.
 
-    Documents without words are never read, and a null source counts as a source.
+    Adds `size`, `source_size`, `target`, `taken`, `epoch` and `position`. They replace any columns of those names, and
+    one named `positions` goes; all others pass unchanged. Documents without words, null texts included, are never read,
+    and a very long one is read whole or not at all. A null source counts as a source. Repeated rows each take a place
+    of their own, equal positions go by source and id, and no rows give no rows.
     """
     return in_training_order(corpus_schedule(docs))
 
