@@ -7,10 +7,10 @@ in one place. Documents are brought into that form without losing a match:
 1. Texts are dealt into *chunks* of a few megabytes. Winnowing gives each window an *anchor* that equal windows share.
 2. A census of the anchors finds those in more than one document; only their windows can repeat. It gives each a
    *route*, drawn from the places where it occurs, so that a copied passage travels in long stretches.
-3. Runs of such windows are cut into short overlapping *pieces*, at places drawn from their content, and a partial
-   aggregation reduces identical pieces to the earliest. So a route grows with the different surroundings of its
-   anchors, not with their copies. The census sketches these surroundings. Where they keep differing, as at the edges
-   of a common line, the anchor takes in the bytes beside it until only two bytes of a window can still vary.
+3. Runs of such windows are cut into short overlapping *pieces*, at places drawn from their content, and identical
+   pieces are reduced to the earliest on their way. So a route grows with the different surroundings of its anchors,
+   not with their copies. The census sketches these surroundings. Where they keep differing, as at the edges of a
+   common line, the anchor takes in the bytes beside it until only two bytes of a window can still vary.
 4. The pieces of a few routes form a collection, whose transform tells which windows are a first occurrence.
 5. Back in its chunk, every window that was sent out and is not a first occurrence is removed.
 """
@@ -63,10 +63,12 @@ _WIDEN = -1
 # them all. The eighth bit tells that one chunk has the anchor in several documents.
 _SKETCHED = 16
 _VARIETY, _IN_SEVERAL = 0x7F, 0x80
+# An anchor in more chunks than this gets an odd route. Its pieces first meet their copies from so many chunks.
+_WIDESPREAD_CHUNKS, _CHUNKS_PER_STOP = 16, 1024
 
 _ANCHORS = "bucket int, keys array<int>, lots array<byte>, marks array<byte>, chunk int"
 _ROUTES = "chunk int, keys array<int>, routes array<int>, bucket int"
-_PIECES = "route int, piece binary, doc_id long, chunk int, start long"
+_PIECES = "route int, piece binary, doc_id long, chunk int, starts array<int>"
 _FIRSTS = "chunk int, starts array<long>, ends array<long>"
 _RESULT = "doc_id long, text_hash long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -125,9 +127,21 @@ def _parts(total: int, wanted: int, smallest: int, largest: int) -> int:
 
 
 def _by_route(pieces: DataFrame, tasks: int) -> DataFrame:
-    """Of identical pieces those with the smallest id, each route in one task. Spark reduces before it shuffles too."""
-    rank = F.rank().over(Window.partitionBy("route", "piece").orderBy("doc_id"))
-    return pieces.withColumn("rank", rank).where("rank = 1").drop("rank").repartition(tasks, "route")
+    """Of identical pieces those with the smallest id, each route in one task.
+
+    A route that took a row from every chunk would grow with the corpus, so widespread pieces are reduced at a stop of
+    their own first. For the others, that stop is already their route.
+    """
+
+    def earliest_at(stop: Column, rows: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy("stop", "piece").orderBy("doc_id"))
+        gathered = rows.withColumn("stop", stop).repartition(tasks, "stop")
+        return gathered.withColumn("rank", rank).where("rank = 1").drop("stop", "rank")
+
+    route, widespread = F.col("route"), F.col("route") % 2 == 1
+    own_stop = F.hash("piece", F.expr(f"chunk div {_CHUNKS_PER_STOP}"))
+    reduced = earliest_at(F.when(widespread, own_stop).otherwise(route), pieces)
+    return reduced.where(~widespread).unionByName(earliest_at(route, reduced.where(widespread)))
 
 
 @dataclass(frozen=True)
@@ -179,23 +193,25 @@ class _Steps:
         first = run_starts(keys)
         marks = np.bitwise_or.reduceat(unpack(entries["marks"])[order].view(np.uint8), first)
         homes = np.minimum.reduceat(unpack(entries["lots"])[order].astype(np.int64) << 32 | chunks, first)
-        home_routes = (scramble(homes.view(np.uint64)) >> 33).astype(np.int32)
-        routes = np.where(marks & _VARIETY == _VARIETY, _WIDEN, home_routes)
         sizes = np.diff(first, append=len(keys))
+        home_routes = (scramble(homes.view(np.uint64)) >> 34).astype(np.int32) << 1 | (sizes > _WIDESPREAD_CHUNKS)
+        routes = np.where(marks & _VARIETY == _VARIETY, _WIDEN, home_routes)
         shared = np.repeat((sizes > 1) | (marks >= _IN_SEVERAL), sizes)
         packed = pack("chunk", chunks[shared], keys=keys[shared], routes=np.repeat(routes, sizes)[shared])
         return packed.append_column("bucket", pa.repeat(entries["bucket"][0], packed.num_rows))
 
     def cut_pieces(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """The text of a chunk's routed windows, without pieces that an earlier document of the chunk has too."""
+        """Each distinct piece of a chunk's routed windows, with where it `starts` in the earliest document."""
         chunk = _Chunk.of(rows)
         # Longer pieces overlap less, but cost a pass over the files for each byte.
         longest = min(3 * self.width, MAX_LENGTH)
         runs = self._widened(chunk, self._routed(chunk, answers)).cut(longest - self.width + 1)
         pieces, ids = excerpts(chunk.data, runs.start, runs.end + self.width - 1), chunk.ids_of(runs)
-        columns = {"route": runs.label, "piece": pieces, "doc_id": ids}
-        table = pa.table({**columns, "chunk": pa.repeat(rows["chunk"][0], len(ids)), "start": runs.start})
-        return table.filter(_is_earliest(pieces.dictionary_encode().indices.to_numpy(), ids))
+        keys = {"route": runs.label, "piece": pieces, "doc_id": ids, "chunk": pa.repeat(rows["chunk"][0], len(ids))}
+        table = pa.table({**keys, "start": runs.start.astype(np.int32)})
+        earliest = table.filter(_is_earliest(pieces.dictionary_encode().indices.to_numpy(), ids))
+        distinct = earliest.group_by([*keys], use_threads=False).aggregate([("start", "list")])
+        return distinct.rename_columns({"start_list": "starts"})
 
     def find_firsts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of each collection, and return the runs of windows that no earlier document holds."""
@@ -206,13 +222,15 @@ class _Steps:
             lengths, string = np.diff(bounds), pieces.indices.to_numpy()
             classes = prefix_classes(build_transform(data, bounds, self.folder), lengths, self.width)
 
+            starts, copies = unpack(rows["starts"]), pc.list_parent_indices(rows["starts"].combine_chunks())
+            rows, string = rows.select(["doc_id", "chunk"]).take(copies), string[copies.to_numpy()]
             counts = (lengths - self.width + 1)[string]
             windows = ranges(bounds_of(lengths - self.width + 1)[string], counts)
             row = np.repeat(np.arange(rows.num_rows), counts)
             is_first = _is_earliest(classes[windows], rows["doc_id"].to_numpy()[row])
             begins = run_starts(row, is_first)
             runs = Runs(row[begins], begins, np.append(begins[1:], len(row)), is_first[begins]).take(is_first[begins])
-            shift = (rows["start"].to_numpy() - bounds_of(counts)[:-1])[runs.text]
+            shift = (starts - bounds_of(counts)[:-1])[runs.text]
             chunks = rows["chunk"].to_numpy()[runs.text]
             yield from pack("chunk", chunks, starts=runs.start + shift, ends=runs.end + shift).to_batches()
 
@@ -273,7 +291,7 @@ class _Steps:
         varied = routed.take(routed.label == _WIDEN)
         data, bounds = end_to_end(excerpts(chunk.data, varied.start, varied.end + self.width - 1))
         runs = winnow(data, bounds, max(1, self.width - _FREE_BYTES), self.width)
-        shift, routes = (varied.start - bounds[:-1])[runs.text], (runs.label >> 33).astype(np.int32)
+        shift, routes = (varied.start - bounds[:-1])[runs.text], (runs.label >> 33).astype(np.int32) | 1
         widened = Runs(varied.text[runs.text], runs.start + shift, runs.end + shift, routes)
         return Runs(*map(np.concatenate, zip(routed.take(routed.label != _WIDEN), widened)))
 

@@ -57,6 +57,7 @@ def test_no_choice_of_chunks_routes_or_collections_changes_the_result(spark, mon
     for limit in ("CHUNK_BYTES", "BUCKET_BYTES"):
         monkeypatch.setattr(substrings, limit, (20 * copies, 80 * copies))
     monkeypatch.setattr(substrings, "COLLECTION_PIECES", 150)
+    monkeypatch.setattr(substrings, "_CHUNKS_PER_STOP", 2)
     dice = random.Random(width)
     shared = prose(dice, 300, "de")
     passages = (shared[dice.randrange(1000) :][: dice.randrange(600)] for _ in range(50))
