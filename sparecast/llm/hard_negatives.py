@@ -4,14 +4,16 @@ A row that scores above the window is often a true match with a wrong label, and
 
 The vectors are indexed by STR-packed R-trees. Spark makes the first cut of the packing, a range partitioning into
 *shards* of bounded size, and each task tiles its shard further. Anchors are dealt into *blocks* of bounded size too. A
-task searches one shard for one block, and Spark merges the shards' few results. The search is exact, nothing is
-broadcast, and a label or vector that fills a third of the table just fills a third of the shards.
+task searches one shard for one block, and Spark merges the shards' results. Shards take their turn in growing waves,
+and each wave prunes by the results of those before it, so most shards report next to nothing. The search is exact, and
+a label or vector that fills a third of the table just fills a third of the shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -33,6 +35,8 @@ SCORE_LIMIT = 1 << 62
 # What a row takes besides its vector, in such numbers.
 _ROW_CELLS = 16
 _PROBES_PER_QUEUE = 256
+# Each wave multiplies the shards that have been searched by about this much.
+_WAVE_GROWTH = 8
 _FOUND = pa.schema(dict.fromkeys(["probe_id", "window", "vec_id", "score"], pa.int64()))
 
 
@@ -68,10 +72,9 @@ def mine_hard_negatives(
     anchors, blocks = points.where("is_anchor"), max(ceil(anchor_count / task_rows), 1)
 
     unlimited = anchors.withColumns({"floors": F.lit([-SCORE_LIMIT]), "ceilings": F.lit([SCORE_LIMIT])})
-    nearest = index.search(unlimited, positives, same_label=True, blocks=blocks).selectExpr(
+    pairs = index.search(unlimited, positives, same_label=True, blocks=blocks).selectExpr(
         "probe_id", "position - 1 AS window", "vec_id AS positive_id", "score AS positive_score"
     )
-    pairs = stored(nearest, "positives")
     hundredth = F.col("positive_score").cast("decimal(20, 0)") / 100
     edges = F.struct("window", F.ceil(hundredth * least).alias("floor"), F.floor(hundredth * most).alias("ceiling"))
     listed = F.sort_array(F.collect_list(edges))
@@ -121,25 +124,40 @@ class VectorIndex:
         A probe is a point with the arrays `floors` and `ceilings`. Returns `probe_id`, `window` from 0, `vec_id`,
         `score` and `position` from 1. The index is shuffled once for each of the `blocks` that probes are dealt into.
         """
-
+        best = None
+        for wave in self._waves():
+            asking = probes if best is None else _raised(probes, best.where(F.col("position") == size))
+            found = self._search_wave(wave, asking, size, same_label, blocks)
+            so_far = found if best is None else found.unionByName(best.drop("position"))
+            best = stored(top_rows(so_far, ["probe_id", "window"], [F.desc("score"), F.col("vec_id")], size), "nearest")
+        return best
+
+    def _waves(self) -> Iterator[Column]:
+        """Arrays that hold each shard once. A wave takes shards at even steps, and so from all over the labels."""
+        steps = [1]
+        while steps[0] * _WAVE_GROWTH < self.shards:
+            steps.insert(0, steps[0] * _WAVE_GROWTH)
+        reached = [F.sequence(F.lit(0), F.lit(self.shards - 1), F.lit(step)) for step in steps]
+        return (F.array_except(now, before) for before, now in pairwise([F.array(), *reached]))
+
+    def _search_wave(self, wave: Column, probes: DataFrame, size: int, same_label: bool, blocks: int) -> DataFrame:
         def search_shard(rows: pa.Table, asked: pa.Table) -> pa.Table:
             return pa.Table.from_batches(_search_shard(rows, asked, size, same_label), _FOUND)
 
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+        points = self.points.where(F.array_contains(wave, F.col("shard")))
+        block, each_block = F.pmod(F.xxhash64("vec_id"), blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
         dealt = probes.select("vec_id", "label", "vector", "floors", "ceilings", block.alias("block"))
         if same_label:
-            homes = self.points.select("label", "shard").distinct().withColumn("block", _each_of(blocks))
+            homes = points.select("label", "shard").distinct().withColumn("block", each_block)
             routed = dealt.join(homes, ["label", "block"])
         else:
-            routed = dealt.withColumn("shard", _each_of(self.shards))
+            routed = dealt.withColumn("shard", F.explode(wave))
         tasks, tile = task_count(probes.sparkSession), F.col("shard").cast("long") * blocks + F.col("block")
         trees, questions = (
             side.withColumn("tile", tile).drop("shard", "block").repartition(tasks, "tile").groupBy("tile")
-            for side in (self.points.withColumn("block", _each_of(blocks)), routed)
+            for side in (points.withColumn("block", each_block), routed)
         )
-        schema = ", ".join(f"{name} long" for name in _FOUND.names)
-        found = trees.cogroup(questions).applyInArrow(search_shard, schema)
-        return top_rows(found, ["probe_id", "window"], [F.desc("score"), F.col("vec_id")], size)
+        return trees.cogroup(questions).applyInArrow(search_shard, ", ".join(f"{name} long" for name in _FOUND.names))
 
 
 def _usable_points(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
@@ -155,8 +173,12 @@ def _usable_points(embeddings: DataFrame, is_anchor: Column, scale: int) -> Data
     return single.select("vec_id", "point.*", "is_anchor")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _raised(probes: DataFrame, last_results: DataFrame) -> DataFrame:
+    """The probes with the floor of each full window at its last score, which a smaller id can still tie."""
+    scores = F.map_from_entries(F.collect_list(F.struct(F.col("window").cast("int"), "score"))).alias("last_scores")
+    joined = probes.join(last_results.groupBy(F.col("probe_id").alias("vec_id")).agg(scores), "vec_id", "left")
+    floors = F.transform("floors", lambda floor, window: F.greatest(floor, F.try_element_at("last_scores", window)))
+    return joined.withColumn("floors", floors)
 
 
 def _search_shard(rows: pa.Table, asked: pa.Table, size: int, same_label: bool) -> Iterator[pa.RecordBatch]:

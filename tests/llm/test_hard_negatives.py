@@ -98,6 +98,22 @@ def test_a_vector_that_fills_a_third_of_the_table_is_spread_over_shards(spark):
     assert sum(sizes) == 6000 and max(sizes) < 800
 
 
+def test_later_waves_of_shards_report_little_more_than_improves_on_the_earlier_ones(spark, monkeypatch):
+    def counted(*arguments, original=VectorIndex._search_wave):
+        found = original(*arguments)
+        reported.append(found.count())
+        return found
+
+    monkeypatch.setattr(VectorIndex, "_search_wave", counted)
+    monkeypatch.setattr(hard_negatives, "TASK_CELLS", 1000)
+    dice, reported = random.Random(4), []
+    rows = [(at, [dice.gauss(0, 1) for _ in range(24)], dice.randrange(2)) for at in range(1500)]
+    mined = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 50 == 0, 1, 3, window_percent=(0, 95))
+    assert bag(mined) == bag(brute_force.hard_negatives(rows, positives=1, window=(0, 95)))
+    # Searched independently, the 60 shards would report 120 rows for each of the 30 anchors.
+    assert sum(reported) < 50 * 30
+
+
 def test_a_window_above_the_positive_is_refused(spark):
     with pytest.raises(ValueError, match="window_percent"):
         mine_hard_negatives(embeddings(spark, []), F.lit(True), window_percent=(50, 120))
