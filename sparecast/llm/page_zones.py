@@ -104,11 +104,11 @@ def with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
 
 
 def _plain_words(tokens: list[Token]) -> dict[Element, float]:
-    """Every element in the order of the page, with the words directly in it. Those of links count for next to none."""
+    """Every element in the order of the page, with the words directly in it. Links and titles hardly count."""
     words = dict.fromkeys((token.element for token in tokens), 0.0)
-    for token in tokens:
-        if token.words and not token.element.is_hidden:
-            words[token.element] += token.words * (1e-6 if token.element.in_link else 1)
+    for _, _, element, count in tokens:
+        if count and not element.is_hidden:
+            words[element] += count * (1e-6 if element.in_link or element.block == "h1" else 1)
     return words
 
 
@@ -148,9 +148,20 @@ def _leading_element(words: dict[Element, float], marks: Counter, doubts: Counte
         if count and (marks[element] >= top or not doubts[element]):
             texts[first.setdefault((element.box, marks[element], doubts[element]), element)] += count
 
+    own_words = Counter()
+    for element, count in texts.items():
+        own_words[element.article] += count * (doubts[element] == doubts[element.article])
+
     def could_lead(element: Element) -> bool:
-        substantial = marks[element] or texts[element] >= _SUBSTANTIAL_WORDS
-        return bool(element.article or (substantial and not element.is_apart))
+        """Whether text in a doubtful wrapper can be the article's, rather than stand beside it."""
+        article, is_substantial = element.article, texts[element] >= _SUBSTANTIAL_WORDS
+        if element.is_apart:
+            return bool(article) and doubts[element] == doubts[article] and all(texts[other] < 1 for other in best)
+        if article and doubts[element] > doubts[article]:
+            beside_byline = element.box.names & _CONTENT_NAMES and own_words[article] < _SUBSTANTIAL_WORDS
+            is_body = own_words[article] < 1 or beside_byline
+            return bool(is_body and is_substantial and doubts[element] == doubts[article] + 1)
+        return bool(marks[element] or is_substantial)
 
     def weight(element: Element) -> float:
         return texts[element] * _MARK_BONUS ** marks[element] * _DOUBT_DISCOUNT ** doubts[element]

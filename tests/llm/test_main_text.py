@@ -116,6 +116,22 @@ def test_no_wrapper_or_anchor_costs_an_article_its_text_whatever_it_is_called(sp
         assert texts(spark, learnt, *htmls) == [f"{title} {first} {second}"] * len(htmls)
 
 
+def test_furniture_does_not_become_the_article_by_being_longer_than_it(spark, weights):
+    dice = random.Random(7)
+    title, short, body, other = (prose(dice, words) for words in (12, 3, 60, 2000))
+    cases = {
+        f"<article><h1>{title}</h1><p>{body}</p><div class=comments><p>{other}</div></article>": f"{title} {body}",
+        f"<article><h1>{title}</h1><p>{short}</p><div class=ad>{other}</div></article>": f"{title} {short}",
+        f"<article><h1>{title}</h1><aside>{other}</aside></article>": title,
+        f"<div class=post><h1>{title}</h1><p>{body}</div><aside><article>{other}</article></aside>": f"{title} {body}",
+        f"<div class=ad>{other}</div><article><h1></h1></article>": "",
+        f"<article><h1>{title}</h1><div class='body ads-enabled'><p>{body}</div></article>": f"{title} {body}",
+        f"<article><p>{short}</p><div class='entry share-enabled'><p>{body}</div></article>": f"{short} {body}",
+        f"<header><h1>{title}</h1><article><p>{body}</article>": body,
+    }
+    assert texts(spark, weights, *cases) == list(cases.values())
+
+
 def test_names_learnt_on_one_layout_beat_the_assumed_ones_on_others(spark):
     def filled(layout):
         first, second, third, other = (prose(dice, 40) for _ in range(4))
