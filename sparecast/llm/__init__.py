@@ -1,8 +1,9 @@
-"""Preparing text for language-model training: archiving, extraction, filtering, deduplication and mixing.
+"""Preparing text for language-model training: archiving, extraction, filtering, deduplication, mixing and examples.
 
 Documents are rows with an integer `doc_id` and a `text`; web pages have an integer `page_id`, a `url` and `html`.
-No operator needs ids to be unique or present. Other columns may have any name: an operator that returns its
-input's columns passes them on, and replaces only those that it names as its own results.
+Vectors have an integer `vec_id`, an `embedding` and a `label`. No operator needs ids to be unique or present. Other
+columns may have any name: an operator that returns its input's columns passes them on, and replaces only those that it
+names as its own results.
 
 Nothing else in the library depends on this package.
 """
