@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.calendar import arrived
 from sparecast.functions.measures import total, whole_units
-from sparecast.operators.demand import date_lines, of_orders, order_dates
+from sparecast.operators.demand import date_lines, order_dates
 from sparecast.operators.keys import add_by_key, null_safe_join
-from sparecast.settings import DAY_KEY
-from sparecast.sources.scratch import materialize
+from sparecast.settings import DAY_KEY, ORDER_KEY
 
 TALLIES = ("exact_qty", "line_count", "measured_count")
 
@@ -64,17 +63,24 @@ def _negated(tallies: DataFrame) -> DataFrame:
 def tally_changes(lines: DataFrame, headers: DataFrame, since: int, before: int) -> DataFrame:
     """By how much the rows synced in an interval (epoch microseconds) change `demand_tallies`.
 
-    Only new lines, and old lines whose order got a new header, are tallied: once as things stood, and once
-    as they stand now. A late header thus moves its lines away from the null dealer.
+    New lines meet all headers, and old lines meet only what the new headers change. So nothing is tallied twice,
+    and nothing has to be stored on the way.
     """
     is_old, is_new = arrived("synced_at", before=since), arrived("synced_at", since, before)
-    revisited = of_orders(lines.where(is_old), headers.where(is_new))
-    lines = materialize(lines.where(is_new).unionByName(revisited))
-    headers = materialize(of_orders(headers.where(is_old | is_new), lines))
+    known = headers.where(is_old | is_new)
+    added = date_lines(lines.where(is_new), order_dates(known))
+    revisited = lines.where(is_old).join(_date_changes(known, is_new), list(ORDER_KEY))
+    moved = revisited.withColumns(
+        {"dealer_id": F.expr("CASE WHEN copies > 0 THEN dealer_id END"), "units": F.expr("quantity * copies")}
+    )
+    return tally_days(added.unionByName(moved)).where(" OR ".join(f"{name} != 0" for name in TALLIES))
+
 
-    undone = _negated(demand_tallies(lines.where(is_old), headers.where(is_old)))
-    changes = add_tallies(demand_tallies(lines, headers), undone)
-    return changes.where(" OR ".join(f"{name} != 0" for name in TALLIES))
+def _date_changes(headers: DataFrame, is_new: Column) -> DataFrame:
+    """The `copies` that new headers add. An order's first one also takes back the copy that counted without a date."""
+    orders = headers.groupBy(*ORDER_KEY).agg(F.bool_and(is_new).alias("had_no_header"))
+    taken_back = orders.where("had_no_header").select(*ORDER_KEY, F.lit(-1).alias("copies"))
+    return order_dates(headers.where(is_new)).unionByName(taken_back, allowMissingColumns=True)
 
 
 def changed_days(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -90,8 +90,7 @@ def test_the_lines_of_a_hot_order_are_split_over_tasks(spark, hot_orders, job):
 def test_a_merge_splits_the_old_lines_of_a_hot_order_whose_header_is_late(spark, hot_orders):
     lines, headers = (rows.withColumn("synced_at", F.timestamp_micros(F.lit(at))) for at, rows in enumerate(hot_orders))
     with settings(spark, SMALL_THRESHOLDS), checkpointed_steps() as steps:
-        tally_changes(lines, headers, since=1, before=2)
-        assert "skew=true" in final_plan(steps[0])
+        assert "skew=true" in final_plan(tally_changes(lines, headers, since=1, before=2)) and not steps
 
 
 @pytest.mark.parametrize("stream", ["matching", "alerts"])
