@@ -1,8 +1,9 @@
 """Finding where a series changed its level, as at a launch or a retirement, and training only on the weeks since.
 
 A series is cut into stretches by optimal partitioning (Jackson and others, 2005). A stretch costs its squared
-deviations from its own mean, and each cut a fee that noise alone rarely earns. The dynamic program is exact. Its work
-grows with the square of the calendar but not with the data, and it runs on a whole block of series at a time.
+deviations from its own mean, and each cut a fee that noise alone rarely earns. The dynamic program is exact, and runs on
+a whole block of series at a time. Each series drops the starts that can no longer win (Killick, Fearnhead and Eckley,
+2012), so its work grows with the squares of its stretches rather than with that of the calendar.
 """
 
 from __future__ import annotations
@@ -22,6 +23,47 @@ from sparecast.settings import SERIES_KEY
 MIN_STRETCH_WEEKS = 13
 
 
+class Stretches:
+    """Running sums over a week-by-series matrix, from which the cost of any stretch follows in a few steps."""
+
+    def __init__(self, history: np.ndarray):
+        self.weeks, self.series = history.shape
+        values = np.vstack([history[:1], history]) - history[0]
+        self._sums, self._squares = values.cumsum(axis=0).ravel(), (values * values).cumsum(axis=0).ravel()
+
+    def deviations(self, starts: np.ndarray, ends: np.ndarray | int, columns: np.ndarray) -> np.ndarray:
+        """The squared deviations from their mean of a column's weeks from a start to just before an end."""
+        first, last = starts * self.series + columns, ends * self.series + columns
+        lengths, totals = np.maximum(ends - starts, 1), self._sums[last] - self._sums[first]
+        return ((self._squares[last] - self._squares[first]) * lengths - totals * totals) / lengths
+
+
+def opening_costs(stretches: Stretches, fee: np.ndarray, min_weeks: int) -> tuple[np.ndarray, int]:
+    """The least cost of all weeks before a stretch that begins at each week, with its fee; and the stretches priced.
+
+    Splitting a stretch never adds to its deviations. So a start that has cost at least as much as beginning anew will
+    never do better, and is dropped as soon as that new stretch is long enough to count.
+    """
+    weeks, every_series = stretches.weeks, np.arange(stretches.series)
+    before, priced = np.full((weeks + 1, stretches.series), np.inf), 0
+    before[0] = 0
+    starts, columns, last_ends = np.empty((3, 0), np.int64)
+    unopened = [*range(weeks - min_weeks, min_weeks - 1, -1), 0]
+    for end in [*range(min_weeks, weeks - min_weeks + 1), weeks]:
+        if not (live := last_ends >= end).all():
+            starts, columns, last_ends = starts[live], columns[live], last_ends[live]
+        while unopened and unopened[-1] <= end - min_weeks:
+            starts = np.append(starts, np.full_like(every_series, unopened.pop()))
+            last_ends = np.append(last_ends, np.full_like(every_series, weeks))
+            columns = np.append(columns, every_series)
+        costs = before[starts, columns] + stretches.deviations(starts, end, columns)
+        np.minimum.at(before[end], columns, costs)
+        before[end] += fee
+        np.minimum(last_ends, end + min_weeks - 1, out=last_ends, where=costs >= before[end][columns])
+        priced += len(costs)
+    return before, priced
+
+
 def cheapest_cuts(history: np.ndarray, min_weeks: int = MIN_STRETCH_WEEKS, penalty: float = 2.0) -> np.ndarray:
     """Whether each week (a row) of each series (a column) begins a stretch other than the first.
 
@@ -32,24 +74,14 @@ def cheapest_cuts(history: np.ndarray, min_weeks: int = MIN_STRETCH_WEEKS, penal
     begins = np.zeros((weeks + 1, series), bool)
     if weeks < 2 * min_weeks:
         return begins[:-1]
-    values = np.vstack([history[:1], history]) - history[0]
-    sums, squares = values.cumsum(axis=0), (values * values).cumsum(axis=0)
-    fee = penalty * math.log(weeks) * history.var(axis=0)
-
-    def deviations(starts: np.ndarray, ends: np.ndarray | int, columns: np.ndarray | slice) -> np.ndarray:
-        lengths, totals = np.maximum(ends - starts[:, None], 1), sums[ends, columns] - sums[starts][:, columns]
-        return ((squares[ends, columns] - squares[starts][:, columns]) * lengths - totals * totals) / lengths
-
-    # The least cost of all weeks before a stretch that begins at each week, with the fee for beginning it.
-    before = np.full((weeks + 1, series), np.inf)
-    before[0] = 0
-    for end in [*range(min_weeks, weeks - min_weeks + 1), weeks]:
-        starts = np.r_[0, min_weeks : end - min_weeks + 1]
-        before[end] = (before[starts] + deviations(starts, end, slice(None))).min(axis=0) + fee
+    stretches, fee = Stretches(history), penalty * math.log(weeks) * history.var(axis=0)
+    before, _ = opening_costs(stretches, fee, min_weeks)
 
+    # The way back looks at every start again, since a dropped one may still tie.
+    starts = np.r_[0, min_weeks : weeks - min_weeks + 1]
     ends, allowance = np.full(series, weeks), (before[weeks] - fee) * (1 + TOLERANCE)
     while len(unfinished := np.flatnonzero(ends)):
-        costs = deviations(starts, ends[unfinished], unfinished)
+        costs = stretches.deviations(starts[:, None], ends[unfinished], unfinished)
         whole = np.where(starts[:, None] <= ends[unfinished] - min_weeks, before[starts][:, unfinished] + costs, np.inf)
         earliest = (whole <= np.maximum(allowance[unfinished], whole.min(axis=0))).argmax(axis=0)
         allowance[unfinished] -= costs[earliest, np.arange(len(unfinished))] + fee[unfinished]

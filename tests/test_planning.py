@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sparecast.forecasting.calibration import calibrated_forecasts, conformal_margins, coverage_by_dealer, with_hits
-from sparecast.forecasting.level_shifts import cheapest_cuts, find_level_shifts, score_level_shifts, since_last_shift
+from sparecast.forecasting.level_shifts import (
+    Stretches,
+    cheapest_cuts,
+    find_level_shifts,
+    opening_costs,
+    score_level_shifts,
+    since_last_shift,
+)
 from sparecast.forecasting.predict import point_forecasts
 from sparecast.forecasting.seasonality import decompose, network_series, seasonal_parts, weekly_components
 from sparecast.forecasting.splits import split_at
@@ -66,6 +73,28 @@ def test_the_cuts_equal_an_exhaustive_search_ties_included(weeks, min_weeks, pen
         assert [0, *np.flatnonzero(begins)] == cheapest_of_all_cuts(values, min_weeks, penalty)
 
 
+@pytest.mark.parametrize("min_weeks", [1, 5, 13])
+def test_pruning_changes_no_cost_although_a_better_start_must_wait_to_be_long_enough(min_weeks):
+    dice = np.random.default_rng(min_weeks)
+    history = dice.poisson(dice.choice([0, 1, 9], (15, 200)).repeat(4, axis=0)).astype(float)
+    fee, expected = dice.uniform(0, 20, 200), {0: np.zeros(200)}
+    for end in [*range(min_weeks, 61 - min_weeks), 60]:
+        starts = [start for start in expected if start <= end - min_weeks]
+        expected[end] = np.min([expected[at] + history[at:end].var(axis=0) * (end - at) for at in starts], axis=0) + fee
+    before, _ = opening_costs(Stretches(history), fee, min_weeks)
+    np.testing.assert_allclose(before[list(expected)], list(expected.values()))
+
+
+def test_the_work_on_a_series_that_keeps_shifting_grows_with_its_length_whatever_its_neighbours():
+    def priced(*histories):
+        return opening_costs(Stretches(np.column_stack(histories)), np.full(len(histories), 20.0), 13)[1]
+
+    steady = np.random.default_rng(5).normal(size=1200)
+    shifting = steady + 9 * (np.arange(1200) // 30 % 2)
+    assert priced(shifting) < 5 * priced(shifting[:300]) < priced(steady) / 10
+    assert priced(shifting, steady) == priced(shifting) + priced(steady)
+
+
 def test_training_starts_after_the_last_shift(spark):
     launched, retired, steady = [0] * 50 + [9, 11] * 18, [0] * 20 + [30] * 40 + [0] * 26, [4, 6] * 43
     returned, too_short = [-2] * 86, [0] * 12 + [9] * 19
