@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +13,8 @@ from sparecast.concurrency import side_by_side
 from sparecast.operators.demand import date_lines, order_dates, sum_days
 from sparecast.settings import ORDER_KEY
 
+_KINDS = ("lines", "dates")
+
 
 @dataclass(frozen=True)
 class BucketedOrders:
@@ -24,8 +25,8 @@ class BucketedOrders:
     sum for each order and part, and headers to a count of copies for each order and date. However many rows an order
     has, it then takes at most one row per part of the catalogue.
 
-    Choose `buckets` so that one holds at most a few gigabytes; it cannot change later. With a `folder` the tables are
-    external and lie there. Otherwise the catalog manages them.
+    Choose `buckets` so that one holds at most a few gigabytes, and `consolidate` into more once they outgrow that. With
+    a `folder` the tables are external and lie there. Otherwise the catalog manages them.
     """
 
     spark: SparkSession
@@ -39,42 +40,72 @@ class BucketedOrders:
 
     def exist(self) -> bool:
         """Whether the catalog has both tables."""
-        return all(self.spark.catalog.tableExists(f"{self.name}_{kind}") for kind in ("lines", "dates"))
+        return all(self.spark.catalog.tableExists(f"{self.name}_{kind}") for kind in _KINDS)
+
+    def deliveries(self) -> list[str]:
+        """The deliveries that have reached both tables. Lines alone would pass for orders without a header."""
+        lines, dates = (self.spark.sql(f"SHOW PARTITIONS {self.name}_{kind}").collect() for kind in _KINDS)
+        return sorted(partition.removeprefix("delivery=") for (partition,) in set(lines) & set(dates))
 
     def overwrite(self, lines: DataFrame, headers: DataFrame, delivery: str = "first") -> None:
         """Replace both tables by one delivery."""
-
-        def create(kind: str, rows: DataFrame) -> None:
-            writer = rows.withColumn("delivery", F.lit(delivery)).write.partitionBy("delivery")
-            location = {"path": f"{self.folder}/{kind}"} if self.folder else {}
-            bucketed = writer.bucketBy(self.buckets, *ORDER_KEY).sortBy(*ORDER_KEY)
-            bucketed.saveAsTable(f"{self.name}_{kind}", "parquet", "overwrite", **location)
-
-        self._write_both(create, lines, headers, delivery)
+        self._store(_checked(delivery), lines, order_dates(headers), anew=True)
 
     def deliver(self, lines: DataFrame, headers: DataFrame, delivery: str) -> None:
-        """Add rows, in place of any that were delivered under the same name. So a stopped delivery is just repeated."""
+        """Add rows, in place of any that were delivered under the same name. So a stopped delivery is just repeated.
+
+        Rows under a new name count only once both tables have them.
+        """
+        self._store(_checked(delivery), lines, order_dates(headers), anew=False)
 
-        def insert(kind: str, rows: DataFrame) -> None:
-            target = f"{self.name}_{kind} PARTITION (delivery = '{delivery}')"
-            self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=rows)
+    def consolidate(self, target: BucketedOrders, delivery: str = "consolidated") -> None:
+        """Overwrite other tables, of any number of buckets, with all deliveries as one. These tables stay as they are.
 
-        self._write_both(insert, lines, headers, delivery)
+        Every delivery adds a file to each bucket, and Spark sorts a bucket of several files again for every join. The
+        target has one sorted file to a bucket, whose order Spark uses if the session sets
+        `spark.sql.legacy.bucketedTableScan.outputOrdering`. The old deliveries can no longer be replaced there.
+        """
+        if target.name.lower() == self.name.lower() or (target.folder and target.folder == self.folder):
+            raise ValueError("consolidate into tables with another name and folder")
+        lines, dates = self._read()
+        copies = dates.groupBy(*ORDER_KEY, "order_date").agg(F.sum("copies").alias("copies"))
+        target._store(_checked(delivery), lines, copies, anew=True)
 
     def dated_lines(self) -> DataFrame:
         """`date_lines` over all deliveries, without a shuffle. A line finds its header in whichever delivery."""
-        lines, dates = (self.spark.table(f"{self.name}_{kind}").drop("delivery") for kind in ("lines", "dates"))
+        lines, dates = self._read()
         return date_lines(lines.hint("merge"), dates)
 
     def daily_demand(self) -> DataFrame:
         """The same rows as `daily_demand` over everything delivered. Only the days' partial sums are shuffled."""
         return sum_days(self.dated_lines())
 
-    def _write_both(self, write: Callable, lines: DataFrame, headers: DataFrame, delivery: str) -> None:
-        """Write each table's reduced rows with a task for each bucket, so that a delivery adds one file to it."""
-        if not re.fullmatch(r"[\w-]+", delivery, re.ASCII):
-            raise ValueError(f"a delivery's name holds only letters, digits, '_' and '-', got {delivery!r}")
+    def _read(self) -> list[DataFrame]:
+        is_whole = F.col("delivery").isin(self.deliveries())
+        return [self.spark.table(f"{self.name}_{kind}").where(is_whole).drop("delivery") for kind in _KINDS]
+
+    def _store(self, delivery: str, lines: DataFrame, dates: DataFrame, anew: bool) -> None:
         summed = lines.groupBy(*ORDER_KEY, "part_no").agg(F.sum("quantity").alias("quantity"))
-        tables = {"lines": summed, "dates": order_dates(headers)}
-        steps = (partial(write, kind, rows.repartition(self.buckets, *ORDER_KEY)) for kind, rows in tables.items())
-        side_by_side(self.spark, *steps)
+        tables = list(zip(_KINDS, (summed, dates)))
+        if anew:
+            side_by_side(self.spark, *(partial(self._create, kind, rows) for kind, rows in tables))
+        side_by_side(self.spark, *(partial(self._insert, kind, rows, delivery) for kind, rows in tables))
+
+    def _create(self, kind: str, rows: DataFrame) -> None:
+        """Replace a table by an empty one for such rows. Only an insert records a delivery that has no rows."""
+        writer = rows.limit(0).withColumn("delivery", F.lit("")).write.option("partitionOverwriteMode", "static")
+        location = {"path": f"{self.folder}/{kind}"} if self.folder else {}
+        bucketed = writer.partitionBy("delivery").bucketBy(self.buckets, *ORDER_KEY).sortBy(*ORDER_KEY)
+        bucketed.saveAsTable(f"{self.name}_{kind}", "parquet", "overwrite", **location)
+
+    def _insert(self, kind: str, rows: DataFrame, delivery: str) -> None:
+        """Write with a task for each bucket, so that a delivery adds one file to it."""
+        target = f"{self.name}_{kind} PARTITION (delivery = '{delivery}')"
+        by_bucket = rows.repartition(self.buckets, *ORDER_KEY)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=by_bucket)
+
+
+def _checked(delivery: str) -> str:
+    if not re.fullmatch(r"[\w-]+", delivery, re.ASCII):
+        raise ValueError(f"a delivery's name holds only letters, digits, '_' and '-', got {delivery!r}")
+    return delivery

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparecast.operators.demand import daily_demand
 from sparecast.plans.bucketed import BucketedOrders
 from sparecast.sources.inputs import Inputs
+from tests.faults import stopped_at
 from tests.tables import data_files, rows_of
 
 
@@ -16,10 +17,25 @@ def tables(spark, warehouse):
     return BucketedOrders(spark, "orders_under_test", 4, warehouse.path("bucketed"))
 
 
-def test_lines_meet_headers_of_any_delivery_without_an_exchange(spark, tables, awkward_dir):
+@pytest.fixture
+def orders(spark, awkward_dir):
     inputs = Inputs.from_folder(spark, awkward_dir)
-    orders = inputs.order_lines, inputs.order_headers
-    first, second = ([rows.where(F.pmod(F.hash(*rows.columns), 2) == half) for rows in orders] for half in (0, 1))
+    return inputs.order_lines, inputs.order_headers
+
+
+@pytest.fixture
+def trusting_file_order(spark):
+    spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", True)
+    yield
+    spark.conf.unset("spark.sql.legacy.bucketedTableScan.outputOrdering")
+
+
+def halves(orders):
+    return [[rows.where(F.pmod(F.hash(*rows.columns), 2) == half) for rows in orders] for half in (0, 1)]
+
+
+def test_lines_meet_headers_of_any_delivery_without_an_exchange(tables, orders):
+    first, second = halves(orders)
     tables.overwrite(*first)
     tables.deliver(*orders, "second")
     tables.deliver(*second, "second")
@@ -31,6 +47,40 @@ def test_lines_meet_headers_of_any_delivery_without_an_exchange(spark, tables, a
     assert below_join.count("Bucketed: true") == 2 and len(data_files(tables.folder)) == 2 * 2 * tables.buckets
 
 
+def test_a_delivery_counts_only_once_both_tables_have_it(tables, orders):
+    first, second = halves(orders)
+    tables.overwrite(*first)
+    with stopped_at(BucketedOrders, "_insert", 2):
+        tables.deliver(*second, "second")
+    assert tables.deliveries() == ["first"] and rows_of(tables.daily_demand()) == rows_of(daily_demand(*first))
+    tables.deliver(*second, "second")
+    assert rows_of(tables.daily_demand()) == rows_of(daily_demand(*orders))
+
+
+def test_a_delivery_may_hold_only_lines_or_only_headers_and_an_overwrite_ends_all_others(tables, orders):
+    lines, headers = orders
+    tables.overwrite(lines, headers, "stale")
+    tables.overwrite(lines, headers.limit(0), "01")
+    tables.deliver(lines.limit(0), headers, "1")
+    assert tables.deliveries() == ["01", "1"] and rows_of(tables.daily_demand()) == rows_of(daily_demand(*orders))
+
+
+def test_consolidated_tables_of_more_buckets_join_without_a_sort(spark, tables, orders, warehouse, trusting_file_order):
+    first, second = halves(orders)
+    tables.overwrite(*first)
+    tables.deliver(*orders, "again")
+    larger = BucketedOrders(spark, "larger_orders_under_test", 6, warehouse.path("larger"))
+    tables.consolidate(larger)
+    plan = larger.dated_lines()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Sort [" not in plan and "Exchange" not in plan
+    assert len(data_files(larger.folder)) == 2 * larger.buckets
+
+    larger.deliver(*second, "later")
+    assert rows_of(larger.daily_demand()) == rows_of(daily_demand(*(rows.union(rows) for rows in orders)))
+    with pytest.raises(ValueError, match="another name"):
+        tables.consolidate(tables)
+
+
 def test_an_order_with_half_of_all_rows_fills_no_bucket(spark, tables):
     order = ["'7' AS dealer_id", "'B1' AS branch_id", "if(id % 2 = 0, 0, id) AS sale_order_id"]
     lines = spark.range(20_000).selectExpr(*order, "string(id % 9) AS part_no", "0.25 AS quantity")
