@@ -46,6 +46,7 @@ from sparecast.settings import (
 )
 from sparecast.sources.catalog import save_table
 from sparecast.sources.inputs import Inputs
+from sparecast.sources.planner_csv import read_inferred_csv
 from sparecast.sources.warehouse import Warehouse
 from sparecast.streaming.feeds import LandingZone
 from sparecast.streaming.standard import STREAMS, StandardStreams
@@ -107,6 +108,7 @@ _OPTIONS = {
     "--interval": {"type": float, "default": Bounds.level, "help": "nominal level of the forecasts' intervals"},
     "--margin": {"type": float, "default": Bounds.margin, "help": "deviations allowed beyond the training range"},
     "--multiline": {"action": "store_true", "help": "allow line breaks within quoted cells"},
+    "--text-columns": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "ids, which stay as written"},
     "--through": {"choices": JOBS, "default": JOBS[-1], "help": "stop after this job"},
     "--landing": {"metavar": "FOLDER", "required": True, "help": "folder with one sub-folder of new files per table"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with one batch per interval, such as '10 minutes'"},
@@ -115,6 +117,7 @@ _OPTIONS = {
     "--partition-by": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "partitions of that table"},
     "--format": {"default": "parquet", "help": "format of that table, such as delta where it is installed"},
     "tables": {"help": "the name of the two catalog tables, without _lines and _dates"},
+    "target": {"help": "the name of the two catalog tables to overwrite, which get --buckets buckets"},
     "delivery": {"help": "a name for these rows; giving it again replaces them"},
     "dealer": {"help": "the dealer's id, exactly as stored"},
     "origin": {"type": date.fromisoformat, "help": "the Sunday through which synced rows count"},
@@ -212,6 +215,14 @@ def _bucket_orders(call: _Call) -> DataFrame:
     return orders.daily_demand()
 
 
+def _consolidate_orders(call: _Call) -> DataFrame:
+    """Copy all deliveries of bucketed orders to other tables with one file to a bucket, and give their daily demand."""
+    options = call.options
+    source, target = (BucketedOrders(call.spark, name, options.buckets) for name in (options.tables, options.target))
+    source.consolidate(target)
+    return target.daily_demand()
+
+
 def _audit_orders(call: _Call) -> DataFrame:
     """Quarantine the order lines that do not match exactly one dated header."""
     return audit_orders(call.inputs.order_lines, call.inputs.order_headers, call.warehouse)
@@ -305,6 +316,11 @@ def _import_planner(call: _Call) -> DataFrame:
     return import_planner_export(call.options.path, call.warehouse, multiline=call.options.multiline)
 
 
+def _import_csv(call: _Call) -> DataFrame:
+    """Read a CSV export of any layout with inferred types, for --save-as to hand to SQL users."""
+    return read_inferred_csv(call.spark, call.options.path, call.options.text_columns, call.options.multiline)
+
+
 def _cycle(call: _Call) -> DataFrame:
     """Run segmentation, demand, backtest and report, skipping what this cycle has already finished."""
     name = call.options.cycle
@@ -334,6 +350,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Call], DataFrame], str]] = {
     "merge-demand": (_merge_demand, f"{_INPUTS} --warehouse --before"),
     "fences": (_fences, f"--warehouse {_HISTORY}"),
     "bucket-orders": (_bucket_orders, f"tables delivery {_INPUTS} --buckets"),
+    "consolidate-orders": (_consolidate_orders, "tables target --buckets"),
     "audit-orders": (_audit_orders, f"{_INPUTS} --warehouse"),
     "outlets": (_outlets, f"{_INPUTS} --outlet"),
     "look-up": (_look_up, f"dealer {_DEMAND} --after"),
@@ -350,6 +367,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Call], DataFrame], str]] = {
     "seasons": (_seasons, f"{_DEMAND} --first-monday --last-week"),
     "score-sheets": (_score_sheets, f"path {_DEMAND} {_HISTORY} --runs"),
     "import-planner": (_import_planner, "path --warehouse --multiline"),
+    "import-csv": (_import_csv, "path --text-columns --multiline"),
     "cycle": (_cycle, f"cycle {_INPUTS} --warehouse --through {_BILLING} {_HISTORY} --runs {_SEARCH}"),
     "stream": (
         _stream,
@@ -389,4 +407,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sparecast").setLevel(logging.INFO)
     result = run_command(build_session(f"sparecast {options.command}"), options)
     if options.show:
-        result.orderBy(*result.columns).show(options.show)
+        result.orderBy(*range(1, len(result.columns) + 1)).show(options.show)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from sparecast.sizing import use_all_cores
 from sparecast.sources.inputs import SCHEMAS
@@ -26,6 +29,23 @@ def read_planner_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     return reader.options(enforceSchema=False, multiLine=multiline, **_DIALECT).csv(path)
 
 
+def read_inferred_csv(
+    spark: SparkSession, path: str, text_columns: Sequence[str] = (), multiline: bool = False
+) -> DataFrame:
+    """An export of any layout, with the names of its header and types inferred from all its rows, in an extra pass.
+
+    The `text_columns` stay as written. Name every id there, or `0700` becomes 700 and the part `12E07` a large number.
+    A file whose header differs from that of the others is refused.
+    """
+    options = {"enforceSchema": False, "multiLine": multiline, **_DIALECT}
+    inferred, schema = spark.read.options(inferSchema=True, **options).csv(path).schema, StructType()
+    if unknown := set(text_columns) - set(inferred.names):
+        raise ValueError(f"{path} has no columns {sorted(unknown)}, only {inferred.names}")
+    for field in inferred:
+        schema.add(field.name, StringType() if field.name in text_columns else field.dataType)
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
 def write_planner_csv(cells: DataFrame, path: str) -> None:
     """Write rows in the planner's format to a new folder."""
     use_all_cores(cells).write.options(quoteAll="true", emptyValue="", **_DIALECT).csv(path)

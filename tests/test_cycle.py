@@ -183,6 +183,11 @@ def test_the_other_commands_reach_their_jobs(spark, cycle, awkward_dir, text):
     assert command(spark, text.format(inputs=awkward_dir, root=cycle.warehouse.root)).columns[0].endswith("_id")
 
 
+def test_orders_keep_their_demand_when_a_command_consolidates_them(spark, awkward_dir):
+    delivered = command(spark, f"bucket-orders outgrown 2024-w10 --inputs {awkward_dir} --buckets 2")
+    assert rows_of(command(spark, "consolidate-orders outgrown regrown --buckets 3")) == rows_of(delivered)
+
+
 @pytest.mark.parametrize(
     ("text", "report"),
     [

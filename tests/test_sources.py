@@ -14,6 +14,7 @@ from sparecast.sources import matrices
 from sparecast.sources.catalog import save_table
 from sparecast.sources.inputs import SchemaError, conform
 from sparecast.sources.matrices import MatrixFolder
+from sparecast.sources.planner_csv import read_inferred_csv
 from sparecast.sources.scratch import shared_folder
 from sparecast.sources.sheets import parse_sheets, read_sheet_files, unpack_sheets
 from sparecast.sources.table import IncompleteTable, Table
@@ -244,3 +245,13 @@ def test_working_data_goes_to_the_checkpoint_folder_or_else_to_the_shared_wareho
     monkeypatch.setattr(type(spark.conf), "get", lambda *call: None if "spark.checkpoint.dir" in call else get(*call))
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     assert shared_folder(spark).startswith(f"{spark.conf.get('spark.sql.warehouse.dir')}/")
+
+
+def test_types_are_inferred_from_every_file_and_ids_stay_as_written(spark, tmp_path):
+    for name, line in {"a": "0700,12E07,2024-02-04,3,1", "b": "700,00450,2024-02-11,2.5,"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"Dealer,Part no.,Week,Units,Run\n{line}\n")
+    rows = read_inferred_csv(spark, str(tmp_path), ["Dealer", "Part no."])
+    assert [kind for _, kind in rows.dtypes] == ["string", "string", "date", "double", "int"]
+    assert {(*row[:2], *row[3:]) for row in rows.collect()} == {("0700", "12E07", 3, 1), ("700", "00450", 2.5, None)}
+    with pytest.raises(ValueError, match="no columns"):
+        read_inferred_csv(spark, str(tmp_path), ["dealer_id"])
