@@ -23,6 +23,7 @@ from sparecast.llm.expressions import whole_text
 from sparecast.llm.frames import spare_name
 
 FORMS = ("plain", "psm", "spm")
+UNITS = ("code_point", "word", "line")
 # For each form, the order in which it writes prefix (0), middle (1) and suffix (2).
 _ORDERS = np.array([[0, 1, 2], [0, 2, 1], [2, 0, 1]])
 _PLAIN = 0
@@ -48,9 +49,17 @@ class Sentinels:
 
 
 def fill_in_middle(
-    docs: DataFrame, rate_percent: int = 90, spm_percent: int = 20, seed: int = 1, sentinels: Sentinels = Sentinels()
+    docs: DataFrame,
+    rate_percent: int = 90,
+    spm_percent: int = 20,
+    seed: int = 1,
+    sentinels: Sentinels = Sentinels(),
+    unit: str = "code_point",
 ) -> DataFrame:
-    """Cut about `rate_percent` of the texts at two code points, and write their parts behind sentinels.
+    """Cut about `rate_percent` of the texts at two places, and write their parts behind sentinels.
+
+    Cuts fall evenly between the text's units. A `word` ends after its ASCII white space and a `line` after its line
+    feed, so these teach a model to fill in whole words or lines; the end of the text ends either.
 
     Adds, or replaces, `n_code_points`, `form`, `prefix_chars`, `middle_chars` and `output`. Form `psm` writes prefix,
     suffix and middle; `spm`, which about `spm_percent` of the cut texts get, writes the suffix first. Form `plain` is
@@ -62,11 +71,13 @@ def fill_in_middle(
     """
     if not (0 <= rate_percent <= 100 and 0 <= spm_percent <= 100):
         raise ValueError("rate_percent and spm_percent must be from 0 to 100")
+    if unit not in UNITS:
+        raise ValueError(f"unit must be one of {UNITS}, got {unit!r}")
 
     @F.arrow_udf(", ".join(f"{field} {kind}" for field, kind in _FIELDS.items()))
     def rearrange(texts: pa.Array, forms: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
         rows = pa.record_batch({"text": texts, "form": forms, "first": first, "second": second})
-        return pa.concat_arrays([_rearrange(batch, sentinels) for batch in bounded_batches([rows])])
+        return pa.concat_arrays([_rearrange(batch, sentinels, unit) for batch in bounded_batches([rows])])
 
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     first, second, rate, order = (F.conv(F.substring(digest, at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25))
@@ -113,10 +124,10 @@ class _Parts(NamedTuple):
             yield slice(begin, end), shifts + np.arange(begin, end)
 
 
-def _rearrange(rows: pa.RecordBatch, sentinels: Sentinels) -> pa.Array:
+def _rearrange(rows: pa.RecordBatch, sentinels: Sentinels, unit: str) -> pa.Array:
     data, bounds = end_to_end(rows["text"])
     draws = np.column_stack([rows["first"].to_numpy(), rows["second"].to_numpy()])
-    lengths, cuts, byte_cuts = _scan_cuts(data, bounds, draws)
+    lengths, cuts, byte_cuts = _scan_cuts(data, bounds, draws, unit)
     marks = _encoded(sentinels)
     is_marked = np.any([_find(mark, data, bounds)[0] for mark in marks], axis=0)
     forms = np.where(is_marked | (lengths == 0), _PLAIN, _form_numbers(rows))
@@ -162,15 +173,30 @@ def _restore(rows: pa.RecordBatch, sentinels: Sentinels) -> pa.Array:
     return pc.if_else(is_valid, as_binary(data, bounds_of(parts.sizes.sum(axis=1))).cast(pa.string()), None)
 
 
-def _scan_cuts(data: np.ndarray, bounds: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _scan_cuts(data: np.ndarray, bounds: np.ndarray, draws: np.ndarray, unit: str) -> tuple[np.ndarray, ...]:
     """Each text's code points, its two cuts as counts of them, and the same cuts as offsets into the batch's bytes."""
+
+    def drawn(unit_bounds: np.ndarray) -> np.ndarray:
+        return unit_bounds[:-1, None] + np.sort(draws % (np.diff(unit_bounds)[:, None] + 1), axis=1)
+
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
     point_bounds = bounds - np.searchsorted(continuations, bounds)
-    lengths = np.diff(point_bounds)
-    cuts = np.sort(draws % (lengths[:, None] + 1), axis=1)
-    points = point_bounds[:-1, None] + cuts
-    points_begun = continuations - np.arange(len(continuations))
-    return lengths, cuts, points + np.searchsorted(points_begun, points, side="right")
+    if unit == "code_point":
+        points, points_begun = drawn(point_bounds), continuations - np.arange(len(continuations))
+        offsets = points + np.searchsorted(points_begun, points, side="right")
+    else:
+        edges = np.union1d(bounds, _unit_ends(data, unit))
+        offsets = edges[drawn(np.searchsorted(edges, bounds))]
+        points = offsets - np.searchsorted(continuations, offsets)
+    return np.diff(point_bounds), points - point_bounds[:-1, None], offsets
+
+
+def _unit_ends(data: np.ndarray, unit: str) -> np.ndarray:
+    """The offsets just behind each line feed, or else behind each run of white space."""
+    if unit == "line":
+        return np.flatnonzero(data == ord("\n")) + 1
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    return np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
 
 
 def _find(mark: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

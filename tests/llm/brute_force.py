@@ -175,13 +175,14 @@ def hard_negatives(rows: list[tuple], every=50, positives=5, negatives=3, window
     return triplets
 
 
-def infilled(doc_id: int | None, text: str | None, seed: int = 1, marks=("<P>", "<M>", "<S>")) -> tuple:
+def infilled(doc_id: int | None, text: str | None, seed: int = 1, marks=("<P>", "<M>", "<S>"), unit="(?s).") -> tuple:
     """A text's length, form, lengths of prefix and middle, and output, by slicing."""
     text, digest = text or "", sha256(f"{seed}:{doc_id}")
     *cuts, rate, order = (int(digest[at : at + 8], 16) for at in range(0, 32, 8))
     if doc_id is None or not text or any(mark in text for mark in marks) or rate % 100 >= 90:
         return len(text), "plain", None, None, text
-    low, high = sorted(cut % (len(text) + 1) for cut in cuts)
+    edges = [0, *(match.end() for match in re.finditer(unit, text))]
+    low, high = sorted(edges[cut % len(edges)] for cut in cuts)
     prefix, middle, suffix = (mark + part for mark, part in zip(marks, (text[:low], text[low:high], text[high:])))
     form, start = ("spm", suffix + prefix) if order % 100 < 20 else ("psm", prefix + suffix)
     return len(text), form, low, high - low, start + middle

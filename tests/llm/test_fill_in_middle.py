@@ -28,6 +28,15 @@ def test_outputs_equal_slicing_and_restore_exactly(spark, sentinels):
     assert bag(found) == bag((at, *brute_force.infilled(at, text, 5, marks), text or "") for at, text in rows)
 
 
+@pytest.mark.parametrize(("unit", "pattern"), [("word", r"(?a)\S+\s*|\s+"), ("line", r".+\n?|\n")])
+def test_cuts_between_words_or_lines_equal_slicing_and_restore_exactly(spark, unit, pattern):
+    dice, pieces = random.Random(2), [*"aé😀 \t\n\xa0", "\r\n", "word"]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(2000)]
+    rows = list(enumerate([*texts, None, "é line\n" * 100_000, "b" * 400_000]))
+    found = fill_in_middle(documents(spark, rows), unit=unit).select("doc_id", *RESULTS, restored_text())
+    assert bag(found) == bag((at, *brute_force.infilled(at, text, unit=pattern), text or "") for at, text in rows)
+
+
 @pytest.mark.parametrize(("rate", "spm"), [(0, 50), (50, 50), (100, 0), (100, 100)])
 def test_forms_are_drawn_at_their_rates(spark, rate, spm):
     docs = documents(spark, [(doc_id, "some text") for doc_id in range(2000)])
