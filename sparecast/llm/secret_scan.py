@@ -27,7 +27,7 @@ from sparecast.llm.arrays import bounds_of
 from sparecast.llm.expressions import let, running, whole_text
 from sparecast.llm.frames import spare_name
 
-RANDOM = "random"
+RANDOM, PASSWORD = "random", "password"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # A vocabulary is sent to every executor. The largest public ones take a few megabytes.
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -60,14 +60,19 @@ DIGESTS = (
     r"sha(?:1|256|384|512)-[A-Za-z0-9+/]{27,86}",
     r";base64,.*",
 )
-# UUIDs, ULIDs, database object ids, numbers, and words or names in lower, upper and camel case.
+# UUIDs, ULIDs, database object ids, numbers, the alphabets of encodings, and words or names in any case.
 IDENTIFIERS = (
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     r"0[0-9A-HJKMNP-TV-Z]{25}",
     r"[0-9a-f]{24}",
     r"[0-9]+",
-    r"(?:[A-Za-z][a-z]{0,30}|[A-Z]{2,31})(?:[A-Z][a-z]{2,30}){0,12}[0-9]{0,4}",
+    r"(?:0123456789|234567|abcdefghijklmnopqrstuv(?:wxyz)?|ABCDEFGHIJKLMNOPQRSTUV(?:WXYZ)?){1,3}",
+    r"(?:[A-Za-z][a-z]{0,21}|[A-Z]{2,22})(?:[A-Z][a-z]{2,21}){0,12}[0-9]{0,4}",
 )
+# What password generators draw from, and the traits of their results: both cases, a digit, and symbols between letters
+# or digits that are no escape in a URL.
+_PASSWORD_CHARACTER = r"[A-Za-z0-9!@#$%^&*?~+_-]"
+_PASSWORD_TRAITS = (r"[0-9]", r"[A-Z]", r"[a-z]", r"[A-Za-z0-9](?!%[0-9A-F]{2})[!@#$%^&*?~]++[A-Za-z0-9]")
 
 
 @dataclass(frozen=True)
@@ -77,6 +82,9 @@ class TokenEfficiency:
     A candidate is a run of at least `min_chars` characters of the base64 alphabets. Its parts between `+/_-` that match
     one of the `harmless` patterns are left out. It is random if `min_rest_chars` or more remain, and these take fewer
     than `max_chars_per_token`.
+
+    Symbols would cut a generated password into parts too short to test. So a run of at least `min_password_chars` with
+    both cases, a digit and a symbol inside is a candidate too, and is tested whole, unless it runs on into a host name.
     """
 
     vocabulary: str | None = None
@@ -84,6 +92,7 @@ class TokenEfficiency:
     min_chars: int = 20
     min_rest_chars: int = 16
     harmless: tuple[str, ...] = DIGESTS + IDENTIFIERS
+    min_password_chars: int = 14
 
     def read_vocabulary(self) -> bytes:
         """The rank file, which only the machine that starts the job needs to have."""
@@ -94,6 +103,12 @@ class TokenEfficiency:
             raise ValueError(f"{path} is too large for a vocabulary")
         return path.read_bytes()
 
+    def password_pattern(self) -> str:
+        """Matches a whole run or nothing. It looks ahead only from a run's start, so its time stays linear."""
+        each = _PASSWORD_CHARACTER
+        traits = "".join(f"(?={each}*{trait})" for trait in _PASSWORD_TRAITS)
+        return rf"(?<!{each})(?={each}{{{self.min_password_chars}}}){traits}{each}++(?!\.[A-Za-z])"
+
     def unexplained(self, candidate: Column) -> Column:
         """A candidate without its harmless parts and the separators around them."""
         known = "|".join(self.harmless) or "(?!)"
@@ -106,9 +121,9 @@ def find_secrets(
     """Add, or replace, `spans`: the `kind`, `start` and `end` of each secret, and its value's `chars_per_token`.
 
     Each rule's matches are leftmost and do not overlap, and one whose value is too short is not tried again in part.
-    They stay whatever their ratio. The test adds spans of kind `random`, which may overlap the others. Offsets count
-    code points from 0 and cover the whole match, with the end exclusive. Spans are in order of start, ties in order of
-    the rules, and `personal_data.masked_text` hides them.
+    They stay whatever their ratio. The test adds spans of the kinds `random` and `password`, which may overlap others.
+    Offsets count code points from 0 and cover the whole match, with the end exclusive. Spans are in order of start,
+    ties in order of the rules, and `personal_data.masked_text` hides them.
 
     Only `text` is read, whole and row by row, so ids, repeats and other columns do not matter, and no rows give no
     rows. A null or empty text has no spans. Time grows in proportion to a text's length.
@@ -135,7 +150,9 @@ def find_secrets(
         return F.filter(rests, lambda rest: F.length(rest["value"]) >= test.min_rest_chars)
 
     def propose(text: Column) -> Column:
-        return F.sort_array(F.concat(*(by_rule(text, *numbered) for numbered in enumerate(rules)), unexplained(text)))
+        shaped = (by_rule(text, *numbered) for numbered in enumerate(rules))
+        passwords = _located(text, test.password_pattern(), len(rules) + 1, PASSWORD)
+        return F.sort_array(F.concat(*shaped, unexplained(text), passwords))
 
     def judge(candidate: Column, ratio: Column) -> Column:
         fields = (candidate[field].alias(field) for field in ("kind", "start", "end"))

@@ -11,7 +11,7 @@ import uuid
 import pytest
 
 from sparecast.llm.personal_data import masked_text
-from sparecast.llm.secret_scan import RANDOM, Rule, TokenEfficiency, find_secrets
+from sparecast.llm.secret_scan import PASSWORD, RANDOM, Rule, TokenEfficiency, find_secrets
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, bag, documents, prose
 
@@ -45,6 +45,8 @@ def test_shapes_equal_plain_patterns_on_jumbled_pieces(spark):
         pytest.param(ALPHANUMERIC[26:], 26, 290, id="base36"),
         # Lower-case letters alone tokenize best, and about one such key in twenty passes for text.
         pytest.param(string.ascii_lowercase, 48, 280, id="letters"),
+        pytest.param(string.ascii_lowercase, 24, 230, id="as short as a word"),
+        pytest.param(string.ascii_uppercase, 24, 280, id="capitals"),
     ],
 )
 def test_random_keys_are_exposed_without_any_telling_name(spark, alphabet, length, caught):
@@ -53,6 +55,25 @@ def test_random_keys_are_exposed_without_any_telling_name(spark, alphabet, lengt
     assert sum(row == [(RANDOM, 6, 6 + length)] for row in found) >= caught
 
 
+def test_generated_passwords_are_exposed_whole_across_their_symbols(spark):
+    dice, alphabet = random.Random(6), ALPHANUMERIC + "!@#$%^&*"
+    passwords = [f"{random_key(dice, 6, alphabet)}q7#Z{random_key(dice, 6, alphabet)}" for _ in range(300)]
+    assert spans(spark, [f"😀 use '{password}'." for password in passwords]) == [[(PASSWORD, 7, 23)]] * 300
+
+
+def test_symbols_and_long_words_alone_make_no_secret(spark):
+    harmless = [
+        "xK7qZ9vB2mW4@example.org",
+        "Q3%20A1%2C%20b7%20Z9x",
+        "%Y%m%d_%H%M%S_%f",
+        "Research&Development2024",
+        "Kraftfahrzeughaftpflichtversicherung arbeidsongeschiktheidsverzekering BUNDESVERFASSUNGSGERICHT",
+        f"{string.ascii_letters}{string.digits}+/ {string.ascii_uppercase}234567",
+        "aB1" + "!" * 300_000,
+    ]
+    assert not any(spans(spark, harmless, rules=()))
+
+
 def test_digests_and_identifiers_are_excluded_although_they_tokenize_as_badly(spark):
     digest = hashlib.sha256(b"made up")
     lookalikes = [
