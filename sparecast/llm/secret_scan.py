@@ -161,7 +161,8 @@ def find_secrets(
 
     name = spare_name(docs, "candidates")
     proposed = docs.withColumn(name, let(whole_text(), propose))
-    measured = proposed.withColumn("spans", measure(F.col(name)["value"]))
+    # The mark keeps Spark from copying the whole scan into a later filter on `spans`, where it fails to run.
+    measured = proposed.withColumn("spans", measure.asNondeterministic()(F.col(name)["value"]))
     return measured.withColumn("spans", F.array_compact(F.zip_with(name, "spans", judge))).drop(name)
 
 

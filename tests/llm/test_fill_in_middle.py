@@ -75,3 +75,9 @@ def test_only_columns_named_like_the_results_are_replaced(spark):
 def test_sentinels_that_could_arise_by_chance_are_refused(marks):
     with pytest.raises(ValueError, match="told apart"):
         Sentinels(*marks)
+
+
+def test_stored_documents_can_be_filtered_by_their_results(spark, tmp_path):
+    documents(spark, [(1, "<P>"), (2, "some text")]).write.parquet(f"{tmp_path}/docs")
+    rearranged = fill_in_middle(spark.read.parquet(f"{tmp_path}/docs").repartition(2), rate_percent=100)
+    assert bag(rearranged.where("form != 'plain'").select("doc_id", restored_text())) == bag([(2, "some text")])

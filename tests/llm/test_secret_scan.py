@@ -121,3 +121,10 @@ def test_rows_keep_their_columns_and_their_secrets_can_be_masked(spark):
     assert found.columns == docs.columns
     masked = found.withColumn("text", masked_text()).drop("spans")
     assert bag(masked) == bag([(None, "pin [PIN] and [RANDOM]!", *["extra"] * len(CLASHING))] * 2)
+
+
+def test_stored_documents_can_be_filtered_by_their_secrets(spark, tmp_path):
+    documents(spark, [(1, "plain words"), (2, random_key(random.Random(7), 30))]).write.parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    for docs in (stored, stored.repartition(2)):
+        assert bag(find_secrets(docs).where("size(spans) > 0").select("doc_id")) == bag([(2,)])
