@@ -407,4 +407,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sparecast").setLevel(logging.INFO)
     result = run_command(build_session(f"sparecast {options.command}"), options)
     if options.show:
-        result.orderBy(*range(1, len(result.columns) + 1)).show(options.show)
+        quoted = [f"`{name.replace('`', '``')}`" for name in result.columns]
+        result.orderBy(*quoted).show(options.show)
