@@ -137,6 +137,10 @@ def test_the_series_of_a_hot_dealer_are_forecast_in_many_tasks(spark):
     assert largest_share(Panel.from_demand(days).series()) < 0.3
 
 
+def test_a_panel_shuffles_its_sales_only_once(spark, awkward_dir):
+    assert sum("sales" in columns for columns in exchanged_columns(Network(spark, awkward_dir).panel().sparse())) == 1
+
+
 def test_a_search_moves_models_to_its_sample_and_never_the_sample(spark, awkward_dir, warehouse, monkeypatch):
     def recording_validate(entrants, *arguments):
         task_counts.append(entrants.rdd.getNumPartitions())
