@@ -14,6 +14,7 @@ from sparecast import sizing
 from sparecast.forecasting import search
 from sparecast.forecasting.blending import mean_of_best
 from sparecast.forecasting.validation import validate
+from sparecast.operators.bootstrap import paired_differences
 from sparecast.operators.demand import daily_demand, demand_history
 from sparecast.operators.keys import frequent_values, salted_join
 from sparecast.operators.order_audit import suspect_lines
@@ -66,6 +67,20 @@ def checkpointed_steps():
         yield steps
 
 
+def shuffled_rows(rows):
+    """The number of rows that crossed each shuffle when the plan ran."""
+    rows.collect()
+    waiting, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        waiting += [node.children().apply(child) for child in range(node.children().size())]
+    return counts
+
+
 def largest_share(rows):
     """The share of the rows that the fullest task holds."""
     counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -166,6 +181,13 @@ def test_filled_histories_are_never_shuffled(spark, awkward_dir, warehouse, sear
     assert not any("history" in columns for columns in shuffled)
 
 
+def test_a_bootstrap_sums_the_replicates_of_a_dealer_before_their_shuffle(spark):
+    keys = ["string(id % 20) AS dealer_id", "string(id) AS part_no", "'2024-01' AS month"]
+    scores = spark.range(800).selectExpr(*keys, "stack(2, 'old', 1D, 'new', double(id % 7)) AS (scenario, smape)")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert max(shuffled_rows(paired_differences(scores, "scenario", "old"))) < 2 * 20 * 401
+
+
 def test_a_hot_dealer_is_written_by_several_tasks(spark, warehouse):
     days = [("7", hash((part,)), "2024-03-04", 1) for part in range(8000)] + [("8", "a", "2024-03-04", 1)]
     with settings(spark, SMALL_THRESHOLDS):
