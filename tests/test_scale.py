@@ -196,6 +196,24 @@ def test_a_hot_dealer_is_written_by_several_tasks(spark, warehouse):
     assert len(data_files(f"{warehouse.demand.path}/dealer_key=8")) == 1
 
 
+def test_opening_a_table_starts_no_task_for_each_dealer_in_a_plain_session(spark, warehouse):
+    context = spark.sparkContext
+    dealers = 2 * context.defaultParallelism + 40
+    warehouse.demand.overwrite(demand_frame(spark, [(dealer, "a", "2024-03-04", 1) for dealer in range(dealers)]))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        with settings(spark, {sizing.LISTING_TASKS: "1"}):
+            spark.conf.unset(sizing.LISTING_TASKS)
+            warehouse.demand.read()
+            assert spark.conf.get(sizing.LISTING_TASKS, None) is None
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks == 2 * context.defaultParallelism
+
+
 def test_headers_are_hashed_only_while_they_are_small(spark, hot_orders, monkeypatch):
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}):
         assert "ShuffledHashJoin" in final_plan(daily_demand(*hot_orders))
