@@ -20,7 +20,7 @@ from sparecast.operators.keys import frequent_values, salted_join
 from sparecast.operators.order_audit import suspect_lines
 from sparecast.operators.outliers import remove_outliers
 from sparecast.operators.panel import BLOCK_SIZE, Panel
-from sparecast.operators.tallies import tally_changes
+from sparecast.operators.tallies import add_few_tallies, add_tallies, changed_days, tally_changes
 from sparecast.plans.forecasts import training_series
 from sparecast.queries import accuracy, demand, forecasts, panel, segments
 from sparecast.queries.common import Network
@@ -108,6 +108,19 @@ def test_a_merge_splits_the_old_lines_of_a_hot_order_whose_header_is_late(spark,
         assert "skew=true" in final_plan(tally_changes(lines, headers, since=1, before=2)) and not steps
 
 
+def test_days_that_a_merge_leaves_alone_are_not_shuffled(spark):
+    keys = ["nullif(string(id % 5), '0') AS dealer_id", "string(id) AS part_no", "date'2024-01-01' AS order_date"]
+    tallies = ["1.25 AS exact_qty", "1L AS line_count", "1L AS measured_count"]
+    stored, changes = (spark.range(*ids).selectExpr(*keys, *tallies) for ids in [(0, 5000), (4980, 5020)])
+    with settings(spark, NO_BROADCAST):
+        merged = add_few_tallies(stored, changes)
+        assert sum(shuffled_rows(merged)) < 500
+        assert rows_of(merged) == rows_of(add_tallies(stored, changes))
+        changed = changed_days(merged.checkpoint(), changes)
+        assert sum(shuffled_rows(changed)) < 500
+        assert rows_of(changed, "change") == [("insert",)] * 20 + [("update",)] * 20
+
+
 @pytest.mark.parametrize("stream", ["matching", "alerts"])
 def test_a_hot_order_that_first_appears_in_the_second_batch_is_split(spark, hot_orders, warehouse, monkeypatch, stream):
     lines, headers = (rows.withColumn("synced_at", F.timestamp_seconds(F.lit(0))) for rows in hot_orders)
