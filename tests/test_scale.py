@@ -169,6 +169,14 @@ def test_a_panel_shuffles_its_sales_only_once(spark, awkward_dir):
     assert sum("sales" in columns for columns in exchanged_columns(Network(spark, awkward_dir).panel().sparse())) == 1
 
 
+def test_gaps_are_filled_a_batch_at_a_time_with_the_values_of_the_weekly_rows(spark, awkward_dir):
+    weekly = Network(spark, awkward_dir).panel()
+    assert "zip_with" not in final_plan(weekly.series())
+    weeks = weekly.series().selectExpr("*", "posexplode(history) AS (week, order_qty)")
+    filled = weeks.selectExpr("dealer_id", "part_no", "first_week + 7 * week AS week_end", "order_qty")
+    assert rows_of(filled) == rows_of(weekly.rows().drop("source"))
+
+
 def test_a_search_moves_models_to_its_sample_and_never_the_sample(spark, awkward_dir, warehouse, monkeypatch):
     def recording_validate(entrants, *arguments):
         task_counts.append(entrants.rdd.getNumPartitions())
