@@ -20,7 +20,14 @@ from sparecast.operators.keys import frequent_values, salted_join
 from sparecast.operators.order_audit import suspect_lines
 from sparecast.operators.outliers import remove_outliers
 from sparecast.operators.panel import BLOCK_SIZE, Panel
-from sparecast.operators.tallies import add_few_tallies, add_tallies, changed_days, tally_changes
+from sparecast.operators.tallies import (
+    add_few_tallies,
+    add_tallies,
+    changed_days,
+    demand_tallies,
+    tally_changes,
+    with_order_qty,
+)
 from sparecast.plans.forecasts import training_series
 from sparecast.queries import accuracy, demand, forecasts, panel, segments
 from sparecast.queries.common import Network
@@ -242,6 +249,16 @@ def test_headers_are_hashed_only_while_they_are_small(spark, hot_orders, monkeyp
         assert "SortMergeJoin" in final_plan(daily_demand(*hot_orders))
 
 
+def test_updates_as_large_as_the_demand_table_are_added_in_one_shuffle(spark, hot_orders, warehouse):
+    tallies = demand_tallies(*hot_orders).withColumn("exact_qty", F.lit(0.3).cast("decimal(38,2)"))
+    days = with_order_qty(tallies).checkpoint()
+    warehouse.tallied_demand.overwrite(days)
+    warehouse.tallied_demand.update(days)
+    with settings(spark, NO_BROADCAST):
+        assert len(list(exchanged_columns(warehouse.demand.read()))) == 1
+        assert rows_of(warehouse.demand.read(), "order_qty") == [(1,)] * days.count()
+
+
 def test_a_small_batch_reads_only_the_months_of_its_orders(spark, hot_orders, warehouse):
     batch = frame(spark, "order_lines", [("7", "B1", 3, "a", 1, "2024-01-01")])
     book = OrderBook.store(hot_orders[1], warehouse)
