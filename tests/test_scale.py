@@ -36,6 +36,7 @@ from sparecast.streaming import matching
 from sparecast.streaming.demand import maintain_outlier_alerts
 from sparecast.streaming.feeds import LandingZone
 from sparecast.streaming.order_book import OrderBook
+from tests.compare import assert_same_rows, defined_rows
 from tests.tables import data_files, day, demand_frame, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -266,6 +267,14 @@ def test_a_small_batch_reads_only_the_months_of_its_orders(spark, hot_orders, wa
     assert set(re.findall(r"20\d\d-\d\d", final_plan(book.dates_for(batch)))) == {"2022-01", "2022-02", "2022-03"}
 
 
+def test_the_tasks_that_total_the_cells_of_sheets_grow_with_the_files(spark, awkward_dir, monkeypatch):
+    sheets, cores = Network(spark, awkward_dir).inputs.forecast_sheets, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", sizing.file_bytes(sheets) // cores)
+    totals = accuracy.monthly_forecast_totals(spark, awkward_dir)
+    assert totals.rdd.getNumPartitions() >= 4 * cores
+    assert_same_rows(totals.toArrow(), defined_rows("monthly_forecast_totals", awkward_dir))
+
+
 def test_lines_are_summed_per_day_before_a_series_comes_together(hot_orders):
     plan = final_plan(remove_outliers(demand_history(daily_demand(*hot_orders), HISTORY)))
     shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
