@@ -275,6 +275,15 @@ def test_the_tasks_that_total_the_cells_of_sheets_grow_with_the_files(spark, awk
     assert_same_rows(totals.toArrow(), defined_rows("monthly_forecast_totals", awkward_dir))
 
 
+def test_the_tasks_that_clean_the_series_grow_with_the_files(spark, awkward_dir, monkeypatch):
+    days, tasks = Network(spark, awkward_dir).demand(), 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", sizing.file_bytes(days) // tasks)
+    with checkpointed_steps() as steps:
+        result = forecasts.candidate_forecasts(spark, awkward_dir)
+    assert steps[0].rdd.getNumPartitions() >= tasks
+    assert_same_rows(result.toArrow(), defined_rows("candidate_forecasts", awkward_dir))
+
+
 def test_lines_are_summed_per_day_before_a_series_comes_together(hot_orders):
     plan = final_plan(remove_outliers(demand_history(daily_demand(*hot_orders), HISTORY)))
     shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
