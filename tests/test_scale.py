@@ -37,7 +37,7 @@ from sparecast.streaming.demand import maintain_outlier_alerts
 from sparecast.streaming.feeds import LandingZone
 from sparecast.streaming.order_book import OrderBook
 from tests.compare import assert_same_rows, defined_rows
-from tests.tables import data_files, day, demand_frame, frame, rows_of, settings
+from tests.tables import data_files, day, demand_frame, frame, rows_of, series_frame, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Adaptive execution's thresholds, scaled down from gigabytes to these tables.
@@ -335,3 +335,12 @@ def test_no_step_pairs_all_rows_gathers_them_or_calls_python_per_row(spark, awkw
         result = analysis(spark, awkward_dir)
         plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in steps] + [final_plan(result)]
     assert not re.search("CartesianProduct|Broadcast|SinglePartition|BatchEvalPython", "".join(plans))
+
+
+def test_a_dealer_whose_search_has_ended_is_not_ranked_in_later_generations(spark, warehouse):
+    quarter = [3, 9, 1, 30, 7, 7, 12, 0, 5, 21, 2, 16, 8]
+    series = series_frame(spark, {("quarterly", "a"): quarter * 8, ("rising", "a"): range(0, 120, 2)}, 4)
+    with checkpointed_steps() as steps:
+        search.search_models(series, warehouse, SearchSettings(generations=3))
+    carried = [rows_of(rows.select("dealer_id").distinct()) for rows in steps if "generation" in rows.columns]
+    assert carried == [[("quarterly",), ("rising",)], [("quarterly",)]]
