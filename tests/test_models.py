@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+import tracemalloc
 from functools import reduce
 from itertools import product
 
@@ -15,6 +16,7 @@ from sparecast.forecasting.blending import least_error_weights
 from sparecast.forecasting.fitting import MAX_TRANSFORMS, Fit, chained, check_model
 from sparecast.forecasting.models import BASE_MODELS
 from sparecast.forecasting.transforms import TRANSFORMS
+from sparecast.forecasting.validation import METRICS, _loss_sums
 from sparecast.settings import Bounds
 
 histories = st.lists(st.integers(-20, 200) | st.sampled_from([0, 99_999]), min_size=1, max_size=70)
@@ -107,3 +109,18 @@ def test_blend_weights_beat_every_blend_on_a_grid(seed):
     grid = np.array([blend for blend in product(range(21), repeat=4) if sum(blend) == 20]) / 20
     assert (weights >= 0).all() and weights.sum() == pytest.approx(1)
     assert weights @ products @ weights <= ((grid @ products) * grid).sum(axis=1).min() * (1 + 1e-6)
+
+
+def test_scoring_more_models_takes_no_more_memory_and_changes_no_loss():
+    weeks = np.random.default_rng(0).poisson(2, (75, 200)).astype(float)
+
+    def scored(names):
+        tracemalloc.start()
+        try:
+            return _loss_sums(Fit(weeks[:60], 15), weeks[60:], names, METRICS), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (_, few_bytes), (losses, all_bytes) = scored(list(BASE_MODELS)[:7]), scored(list(BASE_MODELS))
+    assert all_bytes < 1.5 * few_bytes
+    assert (losses == np.concatenate([scored([name])[0] for name in BASE_MODELS], axis=1)).all()
