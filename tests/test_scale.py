@@ -28,6 +28,7 @@ from sparecast.operators.tallies import (
     tally_changes,
     with_order_qty,
 )
+from sparecast.plans.experiments import score_histories
 from sparecast.plans.forecasts import training_series
 from sparecast.queries import accuracy, demand, forecasts, panel, segments
 from sparecast.queries.common import Network
@@ -344,3 +345,12 @@ def test_a_dealer_whose_search_has_ended_is_not_ranked_in_later_generations(spar
         search.search_models(series, warehouse, SearchSettings(generations=3))
     carried = [rows_of(rows.select("dealer_id").distinct()) for rows in steps if "generation" in rows.columns]
     assert carried == [[("quarterly",), ("rising",)], [("quarterly",)]]
+
+
+def test_scenarios_with_the_same_days_share_their_cleaned_actuals(spark, warehouse):
+    sales = demand_frame(spark, [("7", "a", sold_on, 2) for sold_on in ("2023-01-02", "2024-02-05")])
+    scores = score_histories(sales, warehouse, search=SearchSettings(generations=1))
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("Window [percentile") == 2
+    assert rows_of(scores, "scenario", "month", "order_qty") == [
+        (scenario, "2024-02", 2) for scenario in ("after_2021_12_31", "after_2022_10_01", "last_48_weeks")
+    ]
