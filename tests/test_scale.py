@@ -354,3 +354,17 @@ def test_scenarios_with_the_same_days_share_their_cleaned_actuals(spark, warehou
     assert rows_of(scores, "scenario", "month", "order_qty") == [
         (scenario, "2024-02", 2) for scenario in ("after_2021_12_31", "after_2022_10_01", "last_48_weeks")
     ]
+
+
+def test_intervals_are_checked_against_the_panel_that_the_backtest_trained_on(spark, awkward_dir):
+    with checkpointed_steps() as steps:
+        forecasts.backtest_interval_quality(spark, awkward_dir)
+    assert sum("sales" in rows.columns for rows in steps) == 1
+
+
+@pytest.mark.parametrize("fill", ["mean", "zero"])
+def test_the_weeks_after_an_origin_equal_those_of_the_whole_panel(spark, awkward_dir, fill):
+    weekly = Network(spark, awkward_dir).panel()
+    for origin in map(day, ("2020-01-05", "2023-11-26", "2024-03-06", "2024-03-17")):
+        expected = weekly.rows(fill).where(F.col("week_end") > origin).drop("source")
+        assert rows_of(weekly.weeks_after(origin, fill)) == rows_of(expected)
