@@ -30,6 +30,7 @@ from sparecast.operators.tallies import (
 )
 from sparecast.plans.experiments import score_histories
 from sparecast.plans.forecasts import training_series
+from sparecast.plans.reports import cleaned_actuals
 from sparecast.queries import accuracy, demand, forecasts, panel, segments
 from sparecast.queries.common import Network
 from sparecast.settings import BACKTEST_RUNS, HISTORY, SearchSettings, Training
@@ -368,3 +369,11 @@ def test_the_weeks_after_an_origin_equal_those_of_the_whole_panel(spark, awkward
     for origin in map(day, ("2020-01-05", "2023-11-26", "2024-03-06", "2024-03-17")):
         expected = weekly.rows(fill).where(F.col("week_end") > origin).drop("source")
         assert rows_of(weekly.weeks_after(origin, fill)) == rows_of(expected)
+
+
+def test_the_tasks_that_clean_the_actuals_grow_with_the_files(spark, awkward_dir, monkeypatch):
+    days, tasks = Network(spark, awkward_dir).demand(), 3 * spark.sparkContext.defaultParallelism
+    expected = rows_of(cleaned_actuals(days))
+    monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", sizing.file_bytes(days) // tasks)
+    actuals = cleaned_actuals(days)
+    assert actuals.rdd.getNumPartitions() >= tasks and rows_of(actuals) == expected
