@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparecast.concurrency import side_by_side
 from sparecast.functions.calendar import arrived
 from sparecast.settings import BACKTEST_RUNS, Run
+from sparecast.sizing import integer_timestamps
 from sparecast.sources.files import watch_folder
 from sparecast.sources.inputs import SCHEMAS
 from sparecast.sources.sheets import unpack_sheets
@@ -51,8 +53,9 @@ def replay(job: StreamJob, landing: LandingZone, history: Mapping[str, DataFrame
     shares = [batch / batches for batch in range(1, batches)]
     cuts = {int(cut) for cut in reduce(DataFrame.unionByName, arrivals).approxQuantile("at", shares, 0.01)}
     for since, before in pairwise([None, *sorted(cuts), None]):
-        for table, rows in history.items():
-            landing.deliver(table, rows.where(arrived(ARRIVAL_COLUMNS[table], since, before)))
+        due = {table: rows.where(arrived(ARRIVAL_COLUMNS[table], since, before)) for table, rows in history.items()}
+        with integer_timestamps(landing.spark):
+            side_by_side(landing.spark, *(partial(landing.deliver, table, rows) for table, rows in due.items()))
         job.catch_up()
     return job.stored()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparecast.functions.calendar import arrived
 from sparecast.functions.measures import total
 from sparecast.settings import ORDER_KEY
+from sparecast.sizing import hash_join_side, integer_timestamps
 from sparecast.sources.files import Folder
 from sparecast.sources.order_archive import OrderArchive, order_rows
 from sparecast.sources.warehouse import Warehouse
@@ -49,12 +50,13 @@ def match_orders(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         watermark = _expire_batches(waiting, Folder(spark, state.root), batch_id, wait, grace)
         new = waiting.file(batch, batch_id)
-        old = waiting.around(new, batch_id, wait)
+        old = waiting.around_batch(batch_id, wait)
         if watermark is not None and not (late := new.where(arrived("synced_at", before=watermark))).isEmpty():
             late.write.parquet(state.path(f"late_rows/batch={batch_id}"), mode="overwrite")
             old = old.unionByName(expired.around(late, batch_id, wait))
         pairs = pair_up(new, new.unionByName(old), wait).unionByName(pair_up(old, new, wait))
-        pairs.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
+        with integer_timestamps(spark):
+            pairs.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
 
     def stored() -> DataFrame:
         return spark.read.schema(_PAIRS_SCHEMA).parquet(path).drop("batch")
@@ -84,7 +86,7 @@ def pair_up(line_side: DataFrame, header_side: DataFrame, wait_micros: int) -> D
     lines = line_side.where("is_line").select(*ORDER_KEY, "part_no", "quantity", F.expr("synced_at AS line_synced_at"))
     headers = header_side.where("NOT is_line").select(*ORDER_KEY, "order_date", F.expr("synced_at AS header_synced_at"))
     apart = F.abs(F.unix_micros("line_synced_at") - F.unix_micros("header_synced_at"))
-    return lines.join(headers, list(ORDER_KEY)).where(apart <= wait_micros)
+    return lines.join(hash_join_side(headers), list(ORDER_KEY)).where(apart <= wait_micros)
 
 
 def summarize_pairs(pairs: DataFrame) -> DataFrame:

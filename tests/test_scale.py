@@ -6,6 +6,7 @@ import re
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
@@ -34,9 +35,10 @@ from sparecast.plans.reports import cleaned_actuals
 from sparecast.queries import accuracy, demand, forecasts, panel, segments
 from sparecast.queries.common import Network
 from sparecast.settings import BACKTEST_RUNS, HISTORY, SearchSettings, Training
+from sparecast.sources.order_archive import OrderArchive, order_rows
 from sparecast.streaming import matching
 from sparecast.streaming.demand import maintain_outlier_alerts
-from sparecast.streaming.feeds import LandingZone
+from sparecast.streaming.feeds import LandingZone, replay
 from sparecast.streaming.order_book import OrderBook
 from tests.compare import assert_same_rows, defined_rows
 from tests.tables import data_files, day, demand_frame, frame, rows_of, series_frame, settings
@@ -377,3 +379,22 @@ def test_the_tasks_that_clean_the_actuals_grow_with_the_files(spark, awkward_dir
     monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", sizing.file_bytes(days) // tasks)
     actuals = cleaned_actuals(days)
     assert actuals.rdd.getNumPartitions() >= tasks and rows_of(actuals) == expected
+
+
+def test_matching_stores_arrival_times_as_integers_and_restores_the_session(spark, awkward_dir, warehouse):
+    inputs, landing = Network(spark, awkward_dir).inputs, LandingZone(spark, warehouse.path("landing"))
+    job = matching.match_orders(landing.stream("order_lines"), landing.stream("order_headers"), warehouse)
+    replay(job, landing, {"order_lines": inputs.order_lines, "order_headers": inputs.order_headers}, batches=2)
+    columns = [column for path in data_files(warehouse.root) for column in pq.ParquetFile(path).schema]
+    assert {column.physical_type for column in columns if column.name.endswith("synced_at")} == {"INT64"}
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
+def test_the_index_of_a_batch_finds_the_same_shelves_as_its_rows(spark, hot_orders, warehouse):
+    synced = F.timestamp_seconds(F.col("sale_order_id") * 86_400)
+    rows = order_rows(*(side.withColumn("synced_at", synced) for side in hot_orders))
+    archive = OrderArchive(spark, warehouse.path("archive"))
+    old, new = archive.file(rows, 0), archive.file(rows.where("sale_order_id IN (70, 400)"), 1)
+    for within in (None, 1):
+        found = set(archive.around_batch(1, within).inputFiles())
+        assert found and found == set(archive.around(new, 1, within).inputFiles()) < set(old.inputFiles())
