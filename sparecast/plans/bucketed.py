@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from sparecast.concurrency import side_by_side
 from sparecast.operators.demand import date_lines, order_dates, sum_days
+from sparecast.operators.keys import may_be_crowded
 from sparecast.settings import ORDER_KEY
 
 _KINDS = ("lines", "dates")
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class BucketedOrders:
@@ -49,14 +53,14 @@ class BucketedOrders:
 
     def overwrite(self, lines: DataFrame, headers: DataFrame, delivery: str = "first") -> None:
         """Replace both tables by one delivery."""
-        self._store(_checked(delivery), lines, order_dates(headers), anew=True)
+        self._store(_checked(delivery), lines, headers, order_dates, anew=True)
 
     def deliver(self, lines: DataFrame, headers: DataFrame, delivery: str) -> None:
         """Add rows, in place of any that were delivered under the same name. So a stopped delivery is just repeated.
 
         Rows under a new name count only once both tables have them.
         """
-        self._store(_checked(delivery), lines, order_dates(headers), anew=False)
+        self._store(_checked(delivery), lines, headers, order_dates, anew=False)
 
     def consolidate(self, target: BucketedOrders, delivery: str = "consolidated") -> None:
         """Overwrite other tables, of any number of buckets, with all deliveries as one. These tables stay as they are.
@@ -67,9 +71,7 @@ class BucketedOrders:
         """
         if target.name.lower() == self.name.lower() or (target.folder and target.folder == self.folder):
             raise ValueError("consolidate into tables with another name and folder")
-        lines, dates = self._read()
-        copies = dates.groupBy(*ORDER_KEY, "order_date").agg(F.sum("copies").alias("copies"))
-        target._store(_checked(delivery), lines, copies, anew=True)
+        target._store(_checked(delivery), *self._read(), _summed_copies, anew=True)
 
     def dated_lines(self) -> DataFrame:
         """`date_lines` over all deliveries, without a shuffle. A line finds its header in whichever delivery."""
@@ -84,13 +86,19 @@ class BucketedOrders:
         is_whole = F.col("delivery").isin(self.deliveries())
         return [self.spark.table(f"{self.name}_{kind}").where(is_whole).drop("delivery") for kind in _KINDS]
 
-    def _store(self, delivery: str, lines: DataFrame, dates: DataFrame, anew: bool) -> None:
-        summed = lines.groupBy(*ORDER_KEY, "part_no").agg(F.sum("quantity").alias("quantity"))
-        tables = list(zip(_KINDS, (summed, dates)))
+    def _store(self, delivery: str, lines: DataFrame, headers: DataFrame, to_dates: Reduction, anew: bool) -> None:
+        reductions = partial(self._in_buckets, lines, _summed_lines), partial(self._in_buckets, headers, to_dates)
+        tables = list(zip(_KINDS, side_by_side(self.spark, *reductions)))
         if anew:
             side_by_side(self.spark, *(partial(self._create, kind, rows) for kind, rows in tables))
         side_by_side(self.spark, *(partial(self._insert, kind, rows, delivery) for kind, rows in tables))
 
+    def _in_buckets(self, rows: DataFrame, reduction: Reduction) -> DataFrame:
+        """The reduced rows in a task for each bucket. One shuffle serves both, unless an order may crowd its task."""
+        if may_be_crowded(rows, ORDER_KEY):
+            return reduction(rows).repartition(self.buckets, *ORDER_KEY)
+        return reduction(rows.repartition(self.buckets, *ORDER_KEY))
+
     def _create(self, kind: str, rows: DataFrame) -> None:
         """Replace a table by an empty one for such rows. Only an insert records a delivery that has no rows."""
         writer = rows.limit(0).withColumn("delivery", F.lit("")).write.option("partitionOverwriteMode", "static")
@@ -99,10 +107,20 @@ class BucketedOrders:
         bucketed.saveAsTable(f"{self.name}_{kind}", "parquet", "overwrite", **location)
 
     def _insert(self, kind: str, rows: DataFrame, delivery: str) -> None:
-        """Write with a task for each bucket, so that a delivery adds one file to it."""
+        """Write rows that have a task for each bucket, so that a delivery adds one file to it."""
         target = f"{self.name}_{kind} PARTITION (delivery = '{delivery}')"
-        by_bucket = rows.repartition(self.buckets, *ORDER_KEY)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=by_bucket)
+        # The writer's own sort hashes both keys in every comparison, but needs few of them if the rows come in order.
+        # The filter keeps every row; without it, Spark would drop this cheaper sort as redundant.
+        in_order = rows.sortWithinPartitions(*ORDER_KEY).where(F.spark_partition_id() >= 0)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=in_order)
+
+
+def _summed_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*ORDER_KEY, "part_no").agg(F.sum("quantity").alias("quantity"))
+
+
+def _summed_copies(dates: DataFrame) -> DataFrame:
+    return dates.groupBy(*ORDER_KEY, "order_date").agg(F.sum("copies").alias("copies"))
 
 
 def _checked(delivery: str) -> str:

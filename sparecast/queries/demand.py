@@ -15,7 +15,7 @@ from sparecast.plans.demand import DemandLedger, audit_orders, look_up_dealer
 from sparecast.plans.exploration import explore_demand
 from sparecast.queries.common import Network, with_doubles
 from sparecast.settings import ORDER_KEY, DateRange, ExplorationCutoffs
-from sparecast.sizing import task_count
+from sparecast.sizing import task_count, tasks_to_group
 
 FIRST_LOAD = datetime(2024, 2, 1, tzinfo=timezone.utc)
 FIRST_MERGE = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -45,7 +45,8 @@ def bucketed_daily_demand(spark: SparkSession, data_dir: str, tables: str = "spa
     network, split = Network(spark, data_dir), epoch_micros(FIRST_LOAD)
     lines, headers = network.inputs.order_lines, network.inputs.order_headers
     earlier, later = arrived("synced_at", before=split), arrived("synced_at", since=split)
-    orders = BucketedOrders(spark, tables, task_count(spark), network.warehouse.path("bucketed"))
+    buckets = max(task_count(spark), tasks_to_group(lines))
+    orders = BucketedOrders(spark, tables, buckets, network.warehouse.path("bucketed"))
     orders.overwrite(lines.where(earlier), headers.where(earlier))
     orders.deliver(lines.where(later), headers.where(later), f"from-{FIRST_LOAD:%Y-%m}")
     return orders.daily_demand()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from sparecast.operators import keys
 from sparecast.operators.demand import daily_demand
 from sparecast.plans.bucketed import BucketedOrders
 from sparecast.sources.inputs import Inputs
@@ -97,3 +98,18 @@ def test_names_that_would_change_the_sql_are_refused(spark, tables):
         BucketedOrders(spark, "orders; DROP TABLE demand", 4)
     with pytest.raises(ValueError, match="holds only"):
         tables.deliver(spark.range(1), spark.range(1), "x') --")
+
+
+@pytest.mark.parametrize(("most_rows", "shuffles"), [(1_000_000, 1), (1, 2)])
+def test_a_delivery_is_shuffled_once_unless_an_order_is_crowded(tables, orders, monkeypatch, most_rows, shuffles):
+    def recording_insert(self, kind, rows, delivery):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        insert(self, kind, rows, delivery)
+
+    plans, insert = [], BucketedOrders._insert
+    monkeypatch.setattr(BucketedOrders, "_insert", recording_insert)
+    monkeypatch.setattr(keys, "MAX_KEY_ROWS", most_rows)
+    tables.overwrite(*orders)
+    assert [plan.count("Exchange") for plan in plans] == [shuffles] * 2
+    assert len(data_files(tables.folder)) == 2 * tables.buckets
+    assert rows_of(tables.daily_demand()) == rows_of(daily_demand(*orders))
