@@ -32,7 +32,7 @@ from sparecast.operators.tallies import (
 from sparecast.plans.experiments import score_histories
 from sparecast.plans.forecasts import training_series
 from sparecast.plans.reports import cleaned_actuals
-from sparecast.queries import accuracy, demand, forecasts, panel, segments
+from sparecast.queries import accuracy, demand, forecasts, panel, planning, segments
 from sparecast.queries.common import Network
 from sparecast.settings import BACKTEST_RUNS, HISTORY, SearchSettings, Training
 from sparecast.sources.order_archive import OrderArchive, order_rows
@@ -398,3 +398,21 @@ def test_the_index_of_a_batch_finds_the_same_shelves_as_its_rows(spark, hot_orde
     for within in (None, 1):
         found = set(archive.around_batch(1, within).inputFiles())
         assert found and found == set(archive.around(new, 1, within).inputFiles()) < set(old.inputFiles())
+
+
+@pytest.mark.parametrize("analysis", [planning.calibrated_intervals])
+def test_days_are_summed_in_the_bounded_tasks_that_clean_them(spark, awkward_dir, monkeypatch, analysis):
+    days, tasks = Network(spark, awkward_dir).demand(), 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", sizing.file_bytes(days) // tasks)
+    with checkpointed_steps() as steps:
+        result = analysis(spark, awkward_dir)
+    (after_join,) = (columns for columns in exchanged_columns(steps[0]) if {"part_no", "order_date"} <= set(columns))
+    assert "quantity" in after_join and steps[0].rdd.getNumPartitions() >= tasks
+    assert_same_rows(result.toArrow(), defined_rows(analysis.__name__, awkward_dir))
+
+
+def test_the_lines_of_a_crowded_series_are_summed_before_they_meet(spark, awkward_dir, monkeypatch):
+    network = Network(spark, awkward_dir)
+    monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", 1)
+    monkeypatch.setattr("sparecast.operators.keys.MAX_KEY_ROWS", 1)
+    assert list(exchanged_columns(network.demand(by_series=True))) == list(exchanged_columns(network.demand()))
