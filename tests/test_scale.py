@@ -400,7 +400,9 @@ def test_the_index_of_a_batch_finds_the_same_shelves_as_its_rows(spark, hot_orde
         assert found and found == set(archive.around(new, 1, within).inputFiles()) < set(old.inputFiles())
 
 
-@pytest.mark.parametrize("analysis", [planning.calibrated_intervals, forecasts.candidate_forecasts])
+@pytest.mark.parametrize(
+    "analysis", [planning.calibrated_intervals, forecasts.candidate_forecasts, forecasts.candidate_metrics]
+)
 def test_days_are_summed_in_the_bounded_tasks_that_clean_them(spark, awkward_dir, monkeypatch, analysis):
     days, tasks = Network(spark, awkward_dir).demand(), 3 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", sizing.file_bytes(days) // tasks)
