@@ -21,6 +21,7 @@ from sparecast.operators.keys import frequent_values, salted_join
 from sparecast.operators.order_audit import suspect_lines
 from sparecast.operators.outliers import remove_outliers
 from sparecast.operators.panel import BLOCK_SIZE, Panel
+from sparecast.operators.replenishment import restock
 from sparecast.operators.tallies import (
     add_few_tallies,
     add_tallies,
@@ -418,3 +419,13 @@ def test_the_lines_of_a_crowded_series_are_summed_before_they_meet(spark, awkwar
     monkeypatch.setattr(sizing, "_GROUPED_PER_TASK", 1)
     monkeypatch.setattr("sparecast.operators.keys.MAX_KEY_ROWS", 1)
     assert list(exchanged_columns(network.demand(by_series=True))) == list(exchanged_columns(network.demand()))
+
+
+def test_restocking_shuffles_the_forecasts_only_once(spark):
+    schema = "dealer_id string, part_no string, origin date, week_end date, upper_qty double"
+    weeks = frame(spark, schema, [("7", "a", "2024-01-28", week, 5.0) for week in ("2024-02-04", "2024-02-11")])
+    types = frame(spark, "dealer_id string, part_no string, part_type string", [("7", "a", "Runner")])
+    with settings(spark, NO_BROADCAST):
+        shelves = restock(weeks, demand_frame(spark, [("7", "a", "2024-02-01", 3)]), types)
+        assert sum("upper_qty" in columns for columns in exchanged_columns(shelves)) == 1
+        assert rows_of(shelves, "demand_qty", "supply_qty", "stock_qty") == [(0, 3, 5), (3, 5, 2)]
