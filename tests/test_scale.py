@@ -395,7 +395,7 @@ def test_the_index_of_a_batch_finds_the_same_shelves_as_its_rows(spark, hot_orde
     synced = F.timestamp_seconds(F.col("sale_order_id") * 86_400)
     rows = order_rows(*(side.withColumn("synced_at", synced) for side in hot_orders))
     archive = OrderArchive(spark, warehouse.path("archive"))
-    old, new = archive.file(rows, 0), archive.file(rows.where("sale_order_id IN (70, 400)"), 1)
+    old, new = archive.file(rows, 0), archive.file(rows.where("sale_order_id IN (71, 401)"), 1)
     for within in (None, 1):
         found = set(archive.around_batch(1, within).inputFiles())
         assert found and found == set(archive.around(new, 1, within).inputFiles()) < set(old.inputFiles())
